@@ -18,6 +18,7 @@ from tallymill.functions.numeric import equal_width_bin, or_zero
 from tallymill.functions.predicates import all_present
 from tallymill.operators.ordering import running_totals
 from tallymill.operators.skew import group_totals, spread_join
+from tallymill.sources.workspace import scratch_table
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -97,18 +98,16 @@ def describe(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataFr
 def box_stats(df: DataFrame, value: ColumnLike, by: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Per group: quartiles, the furthest values within ``reach`` interquartile ranges, and the outliers beyond."""
     grouped = df.select(F.struct(*columns(by)).alias("_group"), column(value).cast("double").alias("value"))
-    values = _ranked_values(grouped, "value", ["_group"])
-    boxes = values.groupBy("_group").agg(F.count("*").alias("_distinct"), *_quantiles(QUARTILES))
+    boxes = scratch_table(quantiles(grouped, "value", QUARTILES, ["_group"]))
     margin = (F.col("q75") - F.col("q25")) * reach
-    inside = F.col("_value").between(F.col("q25") - margin, F.col("q75") + margin)
+    inside = F.col("value").between(F.col("q25") - margin, F.col("q75") + margin)
     return (
-        spread_join(values, boxes, ["_group"], key_rows="_distinct")
-        .groupBy("_group", *QUARTILES)
+        spread_join(grouped, boxes, ["_group"], "inner", key_rows="n")
+        .groupBy("_group", "n", *QUARTILES)
         .agg(
-            F.sum("_n").alias("n"),
-            F.min(F.when(inside, F.col("_value"))).alias("whisker_low"),
-            F.max(F.when(inside, F.col("_value"))).alias("whisker_high"),
-            or_zero(F.sum(F.when(~inside, F.col("_n")))).alias("outliers"),
+            F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
+            F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
+            F.count_if(~inside).alias("outliers"),
         )
         .select("_group.*", "n", *QUARTILES, "whisker_low", "whisker_high", "outliers")
     )

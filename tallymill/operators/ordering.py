@@ -17,6 +17,7 @@ from tallymill.functions.randomness import random_key
 from tallymill.sources.workspace import checkpoint
 
 _BLOCK = "_block"
+_BLOCK_ROWS_LOG2 = 15
 _RANDOM_BLOCKS_PER_PARTITION = 8
 
 
@@ -27,8 +28,10 @@ def _numbered_blocks(df: DataFrame, keys: Sequence[str], number: Column) -> Data
 
 
 def _range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
-    """Blocks of about equal size, whatever the keys' and values' distribution."""
-    return _numbered_blocks(df.repartitionByRange(*columns(keys), *columns(order)), keys, F.spark_partition_id())
+    """Blocks of bounded size, whatever the keys' and values' distribution."""
+    in_order = columns([*keys, *order])
+    ordered = df.repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+    return _numbered_blocks(ordered, keys, F.shiftright(F.monotonically_increasing_id(), _BLOCK_ROWS_LOG2))
 
 
 def _stable_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], block: Column | None) -> DataFrame:
@@ -69,7 +72,7 @@ def running_totals(
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in sums),
     )
     running = {name: F.col("_before")[name] + value.over(_block_so_far(order)) for name, value in sums.items()}
-    return rows.join(offsets, _BLOCK).withColumns(running).drop(_BLOCK, "_before")
+    return rows.join(offsets, _BLOCK, "left").withColumns(running).drop(_BLOCK, "_before")
 
 
 def rank_rows(
@@ -109,7 +112,7 @@ def forward_fill(
         name: F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.col("_before")[name])
         for name, value in values.items()
     }
-    return rows.join(opening, _BLOCK).withColumns(filled).select(*columns(df.columns))
+    return rows.join(opening, _BLOCK, "left").withColumns(filled).select(*columns(df.columns))
 
 
 def check_monotonic(df: DataFrame, value: str, order: str, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.names import ColumnLike, column, columns
 from tallymill.functions.numeric import ratio
 from tallymill.operators.reshape import stack
+from tallymill.sources.workspace import checkpoint
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnLike], k: int) -> DataFrame:
@@ -28,9 +29,8 @@ def top_k_with_other(
     df: DataFrame, keys: Sequence[str], label: str, amount: str, k: int, other: str = "other"
 ) -> DataFrame:
     """Per group, the ``k`` labels with the greatest summed amount, then one remainder row, each with its ``share``."""
-    sums = df.groupBy(F.struct(*columns(keys)).alias("group"), column(label).alias("item")).agg(
-        F.sum(column(amount)).alias("amount")
-    )
+    items = df.groupBy(F.struct(*columns(keys)).alias("group"), column(label).alias("item"))
+    sums = checkpoint(items.agg(F.sum(column(amount)).alias("amount")))
     totals = sums.groupBy("group").agg(F.sum("amount").alias("whole"), F.count("*").alias("items"))
     leaders = top_k_per_group(sums, ["group"], [F.desc("amount"), "item"], k).join(totals, "group")
     leaders = leaders.withColumn("rest", F.col("whole") - F.sum("amount").over(Window.partitionBy("group")))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column, columns, named
+from tallymill.sources.workspace import scratch_table
 
 ROWS_PER_SALT_SETTING = "spark.tallymill.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 500_000
+DEFAULT_ROWS_PER_SALT = 100_000
 
 # Bounds the broadcast list of hot keys at 16 bytes each. Any key beyond it holds under 1/10,000 of the rows,
 # and is joined like any other.
@@ -69,10 +70,14 @@ def spread_join(
 
 
 def group_totals(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """Write each group's aggregates beside all its rows. Unlike a window, no group has to fit one task."""
-    keyed = df.withColumn("_group", F.struct(*columns(keys)))
-    totals = keyed.groupBy("_group").agg(F.count("*").alias("_rows"), *named(aggregates))
-    return spread_join(keyed, totals, ["_group"], key_rows="_rows").drop("_group", "_rows")
+    """Write each group's aggregates beside all its rows. Unlike a window, no group has to fit one task.
+
+    ``df`` is read twice, so checkpoint it first if it is costly.
+    """
+    group = F.struct(*columns(keys)).alias("_group")
+    totals = df.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"), *named(aggregates))
+    totals = scratch_table(totals.select(group, "_rows", *columns(aggregates)))
+    return spread_join(df.select("*", group), totals, ["_group"], key_rows="_rows").drop("_group", "_rows")
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.names import ColumnLike, column, columns, named
 from tallymill.functions.numeric import ratio
 from tallymill.operators.reshape import melt, stack, summary_rows
+from tallymill.sources.workspace import checkpoint
 
 
 def dimension_slices(
@@ -40,11 +41,8 @@ def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def target_rate(df: DataFrame, is_positive: Column, dimensions: Mapping[str, ColumnLike]) -> DataFrame:
     """Per ``dimension`` and ``segment``: ``n``, ``positives``, their ``rate`` and their ``share`` of all positives."""
     measures = {"n": F.count("*"), "positives": F.count_if(is_positive)}
-    segments = dimension_slices(df, dimensions, measures, value="segment")
-    # Reading both measures here lets Spark reuse the shuffle of the segments instead of scanning again.
-    one_row_per_dimension = (
-        segments.where(F.col("n") > 0).groupBy("dimension").agg(F.sum("positives").alias("all_positives"))
-    )
+    segments = checkpoint(dimension_slices(df, dimensions, measures, value="segment"))
+    one_row_per_dimension = segments.groupBy("dimension").agg(F.sum("positives").alias("all_positives"))
     rates = {"rate": ratio("positives", "n"), "share": ratio("positives", "all_positives")}
     return segments.join(F.broadcast(one_row_per_dimension), "dimension").withColumns(rates).drop("all_positives")
 

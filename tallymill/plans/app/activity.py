@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.temporal import DAY, during
+from tallymill.functions.temporal import DAY
 from tallymill.operators.reshape import stack
 from tallymill.operators.summaries import dimension_slices
-from tallymill.plans.app.events import DEFAULT_RUN_DATE, USER_ATTRIBUTES, read_events, summed
+from tallymill.plans.app.events import DEFAULT_RUN_DATE, USER_ATTRIBUTES, read_events, read_recent_events, summed
 from tallymill.sources.partitioned import PartitionedTable
 from tallymill.sources.workspace import fresh_folder
 
@@ -77,7 +77,7 @@ def daily_slices_load(
     greatest value, so every dimension adds up to the same totals.
     """
     day = run_date - DAY
-    slices = daily_slices(read_events(spark, data_dir).where(during("event_time", day, run_date)))
+    slices = daily_slices(read_recent_events(spark, data_dir, day, run_date))
     table = PartitionedTable(spark, target or fresh_folder(spark, "daily_slices"), slices.schema, ["event_date"])
     table.replace(slices)
     return table.read([day])

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import or_zero, ratio
 from tallymill.functions.predicates import any_of
-from tallymill.functions.temporal import DAY, QUARTER_HOUR, during, floor_time, time_bucket
+from tallymill.functions.temporal import DAY, QUARTER_HOUR, floor_time, time_bucket
 from tallymill.functions.text import format_metric
 from tallymill.operators.anomalies import iqr_anomalies
 from tallymill.operators.reshape import melt
 from tallymill.operators.timeseries import fill_gaps
-from tallymill.plans.app.events import DEFAULT_NOW, FEED, MESSENGER, read_events, summed
+from tallymill.plans.app.events import DEFAULT_NOW, FEED, MESSENGER, read_events, read_recent_events, summed
 from tallymill.sources.partitioned import PartitionedTable
 from tallymill.sources.sinks import JobOutput
 from tallymill.sources.workspace import checkpoint
@@ -84,7 +84,7 @@ def metric_alert_check(
     product, metric and bucket, so a retry or the next check replaces them instead of sending them again.
     """
     output = JobOutput(spark, "metric_alert_check", output_dir)
-    recent = read_events(spark, data_dir).where(during("event_time", now.date() - DAY, floor_time(now, QUARTER_HOUR)))
+    recent = read_recent_events(spark, data_dir, now.date() - DAY, floor_time(now, QUARTER_HOUR))
     latest = F.max(F.struct("bucket_start", "is_alert")).over(Window.partitionBy(*SERIES_KEY))
     series = checkpoint(banded(metric_series(interval_metrics(with_bucket(recent)))).withColumn("latest", latest))
     checked = series.where(F.col("bucket_start") == F.col("latest.bucket_start"))

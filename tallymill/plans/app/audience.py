@@ -76,17 +76,23 @@ def cohort_activity(
 
 
 def approx_audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct feed users per day, per post and overall, in one pass and without shuffling users.
+    """Estimate distinct feed users per day, per post and overall, shuffling sketches instead of users.
 
-    A theta sketch keeps the smallest hashes it has seen. It is small for the many posts with few readers, and its
-    estimate depends neither on repeats nor on the order of rows.
+    A theta sketch keeps the smallest hashes it has seen. It is small for the many posts with few readers, its
+    estimate depends neither on repeats nor on the order of rows, and the days' sketches merge into the overall one.
     """
-    feed = read_table(spark, data_dir, "feed_actions").withColumn("day", F.col("event_time").cast("date"))
-    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", _SKETCH_SIZE_LOG2))
-    grain = F.when(F.grouping("day") == 0, "day").when(F.grouping("post_id") == 0, "post").otherwise("all")
-    item = F.coalesce(F.col("day").cast("string"), F.col("post_id").cast("string"), F.lit("all"))
-    return (
-        feed.groupingSets([["day"], ["post_id"], []], "day", "post_id")
-        .agg(grain.alias("grain"), F.count("*").alias("n_rows"), users.alias("approx_users"))
-        .select("grain", item.alias("item"), "n_rows", "approx_users")
-    )
+    feed = read_table(spark, data_dir, "feed_actions")
+    sketched = F.count("*").alias("n_rows"), F.theta_sketch_agg("user_id", _SKETCH_SIZE_LOG2).alias("sketch")
+    merged = F.sum("n_rows").alias("n_rows"), F.theta_union_agg("sketch", _SKETCH_SIZE_LOG2).alias("sketch")
+    posts = feed.groupBy(F.col("post_id").alias("item")).agg(*sketched)
+    days = feed.groupBy(F.col("event_time").cast("date").alias("item")).agg(*sketched).rollup("item").agg(*merged)
+
+    def estimates(sketches: DataFrame, grain: str) -> DataFrame:
+        return sketches.select(
+            F.when(F.col("item").isNull(), "all").otherwise(grain).alias("grain"),
+            F.coalesce(F.col("item").cast("string"), F.lit("all")).alias("item"),
+            "n_rows",
+            F.theta_sketch_estimate("sketch").alias("approx_users"),
+        )
+
+    return estimates(days, "day").unionByName(estimates(posts, "post"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import ratio
-from tallymill.sources.catalog import read_table
+from tallymill.sources.catalog import read_period, read_table
 
 FEED, MESSENGER = "feed", "messenger"
+LOGS = ("feed_actions", "message_actions")
 USER_ATTRIBUTES = ("os", "gender", "age")
 EVENT_COUNTS = ("views", "likes", "messages_sent")
 
@@ -43,7 +44,12 @@ def combine_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs as events. Filters and column choices on the result reach both scans."""
-    return combine_logs(read_table(spark, data_dir, "feed_actions"), read_table(spark, data_dir, "message_actions"))
+    return combine_logs(*(read_table(spark, data_dir, log) for log in LOGS))
+
+
+def read_recent_events(spark: SparkSession, data_dir: str, start: date, end: date | datetime) -> DataFrame:
+    """The events from ``start`` to before ``end``."""
+    return combine_logs(*(read_period(spark, data_dir, log, start, end) for log in LOGS))
 
 
 def summed(names: tuple[str, ...] = EVENT_COUNTS) -> list[Column]:

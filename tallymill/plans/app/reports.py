@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.names import named
 from tallymill.functions.numeric import ratio, round_even
-from tallymill.functions.temporal import DAY, during
+from tallymill.functions.temporal import DAY
 from tallymill.functions.text import format_metric
 from tallymill.operators.ranking import top_k
 from tallymill.operators.reshape import complete, melt, pivot_table
 from tallymill.parallel import concurrently
 from tallymill.plans.app.audience import COHORT_LOOKBACK_DAYS, audience_sizes, cohorts, user_days
 from tallymill.plans.app.events import DEFAULT_RUN_DATE, engagement, read_events
-from tallymill.sources.catalog import read_table
+from tallymill.sources.catalog import read_period, read_table
 from tallymill.sources.sinks import JobOutput
 from tallymill.sources.workspace import checkpoint
 
@@ -37,9 +37,9 @@ SUMMARY_TITLES = {
 }
 
 
-def daily_kpis(feed: DataFrame, start: date, end: date) -> DataFrame:
-    """Distinct users, views, likes and click-through rate for each day from ``start`` to before ``end``."""
-    days = feed.where(during("event_time", start, end)).groupBy(F.col("event_time").cast("date").alias("event_date"))
+def daily_kpis(feed: DataFrame) -> DataFrame:
+    """Distinct users, views, likes and click-through rate for each day."""
+    days = feed.groupBy(F.col("event_time").cast("date").alias("event_date"))
     return days.agg(F.count_distinct("user_id").alias("dau"), *engagement())
 
 
@@ -96,7 +96,7 @@ def feed_daily_report(
     text = F.format_string(
         f"Feed on {yesterday}\nDAU: %d\nViews: %d\nLikes: %d\nCTR: %s", "dau", "views", "likes", format_metric("ctr", 4)
     )
-    week = daily_kpis(read_table(spark, data_dir, "feed_actions"), run_date - 7 * DAY, run_date)
+    week = daily_kpis(read_period(spark, data_dir, "feed_actions", run_date - 7 * DAY, run_date))
     week = week.withColumn("message", F.when(F.col("event_date") == yesterday, text))
     week = output.table(f"attachments/{run_date}/last_seven_days", week)
     latest = week.agg(F.lit(run_date).alias("run_date"), F.max("message").alias("text"))

@@ -28,7 +28,7 @@ def loan_default_report(spark: SparkSession, data_dir: str, output_dir: str | No
         "income": F.col("income_band").cast("string"),
         "purpose": "purpose_category",
     }
-    rates = checkpoint(target_rate(clean_borrowers(borrowers), F.col("debt") == 1, dimensions))
+    rates = target_rate(clean_borrowers(borrowers), F.col("debt") == 1, dimensions)
 
     kept = rates.where(F.col("dimension") == "income").agg(or_zero(F.sum("n"))).first()[0]
     dropped = borrowers.agg(

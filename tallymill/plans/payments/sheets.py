@@ -17,13 +17,16 @@ TRANSFER_COLUMNS = {
     "transaction_date": "date",
 }
 
+# The sheet has an empty column before the five that matter, and one for notes after them.
+SHEET_WIDTH = 7
+
 
 def load_transfer_sheets(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load exported transaction sheets into a typed table, and report the lines that held no transfer."""
     output = JobOutput(spark, "load_transfer_sheets", output_dir)
-    rows, sheets = read_sheet_export(spark, export_dir, TRANSFER_COLUMNS, key="transaction_id")
+    rows, n_lines = read_sheet_export(spark, export_dir, TRANSFER_COLUMNS, "transaction_id", SHEET_WIDTH)
     transfers = output.table("transfers", rows)
-    lines = sheets.agg(F.count("*").alias("n_files"), *(F.sum(n).alias(n) for n in ("n_lines", "skipped_lines")))
+    lines = transfers.agg(F.lit(n_lines).alias("n_lines"), (n_lines - F.count("*")).alias("skipped_lines"))
     concurrently(
         spark,
         lambda: output.report("skipped_lines", lines),

@@ -14,6 +14,7 @@ from tallymill.operators.distribution import density, describe, pair_density
 from tallymill.operators.reshape import complete, melt
 from tallymill.plans.realty.preparation import CITY, PLAUSIBLE_AREA, plausible_listings
 from tallymill.sources.catalog import read_table
+from tallymill.sources.workspace import checkpoint
 
 CENTRE_RADIUS_METRES = 1000
 
@@ -25,7 +26,7 @@ def _in_city() -> Column:
 def listing_price_profile(spark: SparkSession, data_dir: str, localities: int = 10) -> DataFrame:
     """Give the mean price per square metre in the busiest places outside the city, and per kilometre inside it."""
     kilometre = round_even(F.col("city_centers_nearest") / 1000).try_cast("long").cast("string")
-    groups = (
+    groups = checkpoint(
         plausible_listings(read_table(spark, data_dir, "listings"))
         .groupBy(
             F.when(_in_city(), "kilometre").otherwise("locality").alias("section"),

@@ -14,6 +14,7 @@ from tallymill.operators.ordering import check_monotonic
 from tallymill.operators.reshape import melt
 from tallymill.operators.skew import group_totals
 from tallymill.sources.catalog import read_table
+from tallymill.sources.workspace import scratch_table
 
 SERVICES = ("call", "message", "internet")
 EMPTY_SESSION_MB = Decimal("0.1")
@@ -77,16 +78,10 @@ def plan_usage_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_with_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itemise usage: each record's billable quantity beside the user's total for that service and month."""
     quantity = or_zero(map_values("kind", {"call": F.ceil("duration"), "internet": F.col("mb_used")}, default=1))
-    items = read_table(spark, data_dir, "usage_records").distinct().select(
-        "record_id",
-        "user_id",
-        "kind",
-        "usage_date",
-        quantity.cast("decimal(38,2)").alias("quantity"),
-        F.trunc("usage_date", "month").alias("month"),
-    )
+    records = scratch_table(read_table(spark, data_dir, "usage_records").distinct())
+    items = records.withColumns({"quantity": quantity.cast("decimal(38,2)"), "month": F.trunc("usage_date", "month")})
     totals = {"month_records": F.count("*"), "month_quantity": F.sum("quantity")}
-    return group_totals(items, ["user_id", "kind", "month"], totals).drop("month")
+    return group_totals(items, ["user_id", "kind", "month"], totals).drop("duration", "mb_used", "month")
 
 
 def idle_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.functions.temporal import during
+
 SCHEMAS = {
     "feed_actions": """
         user_id bigint, post_id bigint, action string, event_time timestamp_ntz,
@@ -73,10 +76,25 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# An event log may be laid out in one folder per day, named like ``event_date=2024-04-30``.
+DAY_PARTITION = "event_date"
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _scan(spark, data_dir, name).drop(DAY_PARTITION)
+
+
+def read_period(spark: SparkSession, data_dir: str, name: str, start: date, end: date | datetime) -> DataFrame:
+    """An event log from ``start`` to before ``end``. If it has a folder per day, other days' files stay unopened."""
+    log = _scan(spark, data_dir, name).where(during("event_time", start, end))
+    if DAY_PARTITION in log.columns:
+        log = log.where(during(DAY_PARTITION, start, end))
+    return log.drop(DAY_PARTITION)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallymill.functions.names import column, named
-from tallymill.functions.predicates import any_of, holds
+from tallymill.functions.numeric import or_zero
 from tallymill.operators.cleaning import normalize_names
+from tallymill.operators.reshape import melt
 from tallymill.operators.skew import spread_join
 from tallymill.sources.sinks import CSV_DIALECT
-from tallymill.sources.workspace import checkpoint
+from tallymill.sources.workspace import scratch_table
 
 # A Spark type to cast the text to, or a function that parses it and gives null on failure.
 Parser = str | Callable[[Column], Column]
@@ -32,14 +34,15 @@ def _text_reader(spark: SparkSession, names: list[str], separator: str, line_end
     return reader.option("lineSep", line_end) if line_end else reader
 
 
-def _parse(fields: Mapping[str, Column], parsers: Mapping[str, Parser]) -> list[Column]:
-    """The typed columns, and a map from column name to each text that failed to parse."""
+def _parse(fields: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
+    """The typed columns, and the struct ``unparsed`` with the text of those that failed. Empty text is null."""
+    texts = {name: F.nullif(column(name), F.lit("")) for name in parsers}
     typed = {
-        name: fields[name].try_cast(parser) if isinstance(parser, str) else parser(fields[name])
+        name: texts[name].try_cast(parser) if isinstance(parser, str) else parser(texts[name])
         for name, parser in parsers.items()
     }
-    failed = F.map_from_arrays(F.lit(list(typed)), F.array(*(F.when(typed[n].isNull(), fields[n]) for n in typed)))
-    return named({**typed, UNPARSED: F.map_filter(failed, lambda _, text: text.isNotNull())})
+    failed = {name: F.when(typed[name].isNull(), texts[name]) for name in parsers}
+    return fields.select(*named(typed), F.struct(*named(failed)).alias(UNPARSED))
 
 
 def read_delimited(
@@ -53,67 +56,55 @@ def read_delimited(
     """Read delimited files into typed columns with tidy names.
 
     ``layout`` lists every header in file order with its parser, or ``None`` to drop the column. A file with other
-    headers fails the read. A value that does not parse becomes null and is kept in the map column ``unparsed``.
+    headers fails the read. A value that does not parse becomes null and is kept in the struct ``unparsed``.
     ``line_end`` is detected per file unless given.
     """
     text = _text_reader(spark, list(layout), separator, line_end).csv(path, header=True, enforceSchema=False)
     wanted = {header: parser for header, parser in layout.items() if parser is not None}
     tidy = normalize_names(text.select(*map(column, wanted)), renames)
-    fields = {name: F.nullif(column(name), F.lit("")) for name in tidy.columns}
-    return tidy.select(*_parse(fields, dict(zip(tidy.columns, wanted.values()))))
+    return _parse(tidy, dict(zip(tidy.columns, wanted.values())))
 
 
 def parse_failures(parsed: DataFrame) -> DataFrame:
     """Per column with values that did not parse: how many, and one example."""
-    failures = parsed.select(F.explode(UNPARSED).alias("column_name", "text"))
+    texts = parsed.select(f"{UNPARSED}.*")
+    failures = melt(texts, texts.columns, "column_name", "text").dropna()
     return failures.groupBy("column_name").agg(F.count("*").alias("failures"), F.min("text").alias("example"))
 
 
+def _heading_pattern(name: str) -> str:
+    return r"[\W_]*".join(map(re.escape, name.split("_")))
+
+
 def read_sheet_export(
-    spark: SparkSession,
-    path: str,
-    parsers: Mapping[str, Parser],
-    key: str,
-    max_columns: int = 26,
-    line_end: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Read CSV exports of sheets whose rows stand between titles, a header line and notes.
+    spark: SparkSession, path: str, parsers: Mapping[str, Parser], key: str, width: int, line_end: str | None = None
+) -> tuple[DataFrame, int]:
+    """Read CSV exports of sheets, ``width`` columns wide, whose rows stand between titles, a header and notes.
 
     Each file's header is found by the ``key`` column's name, ignoring case, spaces and punctuation, so files may
     order their columns differently. Data rows are the lines whose key is a whole number. Returns those rows, typed
-    as in :func:`read_delimited`, and a table with each ``file``'s ``n_lines`` and ``skipped_lines``.
+    as in :func:`read_delimited`, and the number of lines in all files.
     """
-    slots = [f"cell_{i}" for i in range(max_columns)]
+    slots = [f"cell_{i}" for i in range(width)]
     lines = _text_reader(spark, slots, ",", line_end).csv(path)
-    lines = lines.select(F.col("_metadata.file_path").alias("file"), *slots)
-
-    def is_heading(slot: str, name: str) -> Column:
-        return holds(F.col(slot).rlike(r"(?iU)\A[\W_]*" + r"[\W_]*".join(name.split("_")) + r"[\W_]*\z"))
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), F.array(*slots).alias("cells"))
 
     def place_of(name: str) -> Column:
-        return F.array_position(F.array(*(is_heading(slot, name) for slot in slots)), True).cast("int")
-
-    def is_whole_number(cell: Column) -> Column:
-        return cell.rlike(r"\A\s*[+-]?[0-9]+\s*\z")
-
-    places = F.when(any_of(is_heading(slot, key) for slot in slots), F.array(*map(place_of, parsers)))
-    sheets = checkpoint(
-        lines.groupBy("file").agg(
-            F.count("*").alias("n_lines"),
-            F.max_by(places, F.size(F.array_remove(places, 0))).alias("places"),
-            F.array(*(F.count_if(is_whole_number(F.col(slot))) for slot in slots)).alias("whole_numbers"),
-        )
-    )
-    faulty = sheets.where(F.col("places").isNull() | F.array_contains("places", 0)).first()
+        is_heading = F.transform("cells", lambda cell: cell.rlike(rf"(?iU)\A[\W_]*{_heading_pattern(name)}[\W_]*\z"))
+        return F.array_position(is_heading, True).cast("int")
+
+    # A title or a note may mention the key as well, so the header is the line that has the most headings.
+    mentions_key = F.array_join("cells", ",").rlike(f"(?iU){_heading_pattern(key)}")
+    layouts = lines.groupBy("file", F.when(mentions_key, F.array(*map(place_of, parsers))).alias("places")).count()
+    header = F.max_by("places", F.array_size(F.array_remove("places", 0)))
+    sheets = scratch_table(layouts.groupBy("file").agg(header.alias("places"), F.sum("count").alias("n_lines")))
+
+    is_faulty = F.col("places").isNull() | F.array_contains("places", 0)
+    n_lines, faulty = sheets.agg(or_zero(F.sum("n_lines")), F.min(F.when(is_faulty, F.struct("file", "places")))).first()
     if faulty:
         missing = [name for name, place in zip(parsers, faulty.places or []) if not place] or [key]
         raise MissingHeaderError(f"{faulty.file} has no column for {', '.join(missing)}")
 
-    place = {name: F.col("places")[i] for i, name in enumerate(parsers)}
-    fields = {name: F.nullif(F.element_at(F.array(*slots), place[name]), F.lit("")) for name in parsers}
-    placed = spread_join(lines, sheets.select("file", "n_lines", "places"), ["file"], "inner", key_rows="n_lines")
-    skipped = F.col("n_lines") - F.element_at("whole_numbers", place[key])
-    return (
-        placed.where(is_whole_number(fields[key])).select(*_parse(fields, parsers)),
-        sheets.select("file", "n_lines", skipped.alias("skipped_lines")),
-    )
+    placed = spread_join(lines, sheets, ["file"], "inner", key_rows="n_lines")
+    fields = placed.select(*(F.element_at("cells", F.col("places")[i]).alias(name) for i, name in enumerate(parsers)))
+    return _parse(fields.where(column(key).try_cast("bigint").isNotNull()), parsers), n_lines

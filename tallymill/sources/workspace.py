@@ -33,3 +33,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that Spark knows the true size when it plans a join with the rows."""
+    path = fresh_folder(df.sparkSession, "scratch")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

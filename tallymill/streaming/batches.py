@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.plans.app.events import combine_logs
+from tallymill.plans.app.events import LOGS, combine_logs
 from tallymill.sources.catalog import stream_table
-from tallymill.sources.partitioned import PartitionedTable
+from tallymill.sources.partitioned import PartitionedTable, read_if_present
 from tallymill.sources.sinks import JobOutput
 
 # A backfill is cut into micro-batches of this much input, which bounds the work that a failure can lose.
@@ -19,8 +19,7 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 
 def stream_events(spark: SparkSession, data_dir: str, max_bytes_per_batch: int) -> DataFrame:
     """Both logs as one stream of events."""
-    logs = (stream_table(spark, data_dir, name, max_bytes_per_batch) for name in ("feed_actions", "message_actions"))
-    return combine_logs(*logs)
+    return combine_logs(*(stream_table(spark, data_dir, log, max_bytes_per_batch) for log in LOGS))
 
 
 def process_available(stream: DataFrame, output: JobOutput, on_batch: Callable[[DataFrame, int], None]) -> None:
@@ -43,9 +42,11 @@ class DayLedger:
         self._table = PartitionedTable(output.spark, output.path("ledger"), schema, ["event_date", "batch_id"])
         self._tally = tally
 
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        """File the batch's tallies."""
-        self._table.replace(self._tally(batch).withColumn("batch_id", F.lit(batch_id).cast("long")))
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """File the batch's tallies and return them as filed, so that the batch itself is read only once."""
+        table = self._table
+        table.replace(self._tally(batch).withColumn("batch_id", F.lit(batch_id).cast("long")))
+        return read_if_present(table.spark, table.path, table.schema, f"event_date=*/batch_id={batch_id}")
 
     def read(self, days: Iterable[date]) -> DataFrame:
         """The tallies of all batches for those days."""

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.sources.catalog import lookup_table
 from tallymill.sources.partitioned import PartitionedTable, read_if_present
 from tallymill.sources.sinks import JobOutput
 from tallymill.streaming.batches import MAX_BYTES_PER_BATCH, process_available, stream_events
 
+_USER_KEY = ["shard", "product", "user_id"]
 
-def _user_rows(user_days: DataFrame) -> DataFrame:
-    """The set of days is kept, bounded by the calendar, because only it tells whether a late day is a new one."""
-    days = F.sort_array(F.collect_set("event_date"))
-    return user_days.groupBy("shard", "product", "user_id").agg(
-        F.min("event_date").alias("first_day"),
-        F.max("event_date").alias("last_day"),
-        F.size(days).cast("long").alias("active_days"),
-        days.alias("days"),
+# The set of days is stored, bounded by the calendar, because only it tells whether a late day is a new one.
+_USERS_SCHEMA = (
+    "shard bigint, product string, user_id bigint, days array<date>, first_day date, last_day date, active_days bigint"
+)
+
+
+def _merged(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Insert new users and add days to known ones. Days form a set, so merging the same arrivals twice is harmless."""
+    both = stored.select(*_USER_KEY, F.col("days").alias("known")).join(arrivals, _USER_KEY, "full")
+    days = F.array_union(F.coalesce("known", F.array()), F.coalesce("arrived", F.array()))
+    return both.select(*_USER_KEY, F.sort_array(days).alias("days")).withColumns(
+        {"first_day": F.array_min("days"), "last_day": F.array_max("days"), "active_days": F.size("days").cast("long")}
     )
 
 
@@ -38,14 +44,18 @@ def stream_user_first_seen(
     output = JobOutput(spark, "stream_user_first_seen", output_dir)
     shard = F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard")
     events = stream_events(spark, data_dir, max_bytes_per_batch).select(shard, "product", "user_id", "event_date")
-    users = PartitionedTable(spark, output.path("users"), _user_rows(events).schema, ["shard"])
+    users = PartitionedTable(spark, output.path("users"), StructType.fromDDL(_USERS_SCHEMA), ["shard"])
+
+    def stage(batch: DataFrame) -> None:
+        days = batch.distinct().groupBy(*_USER_KEY).agg(F.collect_list("event_date").alias("arrived"))
+        arrivals = output.table("staged_arrivals", days)
+        stored = users.read(row.shard for row in arrivals.select("shard").distinct().collect())
+        output.table("staged_users", _merged(stored, arrivals))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         receipt = lookup_table(spark, [(batch_id,)], "batch_id bigint")
         if read_if_present(spark, output.path("staged_batch"), receipt.schema).collect() != [(batch_id,)]:
-            stored = users.read(row.shard for row in batch.select("shard").distinct().collect())
-            known_days = stored.select("shard", "product", "user_id", F.explode("days").alias("event_date"))
-            output.table("staged_users", _user_rows(known_days.unionByName(batch.distinct())))
+            stage(batch)
             output.table("staged_batch", receipt)
         users.replace(read_if_present(spark, output.path("staged_users"), users.schema))
 

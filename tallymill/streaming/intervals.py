@@ -44,13 +44,9 @@ class ClosedBuckets:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute the days that the batch touches, and those of the buckets it may have closed."""
-        latest_per_day = batch.groupBy("product", "event_date").agg(F.max("bucket_start").alias("bucket_start"))
-        touched, open_before, _ = concurrently(
-            self._spark,
-            latest_per_day.collect,
-            self._open.read([batch_id - 1]).collect,
-            lambda: self._ledger.record(batch, batch_id),
-        )
+        days = self._ledger.record(batch, batch_id).groupBy("product", "event_date")
+        touched = days.agg(F.max("bucket_start").alias("bucket_start")).collect()
+        open_before = self._open.read([batch_id - 1]).collect()
         in_time_order = sorted([*touched, *open_before], key=lambda row: row.bucket_start)
         open_now: dict[str, datetime] = {row.product: row.bucket_start for row in in_time_order}
         is_closed = any_of(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.parallel import concurrently
 from tallymill.plans.app.activity import contact_tallies, daily_slices
 from tallymill.plans.app.events import EVENT_COUNTS, USER_ATTRIBUTES
 from tallymill.sources.partitioned import PartitionedTable
@@ -26,9 +25,7 @@ def stream_daily_slices(
     slices = PartitionedTable(spark, output.path("daily_slices"), daily_slices(events).schema, ["event_date"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched, _ = concurrently(
-            spark, batch.select("event_date").distinct().collect, lambda: ledger.record(batch, batch_id)
-        )
+        touched = ledger.record(batch, batch_id).select("event_date").distinct().collect()
         slices.replace(daily_slices(ledger.read(row.event_date for row in touched)))
 
     process_available(events, output, on_batch)
