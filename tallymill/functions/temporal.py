@@ -33,6 +33,16 @@ def parse_iso_timestamp(text: ColumnLike) -> Column:
     return F.when(column(text).rlike(_ISO_SECONDS), column(text).try_cast("timestamp_ntz"))
 
 
+def to_utc_instant(timestamp: ColumnLike) -> Column:
+    """The timestamp read as UTC. Watermarks need an instant."""
+    return F.timestamp_micros(((column(timestamp) - moment(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long"))
+
+
+def from_utc_instant(instant: ColumnLike) -> Column:
+    """The inverse of :func:`to_utc_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(column(instant)), moment(_EPOCH))
+
+
 def during(timestamp: ColumnLike, start: date | datetime, end: date | datetime) -> Column:
     """Whether ``start <= timestamp < end``. The raw column meets literals, so the filter reaches the scan."""
     return (column(timestamp) >= moment(start)) & (column(timestamp) < moment(end))

@@ -4,7 +4,7 @@ from tallymill.plans.app.activity import daily_slices_load, user_daily_activity
 from tallymill.plans.app.alerts import alert_replay, metric_alert_check
 from tallymill.plans.app.audience import approx_audience_reach, audience_history, cohort_activity
 from tallymill.plans.app.listening import city_weekday_pivot, listening_habits_report
-from tallymill.plans.app.reports import app_summary_report, feed_daily_report, top_posts_export
+from tallymill.plans.app.reports import app_summary_report, feed_daily_report, messenger_daily_kpis, top_posts_export
 
 __all__ = [
     "alert_replay",
@@ -16,6 +16,7 @@ __all__ = [
     "daily_slices_load",
     "feed_daily_report",
     "listening_habits_report",
+    "messenger_daily_kpis",
     "metric_alert_check",
     "top_posts_export",
     "user_daily_activity",

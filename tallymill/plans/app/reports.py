@@ -16,7 +16,7 @@ from tallymill.operators.reshape import complete, melt, pivot_table
 from tallymill.parallel import concurrently
 from tallymill.plans.app.audience import COHORT_LOOKBACK_DAYS, audience_sizes, cohorts, user_days
 from tallymill.plans.app.events import DEFAULT_RUN_DATE, engagement, read_events
-from tallymill.sources.catalog import read_period, read_table
+from tallymill.sources.catalog import read_period, read_query, read_table
 from tallymill.sources.sinks import JobOutput
 from tallymill.sources.workspace import checkpoint
 
@@ -104,6 +104,22 @@ def feed_daily_report(
     return week
 
 
+def messenger_daily_kpis(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, days: int = 30) -> DataFrame:
+    """Give the messenger's senders, messages and messages per sender for each of the last days."""
+    return read_query(
+        spark,
+        data_dir,
+        """
+        SELECT date(event_time) AS event_date, count(DISTINCT user_id) AS dau, count(*) AS messages,
+               count(*) / count(DISTINCT user_id) AS messages_per_user
+        FROM {message_actions}
+        WHERE event_time >= :first_day AND event_time < :run_date
+        GROUP BY 1
+        """,
+        {"first_day": run_date - days * DAY, "run_date": run_date},
+    )
+
+
 def top_posts_export(spark: SparkSession, data_dir: str, k: int = TOP_POSTS, output_dir: str | None = None) -> DataFrame:
     """Export the posts that reached the most users as one CSV file, best first."""
     posts = checkpoint(top_posts(read_table(spark, data_dir, "feed_actions"), k))

@@ -178,3 +178,9 @@ SELECT city, slot, (row_number() OVER (PARTITION BY city, slot ORDER BY plays DE
 FROM (SELECT city, slot, genre, count(*) AS plays FROM slotted GROUP BY ALL)
 QUALIFY place <= 10
 """
+
+MESSENGER_DAILY_KPIS = """
+SELECT event_time::DATE AS event_date, count(DISTINCT user_id) AS dau, count(*) AS messages,
+       messages / dau AS messages_per_user
+FROM message_actions WHERE event_time::DATE BETWEEN DATE '2024-04-01' AND DATE '2024-04-30' GROUP BY 1
+"""

@@ -1,6 +1,6 @@
 """Which of a bank's customers leave: feature encoding, class rebalancing and classifiers."""
 
-from tallymill.plans.churn.models import churn_logistic_fit, churn_model, churn_rebalancing_comparison
+from tallymill.plans.churn.models import churn_logistic_fit, churn_model, churn_rebalancing_comparison, churn_roc_curve
 from tallymill.plans.churn.training_sets import churn_feature_encoding, class_rebalancing
 
 __all__ = [
@@ -8,5 +8,6 @@ __all__ = [
     "churn_logistic_fit",
     "churn_model",
     "churn_rebalancing_comparison",
+    "churn_roc_curve",
     "class_rebalancing",
 ]

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from itertools import product
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import named
 from tallymill.functions.numeric import or_zero
 from tallymill.functions.randomness import DEFAULT_SEED
-from tallymill.learning.features import TARGET, WEIGHT, prepare_examples
-from tallymill.learning.metrics import confusion_counts, f1, roc_auc
+from tallymill.learning.features import TARGET, WEIGHT, Examples, prepare_examples
+from tallymill.learning.metrics import confusion_counts, f1, roc_auc, roc_curve
 from tallymill.learning.models import classifier, classify, coefficient_table, fit
 from tallymill.learning.tuning import best_trial, holdout_search
 from tallymill.operators.reshape import complete, stack, union_all
@@ -39,14 +40,18 @@ FOREST_DEPTHS = (7, 10)
 MAX_LOGISTIC_ITERATIONS = 200
 
 
+def _tuned_forest(examples: Examples, seed: int) -> Transformer:
+    train = LEAVER_REBALANCING.apply("upsample", examples.train, ["row_no"], seed)
+    candidates = {depth: classifier("forest", seed, maxDepth=depth, **FOREST) for depth in FOREST_DEPTHS}
+    trials = holdout_search(candidates, train, examples.part("valid"), f1(TARGET, "prediction"))
+    return trials[best_trial(trials, greater_is_better=True)].model
+
+
 def churn_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None) -> DataFrame:
     """Score every customer's chance of leaving with a random forest that counts each leaver four times."""
     output = JobOutput(spark, "churn_model", output_dir)
     examples = churn_examples(labelled_customers(spark, data_dir), seed)
-    train = LEAVER_REBALANCING.apply("upsample", examples.train, ["row_no"], seed)
-    candidates = {depth: classifier("forest", seed, maxDepth=depth, **FOREST) for depth in FOREST_DEPTHS}
-    trials = holdout_search(candidates, train, examples.part("valid"), f1(TARGET, "prediction"))
-    model = trials[best_trial(trials, greater_is_better=True)].model
+    model = _tuned_forest(examples, seed)
     scored = classify(model, examples.rows).select("row_no", "split", "exited", "probability", "prediction")
 
     def write_scores() -> DataFrame:
@@ -63,6 +68,12 @@ def churn_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, ou
     return concurrently(spark, write_scores, lambda: output.model("churn", examples.pipeline(model)))[0]
 
 
+def churn_roc_curve(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw the forest's ROC curve on the test customers, from which a campaign can pick its own threshold."""
+    examples = churn_examples(labelled_customers(spark, data_dir), seed)
+    return roc_curve(classify(_tuned_forest(examples, seed), examples.part("test")), "exited", "probability")
+
+
 def churn_rebalancing_comparison(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:

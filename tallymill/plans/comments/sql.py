@@ -23,3 +23,9 @@ weighted AS (
     FROM counted JOIN vocabulary USING (term))
 SELECT doc_id, term, tf, df, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight FROM weighted
 """
+
+COMMENT_CLASS_PROFILE = """
+SELECT toxic, count(*) AS n, n / sum(n) OVER () AS share, min(len(text))::INT AS shortest,
+       avg(len(text)) AS mean_length, max(len(text))::INT AS longest
+FROM documents JOIN labels USING (doc_id) WHERE toxic IN (0, 1) GROUP BY toxic
+"""

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.distribution import box_stats
 from tallymill.operators.ranking import top_k_with_other
-from tallymill.operators.reshape import melt
+from tallymill.operators.reshape import melt, pivot_table
 from tallymill.plans.games.catalogue import SALES_TYPE, current_releases, read_catalogue
 from tallymill.sources.workspace import checkpoint
 
 REGIONS = ("na", "eu", "jp")
+COPIES_PER_SALES_UNIT = 1_000_000
 
 
 def platform_lifespans(spark: SparkSession, data_dir: str, leaders: int = 5) -> DataFrame:
@@ -38,3 +40,17 @@ def regional_top_shares(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     regional = melt(labelled.dropna(subset="label"), sales, "region", "total_sales", keep=["dimension", "label"])
     shares = top_k_with_other(regional, ["region", "dimension"], "label", "total_sales", k)
     return shares.withColumn("total_sales", F.col("total_sales").cast(SALES_TYPE))
+
+
+def platform_sales_by_year(spark: SparkSession, data_dir: str, first_year: int = 2011, last_year: int = 2016) -> DataFrame:
+    """Pivot each platform's sales by recent year of release, to tell rising platforms from fading ones."""
+    years = {year: f"sales_{year}" for year in range(first_year, last_year + 1)}
+    recent = read_catalogue(spark, data_dir).where(F.col("year_of_release").between(first_year, last_year))
+    return pivot_table(recent, ["platform"], "year_of_release", years, F.sum("total_sales").cast(SALES_TYPE))
+
+
+def game_sales_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give box plot numbers of copies sold per current release, by platform and by genre. Hits distort mere totals."""
+    releases = current_releases(read_catalogue(spark, data_dir))
+    labelled = melt(releases, ["platform", "genre"], "dimension", "label", keep=["total_sales"])
+    return box_stats(labelled.dropna(), F.col("total_sales") * COPIES_PER_SALES_UNIT, by=["dimension", "label"])

@@ -1,5 +1,7 @@
 """The results of the game market jobs, stated as DuckDB SQL for the tests to compare with."""
 
+from tallymill.operators.sql import box_stats_sql
+
 CLEAN_CATALOGUE = r"""
 SELECT * FROM (
     SELECT * REPLACE (
@@ -64,3 +66,15 @@ _CODE_JOINS = "\n".join(
 ORDINAL_CATEGORY_CODES = f"""
 SELECT row_no, title_code, platform_code, genre_code, rating_code FROM game_releases {_CODE_JOINS}
 """
+
+GAME_SALES_SPREAD = box_stats_sql(
+    f"""SELECT unnest(['platform', 'genre']) AS dimension, unnest([platform, genre]) AS label, sales * 1000000 AS v
+        FROM ({_CURRENT})""",
+    by="dimension, label",
+)
+
+_YEARLY_SALES = ", ".join(f"sum(sales) FILTER (year_of_release = {year}) AS sales_{year}" for year in range(2011, 2017))
+
+PLATFORM_SALES_BY_YEAR = f"""
+SELECT platform, {_YEARLY_SALES} FROM ({CLEAN_CATALOGUE}) WHERE year_of_release BETWEEN 2011 AND 2016 GROUP BY platform
+"""

@@ -3,6 +3,7 @@
 from tallymill.plans.gold.readings import (
     correlated_feature_pruning,
     recovery_reconciliation,
+    sample_set_comparison,
     sensor_forward_fill,
     stage_concentrations,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "recovery_cross_validation",
     "recovery_halving_search",
     "recovery_reconciliation",
+    "sample_set_comparison",
     "sensor_forward_fill",
     "stage_concentrations",
 ]

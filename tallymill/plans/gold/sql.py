@@ -1,7 +1,6 @@
 """The results of the flotation jobs, stated as DuckDB SQL for the tests to compare with."""
 
-from itertools import combinations
-
+from tallymill.operators.sql import correlations_sql, describe_sql
 from tallymill.plans.gold.readings import PROCESS_FEATURES, STAGE_PREFIXES
 
 _FILLED = ", ".join(f"last_value({name} IGNORE NULLS) OVER so_far AS {name}" for name in PROCESS_FEATURES)
@@ -31,13 +30,13 @@ FROM (SELECT stage, unnest(['au', 'ag', 'pb', 'sol', 'total']) AS substance,
 GROUP BY ALL
 """
 
-_PAIRS = " UNION ALL ".join(
-    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
-               CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS r
-        FROM flotation_readings WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
-    for a, b in combinations(PROCESS_FEATURES, 2)
-)
-
 CORRELATED_FEATURE_PRUNING = f"""
-SELECT *, coalesce(max(abs(r)) OVER (PARTITION BY column_b) > 0.9, false) AS b_dropped FROM ({_PAIRS})
+SELECT *, coalesce(max(abs(r)) OVER (PARTITION BY column_b) > 0.9, false) AS b_dropped
+FROM ({correlations_sql("flotation_readings", PROCESS_FEATURES)})
 """
+
+SAMPLE_SET_COMPARISON = describe_sql(
+    """SELECT * FROM flotation_readings
+       UNPIVOT (v FOR measure IN (rougher_input_feed_size, rougher_input_feed_au, final_output_recovery))""",
+    by="measure, sample_set",
+)

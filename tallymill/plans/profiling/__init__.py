@@ -6,7 +6,9 @@ from tallymill.plans.profiling.tables import (
     column_roles,
     duplicate_report,
     exact_random_sample,
+    missing_value_report,
     numeric_profile,
+    text_profile,
 )
 
 __all__ = [
@@ -15,5 +17,7 @@ __all__ = [
     "column_roles",
     "duplicate_report",
     "exact_random_sample",
+    "missing_value_report",
     "numeric_profile",
+    "text_profile",
 ]

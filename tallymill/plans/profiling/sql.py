@@ -2,15 +2,16 @@
 
 from itertools import permutations
 
-from tallymill.plans.profiling.tables import GAPPY_LISTING_COLUMNS, RIDE_CATEGORIES
+from tallymill.operators.sql import describe_sql
+from tallymill.plans.profiling.tables import GAPPY_LISTING_COLUMNS, HAND_KEPT_TABLES, RIDE_CATEGORIES
 
-NUMERIC_PROFILE = """
-SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS minimum,
-       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75, max(v) AS maximum
-FROM (SELECT COLUMNS(* EXCLUDE (row_no, first_day_exposition, is_apartment, locality_name))::DOUBLE FROM listings)
-     UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
-GROUP BY column_name
-"""
+NUMERIC_PROFILE = describe_sql(
+    """SELECT *
+       FROM (SELECT COLUMNS(* EXCLUDE (row_no, first_day_exposition, is_apartment, locality_name))::DOUBLE
+             FROM listings)
+       UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))""",
+    by="column_name",
+)
 
 _RIDE_CELLS = """
 SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM rides) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
@@ -52,3 +53,21 @@ DUPLICATE_REPORT = " UNION ALL ".join(
         ("listing_rows", "listings", "* EXCLUDE (row_no)"),
     ]
 )
+
+MISSING_VALUE_REPORT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, column_name, count(*) AS n_rows, count(*) FILTER (gap) AS n_nulls,
+               n_nulls / n_rows AS null_share
+        FROM (SELECT COLUMNS(*) IS NULL FROM {table}) UNPIVOT (gap FOR column_name IN (COLUMNS(*))) GROUP BY 2"""
+    for table in HAND_KEPT_TABLES
+)
+
+TEXT_PROFILE = """
+SELECT column_name, sum(copies)::BIGINT AS n, count(*) AS n_distinct, first(value ORDER BY copies DESC, value) AS top,
+       max(copies) AS top_count, min(value) AS first_value, max(value) AS last_value, max(len(value))::INT AS max_length
+FROM (SELECT column_name, value, count(*) AS copies
+      FROM (SELECT surname, customer_type, current_address_country, customer_since_date::VARCHAR AS customer_since_date,
+                   gender FROM account_holders)
+           UNPIVOT (value FOR column_name IN (COLUMNS(*)))
+      GROUP BY ALL)
+GROUP BY column_name
+"""

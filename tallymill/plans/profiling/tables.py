@@ -15,6 +15,7 @@ from tallymill.operators.sampling import sample_rows
 from tallymill.operators.summaries import value_counts
 from tallymill.sources.catalog import read_table
 
+HAND_KEPT_TABLES = ("account_holders", "borrowers", "game_releases", "listings", "subscribers", "transfers")
 RIDE_CATEGORIES = (
     "entered_by",
     "prediction_price_type",
@@ -51,6 +52,29 @@ def numeric_profile(spark: SparkSession, data_dir: str, table: str = "listings")
     return complete(profile, {"column_name": measures}, zeros=["n"])
 
 
+def text_profile(spark: SparkSession, data_dir: str, table: str = "account_holders") -> DataFrame:
+    """Give count, distinct values, the commonest, the range and the greatest length of every text and date column."""
+    rows = read_table(spark, data_dir, table)
+    values = value_counts(rows, [name for name, data_type in rows.dtypes if data_type in ("string", "date")])
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("n_distinct"),
+        F.max(F.when(F.col("is_top"), F.col("value"))).alias("top"),
+        F.max("n").alias("top_count"),
+        F.min("value").alias("first_value"),
+        F.max("value").alias("last_value"),
+        F.max(F.length("value")).alias("max_length"),
+    )
+
+
+def missing_value_report(spark: SparkSession, data_dir: str, tables: Sequence[str] = HAND_KEPT_TABLES) -> DataFrame:
+    """Count the gaps in every column of the tables that people fill in, before deciding how to treat them."""
+    return union_all(
+        quality.null_profile(read_table(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
+        for table in tables
+    )
+
+
 def column_roles(spark: SparkSession, data_dir: str, table: str = "rides") -> DataFrame:
     """Count each column's nulls and distinct values, and mark it as empty, constant, sparse, binary or regular."""
     return quality.column_roles(read_table(spark, data_dir, table))

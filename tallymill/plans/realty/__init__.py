@@ -5,6 +5,8 @@ from tallymill.plans.realty.price_model import listing_price_model, price_grid_s
 from tallymill.plans.realty.prices import (
     area_density,
     centre_versus_city,
+    centre_versus_city_histograms,
+    listing_outlier_fences,
     listing_price_calendar,
     listing_price_drivers,
     listing_price_profile,
@@ -14,8 +16,10 @@ from tallymill.plans.realty.prices import (
 __all__ = [
     "area_density",
     "centre_versus_city",
+    "centre_versus_city_histograms",
     "listing_area_imputation",
     "listing_location_repair",
+    "listing_outlier_fences",
     "listing_preparation",
     "listing_price_calendar",
     "listing_price_drivers",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.labels import canonicalize, case_label, nullify
@@ -29,6 +29,11 @@ MIN_LIVING_PERCENT = 30
 MIN_PRICE_PER_METER, MAX_CITY_PRICE_PER_METER, MAX_REGION_PRICE_PER_METER = 40, 600, 200
 
 
+def price_per_meter() -> Column:
+    """The asking price of a square metre, in whole thousands."""
+    return round_even(ratio("last_price", "total_area") / 1000)
+
+
 def fill_living_area(listings: DataFrame) -> DataFrame:
     """Estimate missing living areas from the total area, flagged by ``living_filled``."""
     return impute_by_ratio(listings, "living_area", "total_area", flag="living_filled")
@@ -64,7 +69,7 @@ def plausible_listings(listings: DataFrame) -> DataFrame:
     filled = fill_living_area(merge_place_names(listings).withColumn("listed_living_area", F.col("living_area")))
     derived = filled.withColumns(
         {
-            "price_per_meter": round_even(ratio("last_price", "total_area") / 1000),
+            "price_per_meter": price_per_meter(),
             "living_perc": round_even(ratio("living_area", "total_area") * 100),
             "ceiling_height": nullify("ceiling_height", valid_range=PLAUSIBLE_CEILING),
             "balcony": or_zero("balcony"),

@@ -10,13 +10,15 @@ from tallymill.functions.numeric import ratio, round_even
 from tallymill.functions.predicates import within_bounds
 from tallymill.functions.temporal import WEEKDAYS, parse_iso_timestamp
 from tallymill.operators.association import correlation
-from tallymill.operators.distribution import density, describe, pair_density
+from tallymill.operators.distribution import box_stats, density, describe, histogram, pair_density
 from tallymill.operators.reshape import complete, melt
-from tallymill.plans.realty.preparation import CITY, PLAUSIBLE_AREA, plausible_listings
+from tallymill.plans.realty.preparation import CITY, PLAUSIBLE_AREA, plausible_listings, price_per_meter
 from tallymill.sources.catalog import read_table
 from tallymill.sources.workspace import checkpoint
 
-CENTRE_RADIUS_METRES = 1000
+CENTRE_RADIUS_METRES = 1000.0
+CITY_SEGMENTS = ("centre", "city")
+CITY_MEASURES = ("total_area", "last_price", "price_per_meter", "ceiling_height")
 
 
 def _in_city() -> Column:
@@ -69,13 +71,34 @@ def listing_price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.agg(F.count("*").alias("n_listings"), *means)
 
 
+def _city_measures(listings: DataFrame, radius: float) -> DataFrame:
+    flats = plausible_listings(listings).where(_in_city())
+    flats = flats.withColumn("segment", band("city_centers_nearest", [radius], CITY_SEGMENTS)).dropna(subset="segment")
+    return melt(flats, CITY_MEASURES, "measure", keep=["segment"])
+
+
 def centre_versus_city(spark: SparkSession, data_dir: str, radius: float = CENTRE_RADIUS_METRES) -> DataFrame:
     """Describe the size, price and height of flats in the heart of the city beside those in the rest of it."""
-    segments, measures = ["centre", "city"], ["total_area", "last_price", "price_per_meter", "ceiling_height"]
-    flats = plausible_listings(read_table(spark, data_dir, "listings")).where(_in_city())
-    flats = flats.withColumn("segment", band("city_centers_nearest", [radius], segments)).dropna(subset="segment")
-    summaries = describe(melt(flats, measures, "measure", keep=["segment"]), "value", by=["segment", "measure"])
-    return complete(summaries, {"segment": segments, "measure": measures}, zeros=["n"])
+    values = _city_measures(read_table(spark, data_dir, "listings"), radius)
+    summaries = describe(values, "value", by=["segment", "measure"])
+    return complete(summaries, {"segment": CITY_SEGMENTS, "measure": CITY_MEASURES}, zeros=["n"])
+
+
+def centre_versus_city_histograms(
+    spark: SparkSession, data_dir: str, radius: float = CENTRE_RADIUS_METRES, bins: int = 20
+) -> DataFrame:
+    """Show the shape of the distributions that :func:`centre_versus_city` describes."""
+    values = _city_measures(read_table(spark, data_dir, "listings"), radius)
+    return histogram(values, "value", bins, by=["segment", "measure"])
+
+
+def listing_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give box plot numbers of the raw listings, days on offer included, from which plausible limits are chosen."""
+    listings = read_table(spark, data_dir, "listings").withColumns(
+        {"segment": F.when(_in_city(), "city").otherwise("region"), "price_per_meter": price_per_meter()}
+    )
+    measures = ["total_area", "last_price", "price_per_meter", "rooms", "ceiling_height", "days_exposition"]
+    return box_stats(melt(listings, measures, "measure", keep=["segment"]), "value", by=["segment", "measure"])
 
 
 def area_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:

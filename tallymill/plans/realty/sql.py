@@ -1,5 +1,7 @@
 """The results of the listing jobs, stated as DuckDB SQL for the tests to compare with."""
 
+from tallymill.operators.sql import box_stats_sql, describe_sql, histogram_sql
+
 LISTING_AREA_IMPUTATION = """
 WITH usual AS (
     SELECT *, avg(total_area / living_area) FILTER (total_area > 0 AND living_area > 0) OVER () AS living_ratio,
@@ -85,17 +87,30 @@ WHERE strftime(posted, '%Y-%m-%dT%H:%M:%S') = first_day_exposition GROUP BY 1
 
 _MEASURES = "['total_area', 'last_price', 'price_per_meter', 'ceiling_height']"
 
-CENTRE_VERSUS_CITY = f"""
-WITH measured AS (
-    SELECT if(city_centers_nearest < 1000, 'centre', 'city') AS segment, unnest({_MEASURES}) AS measure,
-           unnest([total_area, last_price, price_per_meter, ceiling_height]) AS v
-    FROM ({_PLAUSIBLE}) WHERE locality_name = 'Velmora' AND city_centers_nearest IS NOT NULL)
-SELECT segment, measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS minimum,
-       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75, max(v) AS maximum
-FROM (SELECT *, unnest({_MEASURES}) AS measure FROM (SELECT unnest(['centre', 'city']) AS segment))
-LEFT JOIN measured USING (segment, measure) GROUP BY 1, 2
+_CITY_MEASURES = f"""
+SELECT if(city_centers_nearest < 1000, 'centre', 'city') AS segment, unnest({_MEASURES}) AS measure,
+       unnest([total_area, last_price, price_per_meter, ceiling_height]) AS v
+FROM ({_PLAUSIBLE}) WHERE locality_name = 'Velmora' AND city_centers_nearest IS NOT NULL
 """
 
+CENTRE_VERSUS_CITY = describe_sql(
+    f"""SELECT * FROM (SELECT *, unnest({_MEASURES}) AS measure FROM (SELECT unnest(['centre', 'city']) AS segment))
+        LEFT JOIN ({_CITY_MEASURES}) USING (segment, measure)""",
+    by="segment, measure",
+)
+
+CENTRE_VERSUS_CITY_HISTOGRAMS = histogram_sql(_CITY_MEASURES, by="segment, measure", bins=20)
+
+LISTING_OUTLIER_FENCES = box_stats_sql(
+    """SELECT if(locality_name = 'Velmora', 'city', 'region') AS segment,
+              unnest(['total_area', 'last_price', 'price_per_meter', 'rooms', 'ceiling_height', 'days_exposition'])
+                  AS measure,
+              unnest([total_area, last_price, round_even(last_price / nullif(total_area, 0) / 1000, 0), rooms,
+                      ceiling_height, days_exposition]) AS v
+       FROM listings""",
+    by="segment, measure",
+)
+
 AREA_DENSITY = """
 WITH areas AS (
     SELECT total_area AS v, stddev_samp(total_area) OVER () * pow(count(*) OVER (), -0.2) AS h,

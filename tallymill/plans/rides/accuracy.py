@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.names import named
 from tallymill.functions.numeric import cut, ratio
 from tallymill.learning.metrics import confusion_report, regression_metrics, roc_curve
+from tallymill.operators.association import corr_matrix
 from tallymill.operators.cleaning import dedupe
 from tallymill.operators.reshape import melt, stack
 from tallymill.operators.summaries import crosstab_share, dimension_slices, funnel
@@ -69,6 +70,13 @@ def ride_mismatch_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstab_share(flags, ["measure", "flag", "bin"], "flag_value", levels=[0, 1])
 
 
+def ride_miss_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate a missed quote with the ride's conditions, predicted length and fraud score, and those with each other."""
+    factors = [*CONDITION_FLAGS, "predicted_distance", "predicted_duration", "fraud_score"]
+    rides = quoted_rides(read_table(spark, data_dir, "rides"), also=["fraud_score"])
+    return corr_matrix(rides, [*factors, "price_check"])
+
+
 def ride_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the estimates of price, distance and duration in each pickup zone, counting every order once."""
     measured = [name for pair in ESTIMATES.values() for name in pair]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.operators.distribution import approx_quantiles, box_stats
+from tallymill.operators.cleaning import dedupe
+from tallymill.operators.distribution import approx_quantiles, box_stats, quantiles
 from tallymill.operators.reshape import melt
 from tallymill.sources.catalog import read_table
+from tallymill.sources.workspace import checkpoint
 
 
 def ride_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +22,13 @@ def approx_ride_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and the 99th percentile of distance, duration and price in one pass."""
     measures = melt(read_table(spark, data_dir, "rides"), ["distance", "duration", "metered_price"], "measure")
     return approx_quantiles(measures, "value", percents=[25, 50, 75, 99], by=["measure"])
+
+
+def long_rides(spark: SparkSession, data_dir: str, probability: float = 0.99) -> DataFrame:
+    """List the orders whose distance or duration lies beyond its exact 99th percentile, for a look at the outliers."""
+    lengths = ["distance", "duration"]
+    tickets = read_table(spark, data_dir, "rides").select("order_id_new", "ticket_id_new", *lengths)
+    orders = checkpoint(dedupe(tickets, ["order_id_new"], order="ticket_id_new"))
+    measures = melt(orders, lengths, "measure", keep=["order_id_new"])
+    one_row_per_measure = quantiles(measures, "value", {"threshold": probability}, by=["measure"]).drop("n")
+    return measures.join(F.broadcast(one_row_per_measure), "measure").where(F.col("value") > F.col("threshold"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +37,14 @@ def fair_quote_rules() -> dict[str, Column]:
     }
 
 
-def quoted_rides(tickets: DataFrame) -> DataFrame:
-    """One row per fairly quoted order, from its first ticket, with the miss flag and each estimate's error."""
+def quoted_rides(tickets: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row per fairly quoted order, from its first ticket, with the miss flag and each estimate's error.
+
+    ``also`` names further ticket columns to carry through the shuffle.
+    """
     measured = [name for pair in ESTIMATES.values() for name in pair]
     fair = tickets.where(all_of(fair_quote_rules().values()))
-    fair = fair.select("order_id_new", "ticket_id_new", "calc_created", *CONDITION_FLAGS, *measured)
+    fair = fair.select("order_id_new", "ticket_id_new", "calc_created", *CONDITION_FLAGS, *measured, *also)
     return dedupe(fair, ["order_id_new"], order="ticket_id_new").withColumns(
         {
             "price_check": price_missed(),

@@ -1,5 +1,7 @@
 """The results of the ride jobs, stated as DuckDB SQL for the tests to compare with."""
 
+from tallymill.operators.sql import box_stats_sql, correlations_sql
+
 _PRICE_MISSED = "if(upfront_price BETWEEN 0.8::DOUBLE * metered_price AND 1.2::DOUBLE * metered_price, 0, 1)"
 
 _QUOTED_RIDES = f"""
@@ -90,17 +92,18 @@ FROM (SELECT *, (fpr - lag(fpr, 1, 0) OVER (ORDER BY point)) * (tpr + lag(tpr, 1
       FROM points)
 """
 
-RIDE_BOX_STATS = """
-WITH measured AS (
-    SELECT * FROM (SELECT pickup_zone, unnest(['distance', 'duration']) AS measure, unnest([distance, duration]) AS v
-                   FROM rides) WHERE v IS NOT NULL),
-boxes AS (
-    SELECT pickup_zone, measure, count(*) AS n, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median,
-           quantile_cont(v, 0.75) AS q75
-    FROM measured GROUP BY ALL)
-SELECT pickup_zone, measure, n, q25, median, q75, min(v) FILTER (inside) AS whisker_low,
-       max(v) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outliers
-FROM (SELECT *, v BETWEEN q25 - 1.5 * (q75 - q25) AND q75 + 1.5 * (q75 - q25) AS inside
-      FROM measured JOIN boxes USING (pickup_zone, measure))
-GROUP BY ALL
+RIDE_BOX_STATS = box_stats_sql(
+    "SELECT pickup_zone, unnest(['distance', 'duration']) AS measure, unnest([distance, duration]) AS v FROM rides",
+    by="pickup_zone, measure",
+)
+
+LONG_RIDES = """
+SELECT measure, order_id_new, value, quantile_cont(value, 0.99) OVER (PARTITION BY measure) AS threshold
+FROM (SELECT order_id_new, unnest(['distance', 'duration']) AS measure, unnest([distance, duration]) AS value
+      FROM (SELECT * FROM rides QUALIFY ticket_id_new = min(ticket_id_new) OVER (PARTITION BY order_id_new)))
+QUALIFY value > threshold
 """
+
+_MISS_FACTORS = ["gps_confidence", "eu_indicator", "predicted_distance", "predicted_duration", "fraud_score"]
+
+RIDE_MISS_CORRELATIONS = f"WITH quoted AS ({_QUOTED_RIDES}) " + correlations_sql("quoted", [*_MISS_FACTORS, "price_check"])

@@ -1,7 +1,12 @@
 """Ladle treatment of steel: features per batch from the process log, and models of the final temperature."""
 
-from tallymill.plans.steel.batches import ladle_batch_features, ladle_faulty_batches, repeated_folds
-from tallymill.plans.steel.materials import additive_histograms
+from tallymill.plans.steel.batches import (
+    ladle_batch_features,
+    ladle_faulty_batches,
+    ladle_measurement_spread,
+    repeated_folds,
+)
+from tallymill.plans.steel.materials import additive_histograms, additive_usage
 from tallymill.plans.steel.temperature import (
     ladle_temperature_model,
     temperature_feature_importance,
@@ -10,8 +15,10 @@ from tallymill.plans.steel.temperature import (
 
 __all__ = [
     "additive_histograms",
+    "additive_usage",
     "ladle_batch_features",
     "ladle_faulty_batches",
+    "ladle_measurement_spread",
     "ladle_temperature_model",
     "repeated_folds",
     "temperature_feature_importance",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.numeric import ratio
 from tallymill.operators.distribution import histogram
 from tallymill.plans.steel.batches import MATERIALS
 from tallymill.sources.catalog import read_table
@@ -21,3 +22,14 @@ def additive_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> D
     """Show the distribution of each material's amounts in equal bins."""
     amounts = additive_amounts(read_table(spark, data_dir, "ladle_log"))
     return histogram(amounts, "amount", bins, by=["record_type", "material"])
+
+
+def additive_usage(spark: SparkSession, data_dir: str, rare_below: float = 0.001) -> DataFrame:
+    """Count the batches that use each material, and mark the materials too rare to serve as features."""
+    amounts = additive_amounts(read_table(spark, data_dir, "ladle_log"))
+    batches = amounts.groupBy("record_type", "material", "batch_id").agg((F.count("amount") > 0).alias("used"))
+    usage = batches.groupBy("record_type", "material").agg(
+        F.count("*").alias("n_batches"), F.count_if("used").alias("used_in")
+    )
+    share = ratio("used_in", "n_batches")
+    return usage.withColumns({"share": share, "is_rare": share < rare_below})

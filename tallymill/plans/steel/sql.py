@@ -1,5 +1,7 @@
 """The results of the steel jobs, stated as DuckDB SQL for the tests to compare with."""
 
+from tallymill.operators.sql import box_stats_sql, histogram_sql
+
 _READINGS = """
 SELECT batch_id, count(*) AS readings, first(temperature ORDER BY event_time, temperature) AS first_temperature,
        last(temperature ORDER BY event_time, temperature) AS last_temperature
@@ -41,17 +43,24 @@ JOIN ({_READINGS}) USING (batch_id)
 WHERE readings >= 2 AND batch_id NOT IN (SELECT batch_id FROM ({LADLE_FAULTY_BATCHES}))
 """
 
-ADDITIVE_HISTOGRAMS = """
-WITH used AS (
-    SELECT * FROM (SELECT record_type, generate_subscripts(amounts, 1)::INT AS material, unnest(amounts) AS x
-                   FROM ladle_log WHERE record_type IN ('bulk', 'wire')) WHERE x IS NOT NULL),
-ranges AS (
-    SELECT record_type, material, min(x) - if(min(x) = max(x), 0.5, 0) AS lo, max(x) + if(min(x) = max(x), 0.5, 0) AS hi
-    FROM used GROUP BY ALL),
-counted AS (
-    SELECT record_type, material, least(floor((x - lo) * 50 / (hi - lo)) + 1, 50)::INT AS bin, count(*) AS n
-    FROM used JOIN ranges USING (record_type, material) GROUP BY ALL)
-SELECT record_type, material, bin, lo + (bin - 1) * (hi - lo) / 50 AS bin_low, lo + bin * (hi - lo) / 50 AS bin_high,
-       coalesce(n, 0) AS n
-FROM (SELECT *, unnest(range(1, 51))::INT AS bin FROM ranges) LEFT JOIN counted USING (record_type, material, bin)
+_AMOUNTS = """
+SELECT batch_id, record_type, generate_subscripts(amounts, 1)::INT AS material, unnest(amounts) AS v
+FROM ladle_log WHERE record_type IN ('bulk', 'wire')
 """
+
+ADDITIVE_HISTOGRAMS = histogram_sql(_AMOUNTS, by="record_type, material", bins=50)
+
+ADDITIVE_USAGE = f"""
+SELECT record_type, material, count(DISTINCT batch_id) AS n_batches,
+       count(DISTINCT batch_id) FILTER (v IS NOT NULL) AS used_in, used_in / n_batches AS share,
+       share < 0.001 AS is_rare
+FROM ({_AMOUNTS}) GROUP BY 1, 2
+"""
+
+LADLE_MEASUREMENT_SPREAD = box_stats_sql(
+    """SELECT 'active_power' AS measure, active_power AS v FROM ladle_log WHERE record_type = 'arc'
+       UNION ALL SELECT 'reactive_power', reactive_power FROM ladle_log WHERE record_type = 'arc'
+       UNION ALL SELECT 'gas', gas FROM ladle_log WHERE record_type = 'gas'
+       UNION ALL SELECT 'temperature', temperature FROM ladle_log WHERE record_type = 'temp'""",
+    by="measure",
+)

@@ -7,6 +7,8 @@ from tallymill.plans.telecom.usage import (
     idle_subscribers,
     monthly_usage,
     plan_usage_dispersion,
+    plan_usage_histograms,
+    usage_correlations,
     usage_order_check,
     usage_with_month_totals,
 )
@@ -19,6 +21,8 @@ __all__ = [
     "plan_recommendation",
     "plan_revenue_tests",
     "plan_usage_dispersion",
+    "plan_usage_histograms",
+    "usage_correlations",
     "usage_order_check",
     "usage_with_month_totals",
 ]

@@ -1,5 +1,7 @@
 """The results of the mobile operator's jobs, stated as DuckDB SQL for the tests to compare with."""
 
+from tallymill.operators.sql import correlations_sql, histogram_sql
+
 _RECORDS = """
 SELECT DISTINCT ON (record_id) *, date_trunc('month', usage_date)::DATE AS month_start,
        coalesce(CASE kind WHEN 'call' THEN ceil(duration)::DECIMAL(38, 2) WHEN 'internet' THEN mb_used ELSE 1 END, 0)
@@ -25,11 +27,23 @@ SELECT user_id, month_start, tariff, if(tariff = 'smart', 550, 1950)::BIGINT AS
 FROM ({MONTHLY_USAGE}) WHERE tariff IS NOT NULL
 """
 
+_NEEDS = f"""
+SELECT tariff, kind, ceil(sum(quantity))::DOUBLE AS v
+FROM ({_RECORDS}) JOIN subscribers USING (user_id)
+WHERE kind IN ('call', 'message', 'internet') GROUP BY user_id, month_start, tariff, kind
+"""
+
 PLAN_USAGE_DISPERSION = f"""
-SELECT tariff, kind, count(*) AS n, avg(need) AS mean, var_samp(need) AS variance, stddev_samp(need) AS std
-FROM (SELECT user_id, month_start, kind, ceil(sum(quantity))::DOUBLE AS need
-      FROM ({_RECORDS}) WHERE kind IN ('call', 'message', 'internet') GROUP BY ALL)
-JOIN subscribers USING (user_id) GROUP BY ALL
+SELECT tariff, kind, count(*) AS n, avg(v) AS mean, var_samp(v) AS variance, stddev_samp(v) AS std
+FROM ({_NEEDS}) GROUP BY ALL
+"""
+
+PLAN_USAGE_HISTOGRAMS = histogram_sql(_NEEDS, by="tariff, kind", bins=20)
+
+USAGE_CORRELATIONS = f"""
+WITH months AS (SELECT * FROM ({MONTHLY_USAGE}) WHERE tariff IS NOT NULL)
+SELECT *, coalesce(max(abs(r)) OVER (PARTITION BY column_b) > 0.9, false) AS b_dropped
+FROM ({correlations_sql("months", ["calls", "minutes", "messages", "mb"])})
 """
 
 USAGE_WITH_MONTH_TOTALS = f"""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.labels import map_values
 from tallymill.functions.numeric import or_zero, ratio
 from tallymill.functions.predicates import holds
+from tallymill.operators.association import corr_matrix, mark_redundant
+from tallymill.operators.distribution import histogram
 from tallymill.operators.ordering import check_monotonic
 from tallymill.operators.reshape import melt
 from tallymill.operators.skew import group_totals
@@ -75,6 +77,18 @@ def plan_usage_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plan_usage_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Show how the monthly need for each service is distributed on each plan, to hold against its allowances."""
+    needs = scratch_table(service_needs(read_usage_by_month(spark, data_dir)))
+    return histogram(needs, "value", bins, by=["tariff", "kind"])
+
+
+def usage_correlations(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Correlate subscribers' monthly measures, and mark those that a model can do without."""
+    months = read_usage_by_month(spark, data_dir).where(F.col("tariff").isNotNull())
+    return mark_redundant(corr_matrix(months, ["calls", "minutes", "messages", "mb"]), threshold)
+
+
 def usage_with_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itemise usage: each record's billable quantity beside the user's total for that service and month."""
     quantity = or_zero(map_values("kind", {"call": F.ceil("duration"), "internet": F.col("mb_used")}, default=1))

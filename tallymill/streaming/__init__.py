@@ -6,6 +6,13 @@ up where it left off, so the same code serves a backfill and a schedule of any f
 
 from tallymill.streaming.first_seen import stream_user_first_seen
 from tallymill.streaming.intervals import stream_interval_metrics, stream_metric_alerts
+from tallymill.streaming.live import stream_live_metrics
 from tallymill.streaming.slices import stream_daily_slices
 
-__all__ = ["stream_daily_slices", "stream_interval_metrics", "stream_metric_alerts", "stream_user_first_seen"]
+__all__ = [
+    "stream_daily_slices",
+    "stream_interval_metrics",
+    "stream_live_metrics",
+    "stream_metric_alerts",
+    "stream_user_first_seen",
+]

@@ -18,3 +18,9 @@ STREAM_USER_FIRST_SEEN = f"""
 SELECT product, user_id, min(event_date) AS first_day, max(event_date) AS last_day, count(*) AS active_days
 FROM ({PRODUCT_USER_DAYS}) GROUP BY ALL
 """
+
+STREAM_LIVE_METRICS = f"""
+SELECT * FROM ({INTERVAL_METRICS})
+WHERE bucket_start + INTERVAL 15 MINUTE + INTERVAL 1 HOUR <= (
+    SELECT max(event_time) FROM (SELECT event_time FROM feed_actions UNION ALL SELECT event_time FROM message_actions))
+"""
