@@ -6,16 +6,8 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import (
-    Classifier,
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
@@ -41,7 +33,7 @@ CLASSIFIERS = {
     "boosted": GBTClassifier,
 }
 
-# Telling MLlib that there are two classes saves it a pass, and holds even if the training rows show only one.
+# Trees count the classes in the training rows unless told, and would know no class 1 if it is absent there.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -67,17 +59,13 @@ def constant_model(value: float) -> Transformer:
 
 def fit(estimator: Estimator, rows: DataFrame) -> Transformer:
     """Train on the rows, weighted if they have a ``weight`` column. Without any rows the model predicts 0."""
-    if isinstance(estimator, Classifier):
+    if rows.isEmpty():
+        log.warning("%s has no rows to learn from", type(estimator).__name__)
+        return constant_model(0)
+    if isinstance(estimator, DecisionTreeClassifier | RandomForestClassifier):
         rows = rows.withMetadata(TARGET, _TWO_CLASSES)
     # Fitting a copy lets several threads share one estimator.
-    estimator = estimator.copy({estimator.weightCol: WEIGHT} if WEIGHT in rows.columns else {})
-    try:
-        return estimator.fit(rows)
-    except (PySparkException, Py4JJavaError):
-        if not rows.isEmpty():
-            raise
-    log.warning("%s had no rows to learn from", type(estimator).__name__)
-    return constant_model(0)
+    return estimator.copy({estimator.weightCol: WEIGHT} if WEIGHT in rows.columns else {}).fit(rows)
 
 
 def classify(model: Transformer, rows: DataFrame) -> DataFrame:

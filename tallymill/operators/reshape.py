@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.names import ColumnLike, column, columns, named, quoted
 from tallymill.functions.numeric import or_zero
+from tallymill.functions.predicates import all_of
 from tallymill.sources.catalog import lookup_table
 
 
@@ -47,10 +48,14 @@ def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
 
 
 def complete(df: DataFrame, levels: Mapping[str, Iterable[Any]], zeros: Sequence[str] = ()) -> DataFrame:
-    """Exactly one row per combination of the listed key values. Added rows are null, but 0 in ``zeros``."""
+    """Give an aggregate exactly one row per combination of the listed values of its keys.
+
+    Added rows are null, but 0 in ``zeros``. What is broadcast has at most as many rows as there are combinations.
+    """
     schema = ", ".join(f"{quoted(name)} {df.schema[name].dataType.simpleString()}" for name in levels)
     grid = lookup_table(df.sparkSession, product(*levels.values()), schema)
-    return grid.join(df, list(levels), "left").withColumns({name: or_zero(name) for name in zeros})
+    listed = df.where(all_of(column(name).isin(list(values)) for name, values in levels.items()))
+    return grid.join(F.broadcast(listed), list(levels), "left").withColumns({name: or_zero(name) for name in zeros})
 
 
 def pivot_table(

@@ -48,7 +48,8 @@ def spread_join(
         return rows.join(F.broadcast(other), list(on), how)
 
     rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    key_hash = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
+    # Equal numbers of different types hash differently, so both sides are hashed as the types of ``rows``.
+    key_hash = F.xxhash64(*(column(name).try_cast(rows.schema.toNullable()[name].dataType) for name in on))
     counted, size = (other, F.sum(column(key_rows))) if key_rows else (key_source or rows, F.count("*"))
     hot_keys = (
         counted.groupBy(key_hash.alias("_hot"))

@@ -12,6 +12,7 @@ from tallymill.functions.names import named
 from tallymill.functions.numeric import or_zero
 from tallymill.functions.randomness import DEFAULT_SEED
 from tallymill.learning.features import TARGET, WEIGHT, Examples, prepare_examples
+from tallymill.learning.logistic import fit_ridge_logistic
 from tallymill.learning.metrics import confusion_counts, f1, roc_auc, roc_curve
 from tallymill.learning.models import classifier, classify, coefficient_table, fit
 from tallymill.learning.tuning import best_trial, holdout_search
@@ -37,8 +38,6 @@ FAMILIES = {
 FOREST = {"numTrees": 40, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.4"}
 FOREST_DEPTHS = (7, 10)
 
-MAX_LOGISTIC_ITERATIONS = 200
-
 
 def _tuned_forest(examples: Examples, seed: int) -> Transformer:
     train = LEAVER_REBALANCING.apply("upsample", examples.train, ["row_no"], seed)
@@ -106,11 +105,7 @@ def churn_rebalancing_comparison(
 
 
 def churn_logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a class-weighted logistic regression to convergence, for coefficients that can be explained.
-
-    It minimises the weighted sum of logistic losses plus half the squared length of the coefficients. MLlib
-    averages the losses instead, so its penalty is divided by the number of rows.
-    """
+    """Fit a class-weighted logistic regression on all complete customers, for coefficients that explain churn."""
     output = JobOutput(spark, "churn_logistic_fit", output_dir)
     features = MEASURES + FLAGS
     table = labelled_customers(spark, data_dir).select("row_no", "exited", *features, F.lit("train").alias("split"))
@@ -123,12 +118,10 @@ def churn_logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
         report(converged=False, iterations=0)
         return examples.rows.select("row_no", "exited", F.lit(None).cast("double").alias("probability"))
 
-    settings = {"standardization": False, "tol": 1e-14, "maxIter": MAX_LOGISTIC_ITERATIONS}
-    model = fit(classifier("logistic", regParam=1 / examples.n_train, **settings), class_weights(examples.train, TARGET))
-    iterations = model.summary.totalIterations
+    model = fit_ridge_logistic(class_weights(examples.train, TARGET), total_weight=examples.n_train)
     concurrently(
         spark,
         lambda: output.table("coefficients", coefficient_table(spark, features, model.coefficients, model.intercept)),
-        lambda: report(iterations < MAX_LOGISTIC_ITERATIONS, iterations),
+        lambda: report(model.converged, model.iterations),
     )
-    return classify(model, examples.rows).select("row_no", "exited", "probability")
+    return examples.rows.select("row_no", "exited", model.probability().alias("probability"))

@@ -17,12 +17,15 @@ _RIDE_CELLS = """
 SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM rides) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 """
 
-COLUMN_ROLES = f"""
-SELECT column_name, count(*) AS n_rows, n_rows - count(value) AS n_nulls, n_nulls / n_rows AS null_share,
-       count(DISTINCT value) AS n_distinct,
+COLUMN_ROLES = """
+SELECT column_name, n_rows, n_rows - filled AS n_nulls,
+       n_nulls / nullif(n_rows, 0) AS null_share, n_distinct,
        CASE WHEN n_distinct = 0 THEN 'empty' WHEN n_distinct = 1 THEN 'constant'
-            WHEN 10 * count(value) < n_rows THEN 'sparse' WHEN n_distinct = 2 THEN 'binary' ELSE 'regular' END AS role
-FROM ({_RIDE_CELLS}) GROUP BY column_name
+            WHEN 10 * filled < n_rows THEN 'sparse' WHEN n_distinct = 2 THEN 'binary' ELSE 'regular' END AS role
+FROM (SELECT count(*) AS n_rows, count(COLUMNS(*)) FROM rides)
+    UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (n_rows))))
+JOIN (FROM (SELECT count(DISTINCT COLUMNS(*)) FROM rides) UNPIVOT (n_distinct FOR column_name IN (COLUMNS(*))))
+    USING (column_name)
 """
 
 CATEGORY_FREQUENCIES = f"""

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,15 +13,18 @@ from pyspark.sql.types import StructType
 from tallymill.functions.names import columns
 
 
+def _existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [match.getPath().toString() for match in matches or ()]
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType, pattern: str = "") -> DataFrame:
     """A Parquet table, or its folders that match ``pattern``. What has not been written yet reads as empty."""
-    try:
-        rows = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{pattern}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folders = _existing_paths(spark, f"{path}/{pattern}")
+    if not folders:
         return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    return rows.select(*columns(schema.names))
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*columns(schema.names))
 
 
 @dataclass(frozen=True)

@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.sources.catalog import SCHEMAS
+from tallymill.operators.skew import ROWS_PER_SALT_SETTING
+from tallymill.sources.catalog import SCHEMAS, lookup_table
+
+# Settings under which small tables take the paths meant for huge ones: no broadcasts, salted hot keys and many
+# partitions. The zone has daylight saving time, which must not matter.
+LARGE_SCALE_PATHS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+    ROWS_PER_SALT_SETTING: "20",
+}
 
 
 def tables_at(scale: str) -> str:
@@ -45,6 +57,19 @@ def write_table(data_dir: Path, name: str, rows: Iterable[Mapping[str, Any]] | p
     return str(data_dir)
 
 
+def values(spark: SparkSession, expression: Column, schema: str, *rows: Any) -> list[Any]:
+    """The expression's value for each of the given rows, in their order. A row of one cell need not be a tuple."""
+    table = lookup_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+    return [row[0] for row in table.select(expression).collect()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(table: DataFrame | pa.Table, *names: str) -> list[tuple]:
     """The rows, or the named columns, as tuples in a fixed order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -53,10 +78,9 @@ def tuples(table: DataFrame | pa.Table, *names: str) -> list[tuple]:
 
 
 def _sort_key(row: Sequence[Any]) -> tuple:
-    exact = [(cell is not None, cell) for cell in row if not isinstance(cell, float | list | type(None))]
-    return [(type(cell).__name__, cell) for _, cell in exact], repr([cell for cell in row if not isinstance(cell, float)]), [
-        cell for cell in row if isinstance(cell, float)
-    ]
+    """Exact cells decide first, so that rounding in a double does not reorder rows."""
+    exact = [(type(cell).__name__, 0 if cell is None else cell) for cell in row if not isinstance(cell, float)]
+    return exact, [cell for cell in row if isinstance(cell, float)]
 
 
 def _same(actual: Any, expected: Any, tolerance: float) -> bool:
@@ -87,9 +111,10 @@ def _plain(data_type: pa.DataType) -> str:
     return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
 
 
-def read_report(spark: SparkSession, output_dir: str | Path, name: str) -> list[dict[str, Any]]:
+def read_report(output_dir: Path, name: str) -> list[dict[str, Any]]:
     """The rows of a job's report."""
-    return [row.asDict() for row in spark.read.json(f"{output_dir}/reports/{name}").collect()]
+    files = sorted(output_dir.glob(f"reports/{name}/*.json"))
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
 @contextmanager
@@ -102,4 +127,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
