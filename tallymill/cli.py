@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the source tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table, not to the screen")
+        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
         for option in _options(job):
             _add_option(command, option)
     return parser

@@ -72,7 +72,8 @@ def classify(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` of class 1, and the ``prediction``: 1 if that exceeds a half, else 0."""
     scored = model.transform(rows)
     probability = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
-    return scored.withColumn("probability", probability).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    scored = scored.withColumn("probability", probability)
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def feature_importance(spark: SparkSession, model: Transformer, names: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.labels import nullify
@@ -80,6 +80,6 @@ def impute_by_ratio(
         ratios = known.groupBy(column(by).alias("_group")).agg(usual)
         rows = spread_join(df.withColumn("_group", column(by)), ratios, ["_group"])
     given = nullify(target, sentinels=[0])
-    estimate: Column = F.when(column(base) > 0, round_even(ratio(base, "_usual"), digits))
+    estimate = F.when(column(base) > 0, round_even(ratio(base, "_usual"), digits))
     filled = rows.withColumns({target: F.coalesce(given, estimate), flag: given.isNull() & estimate.isNotNull()})
     return filled.select(*columns(df.columns), column(flag))

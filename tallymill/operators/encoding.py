@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column, columns
@@ -17,9 +17,10 @@ from tallymill.operators.skew import spread_join
 
 def fit_scaling(train: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``column_name``: the ``mean``, and as ``scale`` the population standard deviation, or 1 if that is 0."""
+    numbers = {name: column(name).cast("double") for name in names}
     rows = [
-        {"column_name": name, "mean": F.avg(x.cast("double")), "scale": F.when(varies(x), F.stddev_pop(x)).otherwise(1.0)}
-        for name, x in zip(names, columns(names))
+        {"column_name": name, "mean": F.avg(x), "scale": F.when(varies(x), F.stddev_pop(x)).otherwise(1.0)}
+        for name, x in numbers.items()
     ]
     return summary_rows(train, rows)
 
@@ -58,7 +59,7 @@ def one_hot(df: DataFrame, levels: DataFrame, outputs: Mapping[str, str]) -> Dat
     """Add, per listed column, an array with a 0 or 1 for each level but the first. Other values give all zeros."""
     last_codes = dict(levels.groupBy("column_name").agg(F.max("code")).collect())
 
-    def flags(name: str, output: str):
+    def flags(name: str, output: str) -> Column:
         blank = F.array_repeat(F.lit(0), last_codes.get(name, 0))
         return F.transform(blank, lambda _, index: holds(column(output) == index + 1).cast("int"))
 

@@ -101,9 +101,9 @@ def column_roles(df: DataFrame, min_filled_percent: int = 10) -> DataFrame:
         ((rows - nulls) * 100 < rows * min_filled_percent, "sparse"),
         (distinct == 2, "binary"),
     ]
-    return complete(counts, {"column_name": df.columns}, zeros=["n_rows", "n_nulls", "n_distinct"]).select(
-        "column_name", rows, nulls, ratio(nulls, rows).alias("null_share"), distinct, case_label(roles, "regular").alias("role")
-    )
+    role = case_label(roles, "regular").alias("role")
+    profile = complete(counts, {"column_name": df.columns}, zeros=["n_rows", "n_nulls", "n_distinct"])
+    return profile.select("column_name", rows, nulls, ratio(nulls, rows).alias("null_share"), distinct, role)
 
 
 def reconcile(df: DataFrame, stored: ColumnLike, recomputed: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -52,7 +52,8 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split``, of exact sizes within each class: ``train``, half the rest ``test``, the others ``valid``."""
     ranked = rank_randomly(df, identity, seed, "stratified split", keys=[label])
-    return ranked.select(*columns(df.columns), split_by_position(train_share, ("train", "test", "valid")).alias("split"))
+    split = split_by_position(train_share, ("train", "test", "valid"))
+    return ranked.select(*columns(df.columns), split.alias("split"))
 
 
 def random_fold(identity: Sequence[str], k: int, seed: int = DEFAULT_SEED) -> Column:
@@ -72,7 +73,9 @@ def sample_rows(df: DataFrame, n: int, identity: Sequence[str], seed: int = DEFA
     return top_k(df, [random_key(identity, seed, "sample"), *identity], n).withColumnRenamed("place", "draw_no")
 
 
-def shuffle_rows(df: DataFrame, identity: Sequence[str], keys: Sequence[str] = (), seed: int = DEFAULT_SEED) -> DataFrame:
+def shuffle_rows(
+    df: DataFrame, identity: Sequence[str], keys: Sequence[str] = (), seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``place``, which numbers each group's rows from 1 in random order."""
     return rank_randomly(df, identity, seed, "shuffle", keys).withColumnRenamed("position", "place").drop("group_size")
 

@@ -72,7 +72,8 @@ def stationarity_test(
         )
 
     points = series.select(*columns(keys), column(order).alias("_order"), column(value).cast("double").alias("_value"))
-    schema = series.select(*columns(keys)).schema.add("length", "long").add("lags", "integer").add("statistic", "double")
+    schema = series.select(*columns(keys)).schema
+    schema = schema.add("length", "long").add("lags", "integer").add("statistic", "double")
     tested = points.groupBy(*columns(keys)).applyInArrow(test_one, schema)
     return tested.withColumn("stationary", F.col("statistic") <= critical_value)
 

@@ -33,9 +33,8 @@ def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     one_row_per_column = counts.groupBy("column_name").agg(
         F.sum("n").alias("filled"), F.min_by("value", F.struct(-F.col("n"), "value")).alias("top")
     )
-    return counts.join(F.broadcast(one_row_per_column), "column_name").select(
-        "column_name", "value", "n", ratio("n", "filled").alias("share"), (F.col("value") == F.col("top")).alias("is_top")
-    )
+    standing = {"share": ratio("n", "filled"), "is_top": F.col("value") == F.col("top")}
+    return counts.join(F.broadcast(one_row_per_column), "column_name").select(*counts.columns, *named(standing))
 
 
 def target_rate(df: DataFrame, is_positive: Column, dimensions: Mapping[str, ColumnLike]) -> DataFrame:

@@ -25,10 +25,10 @@ def user_days(events: DataFrame) -> DataFrame:
 
     The window runs after the aggregation, so it sees at most one row per user and calendar day.
     """
-    products = (FEED, MESSENGER)
+    products, user = (FEED, MESSENGER), Window.partitionBy("user_id")
     present = (F.bool_or(F.col("product") == product).alias(f"in_{product}") for product in products)
     first_days = {
-        f"{product}_since": F.min(F.when(F.col(f"in_{product}"), F.col("event_date"))).over(Window.partitionBy("user_id"))
+        f"{product}_since": F.min(F.when(F.col(f"in_{product}"), F.col("event_date"))).over(user)
         for product in products
     }
     return events.groupBy("user_id", "event_date").agg(*present, *summed()).withColumns(first_days)

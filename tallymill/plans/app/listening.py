@@ -53,7 +53,9 @@ def _cleaning_report(genres: DataFrame) -> DataFrame:
     return stack(totals, [stage("raw", "logged", "without_genre"), stage("cleaned", "all", "still_without_genre")])
 
 
-def listening_habits_report(spark: SparkSession, data_dir: str, k: int = 10, output_dir: str | None = None) -> DataFrame:
+def listening_habits_report(
+    spark: SparkSession, data_dir: str, k: int = 10, output_dir: str | None = None
+) -> DataFrame:
     """List each city's most played genres on Monday mornings, on Friday evenings and overall."""
     plays = distinct_plays(read_table(spark, data_dir, "feed_actions"))
     genres = checkpoint(

@@ -104,7 +104,9 @@ def feed_daily_report(
     return week
 
 
-def messenger_daily_kpis(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, days: int = 30) -> DataFrame:
+def messenger_daily_kpis(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, days: int = 30
+) -> DataFrame:
     """Give the messenger's senders, messages and messages per sender for each of the last days."""
     return read_query(
         spark,
@@ -120,7 +122,9 @@ def messenger_daily_kpis(spark: SparkSession, data_dir: str, run_date: date = DE
     )
 
 
-def top_posts_export(spark: SparkSession, data_dir: str, k: int = TOP_POSTS, output_dir: str | None = None) -> DataFrame:
+def top_posts_export(
+    spark: SparkSession, data_dir: str, k: int = TOP_POSTS, output_dir: str | None = None
+) -> DataFrame:
     """Export the posts that reached the most users as one CSV file, best first."""
     posts = checkpoint(top_posts(read_table(spark, data_dir, "feed_actions"), k))
     JobOutput(spark, "top_posts_export", output_dir).csv_file("top_posts", posts, order=["place"])

@@ -46,7 +46,9 @@ def _tuned_forest(examples: Examples, seed: int) -> Transformer:
     return trials[best_trial(trials, greater_is_better=True)].model
 
 
-def churn_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None) -> DataFrame:
+def churn_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
     """Score every customer's chance of leaving with a random forest that counts each leaver four times."""
     output = JobOutput(spark, "churn_model", output_dir)
     examples = churn_examples(labelled_customers(spark, data_dir), seed)
@@ -76,26 +78,27 @@ def churn_roc_curve(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 def churn_rebalancing_comparison(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge three classifiers under four treatments of the class imbalance, all on the same untouched validation rows."""
+    """Judge three classifiers under four treatments of the class imbalance, on the same untouched validation rows."""
     output = JobOutput(spark, "churn_rebalancing_comparison", output_dir)
     examples = churn_examples(labelled_customers(spark, data_dir), seed)
 
-    def rebalanced(method: str) -> tuple[DataFrame, int]:
-        rows = LEAVER_REBALANCING.apply(method, examples.train, ["row_no"], seed)
-        return rows, round(rows.agg(or_zero(F.sum(WEIGHT))).first()[0])
+    def rebalanced(method: str) -> DataFrame:
+        return LEAVER_REBALANCING.apply(method, examples.train, ["row_no"], seed)
 
     def predictions(variant: tuple[str, str]) -> DataFrame:
         family, method = variant
-        model = fit(classifier(family, seed, **FAMILIES[family]), train[method][0])
+        model = fit(classifier(family, seed, **FAMILIES[family]), train[method])
         labels = F.lit(family).alias("model"), F.lit(method).alias("method")
         return classify(model, examples.part("valid")).select(*labels, "row_no", "exited", "probability", "prediction")
 
     train = dict(zip(METHODS, map_concurrently(spark, rebalanced, METHODS)))
-    valid = output.table("valid_predictions", union_all(map_concurrently(spark, predictions, product(FAMILIES, METHODS))))
+    predicted = union_all(map_concurrently(spark, predictions, product(FAMILIES, METHODS)))
+    valid = output.table("valid_predictions", predicted)
 
     variants = {"model": FAMILIES, "method": METHODS}
     measures = {**confusion_counts("exited", "prediction"), "f1": f1("exited", "prediction")}
-    sizes = lookup_table(spark, [(method, n) for method, (_, n) in train.items()], "method string, n_train bigint")
+    n_train = F.round(or_zero(F.sum(WEIGHT))).cast("long").alias("n_train")
+    sizes = union_all(rows.agg(F.lit(method).alias("method"), n_train) for method, rows in train.items())
     return (
         complete(valid.groupBy(*variants).agg(*named(measures)), variants, zeros=list(measures))
         .join(roc_auc(valid, "exited", "probability", list(variants)), list(variants), "left")
@@ -112,7 +115,8 @@ def churn_logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
     examples = prepare_examples(table.dropna(), ["row_no"], "exited", features, unscaled=FLAGS)
 
     def report(converged: bool, iterations: int) -> None:
-        output.report("convergence", lookup_table(spark, [(converged, iterations)], "converged boolean, iterations int"))
+        outcome = lookup_table(spark, [(converged, iterations)], "converged boolean, iterations int")
+        output.report("convergence", outcome)
 
     if examples.train_mean in (0, 1):
         report(converged=False, iterations=0)

@@ -30,8 +30,9 @@ def clean_catalogue(releases: DataFrame, corrections: DataFrame | None = None) -
 
     ``corrections`` has the columns ``entry``, ``title`` and ``year_of_release``; a title's last entry wins.
     """
-    entries = [(number, *entry) for number, entry in enumerate(YEAR_CORRECTIONS)]
-    corrections = corrections or lookup_table(releases.sparkSession, entries, "entry int, title string, year_of_release int")
+    if corrections is None:
+        entries = [(number, *entry) for number, entry in enumerate(YEAR_CORRECTIONS)]
+        corrections = lookup_table(releases.sparkSession, entries, "entry int, title string, year_of_release int")
     patched = patch_from_lookup(releases, corrections, ["title"], "year_of_release", "overwrite", entry_order="entry")
     return (
         patched.where(F.col("title").isNotNull() & (F.col("year_of_release") != 0))

@@ -42,7 +42,9 @@ def regional_top_shares(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return shares.withColumn("total_sales", F.col("total_sales").cast(SALES_TYPE))
 
 
-def platform_sales_by_year(spark: SparkSession, data_dir: str, first_year: int = 2011, last_year: int = 2016) -> DataFrame:
+def platform_sales_by_year(
+    spark: SparkSession, data_dir: str, first_year: int = 2011, last_year: int = 2016
+) -> DataFrame:
     """Pivot each platform's sales by recent year of release, to tell rising platforms from fading ones."""
     years = {year: f"sales_{year}" for year in range(first_year, last_year + 1)}
     recent = read_catalogue(spark, data_dir).where(F.col("year_of_release").between(first_year, last_year))

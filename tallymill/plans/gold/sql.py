@@ -13,7 +13,8 @@ WINDOW so_far AS (PARTITION BY line_id ORDER BY measured_at ROWS UNBOUNDED PRECE
 RECOVERY_RECONCILIATION = """
 SELECT line_id, sample_set, count(*) AS n_rows, count(gap) AS n_compared, avg(gap) AS mean_gap, max(gap) AS max_gap
 FROM (SELECT line_id, sample_set, rougher_output_concentrate_au AS c, rougher_input_feed_au AS f,
-             rougher_output_tail_au AS t, abs(100 * c * (f - t) / nullif(f * (c - t), 0) - rougher_output_recovery) AS gap
+             rougher_output_tail_au AS t,
+             abs(100 * c * (f - t) / nullif(f * (c - t), 0) - rougher_output_recovery) AS gap
       FROM flotation_readings)
 GROUP BY ALL
 """

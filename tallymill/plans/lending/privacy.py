@@ -53,17 +53,17 @@ def masked_regression_check(
     spark: SparkSession, data_dir: str, key: Matrix = EXAMPLE_KEY, output_dir: str | None = None
 ) -> DataFrame:
     """Fit defaults by least squares on the raw and on the masked features, to show that masking costs nothing."""
+    output = JobOutput(spark, "masked_regression_check", output_dir)
     clients = masked_clients(read_table(spark, data_dir, "borrowers"), key)
     variants, names = {"raw": PERSONAL, "masked": MASKED}, [*PERSONAL, *MASKED, "debt"]
     reduced = reduce_rows(clients, names).values()
     fits = {variant: solve(reduced, names, features, "debt") for variant, features in variants.items()}
 
-    coefficients = union_all(
-        coefficient_table(spark, variants[variant], line.coefficients, line.intercept).withColumn("variant", F.lit(variant))
-        for variant, line in fits.items()
-    )
-    JobOutput(spark, "masked_regression_check", output_dir).table("coefficients", coefficients)
+    def coefficients(variant: str) -> DataFrame:
+        terms = coefficient_table(spark, variants[variant], fits[variant].coefficients, fits[variant].intercept)
+        return terms.withColumn("variant", F.lit(variant))
 
+    output.table("coefficients", union_all(map(coefficients, variants)))
     fitted = clients.withColumns({variant: line.prediction(variants[variant]) for variant, line in fits.items()})
     quality = [{"variant": v, "n": F.count("*"), "rmse": rmse("debt", v), "r2": r2("debt", v)} for v in variants]
     return summary_rows(fitted, quality)

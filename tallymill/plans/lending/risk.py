@@ -20,7 +20,7 @@ from tallymill.sources.workspace import checkpoint
 
 
 def loan_default_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show how default rates vary with children, family status, income and purpose, and report what cleaning dropped."""
+    """Give default rates by children, family status, income and purpose, and report what cleaning dropped."""
     borrowers = read_table(spark, data_dir, "borrowers")
     dimensions = {
         "children": "children_band",

@@ -1,7 +1,8 @@
 """The results of the lending jobs, stated as DuckDB SQL for the tests to compare with."""
 
 _CLIENTS = """
-SELECT *, (1 + len(list_filter([79159, 158318, 237477, 316636], lambda edge: total_income >= edge)))::INT AS income_band,
+SELECT *,
+       (1 + len(list_filter([79159, 158318, 237477, 316636], lambda edge: total_income >= edge)))::INT AS income_band,
        CASE WHEN children IS NULL THEN 'unknown' WHEN children >= 4 THEN '4+' WHEN children >= 2 THEN '2-3'
             WHEN children = 1 THEN '1' ELSE '0' END AS children_band,
        CASE WHEN purpose IS NULL THEN 'unknown' WHEN regexp_matches(purpose, 'estate|hous') THEN 'realty'

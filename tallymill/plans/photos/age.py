@@ -38,8 +38,9 @@ def _fit_head(train: DataFrame, key: str, dimensions: int) -> tuple[list[float],
     flat = [0.0] * dimensions, mean
     if not spread:
         return flat
+    features = array_to_vector(F.col("embedding")).alias(FEATURES)
     # Centring the labels starts the solver at the flat line.
-    centred = train.select(key, array_to_vector(F.col("embedding")).alias(FEATURES), (F.col("label") - mean).alias(TARGET))
+    centred = train.select(key, features, (F.col("label") - mean).alias(TARGET))
     model = fit(regressor("linear", **ROBUST_FIT), lay_out(centred, [key], n * dimensions))
     fitted = model.coefficients.toArray().tolist(), model.intercept + mean
     return fitted if train.agg(mae("label", _head(*fitted)) < mae("label", F.lit(mean))).first()[0] else flat
@@ -65,7 +66,8 @@ def estimate_ages(vectors: DataFrame, key: str, dimensions: int, seed: int, outp
 
 def grey_levels(content: Column) -> Column:
     """The pixels of a raw 8-bit greyscale thumbnail, rescaled to run from 0 to 1."""
-    return F.transform(F.regexp_extract_all(F.hex(content), F.lit(".."), 0), lambda px: F.conv(px, 16, 10).cast("int") / 255)
+    pixels = F.regexp_extract_all(F.hex(content), F.lit(".."), 0)
+    return F.transform(pixels, lambda pixel: F.conv(pixel, 16, 10).cast("int") / 255)
 
 
 def estimate_ages_from_photos(

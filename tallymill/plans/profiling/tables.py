@@ -99,12 +99,13 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def subject_row(subject: str, table: str, key: str | None) -> DataFrame:
         rows = read_table(spark, data_dir, table).drop("row_no")
-        return quality.count_duplicates(rows, [key] if key else rows.columns).select(F.lit(subject).alias("subject"), "*")
+        counts = quality.count_duplicates(rows, [key] if key else rows.columns)
+        return counts.select(F.lit(subject).alias("subject"), "*")
 
     return union_all(subject_row(subject, *source) for subject, source in DUPLICATE_SUBJECTS.items())
 
 
 def exact_random_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a reproducible random sample of ride tickets, of an exact size, for reading by eye."""
-    tickets = read_table(spark, data_dir, "rides").select("ticket_id_new", "order_id_new", "calc_created", "pickup_zone")
-    return sample_rows(tickets, size, ["ticket_id_new"], seed)
+    shown = ["ticket_id_new", "order_id_new", "calc_created", "pickup_zone"]
+    return sample_rows(read_table(spark, data_dir, "rides").select(shown), size, ["ticket_id_new"], seed)

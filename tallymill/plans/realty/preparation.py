@@ -56,7 +56,8 @@ def repair_locations(listings: DataFrame) -> DataFrame:
     ``centre_filled`` trusts the listing over the lookup, and ``centre_overwritten`` the lookup over the listing.
     """
     entries = [(number, *entry) for number, entry in enumerate(CENTRE_DISTANCES.items())]
-    lookup = lookup_table(listings.sparkSession, entries, "entry int, locality_name string, city_centers_nearest double")
+    schema = "entry int, locality_name string, city_centers_nearest double"
+    lookup = lookup_table(listings.sparkSession, entries, schema)
     repaired = merge_place_names(listings).withColumn("parks_nearest", F.coalesce("parks_nearest", "ponds_nearest"))
     for mode, into in (("fill", "centre_filled"), ("overwrite", "centre_overwritten")):
         repaired = patch_from_lookup(repaired, lookup, ["locality_name"], "city_centers_nearest", mode, "entry", into)

@@ -90,7 +90,7 @@ def price_grid_search(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Try a regression tree of every listed depth against the validation rows, and save the best with its predictions."""
+    """Try a regression tree of every listed depth on the validation rows, and save the best with its predictions."""
     output = JobOutput(spark, "price_grid_search", output_dir)
     examples = price_examples(read_table(spark, data_dir, "listings"), seed)
     valid = examples.part("valid")

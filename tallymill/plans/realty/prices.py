@@ -42,7 +42,7 @@ def listing_price_profile(spark: SparkSession, data_dir: str, localities: int =
 
 
 def listing_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the price with size, rooms and distance as listed, with trend lines, in the city, outside and overall."""
+    """Give correlations and trend lines of price on size, rooms and distance, in the city, outside and overall."""
     factors = {
         "total_area": "total_area",
         "living_area": "listed_living_area",
@@ -108,6 +108,6 @@ def area_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataF
 
 
 def price_distance_grid(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Count listings on a grid of distance from the centre against price per square metre, in place of a scatter plot."""
+    """Count listings on a grid of distance from the centre against price per square metre."""
     priced = read_table(spark, data_dir, "listings").where((F.col("last_price") > 0) & (F.col("total_area") > 0))
     return pair_density(priced, "city_centers_nearest", ratio("last_price", "total_area"), bins)

@@ -26,7 +26,8 @@ FAR_OFF_PERCENT = 200
 
 def _dropped_tickets(tickets: DataFrame) -> DataFrame:
     rules = fair_quote_rules()
-    orders = tickets.groupBy(*named(rules)).agg(F.count("*").alias("n"), F.count_distinct("order_id_new").alias("orders"))
+    verdicts = tickets.groupBy(*named(rules))
+    orders = verdicts.agg(F.count("*").alias("n"), F.count_distinct("order_id_new").alias("orders"))
     firsts_and_repeats = [{"first": True, "n": F.col("orders")}, {"first": False, "n": F.col("n") - F.col("orders")}]
     stages = {reason: F.col(reason) for reason in rules} | {"repeated_order": F.col("first")}
     return funnel(stack(orders, firsts_and_repeats, keep=list(rules)), stages, weight="n")
@@ -40,7 +41,9 @@ def ride_price_accuracy(spark: SparkSession, data_dir: str, output_dir: str | No
     output = JobOutput(spark, "ride_price_accuracy", output_dir)
     tickets = read_table(spark, data_dir, "rides")
     rides, _ = concurrently(
-        spark, lambda: checkpoint(quoted_rides(tickets)), lambda: output.report("dropped_tickets", _dropped_tickets(tickets))
+        spark, lambda: checkpoint(quoted_rides(tickets)), lambda: output.report(
+            "dropped_tickets", _dropped_tickets(tickets)
+        )
     )
     output.table("far_off_rides", rides.where(F.greatest("distance_diff", "duration_diff") > FAR_OFF_PERCENT))
     dimensions = {
@@ -71,7 +74,7 @@ def ride_mismatch_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_miss_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate a missed quote with the ride's conditions, predicted length and fraud score, and those with each other."""
+    """Give the correlation matrix of a ride's conditions, predicted length, fraud score and missed quote."""
     factors = [*CONDITION_FLAGS, "predicted_distance", "predicted_duration", "fraud_score"]
     rides = quoted_rides(read_table(spark, data_dir, "rides"), also=["fraud_score"])
     return corr_matrix(rides, [*factors, "price_check"])
@@ -81,7 +84,7 @@ def ride_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the estimates of price, distance and duration in each pickup zone, counting every order once."""
     measured = [name for pair in ESTIMATES.values() for name in pair]
     tickets = read_table(spark, data_dir, "rides").select("order_id_new", "ticket_id_new", "pickup_zone", *measured)
-    pairs = [{"target": name, "y": F.col(actual), "p": F.col(estimate)} for name, (actual, estimate) in ESTIMATES.items()]
+    pairs = [{"target": name, "y": F.col(y), "p": F.col(p)} for name, (y, p) in ESTIMATES.items()]
     orders = dedupe(tickets, ["order_id_new"], order="ticket_id_new")
     return regression_metrics(stack(orders, pairs, keep=["pickup_zone"]), "y", "p", by=["pickup_zone", "target"])
 

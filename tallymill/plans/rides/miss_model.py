@@ -22,7 +22,9 @@ KNOWN_AT_ORDER = [*CONDITION_FLAGS, "predicted_distance", "predicted_duration",
 BOOSTING = {"maxDepth": 3, "stepSize": 0.1, "maxIter": 100, "validationTol": 1e-3}
 
 
-def ride_miss_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None) -> DataFrame:
+def ride_miss_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
     """Estimate with boosted trees how likely each quote is to miss, and rank the features that tell."""
     output = JobOutput(spark, "ride_miss_model", output_dir)
     rides = quoted_rides(read_table(spark, data_dir, "rides")).select(*IDENTITY, "price_check", *KNOWN_AT_ORDER)

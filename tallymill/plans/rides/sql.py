@@ -106,4 +106,6 @@ QUALIFY value > threshold
 
 _MISS_FACTORS = ["gps_confidence", "eu_indicator", "predicted_distance", "predicted_duration", "fraud_score"]
 
-RIDE_MISS_CORRELATIONS = f"WITH quoted AS ({_QUOTED_RIDES}) " + correlations_sql("quoted", [*_MISS_FACTORS, "price_check"])
+RIDE_MISS_CORRELATIONS = f"WITH quoted AS ({_QUOTED_RIDES}) " + correlations_sql(
+    "quoted", [*_MISS_FACTORS, "price_check"]
+)

@@ -102,7 +102,8 @@ def idle_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each service that a subscriber never used, and ``any`` for those who left no record at all."""
     records = read_table(spark, data_dir, "usage_records")
     used = records.groupBy("user_id").agg(*(F.bool_or(_is(kind)).alias(kind) for kind in SERVICES))
-    subscribers = read_table(spark, data_dir, "subscribers").join(used.withColumn("any", F.lit(True)), "user_id", "left")
+    used = used.withColumn("any", F.lit(True))
+    subscribers = read_table(spark, data_dir, "subscribers").join(used, "user_id", "left")
     services = melt(subscribers, [*SERVICES, "any"], "service", "used", keep=["user_id", "tariff", "reg_date"])
     return services.where(~holds("used")).select("user_id", "service", "tariff", "reg_date")
 

@@ -100,7 +100,8 @@ def read_sheet_export(
     sheets = scratch_table(layouts.groupBy("file").agg(header.alias("places"), F.sum("count").alias("n_lines")))
 
     is_faulty = F.col("places").isNull() | F.array_contains("places", 0)
-    n_lines, faulty = sheets.agg(or_zero(F.sum("n_lines")), F.min(F.when(is_faulty, F.struct("file", "places")))).first()
+    first_faulty = F.min(F.when(is_faulty, F.struct("file", "places")))
+    n_lines, faulty = sheets.agg(or_zero(F.sum("n_lines")), first_faulty).first()
     if faulty:
         missing = [name for name, place in zip(parsers, faulty.places or []) if not place] or [key]
         raise MissingHeaderError(f"{faulty.file} has no column for {', '.join(missing)}")

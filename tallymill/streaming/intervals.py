@@ -37,10 +37,9 @@ class ClosedBuckets:
         """Keep the table, and what is needed to maintain it, in ``output``."""
         self._spark = spark = output.spark
         self._ledger = DayLedger(output, events, lambda batch: batch.groupBy(*_TALLY_KEY).agg(*summed()))
-        self._closed = PartitionedTable(spark, output.path("closed_buckets"), _dated_metrics(events).schema, ["event_date"])
-        self._open = PartitionedTable(
-            spark, output.path("open_buckets"), StructType.fromDDL(_OPEN_BUCKETS_SCHEMA), ["batch_id"]
-        )
+        closed_schema, open_schema = _dated_metrics(events).schema, StructType.fromDDL(_OPEN_BUCKETS_SCHEMA)
+        self._closed = PartitionedTable(spark, output.path("closed_buckets"), closed_schema, ["event_date"])
+        self._open = PartitionedTable(spark, output.path("open_buckets"), open_schema, ["batch_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute the days that the batch touches, and those of the buckets it may have closed."""
@@ -50,11 +49,12 @@ class ClosedBuckets:
         in_time_order = sorted([*touched, *open_before], key=lambda row: row.bucket_start)
         open_now: dict[str, datetime] = {row.product: row.bucket_start for row in in_time_order}
         is_closed = any_of(
-            (F.col("product") == product) & (F.col("bucket_start") < moment(start)) for product, start in open_now.items()
+            (F.col("product") == product) & (F.col("bucket_start") < moment(start))
+            for product, start in open_now.items()
         )
-        metrics = _dated_metrics(self._ledger.read({row.bucket_start.date() for row in in_time_order}))
+        closed = _dated_metrics(self._ledger.read({row.bucket_start.date() for row in in_time_order})).where(is_closed)
         marks = lookup_table(self._spark, [(*entry, batch_id) for entry in open_now.items()], _OPEN_BUCKETS_SCHEMA)
-        concurrently(self._spark, lambda: self._closed.replace(metrics.where(is_closed)), lambda: self._open.replace(marks))
+        concurrently(self._spark, lambda: self._closed.replace(closed), lambda: self._open.replace(marks))
 
     def read(self) -> DataFrame:
         """All closed buckets."""
@@ -69,9 +69,8 @@ def stream_interval_metrics(
     events = _bucketed_events(spark, data_dir, max_bytes_per_batch)
     buckets = ClosedBuckets(output, events)
     process_available(events, output, buckets.absorb)
-    return buckets.read().select(
-        "product", "bucket_start", clock_label("bucket_start").alias("hm"), "users", "views", "likes", "ctr", "messages_sent"
-    )
+    label = clock_label("bucket_start").alias("hm")
+    return buckets.read().select("product", "bucket_start", label, "users", "views", "likes", "ctr", "messages_sent")
 
 
 def stream_metric_alerts(

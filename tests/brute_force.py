@@ -26,6 +26,8 @@ def least_squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def dickey_fuller(levels: np.ndarray) -> tuple[int, float, bool] | tuple[None, None, None]:
     """The lag count with the least AIC, the statistic and the verdict, from one regression per candidate."""
+    if len(levels) < 48:
+        return None, None, None
     changes, limit = np.diff(levels), math.ceil(12 * (len(levels) / 100) ** 0.25)
 
     def regression(lags: int, start: int) -> tuple[float, float]:

@@ -36,6 +36,6 @@ def large_scale_paths(spark):
 
 
 @pytest.fixture(scope="session")
-def rough_tables(tmp_path_factory):
+def rough_tables(spark, tmp_path_factory):
     """The smallest tables, with nulls, repeats, hot keys and awkward values worked in."""
     return write_rough_tables(tables_at("sf0.001"), tmp_path_factory.mktemp("rough"))

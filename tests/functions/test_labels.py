@@ -15,7 +15,8 @@ def test_the_first_matching_category_wins(spark):
 
 def test_mapping_drops_unlisted_values_and_canonicalizing_keeps_them(spark):
     assert values(spark, map_values("x", {"E": 6}), "x string", "E", "RP", None) == [6, None, None]
-    assert values(spark, canonicalize("x", {"hiphop": ["hip"]}), "x string", "hip", "pop", None) == ["hiphop", "pop", None]
+    merged = canonicalize("x", {"hiphop": ["hip"]})
+    assert values(spark, merged, "x string", "hip", "pop", None) == ["hiphop", "pop", None]
 
 
 def test_sentinels_and_values_out_of_range_become_null(spark):

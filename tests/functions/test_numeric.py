@@ -26,7 +26,8 @@ def test_rounding_is_numpys(spark):
 
 
 def test_tolerance_includes_its_edges_and_fails_on_null(spark):
-    assert values(spark, tolerance_flag("x", F.lit(100.0)), "x double", 79.0, 80.0, 120.0, 121.0, None) == [1, 0, 0, 1, 1]
+    missed = tolerance_flag("x", F.lit(100.0))
+    assert values(spark, missed, "x double", 79.0, 80.0, 120.0, 121.0, None) == [1, 0, 0, 1, 1]
 
 
 def test_cut_is_right_closed_and_includes_its_start(spark):

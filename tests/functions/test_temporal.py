@@ -37,11 +37,15 @@ def test_buckets_must_divide_a_day():
 
 def test_only_exact_and_possible_timestamps_parse(spark):
     rejected = ["2021-02-30T00:00:00", "2021-06-14 00:00:00", "2021-6-14T00:00:00", "2021-06-14T24:00:00", ""]
-    parsed = values(spark, parse_iso_timestamp("x"), "x string", "2021-06-14T01:02:03", "2021-06-14T01:02:03\n", *rejected)
+    parsed = values(
+        spark, parse_iso_timestamp("x"), "x string", "2021-06-14T01:02:03", "2021-06-14T01:02:03\n", *rejected
+    )
     assert parsed == [datetime(2021, 6, 14, 1, 2, 3), *[None] * 6]
 
 
 def test_a_weekly_slot_excludes_its_end(spark):
-    times = [datetime(2024, 4, 1, 7), datetime(2024, 4, 1, 10, 59, 59), datetime(2024, 4, 1, 11), datetime(2024, 4, 2, 8)]
+    times = [
+        datetime(2024, 4, 1, 7), datetime(2024, 4, 1, 10, 59, 59), datetime(2024, 4, 1, 11), datetime(2024, 4, 2, 8)
+    ]
     slot = in_weekly_slot("t", "monday", time(7), time(11))
     assert values(spark, slot, "t timestamp_ntz", *times) == [True, True, False, False]

@@ -16,7 +16,8 @@ def test_fragments_are_counted_literally(spark):
 
 
 def test_only_plain_digits_are_numbers(spark):
-    assert values(spark, parse_unsigned("x"), "x string", "7", "7.5", "tbd", "-1", "1e3", " 7", "7.") == [7, 7.5, *[None] * 5]
+    assert values(spark, parse_unsigned("x"), "x string", "7", "7.5") == [7, 7.5]
+    assert values(spark, parse_unsigned("x"), "x string", "tbd", "-1", "1e3", " 7", "7.") == [None] * 5
 
 
 def test_metrics_are_written_for_people(spark):

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -11,7 +10,9 @@ from tests.support import assert_rows
 
 
 def test_regression_metrics(table):
-    rows = table([("a", 100.0, 50.0), ("a", 0.0, 0.0), ("a", None, 1.0), ("flat", 2.0, 1.0)], "key string, y double, p double")
+    rows = table(
+        [("a", 100.0, 50.0), ("a", 0.0, 0.0), ("a", None, 1.0), ("flat", 2.0, 1.0)], "key string, y double, p double"
+    )
     expected = [("a", 2, 25.0, 1250.0, 1250**0.5, 0.5, 100 / 3), ("flat", 1, 1.0, 1.0, 1.0, None, 200 / 3)]
     assert_rows(regression_metrics(rows, "y", "p", ["key"]), expected)
 
@@ -25,14 +26,18 @@ def test_the_roc_area_equals_the_share_of_well_ordered_pairs(table, large_scale_
     draw = np.random.default_rng(7)
     y = draw.integers(0, 2, 500)
     score = np.round(y + draw.normal(size=500), 1)
-    rows = [("noisy", int(a), b) for a, b in zip(y, score)] + [("tied", 0, 1.0), ("tied", 1, 1.0), ("one class", 1, 0.3)]
+    rows = [("noisy", int(a), b) for a, b in zip(y, score)] + [
+        ("tied", 0, 1.0), ("tied", 1, 1.0), ("one class", 1, 0.3)
+    ]
     found = roc_auc(table(rows, "key string, y int, score double"), "y", "score", ["key"])
     assert_rows(found, [("noisy", auc(y, score)), ("tied", 0.5), ("one class", None)])
 
 
 def test_cross_validation_never_learns_from_the_scored_fold(spark):
     fold = F.col("id") % 3
-    rows = spark.range(30).select("id", (fold * 6.0).alias("target"), array_to_vector(F.array(F.lit(1.0))).alias("features"))
+    rows = spark.range(30).select(
+        "id", (fold * 6.0).alias("target"), array_to_vector(F.array(F.lit(1.0))).alias("features")
+    )
     scores = cross_validate({"mean": regressor("tree", maxDepth=0)}, rows, fold, 3, mae("target", "prediction"))
     assert scores == {"mean": [9.0, 0.0, 9.0]}
 

@@ -34,7 +34,8 @@ def test_a_saved_pipeline_scores_raw_rows(examples, tmp_path):
     model = fit(regressor("linear", regParam=0.01), examples.train)
     examples.pipeline(model).save(str(tmp_path / "model"))
     rescored = PipelineModel.load(str(tmp_path / "model")).transform(examples.rows.select("id", "a", "b", "c"))
-    assert tuples(rescored.select("id", "prediction")) == tuples(model.transform(examples.rows).select("id", "prediction"))
+    original = model.transform(examples.rows)
+    assert tuples(rescored.select("id", "prediction")) == tuples(original.select("id", "prediction"))
 
 
 def test_missing_and_unseen_values_are_encoded(table):
@@ -61,7 +62,9 @@ def test_least_squares_over_any_union_of_parts_equals_numpy(table):
     data = np.random.default_rng(6).normal(size=(400, 3)) * [1, 1e6, 1] + [0, 1e7, 0]
     rows = [(i % 3, *row, 2 * row[0]) for i, row in enumerate(data.tolist())] + [(0, None, 1.0, 1.0, 1.0)]
     names = ["a", "b", "y", "twice_a"]
-    reduced = reduce_rows(table(rows, "part int, a double, b double, y double, twice_a double").repartition(9), names, "part")
+    reduced = reduce_rows(
+        table(rows, "part int, a double, b double, y double, twice_a double").repartition(9), names, "part"
+    )
 
     line, used = solve([reduced[0], reduced[2]], names, ["a", "b"], "y"), data[np.arange(400) % 3 != 1]
     assert line.is_unique

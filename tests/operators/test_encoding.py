@@ -9,7 +9,9 @@ from tests.support import assert_rows
 
 def test_scaling_uses_the_population_spread_of_training_rows(table):
     train = table([(1, 5, None), (2, 5, None), (3, 5, None)], "a int, flat int, absent int")
-    scaled = standardize(table([(3, 7, 1), (None, 5, 1)], "a int, flat int, absent int"), fit_scaling(train, train.columns))
+    scaled = standardize(
+        table([(3, 7, 1), (None, 5, 1)], "a int, flat int, absent int"), fit_scaling(train, train.columns)
+    )
     assert_rows(scaled.select("a_z", "flat_z", "absent_z"), [(math.sqrt(1.5), 2.0, None), (None, 0.0, None)])
 
 
@@ -27,7 +29,9 @@ def test_masking_multiplies_from_the_right_and_can_be_undone(table):
     assert_rows(rows, [(31.0, 52.0, 1.0, 10.0)])
 
 
-@pytest.mark.parametrize("key", [[[1, 2], [2, 4]], [[1, 2], [1, 2 + 1e-12]], [[1, 2]], [[0, 0], [0, 0]], [[1, 0], [0, math.nan]]])
+@pytest.mark.parametrize(
+    "key", [[[1, 2], [2, 4]], [[1, 2], [1, 2 + 1e-12]], [[1, 2]], [[0, 0], [0, 0]], [[1, 0], [0, math.nan]]]
+)
 def test_a_key_that_cannot_be_undone_is_refused(key):
     with pytest.raises(ValueError, match="key matrix"):
         mask_features(["a", "b"], key)

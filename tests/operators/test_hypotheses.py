@@ -26,7 +26,9 @@ def test_tail_probabilities_hold_for_billions_of_rows(spark):
 
 
 def test_a_textbook_case_under_each_alternative(table):
-    results = [run(student_ttest, table, [1, 2, 3, None], [4, 5, 6], alternative=a) for a in ("two-sided", "less", "greater")]
+    results = [
+        run(student_ttest, table, [1, 2, 3, None], [4, 5, 6], alternative=a) for a in ("two-sided", "less", "greater")
+    ]
     assert (results[0].t, results[0].df) == (pytest.approx(-3.6742, abs=1e-4), 4)
     assert [result.p_value for result in results] == pytest.approx([0.02131, 0.01066, 0.98934], abs=1e-5)
     assert [result.reject for result in results] == [True, True, False]

@@ -1,4 +1,3 @@
-from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -45,7 +44,7 @@ def test_a_random_split_has_about_the_asked_shares(spark):
 @pytest.mark.parametrize(("others", "kept"), [(2, 0), (6, 2), (10, 2), (11, 3)])
 def test_a_downsample_is_rounded_half_to_even(spark, others, kept):
     rows = spark.range(others + 2).withColumn("rare", F.col("id") < 2)
-    assert Counter(tuples(downsample(rows, F.col("rare"), 0.25, ["id"]), "rare")) == Counter({(True,): 2, (False,): kept})
+    assert tuples(downsample(rows, F.col("rare"), 0.25, ["id"]), "rare") == [(False,)] * kept + [(True,)] * 2
 
 
 def test_cuts_by_position(spark):

@@ -49,4 +49,6 @@ def test_joins_that_would_repeat_copied_partners_are_refused(skewed, partners):
 
 def test_group_totals_treat_null_as_a_key(table, large_scale_paths):
     rows = table([("a", 1), ("a", 2), (None, 4), (None, 8)], "key string, x int")
-    assert_rows(group_totals(rows, ["key"], {"sum": F.sum("x")}), [("a", 1, 3), ("a", 2, 3), (None, 4, 12), (None, 8, 12)])
+    assert_rows(
+        group_totals(rows, ["key"], {"sum": F.sum("x")}), [("a", 1, 3), ("a", 2, 3), (None, 4, 12), (None, 8, 12)]
+    )

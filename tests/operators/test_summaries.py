@@ -16,7 +16,9 @@ def test_a_crosstab_has_zeros_where_a_pivot_has_nulls(table):
     rows = table([("a", 0), ("a", 0), ("a", 7), ("b", 1)], "key string, flag int")
     crosstab = crosstab_share(rows, ["key"], "flag", [0, 1])
     assert_rows(crosstab, [("a", 0, 2, 1.0), ("a", 1, 0, 0.0), ("b", 0, 0, 0.0), ("b", 1, 1, 1.0)])
-    assert_rows(pivot_table(rows, ["key"], "flag", {0: "no", 1: "yes"}, F.count("key")), [("a", 2, None), ("b", None, 1)])
+    assert_rows(
+        pivot_table(rows, ["key"], "flag", {0: "no", 1: "yes"}, F.count("key")), [("a", 2, None), ("b", None, 1)]
+    )
 
 
 def test_complete_adds_the_absent_combinations(table):
@@ -32,7 +34,9 @@ def test_a_funnel_blames_the_first_stage_that_a_row_fails(table):
 
 
 def test_the_remainder_exists_only_beyond_k_items_and_is_no_item_of_that_name(table):
-    rows = table([("x", "other", 5), ("x", "b", 2), ("x", "a", 2), ("x", "c", 1), ("y", "a", 0)], "g string, item string, n int")
+    rows = table(
+        [("x", "other", 5), ("x", "b", 2), ("x", "a", 2), ("x", "c", 1), ("y", "a", 0)], "g string, item string, n int"
+    )
     expected = [("x", 1, "other", 5, 0.5), ("x", 2, "a", 2, 0.2), ("x", 3, "other", 3, 0.3), ("y", 1, "a", 0, None)]
     assert_rows(top_k_with_other(rows, ["g"], "item", "n", k=2), expected)
 

@@ -42,7 +42,9 @@ def test_rolling_measures_equal_pandas(series):
     xs = [*np.random.default_rng(4).integers(0, 50, 40)]
     xs[17] = None
     x, window = pd.Series(xs, dtype=float), series_window(["key"], "t")
-    measures = {"step": difference("x", window), "q": rolling_quantile("x", 6, 0.3, window), **rolling_stats("x", 4, window)}
+    measures = {
+        "step": difference("x", window), "q": rolling_quantile("x", 6, 0.3, window), **rolling_stats("x", 4, window)
+    }
     found = series(a=xs).withColumns(measures).orderBy("t").toPandas()
     expected = [x - x.shift(fill_value=0), x.shift().rolling(6).quantile(0.3), x.rolling(4).mean(), x.rolling(4).std()]
     np.testing.assert_allclose(found[list(measures)].to_numpy().T, expected)

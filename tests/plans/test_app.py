@@ -62,7 +62,8 @@ def test_the_summary_has_all_metrics_and_its_attachments(spark, tmp_path):
     for _ in range(2):
         app.app_summary_report(spark, data, output_dir=str(tmp_path))
     (message,) = pq.read_table(tmp_path / "outbox")["message"].to_pylist()
-    assert [line.split(":")[0] for line in message.splitlines()] == ["App summary for 2024-04-30", *SUMMARY_TITLES.values()]
+    titles = [line.split(":")[0] for line in message.splitlines()]
+    assert titles == ["App summary for 2024-04-30", *SUMMARY_TITLES.values()]
 
     attachments = tmp_path / "attachments" / "2024-05-01"
     assert_matches_sql(pq.read_table(attachments / "cohorts"), sql.COHORT_ACTIVITY, data)

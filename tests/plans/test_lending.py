@@ -1,3 +1,4 @@
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -41,7 +42,7 @@ def test_masking_leaves_the_regression_as_good_as_it_was(spark, rough_tables, tm
     complete = f"FROM borrowers SEMI JOIN ({sql.PERSONAL_DATA_MASKING}) USING (row_no) WHERE {kept}"
     clients = run_sql(complete, rough_tables)
     data, clients = write_table(tmp_path, "borrowers", clients), clients.to_pandas()
-    x = clients.assign(gender=clients.gender == "M")[["gender", "dob_years", "total_income", "children"]].to_numpy(float)
+    x = np.column_stack([clients.gender == "M", clients[["dob_years", "total_income", "children"]]])
     error = rmse(clients.debt, with_constant(x) @ least_squares(x, clients.debt))
     quality = (len(clients), error, 1 - error**2 / clients.debt.var(ddof=0))
     assert_rows(lending.masked_regression_check(spark, data), [("raw", *quality), ("masked", *quality)])

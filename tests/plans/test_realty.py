@@ -31,13 +31,16 @@ def test_an_export_loads_without_losing_a_row(spark, tmp_path):
     )
     loaded = load_listing_export(spark, str(export), str(tmp_path))
     assert_rows(loaded, [(1, " Orvane", 12, 40.5, True, datetime(2021, 6, 14)), (2, None, 0, None, None, None)])
-    assert read_report(tmp_path, "parse_failures") == [{"column_name": "posted_at", "failures": 1, "example": "14.06.2021"}]
+    assert read_report(tmp_path, "parse_failures") == [
+        {"column_name": "posted_at", "failures": 1, "example": "14.06.2021"}
+    ]
 
 
 def test_the_best_family_on_validation_rows_prices_every_distinct_ad(spark, tmp_path):
     priced = realty.listing_price_model(spark, tables_at("sf0.1"), output_dir=str(tmp_path)).toPandas()
     ads = pd.read_parquet(f"{tables_at('sf0.1')}/listings.parquet").query("last_price > 0").sort_values("row_no")
-    assert sorted(priced.row_no) == ads.drop_duplicates(["last_price", *NUMERIC, *CATEGORICAL], keep="last").row_no.tolist()
+    distinct = ads.drop_duplicates(["last_price", *NUMERIC, *CATEGORICAL], keep="last")
+    assert sorted(priced.row_no) == distinct.row_no.tolist()
 
     train, valid, test = (priced[priced.split == part] for part in ("train", "valid", "test"))
     assert rmse(test.last_price, test.prediction) < 0.9 * rmse(test.last_price, train.last_price.mean())

@@ -15,7 +15,8 @@ def test_the_accuracy_report_accounts_for_every_ticket(spark, rough_tables, tmp_
     rides.ride_price_accuracy(spark, rough_tables, str(tmp_path))
     kept, stages = run_sql(sql.RIDE_FEATURES, rough_tables).to_pandas(), read_report(tmp_path, "dropped_tickets")
     assert stages[-1]["remaining"] == len(kept)
-    assert sum(stage["dropped"] for stage in stages) + len(kept) == len(pd.read_parquet(f"{rough_tables}/rides.parquet"))
+    tickets = pd.read_parquet(f"{rough_tables}/rides.parquet")
+    assert sum(stage["dropped"] for stage in stages) + len(kept) == len(tickets)
     far_off = kept[(kept.distance_diff > 200) | (kept.duration_diff > 200)]
     assert sorted(pd.read_parquet(tmp_path / "far_off_rides").order_id_new) == sorted(far_off.order_id_new)
 

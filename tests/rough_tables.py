@@ -59,7 +59,7 @@ def _awkward(value, name: str, draw: random.Random):
         return draw.choice(AWKWARD_TEXTS)
     if isinstance(value, list):
         return draw.choice([[], value[:3], value + value, [None] * len(value)])
-    if isinstance(value, int | float | Decimal) and not isinstance(value, bool) and not name.endswith(("_id", "_new", "_no")):
+    if type(value) in (int, float, Decimal) and not name.endswith(("_id", "_new", "_no")):
         return draw.choice([value * 0, -value or value, value * 2])
     return value
 

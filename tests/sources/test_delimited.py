@@ -23,7 +23,9 @@ def test_a_file_with_other_headers_is_refused(spark, tmp_path):
 
 
 def test_each_sheet_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Amounts by order id\n,Order Id,Amount ,Notes\n,1,10,\n,1,10,x\n,1.5,3,\nTotal,,20\n")
+    (tmp_path / "a.csv").write_text(
+        "Amounts by order id\n,Order Id,Amount ,Notes\n,1,10,\n,1,10,x\n,1.5,3,\nTotal,,20\n"
+    )
     (tmp_path / "b.csv").write_bytes(b"AMOUNT,order_id\r\n,2\r\n")
     rows, n_lines = read_sheet_export(spark, str(tmp_path), SHEET_COLUMNS, "order_id", width=4)
     assert_rows(rows.drop(UNPARSED), [(1, 10), (1, 10), (2, None)])
