@@ -18,7 +18,6 @@ from tallymill.functions.numeric import equal_width_bin, or_zero
 from tallymill.functions.predicates import all_present
 from tallymill.operators.ordering import running_totals
 from tallymill.operators.skew import group_totals, spread_join
-from tallymill.sources.workspace import scratch_table
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -98,7 +97,7 @@ def describe(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataFr
 def box_stats(df: DataFrame, value: ColumnLike, by: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Per group: quartiles, the furthest values within ``reach`` interquartile ranges, and the outliers beyond."""
     grouped = df.select(F.struct(*columns(by)).alias("_group"), column(value).cast("double").alias("value"))
-    boxes = scratch_table(quantiles(grouped, "value", QUARTILES, ["_group"]))
+    boxes = quantiles(grouped, "value", QUARTILES, ["_group"])
     margin = (F.col("q75") - F.col("q25")) * reach
     inside = F.col("value").between(F.col("q25") - margin, F.col("q75") + margin)
     return (

@@ -15,8 +15,8 @@ from tallymill.sources.workspace import checkpoint
 
 def top_k(df: DataFrame, order: Sequence[ColumnLike], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``, numbered from 1 in ``place``."""
-    best = df.orderBy(*columns(order)).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*columns(order))).alias("place"), "*")
+    best = df.orderBy(*columns(order)).limit(k).coalesce(1).sortWithinPartitions(*columns(order))
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], k: int) -> DataFrame:

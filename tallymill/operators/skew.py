@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column, columns, named
-from tallymill.sources.workspace import scratch_table
+from tallymill.sources.workspace import checkpoint, scratch_table
 
 ROWS_PER_SALT_SETTING = "spark.tallymill.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
@@ -36,28 +36,26 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, without sending a hot key to a single task.
 
-    A small ``other`` is broadcast. Otherwise each hot key's rows are dealt over several salts and its one partner
-    is copied to all of them. Adaptive execution cannot do this by itself when ``other`` is an aggregate.
+    A small ``other`` is broadcast. Spark takes an aggregate to be about as large as its input, so one that looks
+    too large is first written out and measured. If it really is large, each hot key's rows are dealt over several
+    salts and its one partner is copied to all of them.
 
     Hot keys are found by counting ``rows``, or ``key_source`` if a cheaper table has the same keys. ``key_rows``
     saves the count by naming a column of ``other`` that tells roughly how many rows have the key.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
+    if not fits_broadcast(other):
+        other = scratch_table(other)
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(on), how)
 
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     # Equal numbers of different types hash differently, so both sides are hashed as the types of ``rows``.
     key_hash = F.xxhash64(*(column(name).try_cast(rows.schema.toNullable()[name].dataType) for name in on))
-    counted, size = (other, F.sum(column(key_rows))) if key_rows else (key_source or rows, F.count("*"))
-    hot_keys = (
-        counted.groupBy(key_hash.alias("_hot"))
-        .agg(F.ceil(size / rows_per_salt).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot")
-        .limit(MAX_HOT_KEYS)
-    )
+    if key_rows:
+        hot_keys = _hot_keys(other, key_hash, F.sum(column(key_rows)))
+    else:
+        hot_keys = _hot_keys(rows if key_source is None else key_source, key_hash, F.count("*"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -70,6 +68,13 @@ def spread_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(df: DataFrame, key_hash: Column, n_rows: Column) -> DataFrame:
+    """The hashes of the keys that need more than one salt, and how many they need."""
+    rows_per_salt = int(df.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    keys = df.groupBy(key_hash.alias("_hot")).agg(F.ceil(n_rows / rows_per_salt).cast("int").alias("_salts"))
+    return checkpoint(keys.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_hot").limit(MAX_HOT_KEYS))
+
+
 def group_totals(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Write each group's aggregates beside all its rows. Unlike a window, no group has to fit one task.
 
@@ -77,7 +82,7 @@ def group_totals(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Co
     """
     group = F.struct(*columns(keys)).alias("_group")
     totals = df.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"), *named(aggregates))
-    totals = scratch_table(totals.select(group, "_rows", *columns(aggregates)))
+    totals = totals.select(group, "_rows", *columns(aggregates))
     return spread_join(df.select("*", group), totals, ["_group"], key_rows="_rows").drop("_group", "_rows")
 
 

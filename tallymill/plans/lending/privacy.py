@@ -46,7 +46,7 @@ def personal_data_masking(
     restored = error <= (F.greatest(*map(F.abs, originals)) + 1) * RESTORE_TOLERANCE
     compared = shared.join(clients.select("row_no", *PERSONAL), "row_no")
     output.report("restoration", compared.agg(F.max(error).alias("largest_error"), F.count_if(~restored).alias("lost")))
-    return compared.select(*shared.columns, restored.alias("restored"))
+    return clients.select(*shared.columns, restored.alias("restored"))
 
 
 def masked_regression_check(

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import skew
 from tallymill.operators.skew import fits_broadcast, group_totals, spread_join
-from tests.support import assert_rows, plan_of, tuples
+from tests.support import assert_rows, plan_of, settings, tuples
 
 
 @pytest.fixture
@@ -35,11 +35,14 @@ def test_hot_keys_beyond_the_list_lose_no_rows(skewed, partners, large_scale_pat
     assert_rows(spread_join(skewed, partners, ["key"]), tuples(skewed.join(partners, "key", "left")))
 
 
-def test_only_a_small_side_is_broadcast(spark, skewed, partners):
-    huge = spark.range(10**10).toDF("key")
-    assert fits_broadcast(partners) and not fits_broadcast(huge)
-    assert "SortMergeJoin" not in plan_of(spread_join(skewed, partners, ["key"]))
-    assert "SortMergeJoin" in plan_of(spread_join(skewed, huge, ["key"]))
+def test_only_a_side_that_is_really_small_is_broadcast(spark, skewed, partners):
+    large = spark.range(200_000).toDF("key")
+    looks_large = large.groupBy((F.col("key") % 5).alias("key")).count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert fits_broadcast(partners) and not fits_broadcast(large) and not fits_broadcast(looks_large)
+        assert "SortMergeJoin" not in plan_of(spread_join(skewed, partners, ["key"]))
+        assert "SortMergeJoin" not in plan_of(spread_join(skewed, looks_large, ["key"]))
+        assert "SortMergeJoin" in plan_of(spread_join(skewed, large, ["key"]))
 
 
 def test_joins_that_would_repeat_copied_partners_are_refused(skewed, partners):
