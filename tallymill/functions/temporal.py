@@ -44,7 +44,7 @@ def from_utc_instant(instant: ColumnLike) -> Column:
 
 
 def during(timestamp: ColumnLike, start: date | datetime, end: date | datetime) -> Column:
-    """Whether ``start <= timestamp < end``. The raw column meets literals, so the filter reaches the scan."""
+    """Whether ``start <= timestamp < end``."""
     return (column(timestamp) >= moment(start)) & (column(timestamp) < moment(end))
 
 
@@ -67,9 +67,14 @@ def time_bucket(timestamp: ColumnLike, every: timedelta) -> Column:
     return timestamp.cast("date").cast("timestamp_ntz") + F.make_dt_interval(mins=minute - minute % minutes)
 
 
+def since_epoch(value: date | datetime) -> timedelta:
+    """The time from the start of 1970; a date stands for its midnight."""
+    return datetime.fromisoformat(value.isoformat()) - _EPOCH
+
+
 def floor_time(instant: datetime, every: timedelta) -> datetime:
     """:func:`time_bucket` for a Python value."""
-    return instant - (instant - _EPOCH) % every
+    return instant - since_epoch(instant) % every
 
 
 def clock_label(timestamp: ColumnLike) -> Column:

@@ -113,5 +113,5 @@ def prepare_examples(
     )
     rows = encoder.transform(table).select(*columns(table.columns), FEATURES)
     n_cells = n_train * len(encoder.stages[-1].getInputCols())
-    train = lay_out(rows.where(is_train), identity, n_cells)
+    train = lay_out(rows.where(is_train).drop(*numeric, *categorical), identity, n_cells)
     return Examples(encoder, rows, train, n_train, n_cells, train_mean or 0.0)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.functions.temporal import during
+from tallymill.sources.row_groups import period_filter_options
 
 SCHEMAS = {
     "feed_actions": """
@@ -80,8 +81,8 @@ SCHEMAS = {
 DAY_PARTITION = "event_date"
 
 
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def _scan(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,11 +91,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_period(spark: SparkSession, data_dir: str, name: str, start: date, end: date | datetime) -> DataFrame:
-    """An event log from ``start`` to before ``end``. If it has a folder per day, other days' files stay unopened."""
-    log = _scan(spark, data_dir, name).where(during("event_time", start, end))
+    """An event log from ``start`` to before ``end``. Folders and row groups of other times are skipped."""
+    log = _scan(spark, data_dir, name, **period_filter_options(spark, "event_time", start, end))
     if DAY_PARTITION in log.columns:
         log = log.where(during(DAY_PARTITION, start, end))
-    return log.drop(DAY_PARTITION)
+    return log.where(during("event_time", start, end)).drop(DAY_PARTITION)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int) -> DataFrame:

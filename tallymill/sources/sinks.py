@@ -18,7 +18,13 @@ if TYPE_CHECKING:
 log = logging.getLogger(__name__)
 
 # Doubled quotes and untouched white space, so that any text survives a round trip through CSV.
-CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 class JobOutput:

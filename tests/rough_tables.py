@@ -48,6 +48,7 @@ AWKWARD_TEXTS = [
     "two\nlines",
     "two\r\nlines",
     "lone\rreturn",
+    '\0 "nul"',
     "7.5\n",
     "2021-02-30T00:00:00",
     "Ünïcode Kelvin 𝒳 ｚ",

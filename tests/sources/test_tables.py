@@ -1,12 +1,15 @@
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.functions.temporal import DAY
 from tallymill.sources.catalog import SCHEMAS, read_period, read_query, read_table
 from tallymill.sources.partitioned import PartitionedTable
+from tallymill.sources.row_groups import period_filter_options
 from tallymill.sources.workspace import CHECKPOINT_SETTING, checkpoint, scratch_table, shared_folder
 from tests.support import assert_rows, plan_of, tables_at, tuples
 
@@ -35,6 +38,18 @@ def test_a_period_of_a_partitioned_log_opens_no_other_day(spark, tmp_path):
     assert_rows(read_period(spark, str(tmp_path), "feed_actions", *period), expected)
 
 
+@pytest.mark.parametrize("unit", ["us", "ms"])
+@pytest.mark.parametrize("day", [date(2024, 4, 30), date(1970, 1, 1)])
+def test_row_groups_outside_a_period_are_skipped(spark, tmp_path, unit, day):
+    midnight = datetime.combine(day, time())
+    times = [midnight + timedelta(days=days, hours=hours) for days in (-40, 0, 40) for hours in (-1, 0, 5)]
+    log = pa.table({"event_time": pa.array(times, pa.timestamp(unit))})
+    pq.write_table(log, tmp_path / "feed_actions.parquet", row_group_size=3)
+    options = period_filter_options(spark, "event_time", day, day + DAY)
+    assert_rows(spark.read.options(**options).parquet(str(tmp_path)), zip(times[3:6]))
+    assert tuples(read_period(spark, str(tmp_path), "feed_actions", day, day + DAY), "event_time") == [*zip(times[4:6])]
+
+
 def test_replacing_partitions_leaves_the_others(spark, table, tmp_path):
     first, second = table([(1, "a"), (2, "b"), (2, "c")], "day int, x string"), table([(2, "new")], "day int, x string")
     days = PartitionedTable(spark, str(tmp_path / "days"), first.schema, ["day"])
