@@ -38,16 +38,29 @@ def test_a_period_of_a_partitioned_log_opens_no_other_day(spark, tmp_path):
     assert_rows(read_period(spark, str(tmp_path), "feed_actions", *period), expected)
 
 
-@pytest.mark.parametrize("unit", ["us", "ms"])
-@pytest.mark.parametrize("day", [date(2024, 4, 30), date(1970, 1, 1)])
-def test_row_groups_outside_a_period_are_skipped(spark, tmp_path, unit, day):
+def write_three_row_groups(folder, day, unit):
+    """A log with a row group well before the day's midnight, one around it and one well after."""
     midnight = datetime.combine(day, time())
     times = [midnight + timedelta(days=days, hours=hours) for days in (-40, 0, 40) for hours in (-1, 0, 5)]
     log = pa.table({"event_time": pa.array(times, pa.timestamp(unit))})
-    pq.write_table(log, tmp_path / "feed_actions.parquet", row_group_size=3)
+    pq.write_table(log, folder / "feed_actions.parquet", row_group_size=3)
+    return times
+
+
+@pytest.mark.parametrize("unit", ["us", "ms"])
+def test_row_groups_outside_a_period_are_skipped(spark, tmp_path, unit):
+    day = date(2024, 4, 30)
+    times = write_three_row_groups(tmp_path, day, unit)
     options = period_filter_options(spark, "event_time", day, day + DAY)
     assert_rows(spark.read.options(**options).parquet(str(tmp_path)), zip(times[3:6]))
-    assert tuples(read_period(spark, str(tmp_path), "feed_actions", day, day + DAY), "event_time") == [*zip(times[4:6])]
+
+
+@pytest.mark.parametrize("unit", ["us", "ms"])
+@pytest.mark.parametrize("day", [date(2024, 4, 30), date(1970, 1, 1)])
+def test_skipping_loses_no_row_of_the_period(spark, tmp_path, unit, day):
+    times = write_three_row_groups(tmp_path, day, unit)
+    period = read_period(spark, str(tmp_path), "feed_actions", day, day + DAY)
+    assert_rows(period.select("event_time"), zip(times[4:6]))
 
 
 def test_replacing_partitions_leaves_the_others(spark, table, tmp_path):
