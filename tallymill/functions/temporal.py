@@ -53,18 +53,9 @@ def duration_seconds(start: ColumnLike, end: ColumnLike) -> Column:
     return (column(end) - column(start)).cast("decimal(18,6)").cast("double")
 
 
-def _minute_of_day(timestamp: Column) -> Column:
-    return F.hour(timestamp) * 60 + F.minute(timestamp)
-
-
-def time_bucket(timestamp: ColumnLike, every: timedelta) -> Column:
-    """The start of the bucket holding the timestamp. ``every`` is a number of minutes that divides a day."""
-    minutes, leftover = divmod(every, timedelta(minutes=1))
-    if minutes < 1 or leftover or DAY % every:
-        raise ValueError(f"a bucket must be a whole number of minutes that divides a day, not {every}")
-    timestamp = column(timestamp)
-    minute = _minute_of_day(timestamp)
-    return timestamp.cast("date").cast("timestamp_ntz") + F.make_dt_interval(mins=minute - minute % minutes)
+def time_window(timestamp: ColumnLike, every: timedelta) -> Column:
+    """The ``start`` and ``end`` of the bucket holding the timestamp. Spark drops rows whose timestamp is null."""
+    return F.window(column(timestamp), f"{every.total_seconds()} seconds")
 
 
 def since_epoch(value: date | datetime) -> timedelta:
@@ -73,7 +64,7 @@ def since_epoch(value: date | datetime) -> timedelta:
 
 
 def floor_time(instant: datetime, every: timedelta) -> datetime:
-    """:func:`time_bucket` for a Python value."""
+    """The start of the bucket holding a Python value."""
     return instant - since_epoch(instant) % every
 
 
@@ -86,7 +77,8 @@ def in_weekly_slot(timestamp: ColumnLike, weekday: str, start: time, end: time)
     """Whether the timestamp is on that weekday, from the minute ``start`` to before the minute ``end``."""
     timestamp = column(timestamp)
     first, last = (60 * clock.hour + clock.minute for clock in (start, end))
-    return (F.weekday(timestamp) == WEEKDAYS.index(weekday)) & _minute_of_day(timestamp).between(first, last - 1)
+    minute_of_day = F.hour(timestamp) * 60 + F.minute(timestamp)
+    return (F.weekday(timestamp) == WEEKDAYS.index(weekday)) & minute_of_day.between(first, last - 1)
 
 
 def calendar_parts(timestamp: ColumnLike) -> dict[str, Column]:

@@ -20,10 +20,7 @@ SLICE_MEASURES = ("views", "likes", "messages_received", "messages_sent", "users
 
 
 def contact_tallies(events: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """One row per day, user and receiver (null for the feed), with event counts and the greatest of each attribute.
-
-    Tallies of tallies are tallies again, so they can be made batch by batch and merged later.
-    """
+    """One row per day, user and receiver (null for the feed), with event counts and the greatest of each attribute."""
     greatest = (F.max(name).alias(name) for name in attributes)
     return events.groupBy("event_date", "user_id", "receiver_id").agg(*summed(), *greatest)
 
@@ -56,7 +53,7 @@ def user_activity(tallies: DataFrame, attributes: Sequence[str] = ()) -> DataFra
 
 
 def daily_slices(events: DataFrame) -> DataFrame:
-    """Sum the users' measures per day by operating system, by gender and by age. Takes events or their tallies."""
+    """Sum the users' measures per day by operating system, by gender and by age. Events may come summed."""
     users = user_activity(contact_tallies(events, USER_ATTRIBUTES), USER_ATTRIBUTES)
     dimensions = {name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in USER_ATTRIBUTES}
     return dimension_slices(users, dimensions, {name: F.sum(name) for name in SLICE_MEASURES}, keys=["event_date"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import or_zero, ratio
 from tallymill.functions.predicates import any_of
-from tallymill.functions.temporal import DAY, QUARTER_HOUR, floor_time, time_bucket
+from tallymill.functions.temporal import DAY, QUARTER_HOUR, floor_time, time_window
 from tallymill.functions.text import format_metric
 from tallymill.operators.anomalies import iqr_anomalies
 from tallymill.operators.reshape import melt
@@ -26,7 +26,7 @@ ALERT_KEY = [*SERIES_KEY, "bucket_start"]
 
 def with_bucket(events: DataFrame) -> DataFrame:
     """Add ``bucket_start``, the first instant of the event's quarter of an hour."""
-    return events.withColumn("bucket_start", time_bucket("event_time", QUARTER_HOUR))
+    return events.withColumn("bucket_start", time_window("event_time", QUARTER_HOUR).start)
 
 
 def product_metrics(counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.plans.app.events import LOGS, combine_logs
+from tallymill.plans.app.events import EVENT_COUNTS, LOGS, combine_logs, summed
 from tallymill.sources.catalog import stream_table
 from tallymill.sources.partitioned import PartitionedTable, read_if_present
 from tallymill.sources.sinks import JobOutput
@@ -36,16 +36,19 @@ class DayLedger:
     replayed batch overwrites its own entries.
     """
 
-    def __init__(self, output: JobOutput, stream: DataFrame, tally: Callable[[DataFrame], DataFrame]):
-        """``tally`` reduces a batch of the stream and keeps ``event_date``."""
-        schema = tally(stream).schema.add("batch_id", "long")
+    def __init__(self, output: JobOutput, events: DataFrame):
+        """The event counts are summed by all other columns of ``events``, which include ``event_date``."""
+        self._grain = [name for name in events.columns if name not in EVENT_COUNTS]
+        schema = self._tallies(events, batch_id=0).schema
         self._table = PartitionedTable(output.spark, output.path("ledger"), schema, ["event_date", "batch_id"])
-        self._tally = tally
+
+    def _tallies(self, events: DataFrame, batch_id: int) -> DataFrame:
+        return events.groupBy(*self._grain).agg(*summed(), F.lit(batch_id).cast("long").alias("batch_id"))
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """File the batch's tallies and return them as filed, so that the batch itself is read only once."""
         table = self._table
-        table.replace(self._tally(batch).withColumn("batch_id", F.lit(batch_id).cast("long")))
+        table.replace(self._tallies(batch, batch_id))
         return read_if_present(table.spark, table.path, table.schema, f"event_date=*/batch_id={batch_id}")
 
     def read(self, days: Iterable[date]) -> DataFrame:

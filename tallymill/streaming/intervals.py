@@ -12,7 +12,7 @@ from tallymill.functions.predicates import any_of
 from tallymill.functions.temporal import clock_label, moment
 from tallymill.parallel import concurrently
 from tallymill.plans.app.alerts import ALERT_KEY, alert_text, banded, interval_metrics, metric_series, with_bucket
-from tallymill.plans.app.events import EVENT_COUNTS, summed
+from tallymill.plans.app.events import EVENT_COUNTS
 from tallymill.sources.catalog import lookup_table
 from tallymill.sources.partitioned import PartitionedTable, read_if_present
 from tallymill.sources.sinks import JobOutput
@@ -36,7 +36,7 @@ class ClosedBuckets:
     def __init__(self, output: JobOutput, events: DataFrame):
         """Keep the table, and what is needed to maintain it, in ``output``."""
         self._spark = spark = output.spark
-        self._ledger = DayLedger(output, events, lambda batch: batch.groupBy(*_TALLY_KEY).agg(*summed()))
+        self._ledger = DayLedger(output, events)
         closed_schema, open_schema = _dated_metrics(events).schema, StructType.fromDDL(_OPEN_BUCKETS_SCHEMA)
         self._closed = PartitionedTable(spark, output.path("closed_buckets"), closed_schema, ["event_date"])
         self._open = PartitionedTable(spark, output.path("open_buckets"), open_schema, ["batch_id"])

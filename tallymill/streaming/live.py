@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.temporal import QUARTER_HOUR, from_utc_instant, to_utc_instant
+from tallymill.functions.temporal import QUARTER_HOUR, from_utc_instant, time_window, to_utc_instant
 from tallymill.plans.app.alerts import product_metrics
 from tallymill.plans.app.events import summed
 from tallymill.sources.partitioned import read_if_present
@@ -19,11 +19,11 @@ def final_interval_metrics(events: DataFrame, lateness: str) -> DataFrame:
     Distinct users are exact. They are counted by two chained aggregations, first per user and then per bucket,
     which spreads a bucket's state over all partitions instead of keeping one set of users in one of them.
     """
-    length = f"{QUARTER_HOUR.seconds} seconds"
     timed = events.withColumn("instant", to_utc_instant("event_time")).withWatermark("instant", lateness)
-    users = timed.groupBy(F.window("instant", length), "product", "user_id").agg(*summed())
-    buckets = users.groupBy(F.window("window", length), "product").agg(F.count("*").alias("users"), *summed())
-    return product_metrics(buckets.withColumn("bucket_start", from_utc_instant(F.col("window.start"))))
+    users = timed.groupBy(time_window("instant", QUARTER_HOUR), "product", "user_id").agg(*summed())
+    buckets = users.groupBy(time_window("window", QUARTER_HOUR), "product")
+    counts = buckets.agg(F.count("*").alias("users"), *summed())
+    return product_metrics(counts.withColumn("bucket_start", from_utc_instant(F.col("window.start"))))
 
 
 def stream_live_metrics(

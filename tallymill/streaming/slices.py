@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.app.activity import contact_tallies, daily_slices
+from tallymill.plans.app.activity import daily_slices
 from tallymill.plans.app.events import EVENT_COUNTS, USER_ATTRIBUTES
 from tallymill.sources.partitioned import PartitionedTable
 from tallymill.sources.sinks import JobOutput
@@ -21,7 +21,7 @@ def stream_daily_slices(
     output = JobOutput(spark, "stream_daily_slices", output_dir)
     events = stream_events(spark, data_dir, max_bytes_per_batch)
     events = events.select("event_date", "user_id", "receiver_id", *EVENT_COUNTS, *USER_ATTRIBUTES)
-    ledger = DayLedger(output, events, lambda batch: contact_tallies(batch, USER_ATTRIBUTES))
+    ledger = DayLedger(output, events)
     slices = PartitionedTable(spark, output.path("daily_slices"), daily_slices(events).schema, ["event_date"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

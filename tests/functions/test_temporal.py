@@ -1,7 +1,5 @@
 from datetime import datetime, time, timedelta
 
-import pytest
-
 from tallymill.functions.temporal import (
     QUARTER_HOUR,
     clock_label,
@@ -10,7 +8,7 @@ from tallymill.functions.temporal import (
     from_utc_instant,
     in_weekly_slot,
     parse_iso_timestamp,
-    time_bucket,
+    time_window,
     to_utc_instant,
 )
 from tests.support import values
@@ -21,7 +19,7 @@ SKIPPED = datetime(2024, 3, 10, 2, 44, 59, 999999)
 
 def test_results_ignore_the_session_zone(spark, large_scale_paths):
     before_1970 = datetime(1969, 12, 31, 23, 50)
-    buckets = values(spark, time_bucket("t", QUARTER_HOUR), "t timestamp_ntz", SKIPPED, before_1970)
+    buckets = values(spark, time_window("t", QUARTER_HOUR).start, "t timestamp_ntz", SKIPPED, before_1970)
     assert buckets == [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 45)]
     assert buckets == [floor_time(SKIPPED, QUARTER_HOUR), floor_time(before_1970, QUARTER_HOUR)]
     assert values(spark, clock_label("t"), "t timestamp_ntz", SKIPPED) == ["02:44"]
@@ -30,9 +28,9 @@ def test_results_ignore_the_session_zone(spark, large_scale_paths):
     assert values(spark, duration_seconds("a", "b"), "a timestamp_ntz, b timestamp_ntz", span) == [10800.5]
 
 
-def test_buckets_must_divide_a_day():
-    with pytest.raises(ValueError, match="divides a day"):
-        time_bucket("t", timedelta(minutes=7))
+def test_buckets_may_have_any_length(spark):
+    every = timedelta(minutes=7)
+    assert values(spark, time_window("t", every).start, "t timestamp_ntz", SKIPPED) == [floor_time(SKIPPED, every)]
 
 
 def test_only_exact_and_possible_timestamps_parse(spark):
