@@ -58,6 +58,11 @@ def time_window(timestamp: ColumnLike, every: timedelta) -> Column:
     return F.window(column(timestamp), f"{every.total_seconds()} seconds")
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """Every day from the first to the last, both included."""
+    return [first + offset * DAY for offset in range((last - first).days + 1)]
+
+
 def since_epoch(value: date | datetime) -> timedelta:
     """The time from the start of 1970; a date stands for its midnight."""
     return datetime.fromisoformat(value.isoformat()) - _EPOCH

@@ -28,6 +28,16 @@ _MIN_CELLS_PER_TASK = 250_000
 _MAX_CELLS_PER_TASK = 16_000_000
 
 
+@dataclass(frozen=True)
+class FeatureSpec:
+    """Which columns are features. Numbers are standardised, and a missing one takes the training mean."""
+
+    numeric: Sequence[str]
+    categorical: Sequence[str] = ()
+    unscaled: Sequence[str] = ()
+    zero_if_missing: Sequence[str] = ()
+
+
 def _frequent_levels(train: DataFrame, names: Sequence[str]) -> list[tuple[str, int]]:
     """Levels are identified by hash, so that no text from the data ends up in the saved SQL. Null is a level."""
     if not names:
@@ -38,20 +48,17 @@ def _frequent_levels(train: DataFrame, names: Sequence[str]) -> list[tuple[str,
     return sorted(frequent.select("name", "level").collect())
 
 
-def fit_encoder(
-    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), unscaled: Sequence[str] = ()
-) -> PipelineModel:
-    """Learn a pipeline that adds the feature vector: numbers in the given order, then category indicators.
-
-    Numbers are standardised unless listed in ``unscaled``, and a missing one takes the training mean.
-    """
+def fit_encoder(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """Learn a pipeline that adds the feature vector: the numbers in their order, then the category indicators."""
     scaling, levels = concurrently(
-        train.sparkSession, fit_scaling(train, numeric).collect, lambda: _frequent_levels(train, categorical)
+        train.sparkSession, fit_scaling(train, spec.numeric).collect, lambda: _frequent_levels(train, spec.categorical)
     )
-    terms = []
-    for name, mean, scale in scaling:
-        filled = f"coalesce(double({quoted(name)}), {mean or 0.0!r}D)"
-        terms.append(filled if name in unscaled else f"({filled} - {mean or 0.0!r}D) / {scale!r}D")
+
+    def number(name: str, mean: float, scale: float) -> str:
+        filled = f"coalesce(double({quoted(name)}), {0.0 if name in spec.zero_if_missing else mean!r}D)"
+        return filled if name in spec.unscaled else f"({filled} - {mean!r}D) / {scale!r}D"
+
+    terms = [number(name, mean or 0.0, scale) for name, mean, scale in scaling]
     terms += [f"double(xxhash64({quoted(name)}) = {level}L)" for name, level in levels]
     inputs = [f"_feature_{i}" for i in range(len(terms))]
     selection = ", ".join(f"{term} AS {name}" for term, name in zip(terms, inputs))
@@ -95,23 +102,16 @@ class Examples:
         return followed_by(self.encoder, model)
 
 
-def prepare_examples(
-    df: DataFrame,
-    identity: Sequence[str],
-    target: str,
-    numeric: Sequence[str],
-    categorical: Sequence[str] = (),
-    unscaled: Sequence[str] = (),
-) -> Examples:
+def prepare_examples(df: DataFrame, identity: Sequence[str], target: str, spec: FeatureSpec) -> Examples:
     """Encode a table that has a ``split`` column. The table is computed once, however many fits follow."""
     table = checkpoint(df.withColumn(TARGET, column(target).cast("double")))
     is_train = F.col("split") == "train"
     encoder, (n_train, train_mean) = concurrently(
         df.sparkSession,
-        lambda: fit_encoder(table.where(is_train), numeric, categorical, unscaled),
+        lambda: fit_encoder(table.where(is_train), spec),
         table.where(is_train).agg(F.count("*"), F.avg(TARGET)).first,
     )
     rows = encoder.transform(table).select(*columns(table.columns), FEATURES)
     n_cells = n_train * len(encoder.stages[-1].getInputCols())
-    train = lay_out(rows.where(is_train).drop(*numeric, *categorical), identity, n_cells)
+    train = lay_out(rows.where(is_train).drop(*spec.numeric, *spec.categorical), identity, n_cells)
     return Examples(encoder, rows, train, n_train, n_cells, train_mean or 0.0)

@@ -76,5 +76,5 @@ def daily_slices_load(
     day = run_date - DAY
     slices = daily_slices(read_recent_events(spark, data_dir, day, run_date))
     table = PartitionedTable(spark, target or fresh_folder(spark, "daily_slices"), slices.schema, ["event_date"])
-    table.replace(slices)
+    table.refresh([day], slices)
     return table.read([day])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.names import named
 from tallymill.functions.numeric import or_zero
 from tallymill.functions.randomness import DEFAULT_SEED
-from tallymill.learning.features import TARGET, WEIGHT, Examples, prepare_examples
+from tallymill.learning.features import TARGET, WEIGHT, Examples, FeatureSpec, prepare_examples
 from tallymill.learning.logistic import fit_ridge_logistic
 from tallymill.learning.metrics import confusion_counts, f1, roc_auc, roc_curve
 from tallymill.learning.models import classifier, classify, coefficient_table, fit
@@ -112,7 +112,7 @@ def churn_logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = JobOutput(spark, "churn_logistic_fit", output_dir)
     features = MEASURES + FLAGS
     table = labelled_customers(spark, data_dir).select("row_no", "exited", *features, F.lit("train").alias("split"))
-    examples = prepare_examples(table.dropna(), ["row_no"], "exited", features, unscaled=FLAGS)
+    examples = prepare_examples(table.dropna(), ["row_no"], "exited", FeatureSpec(features, unscaled=FLAGS))
 
     def report(converged: bool, iterations: int) -> None:
         outcome = lookup_table(spark, [(converged, iterations)], "converged boolean, iterations int")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.predicates import holds
 from tallymill.functions.randomness import DEFAULT_SEED
-from tallymill.learning.features import Examples, prepare_examples
+from tallymill.learning.features import Examples, FeatureSpec, prepare_examples
 from tallymill.learning.imbalance import Rebalancer
 from tallymill.operators.encoding import fit_levels, fit_scaling, one_hot, standardize
 from tallymill.operators.reshape import union_all
@@ -43,7 +43,7 @@ def churn_examples(customers: DataFrame, seed: int) -> Examples:
     """The customers with a known tenure, split at random. Ids and names are no features."""
     split = random_split(["row_no"], TRAIN_VALID_TEST, seed).alias("split")
     table = customers.dropna(subset="tenure").select("row_no", split, "exited", *MEASURES, *FLAGS, *CATEGORIES)
-    return prepare_examples(table, ["row_no"], "exited", MEASURES + FLAGS, list(CATEGORIES), unscaled=FLAGS)
+    return prepare_examples(table, ["row_no"], "exited", FeatureSpec(MEASURES + FLAGS, [*CATEGORIES], unscaled=FLAGS))
 
 
 def churn_feature_encoding(

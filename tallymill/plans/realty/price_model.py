@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.randomness import DEFAULT_SEED
 from tallymill.learning.depth_sweep import errors_by_depth
-from tallymill.learning.features import TARGET, Examples, prepare_examples
+from tallymill.learning.features import TARGET, Examples, FeatureSpec, prepare_examples
 from tallymill.learning.metrics import rmse
 from tallymill.learning.models import constant_model, fit, regressor
 from tallymill.learning.tuning import Trial, best_trial, holdout_search, leaderboard, ranked
@@ -46,7 +46,7 @@ def price_examples(listings: DataFrame, seed: int) -> Examples:
     priced = listings.where(F.col("last_price") > 0).select("row_no", "last_price", *NUMERIC, *CATEGORICAL)
     ads = dedupe(priced, ["last_price", *NUMERIC, *CATEGORICAL], order="row_no", keep="last")
     ads = ads.withColumn("split", random_split(["row_no"], TRAIN_VALID_TEST, seed))
-    return prepare_examples(ads, ["row_no"], "last_price", NUMERIC, CATEGORICAL)
+    return prepare_examples(ads, ["row_no"], "last_price", FeatureSpec(NUMERIC, CATEGORICAL))
 
 
 def _baseline_rmse(examples: Examples) -> float | None:

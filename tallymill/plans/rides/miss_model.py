@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.randomness import DEFAULT_SEED, random_fraction
-from tallymill.learning.features import TARGET, lay_out, prepare_examples
+from tallymill.learning.features import TARGET, FeatureSpec, lay_out, prepare_examples
 from tallymill.learning.metrics import accuracy
 from tallymill.learning.models import classifier, classify, feature_importance, fit
 from tallymill.operators.sampling import stratified_split
@@ -29,7 +29,7 @@ def ride_miss_model(
     output = JobOutput(spark, "ride_miss_model", output_dir)
     rides = quoted_rides(read_table(spark, data_dir, "rides")).select(*IDENTITY, "price_check", *KNOWN_AT_ORDER)
     rides = stratified_split(rides, "price_check", IDENTITY, seed=seed)
-    examples = prepare_examples(rides, IDENTITY, "price_check", KNOWN_AT_ORDER)
+    examples = prepare_examples(rides, IDENTITY, "price_check", FeatureSpec(KNOWN_AT_ORDER))
 
     seen = examples.rows.where(F.col("split") != "test") if examples.n_train else examples.train
     seen = lay_out(seen.withColumn("is_valid", F.col("split") == "valid"), IDENTITY, examples.n_cells)

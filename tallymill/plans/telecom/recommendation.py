@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.labels import map_values
 from tallymill.functions.randomness import DEFAULT_SEED
-from tallymill.learning.features import TARGET, prepare_examples
+from tallymill.learning.features import TARGET, FeatureSpec, prepare_examples
 from tallymill.learning.metrics import accuracy
 from tallymill.learning.models import classifier, classify
 from tallymill.learning.tuning import best_trial, holdout_search, parameter_grid
@@ -43,7 +43,7 @@ def plan_recommendation(
         map_values("tariff", {"smart": 0, "ultra": 1}).alias("is_ultra"),
         random_split(IDENTITY, TRAIN_VALID_TEST, seed).alias("split"),
     )
-    examples = prepare_examples(months.dropna(subset="is_ultra"), IDENTITY, "is_ultra", BEHAVIOUR)
+    examples = prepare_examples(months.dropna(subset="is_ultra"), IDENTITY, "is_ultra", FeatureSpec(BEHAVIOUR))
     candidates = {
         (family, str(settings)): classifier(family, seed, **settings)
         for family, grid in SEARCH_GRIDS.items()

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.names import columns
 
+Partition = date | int
+
 
 def _existing_paths(spark: SparkSession, pattern: str) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -19,23 +21,38 @@ def _existing_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or ()]
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType, pattern: str = "") -> DataFrame:
     """A Parquet table, or its folders that match ``pattern``. What has not been written yet reads as empty."""
     folders = _existing_paths(spark, f"{path}/{pattern}")
     if not folders:
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        return _no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*columns(schema.names))
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A partitioned Parquet table with a declared schema. It comes into being with its first write."""
+    """A partitioned Parquet table with a declared schema. It comes into being with its first write.
+
+    Where a method takes partitions, they are values of the first partition column.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str]
 
+    def _pattern(self, partitions: Iterable[Partition] | None) -> str:
+        values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+        return f"{self.partition_by[0]}={values}"
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """All rows, or those of the given partitions, in which case only their folders are listed."""
+        return read_if_present(self.spark, self.path, self.schema, self._pattern(partitions))
+
     def replace(self, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for and leave the others, so writing twice is harmless.
 
@@ -44,7 +61,10 @@ class PartitionedTable:
         writer = df.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def read(self, partitions: Iterable[date | int] | None = None) -> DataFrame:
-        """All rows, or those with the given values of the first partition column. Only their folders are listed."""
-        values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
-        return read_if_present(self.spark, self.path, self.schema, f"{self.partition_by[0]}={values}")
+    def refresh(self, partitions: Iterable[Partition], df: DataFrame) -> None:
+        """Make the given partitions hold exactly ``df``: like :meth:`replace`, but those without rows are emptied."""
+        files = f"{self.path}/{self._pattern(partitions)}/*.parquet"
+        old_files = set(_existing_paths(self.spark, files))
+        self.replace(df)
+        for folder in {file.rpartition("/")[0] for file in old_files.intersection(_existing_paths(self.spark, files))}:
+            _no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)

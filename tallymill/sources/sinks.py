@@ -48,7 +48,7 @@ class JobOutput:
     def report(self, name: str, summary: DataFrame) -> None:
         """Keep a few summary rows for people to read, as JSON lines under ``reports/``."""
         path = self.path(f"reports/{name}")
-        summary.write.mode("overwrite").json(path, ignoreNullFields=False)
+        summary.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
         log.info("report %s is at %s", name, path)
 
     def csv_file(self, name: str, ranking: DataFrame, order: Sequence[str]) -> None:

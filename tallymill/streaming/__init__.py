@@ -1,7 +1,8 @@
 """Tables kept current from the feed and messenger logs with Structured Streaming.
 
 Each job works through the files that have arrived and then stops. Run again with the same ``output_dir``, it takes
-up where it left off, so the same code serves a backfill and a schedule of any frequency.
+up where it left off, so the same code serves a backfill and a schedule of any frequency. The folder
+holds progress and tables that belong together; to start over, use a new one.
 """
 
 from tallymill.streaming.first_seen import stream_user_first_seen

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.predicates import any_of
-from tallymill.functions.temporal import clock_label, moment
+from tallymill.functions.labels import map_values
+from tallymill.functions.temporal import clock_label, days_between, moment
 from tallymill.parallel import concurrently
 from tallymill.plans.app.alerts import ALERT_KEY, alert_text, banded, interval_metrics, metric_series, with_bucket
 from tallymill.plans.app.events import EVENT_COUNTS
 from tallymill.sources.catalog import lookup_table
-from tallymill.sources.partitioned import PartitionedTable, read_if_present
+from tallymill.sources.partitioned import PartitionedTable
 from tallymill.sources.sinks import JobOutput
 from tallymill.streaming.batches import MAX_BYTES_PER_BATCH, DayLedger, process_available, stream_events
 
@@ -26,8 +26,13 @@ def _bucketed_events(spark: SparkSession, data_dir: str, max_bytes_per_batch: in
     return with_bucket(stream_events(spark, data_dir, max_bytes_per_batch)).select(*_TALLY_KEY, *EVENT_COUNTS)
 
 
-def _dated_metrics(tallies: DataFrame) -> DataFrame:
-    return interval_metrics(tallies).withColumn("event_date", F.col("bucket_start").cast("date"))
+def _dated(buckets: DataFrame) -> DataFrame:
+    return buckets.withColumn("event_date", F.col("bucket_start").cast("date"))
+
+
+def _alerts(buckets: DataFrame) -> DataFrame:
+    alerted = banded(metric_series(buckets)).where("is_alert")
+    return _dated(alerted.select(*ALERT_KEY, "value", "low", "up", "deviation", alert_text().alias("message")))
 
 
 class ClosedBuckets:
@@ -37,24 +42,23 @@ class ClosedBuckets:
         """Keep the table, and what is needed to maintain it, in ``output``."""
         self._spark = spark = output.spark
         self._ledger = DayLedger(output, events)
-        closed_schema, open_schema = _dated_metrics(events).schema, StructType.fromDDL(_OPEN_BUCKETS_SCHEMA)
+        closed_schema, open_schema = _dated(interval_metrics(events)).schema, StructType.fromDDL(_OPEN_BUCKETS_SCHEMA)
         self._closed = PartitionedTable(spark, output.path("closed_buckets"), closed_schema, ["event_date"])
         self._open = PartitionedTable(spark, output.path("open_buckets"), open_schema, ["batch_id"])
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Recompute the days that the batch touches, and those of the buckets it may have closed."""
-        days = self._ledger.record(batch, batch_id).groupBy("product", "event_date")
-        touched = days.agg(F.max("bucket_start").alias("bucket_start")).collect()
-        open_before = self._open.read([batch_id - 1]).collect()
-        in_time_order = sorted([*touched, *open_before], key=lambda row: row.bucket_start)
-        open_now: dict[str, datetime] = {row.product: row.bucket_start for row in in_time_order}
-        is_closed = any_of(
-            (F.col("product") == product) & (F.col("bucket_start") < moment(start))
-            for product, start in open_now.items()
-        )
-        closed = _dated_metrics(self._ledger.read({row.bucket_start.date() for row in in_time_order})).where(is_closed)
-        marks = lookup_table(self._spark, [(*entry, batch_id) for entry in open_now.items()], _OPEN_BUCKETS_SCHEMA)
+    def absorb(self, batch: DataFrame, batch_id: int) -> set[date]:
+        """Recompute the days that the batch touches and those of the buckets it may have closed, and return them."""
+        product_days = self._ledger.record(batch, batch_id).groupBy("product", "event_date")
+        latest = product_days.agg(F.max("bucket_start").alias("bucket_start")).collect()
+        latest += self._open.read([batch_id - 1]).collect()
+        days = {row.bucket_start.date() for row in latest}
+        still_open = {row.product: row.bucket_start for row in sorted(latest, key=lambda row: row.bucket_start)}
+
+        open_start = map_values("product", {product: moment(start) for product, start in still_open.items()})
+        closed = _dated(interval_metrics(self._ledger.read(days))).where(F.col("bucket_start") < open_start)
+        marks = lookup_table(self._spark, [(*entry, batch_id) for entry in still_open.items()], _OPEN_BUCKETS_SCHEMA)
         concurrently(self._spark, lambda: self._closed.replace(closed), lambda: self._open.replace(marks))
+        return days
 
     def read(self) -> DataFrame:
         """All closed buckets."""
@@ -78,20 +82,19 @@ def stream_metric_alerts(
 ) -> DataFrame:
     """Keep an outbox with one message for each finished bucket whose metric left its band.
 
-    A late row changes the bands of the buckets after it, so alerts can be revised or withdrawn. The outbox is
-    therefore derived anew from the closed buckets after each batch; they number at most 96 per product and day.
+    A late row changes the bands of the buckets after it, so alerts can be revised or withdrawn: each batch rewrites
+    the outbox from the first day it changed. The bands' history is the table of closed buckets, which grows by at
+    most 96 rows per product and day.
     """
     output = JobOutput(spark, "stream_metric_alerts", output_dir)
     events = _bucketed_events(spark, data_dir, max_bytes_per_batch)
     buckets = ClosedBuckets(output, events)
-
-    def alerts(metrics: DataFrame) -> DataFrame:
-        alerted = banded(metric_series(metrics)).where("is_alert")
-        return alerted.select(*ALERT_KEY, "value", "low", "up", "deviation", alert_text().alias("message"))
+    outbox = PartitionedTable(spark, output.path("outbox"), _alerts(interval_metrics(events)).schema, ["event_date"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        buckets.absorb(batch, batch_id)
-        output.table("outbox", alerts(buckets.read()))
+        if changed := buckets.absorb(batch, batch_id):
+            days = days_between(min(changed), max(changed))
+            outbox.refresh(days, _alerts(buckets.read()).where(F.col("event_date") >= min(changed)))
 
     process_available(events, output, on_batch)
-    return read_if_present(spark, output.path("outbox"), alerts(interval_metrics(events)).schema).drop("message")
+    return outbox.read().drop("message", "event_date")

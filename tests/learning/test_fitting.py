@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallymill.learning.depth_sweep import errors_by_depth
-from tallymill.learning.features import MAX_LEVELS, TARGET, fit_encoder, prepare_examples
+from tallymill.learning.features import MAX_LEVELS, TARGET, FeatureSpec, fit_encoder, prepare_examples
 from tallymill.learning.least_squares import reduce_rows, solve
 from tallymill.learning.metrics import mse
 from tallymill.learning.models import classifier, classify, fit, regressor
@@ -18,7 +18,8 @@ from tests.support import tuples
 def examples(spark):
     rows = spark.range(1500).selectExpr("id", "hash(id, 1) % 100 AS a", "hash(id, 2) % 7 AS b", "string(id % 3) AS c")
     rows = rows.selectExpr("*", "a * b + if(c = '1', 90, 0) + hash(id, 3) / 1e8 AS y")
-    return prepare_examples(rows.withColumn("split", random_split(["id"], TRAIN_TEST)), ["id"], "y", ["a", "b"], ["c"])
+    rows = rows.withColumn("split", random_split(["id"], TRAIN_TEST))
+    return prepare_examples(rows, ["id"], "y", FeatureSpec(["a", "b"], ["c"]))
 
 
 def test_one_deep_tree_gives_the_errors_of_separate_fits(examples):
@@ -39,14 +40,16 @@ def test_a_saved_pipeline_scores_raw_rows(examples, tmp_path):
 
 
 def test_missing_and_unseen_values_are_encoded(table):
-    train = table([(1.0, None, "it's ${x}"), (3.0, None, None)], "a double, absent double, c string")
-    encoded = fit_encoder(train, ["a", "absent"], ["c"]).transform(table([(None, 4.0, "new")], train.schema.toDDL()))
-    assert encoded.first().features.toArray().tolist() == [0, 4, 0, 0]
+    schema = "a double, amount double, absent double, c string"
+    train = table([(1.0, 1.0, None, "it's ${x}"), (3.0, 3.0, None, None)], schema)
+    encoder = fit_encoder(train, FeatureSpec(["a", "amount", "absent"], ["c"], zero_if_missing=["amount"]))
+    encoded = encoder.transform(table([(None, None, 4.0, "new")], schema))
+    assert encoded.first().features.toArray().tolist() == [0, -2, 4, 0, 0]
 
 
 def test_the_vector_does_not_grow_with_the_number_of_categories(spark):
     rows = spark.range(1000).selectExpr("id", "string(id) AS c")
-    assert len(fit_encoder(rows, ["id"], ["c"]).transform(rows).first().features) == 1 + MAX_LEVELS
+    assert len(fit_encoder(rows, FeatureSpec(["id"], ["c"])).transform(rows).first().features) == 1 + MAX_LEVELS
 
 
 @pytest.mark.parametrize("family", ["logistic", "tree", "forest", "boosted"])

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -21,7 +23,7 @@ def test_the_split_has_exact_sizes_in_each_class(spark, rough_tables):
     for _, rows in split.groupby("debt"):
         train = 3 * len(rows) // 5
         test = (len(rows) - train) // 2
-        assert rows.split.value_counts().to_dict() == {"train": train, "test": test, "valid": len(rows) - train - test}
+        assert Counter(rows.split) == Counter(train=train, test=test, valid=len(rows) - train - test)
 
 
 def test_the_shared_table_holds_nothing_personal(spark, rough_tables, tmp_path):

@@ -74,6 +74,14 @@ def test_replacing_partitions_leaves_the_others(spark, table, tmp_path):
     assert days.read([]).isEmpty()
 
 
+def test_refreshing_empties_the_partitions_that_have_no_rows_any_more(spark, table, tmp_path):
+    rows = table([(1, "a"), (2, "b"), (3, "c")], "day int, x string")
+    days = PartitionedTable(spark, str(tmp_path), rows.schema, ["day"])
+    days.replace(rows)
+    days.refresh([2, 3, 4], table([(3, "new")], "day int, x string"))
+    assert_rows(days.read(), [(1, "a"), (3, "new")])
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert "Range" not in plan_of(checkpoint(spark.range(3)))
     folder = shared_folder(spark).removeprefix("file:")
