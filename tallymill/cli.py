@@ -1,4 +1,4 @@
-"""Run a job from the command line. A job's optional parameters become its options."""
+"""Run a job from the command line. A job's required parameters become arguments, and the others options."""
 
 from __future__ import annotations
 
@@ -10,43 +10,48 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
-from tallymill.jobs import all_jobs
+from tallymill.jobs import all_jobs, file_jobs
 from tallymill.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, tuple: json.loads, type(None): str}
 
 
-def _options(job: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """All but the session and those that take a function."""
+    parameters = list(inspect.signature(job).parameters.values())[1:]
+    return [parameter for parameter in parameters if not inspect.isfunction(parameter.default)]
 
 
-def _takes_table(option: inspect.Parameter) -> bool:
-    return option.annotation.startswith("DataFrame")
+def _takes_table(parameter: inspect.Parameter) -> bool:
+    return parameter.annotation.startswith("DataFrame")
 
 
-def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    is_list = isinstance(option.default, tuple)
-    kind = type(option.default[0] if is_list else option.default)
+def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        parser.add_argument(parameter.name)
+        return
+    is_list = isinstance(parameter.default, tuple)
+    kind = type(parameter.default[0] if is_list else parameter.default)
     parser.add_argument(
-        "--" + option.name.replace("_", "-"),
+        "--" + parameter.name.replace("_", "-"),
         type=_PARSERS.get(kind, kind),
         nargs="+" if is_list else None,
-        default=option.default,
-        help="path of a Parquet table" if _takes_table(option) else "default: %(default)s",
+        default=parameter.default,
+        help="path of a Parquet table" if _takes_table(parameter) else "default: %(default)s",
     )
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in (all_jobs() | file_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder with the source tables")
+        command.set_defaults(job=job)
+        for parameter in _parameters(job):
+            _add_parameter(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
-        for option in _options(job):
-            _add_option(command, option)
     return parser
 
 
@@ -55,13 +60,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    spark, job = build_session(f"tallymill {arguments.job}"), all_jobs()[arguments.job]
+    spark = build_session(f"tallymill {arguments.job.__name__}")
 
-    def value(option: inspect.Parameter) -> Any:
-        given = getattr(arguments, option.name)
-        return spark.read.parquet(given) if given and _takes_table(option) else given
+    def value(parameter: inspect.Parameter) -> Any:
+        given = getattr(arguments, parameter.name)
+        return spark.read.parquet(given) if given and _takes_table(parameter) else given
 
-    result = job(spark, arguments.data_dir, **{option.name: value(option) for option in _options(job)})
+    result = arguments.job(spark, **{parameter.name: value(parameter) for parameter in _parameters(arguments.job)})
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

@@ -10,6 +10,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tallymill import plans, streaming
+from tallymill.plans.payments.sheets import load_transfer_sheets
+from tallymill.plans.photos.age import estimate_ages_from_photos, pair_photos_with_labels
+from tallymill.plans.realty.exports import load_listing_export
 
 
 def job_packages() -> list[ModuleType]:
@@ -19,5 +22,11 @@ def job_packages() -> list[ModuleType]:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job that its package lists in ``__all__``."""
+    """Every job on the source tables, as its package lists it in ``__all__``."""
     return {name: getattr(package, name) for package in job_packages() for name in package.__all__}
+
+
+def file_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that start from exports or photos instead."""
+    jobs = (load_transfer_sheets, load_listing_export, pair_photos_with_labels, estimate_ages_from_photos)
+    return {job.__name__: job for job in jobs}

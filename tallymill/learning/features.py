@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column, columns, quoted
@@ -97,6 +97,14 @@ class Examples:
         """The rows whose ``split`` has that name."""
         return self.rows.where(F.col("split") == name)
 
+    def mean_baseline(self) -> Column:
+        """What a regressor has to beat: always predicting the training mean."""
+        return F.lit(self.train_mean)
+
+    def majority_baseline(self) -> Column:
+        """What a classifier of 0 and 1 has to beat: always predicting the commoner training label."""
+        return F.lit(int(self.train_mean > 0.5))
+
     def pipeline(self, model: Transformer) -> PipelineModel:
         """These examples' encoder, followed by a model fitted to them."""
         return followed_by(self.encoder, model)

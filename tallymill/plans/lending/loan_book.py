@@ -76,5 +76,6 @@ def borrower_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purpose_term_counts(spark: SparkSession, data_dir: str, dictionary: DataFrame | None = None) -> DataFrame:
     """Count the lemmas in loan purposes, to find the keywords that categories can rest on."""
-    dictionary = dictionary or lookup_table(spark, PURPOSE_LEMMAS.items(), "form string, lemma string")
+    if dictionary is None:
+        dictionary = lookup_table(spark, PURPOSE_LEMMAS.items(), "form string, lemma string")
     return term_counts(read_table(spark, data_dir, "borrowers"), "purpose", dictionary, UNICODE_WORD)

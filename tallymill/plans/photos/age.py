@@ -64,6 +64,11 @@ def estimate_ages(vectors: DataFrame, key: str, dimensions: int, seed: int, outp
     return predicted
 
 
+def pair_photos_with_labels(spark: SparkSession, photo_dir: str, manifest: str) -> DataFrame:
+    """Check a folder of photos against its manifest, flagging labels without a file and files without a label."""
+    return read_labelled_files(spark, photo_dir, manifest).drop("content")
+
+
 def grey_levels(content: Column) -> Column:
     """The pixels of a raw 8-bit greyscale thumbnail, rescaled to run from 0 to 1."""
     pixels = F.regexp_extract_all(F.hex(content), F.lit(".."), 0)

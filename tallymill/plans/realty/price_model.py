@@ -50,7 +50,7 @@ def price_examples(listings: DataFrame, seed: int) -> Examples:
 
 
 def _baseline_rmse(examples: Examples) -> float | None:
-    return examples.part("valid").agg(rmse(TARGET, F.lit(examples.train_mean))).first()[0]
+    return examples.part("valid").agg(rmse(TARGET, examples.mean_baseline())).first()[0]
 
 
 def listing_price_model(
@@ -72,7 +72,7 @@ def listing_price_model(
     test_result = priced.where(F.col("split") == "test").agg(
         F.lit(family).alias("model"),
         rmse(TARGET, "prediction").alias("test_rmse"),
-        rmse(TARGET, F.lit(examples.train_mean)).alias("baseline_rmse"),
+        rmse(TARGET, examples.mean_baseline()).alias("baseline_rmse"),
     )
     concurrently(
         spark,

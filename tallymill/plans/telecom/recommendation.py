@@ -59,7 +59,7 @@ def plan_recommendation(
             F.lit(tuned[1]).alias("settings"),
             F.lit(trials[tuned].score).cast("double").alias("valid_accuracy"),
             accuracy(TARGET, "prediction").alias("test_accuracy"),
-            accuracy(TARGET, F.lit(int(examples.train_mean > 0.5))).alias("baseline_accuracy"),
+            accuracy(TARGET, examples.majority_baseline()).alias("baseline_accuracy"),
         )
 
     concurrently(

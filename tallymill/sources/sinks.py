@@ -46,10 +46,12 @@ class JobOutput:
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def report(self, name: str, summary: DataFrame) -> None:
-        """Keep a few summary rows for people to read, as JSON lines under ``reports/``."""
+        """Keep a few summary rows for people to read, as JSON lines under ``reports/``, and log them."""
         path = self.path(f"reports/{name}")
         summary.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
-        log.info("report %s is at %s", name, path)
+        if log.isEnabledFor(logging.INFO):
+            for line in self.spark.read.text(path).collect():
+                log.info("%s: %s", name, line.value)
 
     def csv_file(self, name: str, ranking: DataFrame, order: Sequence[str]) -> None:
         """Replace a folder holding one ordered CSV file with a header. It is meant for short lists."""

@@ -6,7 +6,7 @@ from tests.support import values
 
 
 def test_words(spark):
-    text = "A Café2go Kelvin"
+    text = "A Café2go \N{KELVIN SIGN}elvin"
     assert values(spark, words("x"), "x string", text, None) == [["caf", "go", "elvin"], []]
     assert values(spark, words("x", UNICODE_WORD), "x string", text) == [["a", "café", "go", "kelvin"]]
 

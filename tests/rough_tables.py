@@ -51,7 +51,7 @@ AWKWARD_TEXTS = [
     '\0 "nul"',
     "7.5\n",
     "2021-02-30T00:00:00",
-    "Ünïcode Kelvin 𝒳 ｚ",
+    "Ünïcode \N{KELVIN SIGN}elvin 𝒳 ｚ",
 ]
 
 

@@ -4,13 +4,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallymill.cli import build_parser, main
-from tallymill.jobs import all_jobs
+from tallymill.jobs import all_jobs, file_jobs
 from tests.support import tables_at
 
 
 def test_every_job_is_listed():
     listing = build_parser().format_help()
-    assert all(name in listing for name in all_jobs())
+    assert all(name in listing for name in all_jobs() | file_jobs())
 
 
 def test_options_take_the_types_of_their_defaults():
@@ -19,6 +19,7 @@ def test_options_take_the_types_of_their_defaults():
 
     assert parse("daily_slices_load x --run-date 2024-04-02").run_date == date(2024, 4, 2)
     assert parse("metric_alert_check x --now 2024-04-02T10:30").now == datetime(2024, 4, 2, 10, 30)
+    assert parse("estimate_ages_from_photos photos labels.csv --dimensions 16").dimensions == 16
     assert parse("price_grid_search x --max-depths 2 4").max_depths == [2, 4]
     assert parse("personal_data_masking x --key [1,0] [0,2]").key == [[1, 0], [0, 2]]
 
