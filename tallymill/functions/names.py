@@ -1,4 +1,4 @@
-"""Column names: safe references to awkward names, and tidy replacements for them."""
+"""Column names: safe access to awkward names, and tidy replacements for them."""
 
 from __future__ import annotations
 

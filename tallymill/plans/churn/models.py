@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import product
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.names import named
 from tallymill.functions.numeric import or_zero
 from tallymill.functions.randomness import DEFAULT_SEED
+from tallymill.learning.comparison import predict_variants, score_variants
 from tallymill.learning.features import TARGET, WEIGHT, Examples, FeatureSpec, prepare_examples
 from tallymill.learning.logistic import fit_ridge_logistic
-from tallymill.learning.metrics import confusion_counts, f1, roc_auc, roc_curve
+from tallymill.learning.metrics import f1, roc_auc, roc_curve
 from tallymill.learning.models import classifier, classify, coefficient_table, fit
 from tallymill.learning.tuning import best_trial, holdout_search
-from tallymill.operators.reshape import complete, stack, union_all
+from tallymill.operators.reshape import stack, union_all
 from tallymill.operators.sampling import class_weights
 from tallymill.parallel import concurrently, map_concurrently
 from tallymill.plans.churn.training_sets import (
@@ -81,29 +81,22 @@ def churn_rebalancing_comparison(
     """Judge three classifiers under four treatments of the class imbalance, on the same untouched validation rows."""
     output = JobOutput(spark, "churn_rebalancing_comparison", output_dir)
     examples = churn_examples(labelled_customers(spark, data_dir), seed)
+    rebalanced = partial(LEAVER_REBALANCING.apply, train=examples.train, identity=["row_no"], seed=seed)
+    train = dict(zip(METHODS, map_concurrently(spark, rebalanced, METHODS)))
 
-    def rebalanced(method: str) -> DataFrame:
-        return LEAVER_REBALANCING.apply(method, examples.train, ["row_no"], seed)
-
-    def predictions(variant: tuple[str, str]) -> DataFrame:
-        family, method = variant
+    def predict(family: str, method: str) -> DataFrame:
         model = fit(classifier(family, seed, **FAMILIES[family]), train[method])
-        labels = F.lit(family).alias("model"), F.lit(method).alias("method")
-        return classify(model, examples.part("valid")).select(*labels, "row_no", "exited", "probability", "prediction")
-
-    train = dict(zip(METHODS, map_concurrently(spark, rebalanced, METHODS)))
-    predicted = union_all(map_concurrently(spark, predictions, product(FAMILIES, METHODS)))
-    valid = output.table("valid_predictions", predicted)
+        return classify(model, examples.part("valid")).select("row_no", "exited", "probability", "prediction")
 
-    variants = {"model": FAMILIES, "method": METHODS}
-    measures = {**confusion_counts("exited", "prediction"), "f1": f1("exited", "prediction")}
+    choices = {"model": FAMILIES, "method": METHODS}
+    predictions = output.table("valid_predictions", predict_variants(spark, choices, predict))
     n_train = F.round(or_zero(F.sum(WEIGHT))).cast("long").alias("n_train")
     sizes = union_all(rows.agg(F.lit(method).alias("method"), n_train) for method, rows in train.items())
     return (
-        complete(valid.groupBy(*variants).agg(*named(measures)), variants, zeros=list(measures))
-        .join(roc_auc(valid, "exited", "probability", list(variants)), list(variants), "left")
+        score_variants(predictions, choices, "exited")
+        .join(roc_auc(predictions, "exited", "probability", list(choices)), list(choices), "left")
         .join(sizes, "method")
-        .select(*variants, "n_train", *measures, "auc")
+        .select(*choices, "n_train", "tp", "fp", "fn", "tn", "f1", "auc")
     )
 
 

@@ -100,9 +100,12 @@ def read_period(spark: SparkSession, data_dir: str, name: str, start: date, end:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int) -> DataFrame:
     """Read the same table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
-    # By default a file is ignored if its modification time is a week behind the newest one, as a backfill's can be.
-    reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxBytesPerTrigger=max_bytes_per_batch,
+        recursiveFileLookup=True,
+        # By default a file is ignored if it was modified a week before the newest one, as a backfill's may be.
+        maxFileAge="36500d",
+    )
     # The file source takes a folder or a pattern. A pattern that matches only the table covers a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,4 +1,8 @@
-"""Untidy text exports: delimited files with awkward headers, and spreadsheets saved as CSV."""
+"""Untidy text exports: delimited files with awkward headers, and spreadsheets saved as CSV.
+
+Quoted values may hold line breaks, in which case a file can only be read by one task. Where they cannot, pass
+``line_breaks=False`` and Spark splits large files.
+"""
 
 from __future__ import annotations
 
@@ -27,11 +31,9 @@ class MissingHeaderError(ValueError):
     """A sheet lacks a column that the reader needs."""
 
 
-def _text_reader(spark: SparkSession, names: list[str], separator: str, line_end: str | None) -> DataFrameReader:
-    """Quoted fields may hold line breaks, so each file is read by one task: exports should come in many files."""
+def _text_reader(spark: SparkSession, names: list[str], separator: str, line_breaks: bool) -> DataFrameReader:
     schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema).options(sep=separator, multiLine=True, encoding="UTF-8", **CSV_DIALECT)
-    return reader.option("lineSep", line_end) if line_end else reader
+    return spark.read.schema(schema).options(sep=separator, multiLine=line_breaks, encoding="UTF-8", **CSV_DIALECT)
 
 
 def _parse(fields: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
@@ -51,15 +53,14 @@ def read_delimited(
     layout: Mapping[str, Parser | None],
     separator: str = ",",
     renames: Mapping[str, str] | None = None,
-    line_end: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read delimited files into typed columns with tidy names.
 
     ``layout`` lists every header in file order with its parser, or ``None`` to drop the column. A file with other
     headers fails the read. A value that does not parse becomes null and is kept in the struct ``unparsed``.
-    ``line_end`` is detected per file unless given.
     """
-    text = _text_reader(spark, list(layout), separator, line_end).csv(path, header=True, enforceSchema=False)
+    text = _text_reader(spark, list(layout), separator, line_breaks).csv(path, header=True, enforceSchema=False)
     wanted = {header: parser for header, parser in layout.items() if parser is not None}
     tidy = normalize_names(text.select(*map(column, wanted)), renames)
     return _parse(tidy, dict(zip(tidy.columns, wanted.values())))
@@ -77,7 +78,7 @@ def _heading_pattern(name: str) -> str:
 
 
 def read_sheet_export(
-    spark: SparkSession, path: str, parsers: Mapping[str, Parser], key: str, width: int, line_end: str | None = None
+    spark: SparkSession, path: str, parsers: Mapping[str, Parser], key: str, width: int, line_breaks: bool = True
 ) -> tuple[DataFrame, int]:
     """Read CSV exports of sheets, ``width`` columns wide, whose rows stand between titles, a header and notes.
 
@@ -86,7 +87,7 @@ def read_sheet_export(
     as in :func:`read_delimited`, and the number of lines in all files.
     """
     slots = [f"cell_{i}" for i in range(width)]
-    lines = _text_reader(spark, slots, ",", line_end).csv(path)
+    lines = _text_reader(spark, slots, ",", line_breaks).csv(path)
     lines = lines.select(F.col("_metadata.file_path").alias("file"), F.array(*slots).alias("cells"))
 
     def place_of(name: str) -> Column:
