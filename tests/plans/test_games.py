@@ -3,7 +3,7 @@ import pandas as pd
 from tallymill.plans import games
 from tallymill.plans.games import sql
 from tests.brute_force import student_p
-from tests.support import assert_rows, run_sql, tables_at
+from tests.support import assert_rows, run_sql, tables_at, write_table
 
 
 def test_the_written_catalogue_is_clean_and_takes_supplied_corrections(spark, table, tmp_path):
@@ -29,3 +29,13 @@ def test_score_tests_equal_students_formulas(spark):
 
     expected = [student("platform", "ZebUno", "Deskar"), student("genre", "Action", "Sports")]
     assert_rows(games.user_score_tests(spark, tables_at("sf0.01")), expected)
+
+
+def test_scores_that_are_no_numbers_are_no_observations(spark, tmp_path):
+    release = {"title": "a", "platform": "ZebUno", "year_of_release": 2015}
+    scored = [{**release, "user_score": score} for score in ("7", "8.0", "tbd", " 9", "-1", None)]
+    data = write_table(tmp_path, "game_releases", [*scored, {**release, "user_score": "1", "year_of_release": 0}])
+    undefined = [None] * 5
+    assert_rows(
+        games.user_score_tests(spark, data), [("platform", 2, 0, 7.5, *undefined), ("genre", 0, 0, None, *undefined)]
+    )

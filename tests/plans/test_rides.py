@@ -3,7 +3,7 @@ import pytest
 
 from tallymill.plans import profiling, rides
 from tallymill.plans.rides import sql
-from tests.support import plan_of, read_report, run_sql, tables_at
+from tests.support import assert_rows, plan_of, read_report, run_sql, tables_at, write_table
 
 
 def test_ride_filters_reach_the_scan(spark):
@@ -31,6 +31,14 @@ def test_approximate_quantiles_are_within_their_rank_error(spark):
         assert (known < estimate).mean() - 0.001 <= pct / 100 <= (known <= estimate).mean() + 0.001
 
 
+def test_sketches_and_samples_of_a_tiny_table_are_exact(spark, tmp_path):
+    distances = [None, 4.0, 0.0, 4.0, -1.0]
+    data = write_table(tmp_path, "rides", [{"ticket_id_new": i, "distance": x} for i, x in enumerate(distances)])
+    expected = [("distance", pct, 4, x) for pct, x in {25: -1.0, 50: 0.0, 75: 4.0, 99: 4.0}.items()]
+    assert_rows(rides.approx_ride_quantiles(spark, data), expected)
+    assert_rows(profiling.exact_random_sample(spark, data).select("ticket_id_new"), zip(range(5)))
+
+
 def test_the_sample_is_exact_and_unrelated_to_ids(spark):
     tickets = pd.read_parquet(f"{tables_at('sf0.1')}/rides.parquet")
     sample = profiling.exact_random_sample(spark, tables_at("sf0.1")).toPandas()
