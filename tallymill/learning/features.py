@@ -58,7 +58,8 @@ def fit_encoder(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
         filled = f"coalesce(double({quoted(name)}), {0.0 if name in spec.zero_if_missing else mean!r}D)"
         return filled if name in spec.unscaled else f"({filled} - {mean!r}D) / {scale!r}D"
 
-    terms = [number(name, mean or 0.0, scale) for name, mean, scale in scaling]
+    numbers = {name: number(name, mean or 0.0, scale) for name, mean, scale in scaling}
+    terms = [numbers[name] for name in spec.numeric]
     terms += [f"double(xxhash64({quoted(name)}) = {level}L)" for name, level in levels]
     inputs = [f"_feature_{i}" for i in range(len(terms))]
     selection = ", ".join(f"{term} AS {name}" for term, name in zip(terms, inputs))

@@ -11,18 +11,16 @@ from tallymill.functions.names import column, columns
 from tallymill.functions.predicates import holds
 from tallymill.functions.statistics import varies
 from tallymill.operators.ordering import rank_rows
-from tallymill.operators.reshape import melt, summary_rows
+from tallymill.operators.reshape import complete, melt
 from tallymill.operators.skew import spread_join
 
 
 def fit_scaling(train: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``column_name``: the ``mean``, and as ``scale`` the population standard deviation, or 1 if that is 0."""
-    numbers = {name: column(name).cast("double") for name in names}
-    rows = [
-        {"column_name": name, "mean": F.avg(x), "scale": F.when(varies(x), F.stddev_pop(x)).otherwise(1.0)}
-        for name, x in numbers.items()
-    ]
-    return summary_rows(train, rows)
+    cells = melt(train, {name: column(name).cast("double") for name in names}, "column_name")
+    spread = F.when(varies("value"), F.stddev_pop("value"))
+    statistics = cells.groupBy("column_name").agg(F.avg("value").alias("mean"), spread.alias("scale"))
+    return complete(statistics, {"column_name": names}).fillna({"scale": 1.0})
 
 
 def standardize(df: DataFrame, scaling: DataFrame, suffix: str = "_z") -> DataFrame:

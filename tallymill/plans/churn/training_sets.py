@@ -56,7 +56,7 @@ def churn_feature_encoding(
     train = customers.where("is_train")
     scaling, levels = concurrently(
         spark,
-        lambda: output.table("scaling", fit_scaling(train, MEASURES)),
+        lambda: output.table("scaling", fit_scaling(train, MEASURES).coalesce(1)),
         lambda: output.table("levels", fit_levels(train, list(CATEGORIES))),
     )
     encoded = one_hot(standardize(customers, scaling), levels, CATEGORIES)
