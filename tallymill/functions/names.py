@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -31,6 +31,14 @@ def named(expressions: Mapping[str, ColumnLike]) -> list[Column]:
     return [column(expression).alias(name) for name, expression in expressions.items()]
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """The name, with as many underscores in front as it takes to differ from every column of the tables."""
+    taken = {existing.lower() for table in tables for existing in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def snake_case(name: str) -> str:
     """``' Locality Name '``, ``'lastPrice'`` and ``'total.area'`` in trimmed lower snake case."""
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", " ", name)

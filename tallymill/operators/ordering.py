@@ -83,14 +83,18 @@ def rank_rows(
     return ranked.withColumnRenamed("position_total", "group_size")
 
 
+def random_block(df: DataFrame, draw: Column) -> Column:
+    """Even blocks for rows that are ordered by a random 64-bit key: its leading bits."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.shiftright(draw, 64 - (partitions * _RANDOM_BLOCKS_PER_PARTITION - 1).bit_length())
+
+
 def rank_randomly(
     df: DataFrame, identity: Sequence[str], seed: int, purpose: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`rank_rows` in a reproducible random order. The random key's leading bits make even blocks."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (partitions * _RANDOM_BLOCKS_PER_PARTITION - 1).bit_length()
+    """:func:`rank_rows` in a reproducible random order."""
     draw = random_key(identity, seed, purpose)
-    return rank_rows(df, [draw, *identity], keys, block=F.shiftright(draw, 64 - bits))
+    return rank_rows(df, [draw, *identity], keys, block=random_block(df, draw))
 
 
 def forward_fill(

@@ -56,16 +56,17 @@ def spread_join(
         hot_keys = _hot_keys(other, key_hash, F.sum(column(key_rows)))
     else:
         hot_keys = _hot_keys(rows if key_source is None else key_source, key_hash, F.count("*"))
-    salts = F.coalesce("_salts", F.lit(1))
+    hot, n_salts, salt = (unused_name(name, rows, other) for name in ("_hot", "_salts", "_salt"))
+    salts = F.coalesce(n_salts, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left")
-        return marked.select(*columns(side.columns), salt.alias("_salt"))
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys.toDF(hot, n_salts)), key_hash == F.col(hot), "left")
+        return marked.select(*columns(side.columns), value.alias(salt))
 
     # The input partition separates even identical rows, and is the same when a lost task runs again.
     dealt = salted(rows, F.pmod(F.spark_partition_id(), salts))
     copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*on, salt], how).drop(salt)
 
 
 def _hot_keys(df: DataFrame, key_hash: Column, n_rows: Column) -> DataFrame:

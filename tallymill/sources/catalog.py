@@ -73,6 +73,7 @@ SCHEMAS = {
         final_output_concentrate_pb double, final_output_concentrate_sol double,
         final_output_tail_au double, final_output_recovery double""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
