@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.names import column, columns, named
+from tallymill.functions.names import column, columns, named, unused_name
 from tallymill.sources.workspace import checkpoint, scratch_table
 
 ROWS_PER_SALT_SETTING = "spark.tallymill.rowsPerSalt"
