@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.extraction import extract_main_text
+from tallymill.llm.language_id import fit_language_model, identify_languages
 from tallymill.llm.line_dedup import remove_boilerplate_lines
 from tallymill.llm.mixing import Recipe, draw_mix, plan_mix
 from tallymill.llm.near_duplicates import near_duplicate_groups
@@ -16,6 +17,8 @@ from tallymill.llm.packing import END_ID, SEQUENCE_TOKENS, pack_pieces
 from tallymill.llm.quality import judge_documents
 from tallymill.llm.secret_scan import BASE_SHAPES, scan_secrets
 from tallymill.llm.tokens import token_pieces
+from tallymill.llm.toxicity import fit_toxicity
+from tallymill.llm.vector_search import quantise, top_inner_products
 from tallymill.sources.catalog import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -41,6 +44,13 @@ def packing_layout(
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), capacity)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a fifth, marked ``held_out``, are left for checking."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _fold(5) == 0
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = SOURCE_WEIGHTS) -> DataFrame:
     """Mix the sources to repeating weights, and say how many words each document gives, and to which shards."""
     recipe, row = Recipe(weights), ["source_no", "position"]
@@ -57,12 +67,25 @@ def source_mix(spark: SparkSession, data_dir: str, weights: tuple[float, ...] =
     )
 
 
+def closest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50) -> DataFrame:
+    """Find for every 50th embedding the others with the highest inner products, in steps of 1/256 per component."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantise(F.col("embedding"), 256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and reject the short, the repetitive and those made of their source's stock lines."""
     verdicts = judge_documents(read_table(spark, data_dir, "documents"))
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("key", "removed_lines")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter, marked ``held_out``, is not learned from."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    predicted = identify_languages(docs.select("doc_id", "text"), fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
+
+
 def boilerplate_free_texts(spark: SparkSession, data_dir: str, max_ratio: float = 0.01) -> DataFrame:
     """Remove from every document the lines that too many documents of its source contain."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
@@ -107,3 +130,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, data_dir: str, shingle_words: int = 3, min_percent: int = 85) -> DataFrame:
     """Group the documents that are near copies of each other, and keep the one with the smallest id."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Likeness(shingle_words, min_percent))
+
+
+def _fold(n_folds: int) -> Column:
+    """A document's fold, by a checksum of its id that any other tool can repeat."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

@@ -19,9 +19,9 @@ SLICE_BYTES = 4 << 20
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, a few megabytes each, which bounds working memory. Null becomes empty."""
-    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
+    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // max_bytes
     for start, end in pairwise([0, *np.flatnonzero(np.diff(part)) + 1, len(texts)]):
         yield texts[start:end].fill_null("")
 
