@@ -7,21 +7,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column, columns, quoted
+from tallymill.functions.randomness import DEFAULT_SEED, random_fraction
 from tallymill.operators.encoding import fit_scaling
-from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.reshape import melt
 from tallymill.parallel import concurrently
 from tallymill.sources.workspace import checkpoint
 
 FEATURES, TARGET, WEIGHT = "features", "target", "weight"
 
-# Each category gets indicators for this many of its most frequent values; rarer and unseen ones share all zeros.
-MAX_LEVELS = 32
+# The same features with each category as one code instead of many indicators, which is how trees take them.
+CODED_FEATURES = "coded_features"
+# Marks the share of the training rows that boosting does not learn from but watches, to know when to stop.
+WATCHED, WATCHED_SHARE = "is_watched", 0.2
+
+# Every value of a category is hashed to one of this many levels, so that none is left out and yet a model is bounded.
+LEVEL_BUCKETS = 1 << 20
 
 # A fit is hundreds of short jobs, so a task should have enough cells to outweigh its launch, yet fit in memory.
 _MIN_CELLS_PER_TASK = 250_000
@@ -38,37 +43,49 @@ class FeatureSpec:
     zero_if_missing: Sequence[str] = ()
 
 
-def _frequent_levels(train: DataFrame, names: Sequence[str]) -> list[tuple[str, int]]:
-    """Levels are identified by hash, so that no text from the data ends up in the saved SQL. Null is a level."""
+def _level(name: str) -> str:
+    """SQL for a category's level. Null is a level too."""
+    return f"string(pmod(xxhash64({quoted(name)}), {LEVEL_BUCKETS}))"
+
+
+def _seen_levels(train: DataFrame, names: Sequence[str]) -> list[list[str]]:
+    """Each category's levels in order. MLlib refuses a category without any, so such a one gets a level of no row."""
     if not names:
         return []
-    hashes = melt(train, {name: F.xxhash64(column(name)) for name in names}, "name", "level")
-    counts = hashes.groupBy("name", "level").count()
-    frequent = top_k_per_group(counts, ["name"], [F.desc("count"), "level"], MAX_LEVELS)
-    return sorted(frequent.select("name", "level").collect())
+    seen = melt(train, {name: F.expr(_level(name)) for name in names}, "name", "level").distinct().collect()
+    return [sorted(level for category, level in seen if category == name) or ["none"] for name in names]
 
 
 def fit_encoder(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
-    """Learn a pipeline that adds the feature vector: the numbers in their order, then the category indicators."""
+    """Learn a pipeline that adds the feature vector: the numbers in their order, then the category indicators.
+
+    Every level of the training rows has an indicator, however rare it is; an unseen one has all zeros. With
+    categories, the pipeline also adds ``CODED_FEATURES``.
+    """
     scaling, levels = concurrently(
-        train.sparkSession, fit_scaling(train, spec.numeric).collect, lambda: _frequent_levels(train, spec.categorical)
+        train.sparkSession, fit_scaling(train, spec.numeric).collect, lambda: _seen_levels(train, spec.categorical)
     )
 
     def number(name: str, mean: float, scale: float) -> str:
         filled = f"coalesce(double({quoted(name)}), {0.0 if name in spec.zero_if_missing else mean!r}D)"
         return filled if name in spec.unscaled else f"({filled} - {mean!r}D) / {scale!r}D"
 
-    numbers = {name: number(name, mean or 0.0, scale) for name, mean, scale in scaling}
-    terms = [numbers[name] for name in spec.numeric]
-    terms += [f"double(xxhash64({quoted(name)}) = {level}L)" for name, level in levels]
-    inputs = [f"_feature_{i}" for i in range(len(terms))]
-    selection = ", ".join(f"{term} AS {name}" for term, name in zip(terms, inputs))
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
-            VectorAssembler(inputCols=inputs, outputCol=FEATURES),
-        ]
-    )
+    scaled = {name: number(name, mean or 0.0, scale) for name, mean, scale in scaling}
+    numbers = [f"_number_{i}" for i in range(len(spec.numeric))]
+    hashed, codes, flags = ([f"_{kind}_{i}" for i in range(len(levels))] for kind in ("level", "code", "flags"))
+    terms = [*(scaled[name] for name in spec.numeric), *map(_level, spec.categorical)]
+    selection = ", ".join(f"{term} AS {name}" for term, name in zip(terms, numbers + hashed))
+    stages = [SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__")]
+    if levels:
+        stages += [StringIndexerModel.from_labels(*own, handleInvalid="keep") for own in zip(levels, hashed, codes)]
+        stages.append(OneHotEncoder(inputCols=codes, outputCols=flags).fit(PipelineModel(stages).transform(train)))
+        stages.append(VectorAssembler(inputCols=numbers + codes, outputCol=CODED_FEATURES))
+    return PipelineModel([*stages, VectorAssembler(inputCols=numbers + flags, outputCol=FEATURES)])
+
+
+def watched(identity: Sequence[str]) -> Column:
+    """``WATCHED``, drawn so that all copies of a row fall on the same side."""
+    return (random_fraction(identity, DEFAULT_SEED, "early stopping") < WATCHED_SHARE).alias(WATCHED)
 
 
 def lay_out(rows: DataFrame, identity: Sequence[str], n_cells: int) -> DataFrame:
@@ -78,9 +95,9 @@ def lay_out(rows: DataFrame, identity: Sequence[str], n_cells: int) -> DataFrame
     return checkpoint(rows.repartition(tasks, *columns(identity)).sortWithinPartitions(*columns(identity)))
 
 
-def followed_by(encoder: PipelineModel, model: Transformer) -> PipelineModel:
-    """The encoder and then the model: what to save in order to score raw rows later."""
-    return PipelineModel([*encoder.stages, model])
+def followed_by(*steps: Transformer) -> PipelineModel:
+    """An encoder, a model and so on as one flat pipeline: what to save in order to score raw rows later."""
+    return PipelineModel([stage for step in steps for stage in getattr(step, "stages", [step])])
 
 
 @dataclass(frozen=True)
@@ -98,6 +115,11 @@ class Examples:
         """The rows whose ``split`` has that name."""
         return self.rows.where(F.col("split") == name)
 
+    def watching_valid(self, identity: Sequence[str]) -> DataFrame:
+        """All training rows for boosting to learn from, and the ``valid`` part for it to watch."""
+        seen = self.rows.where(F.col("split").isin("train", "valid")) if self.n_train else self.train
+        return lay_out(seen.withColumn(WATCHED, F.col("split") == "valid"), identity, self.n_cells)
+
     def mean_baseline(self) -> Column:
         """What a regressor has to beat: always predicting the training mean."""
         return F.lit(self.train_mean)
@@ -120,7 +142,8 @@ def prepare_examples(df: DataFrame, identity: Sequence[str], target: str, spec:
         lambda: fit_encoder(table.where(is_train), spec),
         table.where(is_train).agg(F.count("*"), F.avg(TARGET)).first,
     )
-    rows = encoder.transform(table).select(*columns(table.columns), FEATURES)
-    n_cells = n_train * len(encoder.stages[-1].getInputCols())
+    vectors = [FEATURES, CODED_FEATURES] if spec.categorical else [FEATURES]
+    rows = encoder.transform(table).select(*columns(table.columns), *vectors, watched(identity))
+    n_cells = n_train * (len(spec.numeric) + len(spec.categorical))
     train = lay_out(rows.where(is_train).drop(*spec.numeric, *spec.categorical), identity, n_cells)
     return Examples(encoder, rows, train, n_train, n_cells, train_mean or 0.0)

@@ -7,6 +7,7 @@ features and shows reliably when a fit is not unique.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.names import ColumnLike, column, columns
 from tallymill.functions.numeric import weighted_sum
 
-# Triangles are merged in this many tasks first, which bounds what is collected for each part.
-_MERGE_TASKS = 4
+# Triangles are merged in a tree of this fan-in, which bounds what any task reads and what is collected.
+_FAN_IN = 256
 _RANK_TOLERANCE = 1e-12
 
 
@@ -56,8 +57,11 @@ def reduce_rows(df: DataFrame, names: Sequence[str], part: ColumnLike | None = N
     cells = [F.lit(0) if part is None else column(part), F.lit(1), *columns(names)]
     design = df.select(*(cell.cast("double") for cell in cells)).toDF(*headings).dropna()
     reduced = design.mapInArrow(triangulate, design.schema)
-    merged = reduced.repartition(_MERGE_TASKS, F.spark_partition_id()).mapInArrow(triangulate, design.schema)
-    rows = np.array(merged.collect(), dtype=float).reshape(-1, len(headings))
+    tasks = design.rdd.getNumPartitions()
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        reduced = reduced.repartition(tasks, F.spark_partition_id()).mapInArrow(triangulate, design.schema)
+    rows = np.array(reduced.collect(), dtype=float).reshape(-1, len(headings))
     return {int(number): rows[rows[:, 0] == number, 1:] for number in np.unique(rows[:, 0])}
 
 

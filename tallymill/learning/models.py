@@ -6,16 +6,22 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.randomness import DEFAULT_SEED
-from tallymill.learning.features import FEATURES, TARGET, WEIGHT
+from tallymill.learning.features import CODED_FEATURES, FEATURES, TARGET, WATCHED, WEIGHT
 from tallymill.sources.catalog import lookup_table
 
 log = logging.getLogger(__name__)
@@ -36,6 +42,15 @@ CLASSIFIERS = {
 # Trees count the classes in the training rows unless told, and would know no class 1 if it is absent there.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Boosting has stopped improving when a round lowers the watched error by less than this share per unit of step size.
+MIN_GAIN_PER_STEP = 1e-3
+
+
+def boosting(rate: float, max_rounds: int = 1000, **settings: Any) -> dict[str, Any]:
+    """Settings for boosted trees that go on until the error on the ``WATCHED`` rows stops falling."""
+    stopping = {"validationIndicatorCol": WATCHED, "validationTol": rate * MIN_GAIN_PER_STEP}
+    return {"stepSize": rate, "maxIter": max_rounds, **stopping, **settings}
+
 
 def _configured(family: type[Estimator], seed: int, settings: dict[str, Any]) -> Estimator:
     estimator = family(featuresCol=FEATURES, labelCol=TARGET, **settings)
@@ -57,15 +72,53 @@ def constant_model(value: float) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {float(value)!r}D AS prediction FROM __THIS__")
 
 
+class MedianBoosting(PipelineModel):
+    """Trees boosted on the absolute error of a target that is measured in some ``unit``, and the way back from it."""
+
+    def __init__(self, trees: GBTRegressionModel, unit: float):
+        rescaled = f"SELECT * EXCEPT (prediction), prediction * {unit!r}D AS prediction FROM __THIS__"
+        super().__init__([trees, SQLTransformer(statement=rescaled)])
+        self.trees, self.unit = trees, unit
+
+    def errors_by_round(self, rows: DataFrame) -> list[float]:
+        """The mean absolute error on the rows after each round that was kept."""
+        in_units = rows.withColumn(TARGET, F.col(TARGET) / self.unit)
+        return [error * self.unit for error in self.trees.evaluateEachIteration(in_units, "absolute")]
+
+
 def fit(estimator: Estimator, rows: DataFrame) -> Transformer:
     """Train on the rows, weighted if they have a ``weight`` column. Without any rows the model predicts 0."""
     if rows.isEmpty():
         log.warning("%s has no rows to learn from", type(estimator).__name__)
         return constant_model(0)
+    # Fitting a copy lets several threads share one estimator.
+    estimator = estimator.copy({estimator.weightCol: WEIGHT} if WEIGHT in rows.columns else {})
     if isinstance(estimator, DecisionTreeClassifier | RandomForestClassifier):
         rows = rows.withMetadata(TARGET, _TWO_CLASSES)
-    # Fitting a copy lets several threads share one estimator.
-    return estimator.copy({estimator.weightCol: WEIGHT} if WEIGHT in rows.columns else {}).fit(rows)
+    if estimator.hasParam("maxBins") and CODED_FEATURES in rows.columns:
+        _use_category_codes(estimator, rows)
+    if estimator.hasParam("validationIndicatorCol") and estimator.isSet("validationIndicatorCol"):
+        rows = _with_both_sides(rows)
+    if isinstance(estimator, GBTRegressor) and estimator.getLossType() == "absolute":
+        # MLlib moves a prediction by at most the step size per round, so the target has to be in units of its spread.
+        unit = float(f"{rows.agg(F.stddev_pop(TARGET)).first()[0] or 1:.3g}")
+        return MedianBoosting(estimator.fit(rows.withColumn(TARGET, F.col(TARGET) / unit)), unit)
+    return estimator.fit(rows)
+
+
+def _use_category_codes(trees: Estimator, rows: DataFrame) -> None:
+    """Let trees split categories into any two sets. MLlib refuses more levels than rows; indicators serve then."""
+    categories = rows.schema[CODED_FEATURES].metadata["ml_attr"]["attrs"]["nominal"]
+    levels = max(len(category["vals"]) for category in categories)
+    if levels <= rows.count():
+        trees.setFeaturesCol(CODED_FEATURES).setMaxBins(max(levels, trees.getMaxBins()))
+
+
+def _with_both_sides(rows: DataFrame) -> DataFrame:
+    """Rows so few that all or none of them are watched have to serve for both learning and watching."""
+    if rows.select(WATCHED).distinct().count() == 2:
+        return rows
+    return rows.withColumn(WATCHED, F.explode(F.lit([False, True])))
 
 
 def classify(model: Transformer, rows: DataFrame) -> DataFrame:
@@ -78,6 +131,7 @@ def classify(model: Transformer, rows: DataFrame) -> DataFrame:
 
 def feature_importance(spark: SparkSession, model: Transformer, names: Sequence[str]) -> DataFrame:
     """Each ``feature``'s share of a tree model's gain, with its ``place`` by falling ``importance``, then name."""
+    model = model.trees if isinstance(model, MedianBoosting) else model
     shares = model.featureImportances.toArray().tolist() if hasattr(model, "featureImportances") else [0.0] * len(names)
     ranked = sorted(zip(names, shares, strict=True), key=lambda entry: (-entry[1], entry[0]))
     rows = [(name, share, place) for place, (name, share) in enumerate(ranked, start=1)]

@@ -1,6 +1,12 @@
 """Which of a bank's customers leave: feature encoding, class rebalancing and classifiers."""
 
-from tallymill.plans.churn.models import churn_logistic_fit, churn_model, churn_rebalancing_comparison, churn_roc_curve
+from tallymill.plans.churn.models import (
+    churn_logistic_fit,
+    churn_model,
+    churn_rebalancing_comparison,
+    churn_roc_curve,
+    churn_scoring,
+)
 from tallymill.plans.churn.training_sets import churn_feature_encoding, class_rebalancing
 
 __all__ = [
@@ -9,5 +15,6 @@ __all__ = [
     "churn_model",
     "churn_rebalancing_comparison",
     "churn_roc_curve",
+    "churn_scoring",
     "class_rebalancing",
 ]

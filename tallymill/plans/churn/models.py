@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import or_zero
+from tallymill.functions.predicates import holds
 from tallymill.functions.randomness import DEFAULT_SEED
 from tallymill.learning.comparison import predict_variants, score_variants
-from tallymill.learning.features import TARGET, WEIGHT, Examples, FeatureSpec, prepare_examples
+from tallymill.learning.features import TARGET, Examples, FeatureSpec, prepare_examples
 from tallymill.learning.logistic import fit_ridge_logistic
 from tallymill.learning.metrics import f1, roc_auc, roc_curve
 from tallymill.learning.models import classifier, classify, coefficient_table, fit
@@ -20,6 +20,7 @@ from tallymill.operators.reshape import stack, union_all
 from tallymill.operators.sampling import class_weights
 from tallymill.parallel import concurrently, map_concurrently
 from tallymill.plans.churn.training_sets import (
+    CATEGORIES,
     FLAGS,
     LEAVER_REBALANCING,
     MEASURES,
@@ -37,6 +38,7 @@ FAMILIES = {
 }
 FOREST = {"numTrees": 40, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.4"}
 FOREST_DEPTHS = (7, 10)
+MODEL = "churn"
 
 
 def _tuned_forest(examples: Examples, seed: int) -> Transformer:
@@ -49,7 +51,7 @@ def _tuned_forest(examples: Examples, seed: int) -> Transformer:
 def churn_model(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every customer's chance of leaving with a random forest that counts each leaver four times."""
+    """Score every customer's chance of leaving with a random forest that sees each leaver four times."""
     output = JobOutput(spark, "churn_model", output_dir)
     examples = churn_examples(labelled_customers(spark, data_dir), seed)
     model = _tuned_forest(examples, seed)
@@ -66,13 +68,41 @@ def churn_model(
         output.report("test_quality", quality.join(roc_auc(test, "exited", "probability", ["model"]), "model"))
         return scores
 
-    return concurrently(spark, write_scores, lambda: output.model("churn", examples.pipeline(model)))[0]
+    return concurrently(spark, write_scores, lambda: output.model(MODEL, examples.pipeline(model)))[0]
 
 
-def churn_roc_curve(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw the forest's ROC curve on the test customers, from which a campaign can pick its own threshold."""
-    examples = churn_examples(labelled_customers(spark, data_dir), seed)
-    return roc_curve(classify(_tuned_forest(examples, seed), examples.part("test")), "exited", "probability")
+def score_customers(model: PipelineModel, customers: DataFrame) -> DataFrame:
+    """Each customer's risk by a saved model, which sees only the raw features. ``is_new`` marks those it left out."""
+    is_new = ~holds(F.col("tenure").isNotNull() & F.col("exited").isin(0, 1))
+    rows = customers.select("row_no", "customer_id", is_new.alias("is_new"), *MEASURES, *FLAGS, *CATEGORIES)
+    return classify(model, rows).select("row_no", "customer_id", "is_new", "probability", "prediction")
+
+
+def churn_scoring(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Score every customer's risk of leaving with the saved churn model, whether or not their outcome is known.
+
+    ``model_dir`` is an output folder of ``churn_model``. If it holds no model yet, that job is run first.
+    """
+    output = JobOutput(spark, "churn_scoring", output_dir)
+    store = JobOutput(spark, "churn_model", model_dir or output.folder)
+    if not store.has_model(MODEL):
+        churn_model(spark, data_dir, output_dir=store.folder)
+    return output.table("risks", score_customers(store.load_model(MODEL), read_table(spark, data_dir, "account_holders")))
+
+
+def churn_roc_curve(
+    spark: SparkSession, data_dir: str, scores: DataFrame | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw the forest's ROC curve on the test customers, from which a campaign can pick its own threshold.
+
+    ``scores`` is the table of that name that ``churn_model`` wrote. Without it, the forest is fitted again.
+    """
+    if scores is None:
+        examples = churn_examples(labelled_customers(spark, data_dir), seed)
+        scores = classify(_tuned_forest(examples, seed), examples.rows)
+    return roc_curve(scores.where(F.col("split") == "test"), "exited", "probability")
 
 
 def churn_rebalancing_comparison(
@@ -90,7 +120,7 @@ def churn_rebalancing_comparison(
 
     choices = {"model": FAMILIES, "method": METHODS}
     predictions = output.table("valid_predictions", predict_variants(spark, choices, predict))
-    n_train = F.round(or_zero(F.sum(WEIGHT))).cast("long").alias("n_train")
+    n_train = F.count("*").alias("n_train")
     sizes = union_all(rows.agg(F.lit(method).alias("method"), n_train) for method, rows in train.items())
     return (
         score_variants(predictions, choices, "exited")

@@ -1,12 +1,18 @@
 """Comment moderation: tokens, term weights and toxicity classifiers."""
 
 from tallymill.plans.comments.tokens import comment_tfidf, comment_tokens
-from tallymill.plans.comments.toxicity import comment_class_profile, toxic_comment_model, toxic_variant_leaderboard
+from tallymill.plans.comments.toxicity import (
+    comment_class_profile,
+    toxic_comment_model,
+    toxic_model_tuning,
+    toxic_variant_leaderboard,
+)
 
 __all__ = [
     "comment_class_profile",
     "comment_tfidf",
     "comment_tokens",
     "toxic_comment_model",
+    "toxic_model_tuning",
     "toxic_variant_leaderboard",
 ]

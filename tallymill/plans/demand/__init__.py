@@ -1,11 +1,13 @@
 """Hourly taxi demand per pickup zone: its shape, and forecasts for the next hour."""
 
 from tallymill.plans.demand.forecast import forecast_backtest, forecast_features, hourly_order_forecast
+from tallymill.plans.demand.search import forecast_model_search
 from tallymill.plans.demand.series import hourly_order_series, seasonal_decomposition, stationarity_tests
 
 __all__ = [
     "forecast_backtest",
     "forecast_features",
+    "forecast_model_search",
     "hourly_order_forecast",
     "hourly_order_series",
     "seasonal_decomposition",

@@ -7,12 +7,18 @@ from tallymill.plans.gold.readings import (
     sensor_forward_fill,
     stage_concentrations,
 )
-from tallymill.plans.gold.recovery import gold_recovery_model, recovery_cross_validation, recovery_halving_search
+from tallymill.plans.gold.recovery import (
+    gold_recovery_model,
+    recovery_cross_validation,
+    recovery_forest_halving,
+    recovery_halving_search,
+)
 
 __all__ = [
     "correlated_feature_pruning",
     "gold_recovery_model",
     "recovery_cross_validation",
+    "recovery_forest_halving",
     "recovery_halving_search",
     "recovery_reconciliation",
     "sample_set_comparison",

@@ -1,7 +1,7 @@
 """Flats for sale in a city and its region: repairs to the listings, price analyses and a price model."""
 
 from tallymill.plans.realty.preparation import listing_area_imputation, listing_location_repair, listing_preparation
-from tallymill.plans.realty.price_model import listing_price_model, price_grid_search
+from tallymill.plans.realty.price_model import listing_price_model, listing_price_scoring, price_grid_search
 from tallymill.plans.realty.prices import (
     area_density,
     centre_versus_city,
@@ -25,6 +25,7 @@ __all__ = [
     "listing_price_drivers",
     "listing_price_model",
     "listing_price_profile",
+    "listing_price_scoring",
     "price_distance_grid",
     "price_grid_search",
 ]

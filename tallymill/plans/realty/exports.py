@@ -21,9 +21,15 @@ EXPORT_LAYOUT = {
 EXPORT_RENAMES = {"Дата": "posted_at"}
 
 
-def load_listing_export(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load an export into a typed table with tidy names. No row is lost; values that do not parse are reported."""
+def load_listing_export(
+    spark: SparkSession, export_dir: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Load an export into a typed table with tidy names. No row is lost; values that do not parse are reported.
+
+    If no value holds a line break, turn ``line_breaks`` off, and a large file is read by many tasks.
+    """
     output = JobOutput(spark, "load_listing_export", output_dir)
-    listings = output.table("listings", read_delimited(spark, export_dir, EXPORT_LAYOUT, "\t", EXPORT_RENAMES))
+    rows = read_delimited(spark, export_dir, EXPORT_LAYOUT, "\t", EXPORT_RENAMES, line_breaks)
+    listings = output.table("listings", rows)
     output.report("parse_failures", parse_failures(listings))
     return listings.drop(UNPARSED)

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import time
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.names import snake_case
+from tallymill.functions.predicates import holds
 from tallymill.functions.randomness import DEFAULT_SEED
-from tallymill.learning.depth_sweep import errors_by_depth
-from tallymill.learning.features import TARGET, Examples, FeatureSpec, prepare_examples
+from tallymill.learning.depth_sweep import SquaredErrors, errors_by_depth
+from tallymill.learning.features import TARGET, Examples, FeatureSpec, followed_by, prepare_examples
 from tallymill.learning.metrics import rmse
-from tallymill.learning.models import constant_model, fit, regressor
-from tallymill.learning.tuning import Trial, best_trial, holdout_search, leaderboard, ranked
+from tallymill.learning.models import boosting, constant_model, fit, regressor
+from tallymill.learning.tuning import Trial, best_trial, holdout_search, leaderboard, parameter_grid, ranked
 from tallymill.operators.cleaning import dedupe
 from tallymill.operators.sampling import TRAIN_VALID_TEST, random_split
-from tallymill.parallel import concurrently
+from tallymill.parallel import concurrently, map_concurrently
 from tallymill.sources.catalog import lookup_table, read_table
 from tallymill.sources.sinks import JobOutput
 
@@ -37,8 +43,11 @@ FAMILIES = {
     "linear": {"regParam": 1.0},
     "tree": {"maxDepth": 8, "minInstancesPerNode": 5},
     "forest": {"numTrees": 20, "maxDepth": 8, "minInstancesPerNode": 3, "featureSubsetStrategy": "0.6"},
-    "boosted": {"maxIter": 12, "maxDepth": 4, "stepSize": 0.15, "minInstancesPerNode": 5},
+    "boosted": boosting(rate=0.15, maxDepth=4, minInstancesPerNode=5),
 }
+MODEL = "price"
+
+_SETTING_TYPES = {int: "int", float: "double", str: "string", bool: "boolean"}
 
 
 def price_examples(listings: DataFrame, seed: int) -> Examples:
@@ -66,7 +75,8 @@ def listing_price_model(
         lambda: _baseline_rmse(examples),
     )
     family = best_trial(trials)
-    priced = trials[family].model.transform(examples.rows).withColumn("model", F.lit(family))
+    winner = followed_by(trials[family].model, SQLTransformer(statement=f"SELECT *, '{family}' AS model FROM __THIS__"))
+    priced = winner.transform(examples.rows)
 
     baseline = Trial(constant_model(examples.train_mean), baseline_rmse, fit_seconds=0.0)
     test_result = priced.where(F.col("split") == "test").agg(
@@ -78,29 +88,62 @@ def listing_price_model(
         spark,
         lambda: output.table("leaderboard", leaderboard(spark, {**trials, "mean": baseline}, "valid_rmse")),
         lambda: output.report("test_error", test_result),
-        lambda: output.model("price", examples.pipeline(trials[family].model)),
+        lambda: output.model(MODEL, examples.pipeline(winner)),
     )
     return priced.select("row_no", "split", "model", "last_price", "prediction")
 
 
+def value_listings(model: PipelineModel, listings: DataFrame) -> DataFrame:
+    """Each ad's estimated price by a saved model, which sees only the ad's raw features."""
+    valued = model.transform(listings.select("row_no", "last_price", *NUMERIC, *CATEGORICAL))
+    is_unpriced = ~holds(F.col("last_price") > 0)
+    return valued.select("row_no", "last_price", is_unpriced.alias("is_unpriced"), "model", "prediction")
+
+
+def listing_price_scoring(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Value every ad with the saved price model, also those without an asking price, and report how long it took.
+
+    ``model_dir`` is an output folder of ``listing_price_model``. If it holds no model yet, that job is run first.
+    """
+    output = JobOutput(spark, "listing_price_scoring", output_dir)
+    store = JobOutput(spark, "listing_price_model", model_dir or output.folder)
+    if not store.has_model(MODEL):
+        listing_price_model(spark, data_dir, output_dir=store.folder)
+    started = time.perf_counter()
+    valued = output.table("estimates", value_listings(store.load_model(MODEL), read_table(spark, data_dir, "listings")))
+    seconds = F.lit(time.perf_counter() - started).alias("seconds")
+    output.report("scoring_time", valued.agg(F.count("*").alias("n_rows"), seconds))
+    return valued
+
+
 def price_grid_search(
     spark: SparkSession,
     data_dir: str,
     max_depths: Sequence[int] = tuple(range(1, 15)),
+    grid: Mapping[str, Sequence] = MappingProxyType({}),
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Try a regression tree of every listed depth on the validation rows, and save the best with its predictions."""
+    """Try regression trees of every depth and setting on the validation rows, and save the best with its predictions.
+
+    ``grid`` lists values for further MLlib settings, such as ``{"minInstancesPerNode": [1, 20]}``. Every combination
+    is tried at every depth, and each such setting adds a column to the result.
+    """
     output = JobOutput(spark, "price_grid_search", output_dir)
     examples = price_examples(read_table(spark, data_dir, "listings"), seed)
-    valid = examples.part("valid")
-    errors, baseline_rmse = concurrently(
-        spark,
-        lambda: errors_by_depth(regressor("tree", seed), examples.train, valid, sorted(max_depths)),
-        lambda: _baseline_rmse(examples),
+    valid, depths, combinations = examples.part("valid"), sorted(max_depths), parameter_grid(grid)
+
+    def sweep(settings: dict) -> dict[int, SquaredErrors]:
+        return errors_by_depth(regressor("tree", seed, **settings), examples.train, valid, depths)
+
+    sweeps, baseline_rmse = concurrently(
+        spark, lambda: map_concurrently(spark, sweep, combinations), lambda: _baseline_rmse(examples)
     )
-    best = ranked({depth: error.holdout for depth, error in errors.items()})[0]
-    model = fit(regressor("tree", seed, maxDepth=best), examples.train)
+    errors = {(depth, *own.values()): swept[depth] for depth in depths for own, swept in zip(combinations, sweeps)}
+    best = ranked({candidate: error.holdout for candidate, error in errors.items()})[0]
+    model = fit(regressor("tree", seed, **dict(zip(["maxDepth", *grid], best))), examples.train)
     concurrently(
         spark,
         lambda: output.model("price_tree", examples.pipeline(model)),
@@ -110,6 +153,7 @@ def price_grid_search(
     def root(mean_square: float | None) -> float | None:
         return None if mean_square is None else math.sqrt(mean_square)
 
-    rows = [(depth, root(e.train), root(e.holdout), baseline_rmse, depth == best) for depth, e in errors.items()]
-    schema = "max_depth int, train_rmse double, valid_rmse double, baseline_rmse double, is_best boolean"
+    rows = [(*key, root(error.train), root(error.holdout), baseline_rmse, key == best) for key, error in errors.items()]
+    settings = "".join(f"{snake_case(name)} {_SETTING_TYPES[type(values[0])]}, " for name, values in grid.items())
+    schema = f"max_depth int, {settings}train_rmse double, valid_rmse double, baseline_rmse double, is_best boolean"
     return lookup_table(spark, rows, schema)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.randomness import DEFAULT_SEED, random_fraction
-from tallymill.learning.features import TARGET, FeatureSpec, lay_out, prepare_examples
+from tallymill.learning.features import TARGET, FeatureSpec, prepare_examples
 from tallymill.learning.metrics import accuracy
-from tallymill.learning.models import classifier, classify, feature_importance, fit
+from tallymill.learning.models import boosting, classifier, classify, feature_importance, fit
 from tallymill.operators.sampling import stratified_split
 from tallymill.parallel import concurrently
 from tallymill.plans.rides.quotes import CONDITION_FLAGS, quoted_rides
@@ -19,7 +19,7 @@ IDENTITY = ["order_id_new"]
 KNOWN_AT_ORDER = [*CONDITION_FLAGS, "predicted_distance", "predicted_duration", "order_hour", "order_weekday"]
 
 # Boosting stops once a further tree improves the validation loss by less than the tolerance.
-BOOSTING = {"maxDepth": 3, "stepSize": 0.1, "maxIter": 100, "validationTol": 1e-3}
+BOOSTING = boosting(rate=0.1, max_rounds=100, maxDepth=3, validationTol=1e-3)
 
 
 def ride_miss_model(
@@ -31,9 +31,7 @@ def ride_miss_model(
     rides = stratified_split(rides, "price_check", IDENTITY, seed=seed)
     examples = prepare_examples(rides, IDENTITY, "price_check", FeatureSpec(KNOWN_AT_ORDER))
 
-    seen = examples.rows.where(F.col("split") != "test") if examples.n_train else examples.train
-    seen = lay_out(seen.withColumn("is_valid", F.col("split") == "valid"), IDENTITY, examples.n_cells)
-    model = fit(classifier("boosted", seed, validationIndicatorCol="is_valid", **BOOSTING), seen)
+    model = fit(classifier("boosted", seed, **BOOSTING), examples.watching_valid(IDENTITY))
     scored = classify(model, examples.rows)
 
     coin = (random_fraction(IDENTITY, seed, "baseline") < 0.5).cast("int")

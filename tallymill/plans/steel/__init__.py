@@ -10,6 +10,7 @@ from tallymill.plans.steel.materials import additive_histograms, additive_usage
 from tallymill.plans.steel.temperature import (
     ladle_temperature_model,
     temperature_feature_importance,
+    temperature_model_refit,
     temperature_random_search,
 )
 
@@ -22,5 +23,6 @@ __all__ = [
     "ladle_temperature_model",
     "repeated_folds",
     "temperature_feature_importance",
+    "temperature_model_refit",
     "temperature_random_search",
 ]

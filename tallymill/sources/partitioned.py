@@ -15,7 +15,8 @@ from tallymill.functions.names import columns
 Partition = date | int
 
 
-def _existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [match.getPath().toString() for match in matches or ()]
@@ -27,7 +28,7 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType, pattern: str = "") -> DataFrame:
     """A Parquet table, or its folders that match ``pattern``. What has not been written yet reads as empty."""
-    folders = _existing_paths(spark, f"{path}/{pattern}")
+    folders = existing_paths(spark, f"{path}/{pattern}")
     if not folders:
         return _no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*columns(schema.names))
@@ -64,7 +65,7 @@ class PartitionedTable:
     def refresh(self, partitions: Iterable[Partition], df: DataFrame) -> None:
         """Make the given partitions hold exactly ``df``: like :meth:`replace`, but those without rows are emptied."""
         files = f"{self.path}/{self._pattern(partitions)}/*.parquet"
-        old_files = set(_existing_paths(self.spark, files))
+        old_files = set(existing_paths(self.spark, files))
         self.replace(df)
-        for folder in {file.rpartition("/")[0] for file in old_files.intersection(_existing_paths(self.spark, files))}:
+        for folder in {file.rpartition("/")[0] for file in old_files.intersection(existing_paths(self.spark, files))}:
             _no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from typing import TYPE_CHECKING
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymill.functions.names import columns
-from tallymill.sources.partitioned import PartitionedTable
+from tallymill.sources.partitioned import PartitionedTable, existing_paths
 from tallymill.sources.workspace import fresh_folder
 
-if TYPE_CHECKING:
-    from pyspark.ml.util import MLWritable
-
 log = logging.getLogger(__name__)
 
 # Doubled quotes and untouched white space, so that any text survives a round trip through CSV.
@@ -63,6 +60,15 @@ class JobOutput:
         messages = df.select(*columns(key), message.alias("message"))
         PartitionedTable(self.spark, self.path("outbox"), messages.schema, key).replace(messages)
 
-    def model(self, name: str, model: MLWritable) -> None:
-        """Save a fitted model or pipeline under ``models/``."""
-        model.write().overwrite().save(self.path(f"models/{name}"))
+    def model(self, name: str, pipeline: PipelineModel) -> None:
+        """Save a fitted pipeline under ``models/``, and then a mark that it is complete."""
+        pipeline.write().overwrite().save(self.path(f"models/{name}"))
+        self.spark.range(0).write.json(self.path(f"models/{name}/complete"))
+
+    def has_model(self, name: str) -> bool:
+        """Whether a pipeline of that name was saved here to the end."""
+        return bool(existing_paths(self.spark, self.path(f"models/{name}/complete")))
+
+    def load_model(self, name: str) -> PipelineModel:
+        """The saved pipeline of that name."""
+        return PipelineModel.load(self.path(f"models/{name}"))

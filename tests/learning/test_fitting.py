@@ -3,12 +3,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallymill.learning.depth_sweep import errors_by_depth
-from tallymill.learning.features import MAX_LEVELS, TARGET, FeatureSpec, fit_encoder, prepare_examples
+from tallymill.learning.depth_sweep import errors_by_depth, forest_errors
+from tallymill.learning.features import TARGET, FeatureSpec, fit_encoder, prepare_examples
 from tallymill.learning.least_squares import reduce_rows, solve
-from tallymill.learning.metrics import mse
-from tallymill.learning.models import classifier, classify, fit, regressor
-from tallymill.learning.text_vectors import fit_vectorizers
+from tallymill.learning.metrics import mae, mse, rmse
+from tallymill.learning.models import boosting, classifier, classify, fit, regressor
+from tallymill.learning.text_vectors import Vocabulary
 from tallymill.operators.sampling import TRAIN_TEST, random_split
 from tests.brute_force import least_squares
 from tests.support import tuples
@@ -31,6 +31,24 @@ def test_one_deep_tree_gives_the_errors_of_separate_fits(examples):
     assert swept[30].train < swept[5].train
 
 
+def test_one_large_forest_gives_the_errors_of_its_first_trees_and_of_shallower_forests(examples):
+    test, estimator = examples.part("test"), regressor("forest", featureSubsetStrategy="all")
+    swept = forest_errors(estimator, examples.train, test, ["id"], [1, 6], [2, 5])
+    for depth in (2, 5):
+        forest = fit(estimator.setNumTrees(6).setMaxDepth(depth), examples.train)
+        first_tree = forest.trees[0].setFeaturesCol(forest.getFeaturesCol())
+        for size, model in ((1, first_tree), (6, forest)):
+            assert swept[size, depth] == pytest.approx(model.transform(test).agg(rmse(TARGET, "prediction")).first()[0])
+
+
+def test_boosting_on_absolute_error_goes_on_while_the_watched_error_falls(examples):
+    model = fit(regressor("boosted", **boosting(0.3, lossType="absolute", maxDepth=3)), examples.train)
+    watched = examples.train.where("is_watched")
+    errors = model.errors_by_round(watched)
+    assert 5 < len(errors) < 1000 and errors == sorted(errors, reverse=True) and errors[-1] < 0.7 * errors[0]
+    assert model.transform(watched).agg(mae(TARGET, "prediction")).first()[0] == pytest.approx(errors[-1])
+
+
 def test_a_saved_pipeline_scores_raw_rows(examples, tmp_path):
     model = fit(regressor("linear", regParam=0.01), examples.train)
     examples.pipeline(model).save(str(tmp_path / "model"))
@@ -47,9 +65,13 @@ def test_missing_and_unseen_values_are_encoded(table):
     assert encoded.first().features.toArray().tolist() == [0, -2, 4, 0, 0]
 
 
-def test_the_vector_does_not_grow_with_the_number_of_categories(spark):
-    rows = spark.range(1000).selectExpr("id", "string(id) AS c")
-    assert len(fit_encoder(rows, FeatureSpec(["id"], ["c"])).transform(rows).first().features) == 1 + MAX_LEVELS
+@pytest.mark.parametrize("family", ["linear", "tree"])
+def test_the_rarest_of_many_levels_moves_a_prediction(spark, family):
+    rows = spark.range(1500).selectExpr("id", "0 AS a", "if(id < 3, 'hamlet', string(id % 249)) AS c", "'train' AS split")
+    examples = prepare_examples(rows.selectExpr("*", "if(id < 3, 90, 10) AS y"), ["id"], "y", FeatureSpec(["a"], ["c"]))
+    model = fit(regressor(family, **({"regParam": 1e-3} if family == "linear" else {"maxDepth": 1})), examples.train)
+    predicted = model.transform(examples.rows).select(F.col("c") == "hamlet", F.round("prediction")).distinct()
+    assert tuples(predicted) == [(False, 10), (True, 90)]
 
 
 @pytest.mark.parametrize("family", ["logistic", "tree", "forest", "boosted"])
@@ -76,11 +98,15 @@ def test_least_squares_over_any_union_of_parts_equals_numpy(table):
     assert not solve([], names, ["a"], "y").is_unique
 
 
-def test_text_vectors_keep_the_telling_terms_and_count_weights_as_copies(table):
-    rows = [(["bad", "bad", "so"], 1.0, 3.0), (["fine", "so"], 0.0, 1.0), (["fine", "so", "bad"], 0.0, 1.0)]
-    train = table(rows, "tokens array<string>, target double, weight double")
-    vectorizers = fit_vectorizers(train, n_terms=2)
-    counts, weights = ([row.features.toArray() for row in v.transform(train).collect()] for v in vectorizers.values())
-    idf = np.log(6 / np.array([5, 3])) + 1
-    np.testing.assert_allclose(counts, [[2, 0], [0, 1], [1, 1]])
-    np.testing.assert_allclose(weights, [[1, 0], [0, 1], idf / np.linalg.norm(idf)])
+def test_text_vectors_keep_every_training_term_and_count_weights_as_copies(table):
+    rows = [(["bad", "bad", "so"], 3.0), (["fine", "so"], 1.0), (["fine", "so", "bad", "once"], 1.0)]
+    vocabulary = Vocabulary.of(table(rows, "tokens array<string>, weight double"))
+    text = table([(["once", "bad", "so", "unseen", "bad"],)], "tokens array<string>")
+
+    def entries(*form):
+        return sorted(value for value in vocabulary.vectorizer(*form).transform(text).first().features.values if value)
+
+    weights = [1, 1, 2] * (np.log(6 / np.array([6, 2, 5])) + 1)
+    assert entries("counts") == [1, 1, 2]
+    assert entries("tfidf") == pytest.approx(weights / np.linalg.norm(weights))
+    assert entries("tfidf", 2) == pytest.approx(weights[[0, 2]] / np.linalg.norm(weights))

@@ -91,6 +91,26 @@ def test_a_daily_rhythm_is_forecast_and_a_new_zone_gets_a_forecast_too(spark, tm
     assert len(new) == 1 and new.baseline.isna().all() and new.prediction.notna().all()
 
 
+def test_the_forecast_search_trains_on_the_past_and_finds_that_stumps_are_too_shallow(spark, tmp_path):
+    orders = [hour for hour in range(190) for _ in range(1 + hour % 4)]
+    tickets = [{"order_id_new": i, "pickup_zone": 1, "calc_created": hours(hour)} for i, hour in enumerate(orders)]
+    sizes = {"forest_trees": [3, 6], "forest_depths": [1, 4], "boosted_trees": [2], "boosted_depths": [1]}
+    search = demand.forecast_model_search(spark, write_table(tmp_path, "rides", tickets), **sizes).toPandas()
+    best = search[search.is_best].sort_values("fold")
+    assert len(search) == 25 and set(zip(best.model, best.max_depth)) == {("forest", 4)}
+    assert best.n_train.tolist() == [21, 42, 63, 84, 105] and set(best.n_test) == {21}
+    assert best.test_start.tolist() == [hours(32 + n) for n in best.n_train]
+    assert (best.rmse < 0.2 * best.baseline_rmse).all()
+    assert demand.forecast_model_search(spark, write_table(tmp_path / "new", "rides", tickets[:90]), **sizes).isEmpty()
+
+
+def test_a_grid_of_several_settings_finds_the_only_one_that_fits_a_few_dear_flats(spark, tmp_path):
+    ads = [{"row_no": i, "floor_no": i, "rooms": int(i % 20 == 0), "last_price": 1e6 + 1e6 * (i % 20 == 0)} for i in range(400)]
+    grid = {"minInstancesPerNode": [100, 2], "minInfoGain": [1e15, 0.0]}
+    found = realty.price_grid_search(spark, write_table(tmp_path, "listings", ads), [1, 2], grid)
+    assert found.count() == 8 and tuple(found.where("is_best").first())[:3] == (1, 2, 0.0)
+
+
 def test_the_shallowest_perfect_tree_wins_the_price_search(spark, tmp_path):
     ads = [
         {"row_no": i, "floor_no": i, "rooms": i % 4, "last_price": 1e6 * (1 + i % 4), "locality_name": f"place {i}"}
@@ -137,6 +157,12 @@ def test_halving_prefers_the_smallest_sufficient_depth(spark, air_driven_recover
     assert [(row.max_depth, row.score) for row in winner.collect()] == [(1, pytest.approx(1))]
 
 
+def test_halving_by_trees_drops_the_forests_whose_leaves_are_too_large(spark, air_driven_recovery):
+    stages = gold.recovery_forest_halving(spark, air_driven_recovery, [2], [1, 200, 300, 400], trees=12).toPandas()
+    assert stages.n_trees.tolist() == [4] * 4 + [12] * 2
+    assert stages.min_leaf_rows[stages.kept & (stages.round_no == 2)].tolist() == [1]
+
+
 @pytest.fixture
 def gas_driven_temperature(spark, tmp_path):
     def batch(number):
@@ -163,3 +189,10 @@ def test_all_importance_goes_to_the_one_feature_that_matters(spark, gas_driven_t
 def test_a_drawn_setting_learns_the_temperature_on_every_fold(spark, gas_driven_temperature):
     (trial,) = steel.temperature_random_search(spark, gas_driven_temperature, trials=1, trees=2).collect()
     assert trial.fold_mae == pytest.approx([0] * 5) and trial.is_best
+
+
+def test_the_refit_drops_what_the_ranking_marks_weak_and_keeps_what_matters(spark, gas_driven_temperature):
+    weak = steel.temperature_feature_importance(spark, gas_driven_temperature).toPandas().query("is_weak").feature
+    batches = steel.temperature_model_refit(spark, gas_driven_temperature).toPandas()
+    assert list(batches.dropped[0]) == sorted(weak) and set(batches.n_rounds) == {1}
+    assert batches.prediction.tolist() == pytest.approx(batches.last_temperature.tolist())

@@ -8,7 +8,7 @@ from tallymill.plans.realty import sql
 from tallymill.plans.realty.exports import load_listing_export
 from tallymill.plans.realty.price_model import CATEGORICAL, NUMERIC
 from tests.brute_force import rmse
-from tests.support import assert_matches_sql, assert_rows, read_report, tables_at
+from tests.support import assert_matches_sql, assert_rows, read_report, tables_at, tuples, write_table
 
 
 def test_the_prepared_table_holds_every_repair(spark, rough_tables, tmp_path):
@@ -57,3 +57,14 @@ def test_the_saved_tree_has_the_error_that_the_search_reported(spark, tmp_path):
     valid = pd.read_parquet(tmp_path / "valid_predictions")
     assert rmse(valid.last_price, valid.prediction) == pytest.approx(grid.valid_rmse.min())
     assert grid.valid_rmse.min() < grid.baseline_rmse[0]
+
+
+def test_the_saved_model_values_raw_ads_as_the_job_did(spark, rough_tables, tmp_path):
+    priced = realty.listing_price_model(spark, rough_tables, output_dir=str(tmp_path))
+    valued = realty.listing_price_scoring(spark, rough_tables, str(tmp_path), str(tmp_path))
+    assert set(tuples(priced, "row_no", "model", "prediction")) < set(tuples(valued, "row_no", "model", "prediction"))
+    assert read_report(tmp_path, "scoring_time")[0]["n_rows"] == len(pd.read_parquet(f"{rough_tables}/listings.parquet"))
+
+    ads = [{"row_no": n, "locality_name": "Newtown", "last_price": price} for n, price in enumerate([None, 0.0, 5.0])]
+    new = realty.listing_price_scoring(spark, write_table(tmp_path, "listings", ads), str(tmp_path)).toPandas()
+    assert new.sort_values("row_no").is_unpriced.tolist() == [True, True, False] and new.prediction.nunique() == 1
