@@ -14,9 +14,16 @@ from tallymill.operators.timeseries import rolling_quantile, series_window, step
 # A value that sits on the edge of its band must not raise an alert through rounding alone.
 _EDGE_TOLERANCE = 1e-9
 
+HISTORY = 5
+
+
+def band_reach(history: int = HISTORY) -> int:
+    """How many earlier values a bucket's alert depends on."""
+    return history + history // 2
+
 
 def iqr_anomalies(
-    series: DataFrame, value: str, keys: Sequence[str], order: str, history: int = 5, width: float = 4.0
+    series: DataFrame, value: str, keys: Sequence[str], order: str, history: int = HISTORY, width: float = 4.0
 ) -> DataFrame:
     """Add each bucket's band and whether its value left it.
 

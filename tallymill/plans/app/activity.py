@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.temporal import DAY
@@ -20,9 +20,13 @@ SLICE_MEASURES = ("views", "likes", "messages_received", "messages_sent", "users
 
 
 def contact_tallies(events: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """One row per day, user and receiver (null for the feed), with event counts and the greatest of each attribute."""
-    greatest = (F.max(name).alias(name) for name in attributes)
-    return events.groupBy("event_date", "user_id", "receiver_id").agg(*summed(), *greatest)
+    """One row per day, user and receiver (null for the feed), with event counts and the greatest of each attribute.
+
+    The greatest of a text needs a sort, so the events are first reduced by hashing, with the attributes in the key.
+    """
+    contact, greatest = ("event_date", "user_id", "receiver_id"), (F.max(name).alias(name) for name in attributes)
+    tallies = events.groupBy(*contact, *attributes).agg(*summed())
+    return tallies.groupBy(*contact).agg(*summed(), *greatest) if attributes else tallies
 
 
 def user_activity(tallies: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
@@ -52,11 +56,16 @@ def user_activity(tallies: DataFrame, attributes: Sequence[str] = ()) -> DataFra
     )
 
 
+def slice_dimensions() -> dict[str, Column]:
+    """The slice that a user belongs to in each dimension."""
+    return {name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in USER_ATTRIBUTES}
+
+
 def daily_slices(events: DataFrame) -> DataFrame:
-    """Sum the users' measures per day by operating system, by gender and by age. Events may come summed."""
+    """Sum the users' measures per day by operating system, by gender and by age."""
     users = user_activity(contact_tallies(events, USER_ATTRIBUTES), USER_ATTRIBUTES)
-    dimensions = {name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in USER_ATTRIBUTES}
-    return dimension_slices(users, dimensions, {name: F.sum(name) for name in SLICE_MEASURES}, keys=["event_date"])
+    sums = {name: F.sum(name) for name in SLICE_MEASURES}
+    return dimension_slices(users, slice_dimensions(), sums, keys=["event_date"])
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,26 +21,31 @@ DEFAULT_RUN_DATE = date(2024, 5, 1)
 DEFAULT_NOW = datetime(2024, 5, 1, 11, 7)
 
 
-def combine_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per log row, with its ``product``, ``event_date`` and a 0 or 1 for each of the event counts."""
-    shared = ["user_id", "event_time", F.col("event_time").cast("date").alias("event_date"), *USER_ATTRIBUTES]
-    feed_events = feed.select(
-        F.lit(FEED).alias("product"),
-        *shared,
-        F.lit(None).cast("long").alias("receiver_id"),
-        (F.col("action") == "view").cast("long").alias("views"),
-        (F.col("action") == "like").cast("long").alias("likes"),
-        F.lit(0).alias("messages_sent"),
-    )
-    message_events = messages.select(
-        F.lit(MESSENGER).alias("product"),
-        *shared,
-        "receiver_id",
-        F.lit(0).alias("views"),
-        F.lit(0).alias("likes"),
-        F.lit(1).cast("long").alias("messages_sent"),
+def _as_events(log: DataFrame, product: str, receiver: Column, counts: Sequence[Column]) -> DataFrame:
+    return log.select(
+        F.lit(product).alias("product"),
+        "user_id",
+        "event_time",
+        F.col("event_time").cast("date").alias("event_date"),
+        *USER_ATTRIBUTES,
+        receiver.cast("long").alias("receiver_id"),
+        *(count.cast("long").alias(name) for name, count in zip(EVENT_COUNTS, counts, strict=True)),
     )
-    return feed_events.unionByName(message_events)
+
+
+def feed_events(feed: DataFrame) -> DataFrame:
+    """One row per feed row, with its ``product``, ``event_date`` and a 0 or 1 for each of the event counts."""
+    return _as_events(feed, FEED, F.lit(None), [F.col("action") == "view", F.col("action") == "like", F.lit(0)])
+
+
+def message_events(messages: DataFrame) -> DataFrame:
+    """The messages with the columns of :func:`feed_events`."""
+    return _as_events(messages, MESSENGER, F.col("receiver_id"), [F.lit(0), F.lit(0), F.lit(1)])
+
+
+def combine_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The events of both logs."""
+    return feed_events(feed).unionByName(message_events(messages))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables kept current from the feed and messenger logs with Structured Streaming.
+"""Tables kept current from arriving events and comments with Structured Streaming.
 
 Each job works through the files that have arrived and then stops. Run again with the same ``output_dir``, it takes
 up where it left off, so the same code serves a backfill and a schedule of any frequency. The folder
@@ -8,9 +8,11 @@ holds progress and tables that belong together; to start over, use a new one.
 from tallymill.streaming.first_seen import stream_user_first_seen
 from tallymill.streaming.intervals import stream_interval_metrics, stream_metric_alerts
 from tallymill.streaming.live import stream_live_metrics
+from tallymill.streaming.moderation import stream_comment_moderation
 from tallymill.streaming.slices import stream_daily_slices
 
 __all__ = [
+    "stream_comment_moderation",
     "stream_daily_slices",
     "stream_interval_metrics",
     "stream_live_metrics",

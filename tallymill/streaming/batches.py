@@ -1,16 +1,14 @@
-"""Reading the logs as a stream, and handling its micro-batches so that a replay changes nothing."""
+"""Reading the logs as a stream, and handing its micro-batches to a function."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.plans.app.events import EVENT_COUNTS, LOGS, combine_logs, summed
+from tallymill.plans.app.events import LOGS, combine_logs
 from tallymill.sources.catalog import stream_table
-from tallymill.sources.partitioned import PartitionedTable, read_if_present
+from tallymill.sources.partitioned import existing_paths
 from tallymill.sources.sinks import JobOutput
 
 # A backfill is cut into micro-batches of this much input, which bounds the work that a failure can lose.
@@ -22,35 +20,13 @@ def stream_events(spark: SparkSession, data_dir: str, max_bytes_per_batch: int)
     return combine_logs(*(stream_table(spark, data_dir, log, max_bytes_per_batch) for log in LOGS))
 
 
-def process_available(stream: DataFrame, output: JobOutput, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand every new micro-batch to ``on_batch``, then stop. After a failure the same batch comes again."""
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", output.path("progress"))
-    writer.trigger(availableNow=True).start().awaitTermination()
-
+def process_available(stream: DataFrame, output: JobOutput, on_batch: Callable[[DataFrame, int], object]) -> int:
+    """Hand every new micro-batch to ``on_batch``, then stop, and tell how many there have been in all runs.
 
-class DayLedger:
-    """Each micro-batch reduced to tallies that can be merged, filed by event day and batch.
-
-    Streaming state would have to choose between dropping late rows and growing without end. The ledger lies in
-    files instead: any day can be recomputed exactly by reading that day alone, however late its rows come, and a
-    replayed batch overwrites its own entries.
+    After a failure the same batch comes again.
     """
-
-    def __init__(self, output: JobOutput, events: DataFrame):
-        """The event counts are summed by all other columns of ``events``, which include ``event_date``."""
-        self._grain = [name for name in events.columns if name not in EVENT_COUNTS]
-        schema = self._tallies(events, batch_id=0).schema
-        self._table = PartitionedTable(output.spark, output.path("ledger"), schema, ["event_date", "batch_id"])
-
-    def _tallies(self, events: DataFrame, batch_id: int) -> DataFrame:
-        return events.groupBy(*self._grain).agg(*summed(), F.lit(batch_id).cast("long").alias("batch_id"))
-
-    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """File the batch's tallies and return them as filed, so that the batch itself is read only once."""
-        table = self._table
-        table.replace(self._tallies(batch, batch_id))
-        return read_if_present(table.spark, table.path, table.schema, f"event_date=*/batch_id={batch_id}")
-
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """The tallies of all batches for those days."""
-        return self._table.read(days)
+    progress = output.path("progress")
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    commits = existing_paths(output.spark, f"{progress}/commits/[0-9]*")
+    return max((int(path.rpartition("/")[2]) + 1 for path in commits), default=0)

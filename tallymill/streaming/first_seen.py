@@ -4,60 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallymill.sources.catalog import lookup_table
-from tallymill.sources.partitioned import PartitionedTable, read_if_present
+from tallymill.operators.skew import spread_join
 from tallymill.sources.sinks import JobOutput
 from tallymill.streaming.batches import MAX_BYTES_PER_BATCH, process_available, stream_events
+from tallymill.streaming.ledger import Ledger, days_of
 
-_USER_KEY = ["shard", "product", "user_id"]
+_USER_DAY = ["event_date", "product", "user_id"]
+_USER_MERGES = {"first_day": F.min, "last_day": F.max, "active_days": F.sum}
 
-# The set of days is stored, bounded by the calendar, because only it tells whether a late day is a new one.
-_USERS_SCHEMA = (
-    "shard bigint, product string, user_id bigint, days array<date>, first_day date, last_day date, active_days bigint"
-)
 
-
-def _merged(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Insert new users and add days to known ones. Days form a set, so merging the same arrivals twice is harmless."""
-    both = stored.select(*_USER_KEY, F.col("days").alias("known")).join(arrivals, _USER_KEY, "full")
-    days = F.array_union(F.coalesce("known", F.array()), F.coalesce("arrived", F.array()))
-    return both.select(*_USER_KEY, F.sort_array(days).alias("days")).withColumns(
-        {"first_day": F.array_min("days"), "last_day": F.array_max("days"), "active_days": F.size("days").cast("long")}
-    )
+def _user_changes(new_days: DataFrame) -> DataFrame:
+    days = ("event_date AS first_day", "event_date AS last_day", "1L AS active_days")
+    return new_days.selectExpr("product", "user_id", *days)
 
 
 def stream_user_first_seen(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
-    shards: int = 16,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Keep each user's first day, last day and number of active days per product, so that nobody has to scan history.
 
-    The table is sharded by user, and a batch rewrites only the shards it touches; ``shards`` must stay the same for
-    the life of a table. Merged shards are staged before they replace the old ones, so a failure halfway through
-    loses nothing: the replayed batch finds its staged rows and publishes them again.
+    A batch looks up its own user-days among those of the same days, and writes a row only for users who gained one.
     """
     output = JobOutput(spark, "stream_user_first_seen", output_dir)
-    shard = F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard")
-    events = stream_events(spark, data_dir, max_bytes_per_batch).select(shard, "product", "user_id", "event_date")
-    users = PartitionedTable(spark, output.path("users"), StructType.fromDDL(_USERS_SCHEMA), ["shard"])
-
-    def stage(batch: DataFrame) -> None:
-        days = batch.distinct().groupBy(*_USER_KEY).agg(F.collect_list("event_date").alias("arrived"))
-        arrivals = output.table("staged_arrivals", days)
-        stored = users.read(row.shard for row in arrivals.select("shard").distinct().collect())
-        output.table("staged_users", _merged(stored, arrivals))
+    events = stream_events(spark, data_dir, max_bytes_per_batch).select(*_USER_DAY)
+    user_days = Ledger(output, "user_days", events.schema, {}, by_day=True)
+    users = Ledger(output, "users", _user_changes(events).schema, _USER_MERGES)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        receipt = lookup_table(spark, [(batch_id,)], "batch_id bigint")
-        if read_if_present(spark, output.path("staged_batch"), receipt.schema).collect() != [(batch_id,)]:
-            stage(batch)
-            output.table("staged_batch", receipt)
-        users.replace(read_if_present(spark, output.path("staged_users"), users.schema))
-
-    process_available(events, output, upsert)
-    return users.read().drop("shard", "days")
+        arrived = user_days.record(batch, batch_id)
+        known = spread_join(user_days.entries(batch_id, days_of(arrived)), arrived, _USER_DAY, "left_semi")
+        users.record(_user_changes(arrived.join(known, _USER_DAY, "left_anti")), batch_id)
+
+    return users.totals(process_available(events, output, upsert))

@@ -6,33 +6,39 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallymill.functions.labels import map_values
 from tallymill.functions.temporal import clock_label, days_between, moment
-from tallymill.parallel import concurrently
-from tallymill.plans.app.alerts import ALERT_KEY, alert_text, banded, interval_metrics, metric_series, with_bucket
+from tallymill.operators.anomalies import band_reach
+from tallymill.operators.ranking import top_k_per_group
+from tallymill.operators.skew import spread_join
+from tallymill.plans.app.alerts import ALERT_KEY, alert_text, banded, metric_series, product_metrics, with_bucket
 from tallymill.plans.app.events import EVENT_COUNTS
 from tallymill.sources.catalog import lookup_table
 from tallymill.sources.partitioned import PartitionedTable
 from tallymill.sources.sinks import JobOutput
-from tallymill.streaming.batches import MAX_BYTES_PER_BATCH, DayLedger, process_available, stream_events
+from tallymill.streaming.batches import MAX_BYTES_PER_BATCH, process_available, stream_events
+from tallymill.streaming.ledger import Ledger
 
-_TALLY_KEY = ["event_date", "product", "bucket_start", "user_id"]
-_OPEN_BUCKETS_SCHEMA = "product string, bucket_start timestamp_ntz, batch_id bigint"
+# Parquet cannot skip by a timestamp without a zone, so tallies are sorted by their bucket's minute of the day.
+_TALLY_KEY = ["event_date", "minute", "product", "bucket_start", "user_id"]
+_BUCKETS = "product string, bucket_start timestamp_ntz, users bigint, views bigint, likes bigint, messages_sent bigint"
 
 
 def _bucketed_events(spark: SparkSession, data_dir: str, max_bytes_per_batch: int) -> DataFrame:
-    return with_bucket(stream_events(spark, data_dir, max_bytes_per_batch)).select(*_TALLY_KEY, *EVENT_COUNTS)
+    events = with_bucket(stream_events(spark, data_dir, max_bytes_per_batch))
+    minute = F.hour("bucket_start") * 60 + F.minute("bucket_start")
+    return events.withColumn("minute", minute).select(*_TALLY_KEY, *EVENT_COUNTS)
 
 
-def _dated(buckets: DataFrame) -> DataFrame:
-    return buckets.withColumn("event_date", F.col("bucket_start").cast("date"))
-
-
-def _alerts(buckets: DataFrame) -> DataFrame:
-    alerted = banded(metric_series(buckets)).where("is_alert")
-    return _dated(alerted.select(*ALERT_KEY, "value", "low", "up", "deviation", alert_text().alias("message")))
+def _alerts(buckets: DataFrame, first_day: date) -> DataFrame:
+    """The alerts from that day on. Of the earlier buckets, only the few that their bands rest on are used."""
+    day = F.col("bucket_start").cast("date")
+    history = top_k_per_group(buckets.where(day < first_day), ["product"], [F.desc("bucket_start")], band_reach())
+    needed = buckets.where(day >= first_day).union(history.select(*buckets.columns))
+    alerted = banded(metric_series(needed)).where(F.col("is_alert") & (day >= first_day))
+    measures = ("value", "low", "up", "deviation")
+    return alerted.select(*ALERT_KEY, *measures, alert_text().alias("message"), day.alias("event_date"))
 
 
 class ClosedBuckets:
@@ -40,29 +46,32 @@ class ClosedBuckets:
 
     def __init__(self, output: JobOutput, events: DataFrame):
         """Keep the table, and what is needed to maintain it, in ``output``."""
-        self._spark = spark = output.spark
-        self._ledger = DayLedger(output, events)
-        closed_schema, open_schema = _dated(interval_metrics(events)).schema, StructType.fromDDL(_OPEN_BUCKETS_SCHEMA)
-        self._closed = PartitionedTable(spark, output.path("closed_buckets"), closed_schema, ["event_date"])
-        self._open = PartitionedTable(spark, output.path("open_buckets"), open_schema, ["batch_id"])
+        self._spark, sums = output.spark, dict.fromkeys(EVENT_COUNTS, F.sum)
+        schema = lookup_table(self._spark, [], f"{_BUCKETS}, is_closed boolean").schema
+        self._tallies = Ledger(output, "tallies", events.schema, sums, by_day=True)
+        self._buckets = Ledger(output, "buckets", schema, {"users": F.sum, **sums, "is_closed": F.bool_or})
 
     def absorb(self, batch: DataFrame, batch_id: int) -> set[date]:
-        """Recompute the days that the batch touches and those of the buckets it may have closed, and return them."""
-        product_days = self._ledger.record(batch, batch_id).groupBy("product", "event_date")
-        latest = product_days.agg(F.max("bucket_start").alias("bucket_start")).collect()
-        latest += self._open.read([batch_id - 1]).collect()
-        days = {row.bucket_start.date() for row in latest}
-        still_open = {row.product: row.bucket_start for row in sorted(latest, key=lambda row: row.bucket_start)}
-
-        open_start = map_values("product", {product: moment(start) for product, start in still_open.items()})
-        closed = _dated(interval_metrics(self._ledger.read(days))).where(F.col("bucket_start") < open_start)
-        marks = lookup_table(self._spark, [(*entry, batch_id) for entry in still_open.items()], _OPEN_BUCKETS_SCHEMA)
-        concurrently(self._spark, lambda: self._closed.replace(closed), lambda: self._open.replace(marks))
-        return days
-
-    def read(self) -> DataFrame:
-        """All closed buckets."""
-        return self._closed.read().drop("event_date")
+        """Add the batch's events and new users to their buckets. Returns the days of those changed or closed."""
+        arrived = self._tallies.record(batch, batch_id)
+        last = F.max("bucket_start").alias("last")
+        touched = arrived.groupBy("product", "event_date").agg(F.collect_set("minute").alias("minutes"), last).collect()
+        were_open = self._buckets.entries(batch_id).groupBy("product").agg(last).collect()
+        still_open = {row.product: moment(row.last) for row in sorted(touched + were_open, key=lambda row: row.last)}
+
+        minutes = sorted({minute for row in touched for minute in row.minutes})
+        earlier = self._tallies.entries(batch_id, {row.event_date for row in touched})
+        known = spread_join(earlier.where(F.col("minute").isin(minutes)), arrived, _TALLY_KEY, "left_semi")
+        counted_before = known.select(*_TALLY_KEY).distinct().selectExpr("product", "bucket_start", "-1", "0", "0", "0")
+        closing = lookup_table(self._spark, [(*row, 0, 0, 0, 0) for row in were_open], _BUCKETS)
+        changes = closing.union(arrived.selectExpr("product", "bucket_start", "1", *EVENT_COUNTS)).union(counted_before)
+        is_closed = F.col("bucket_start") < map_values("product", still_open)
+        self._buckets.record(changes.withColumn("is_closed", is_closed).where("is_closed OR users != 0"), batch_id)
+        return {row.last.date() for row in touched + were_open}
+
+    def read(self, n_batches: int) -> DataFrame:
+        """The metrics of all buckets that are closed after so many batches."""
+        return product_metrics(self._buckets.totals(n_batches).where("is_closed"))
 
 
 def stream_interval_metrics(
@@ -72,9 +81,9 @@ def stream_interval_metrics(
     output = JobOutput(spark, "stream_interval_metrics", output_dir)
     events = _bucketed_events(spark, data_dir, max_bytes_per_batch)
     buckets = ClosedBuckets(output, events)
-    process_available(events, output, buckets.absorb)
+    closed = buckets.read(process_available(events, output, buckets.absorb))
     label = clock_label("bucket_start").alias("hm")
-    return buckets.read().select("product", "bucket_start", label, "users", "views", "likes", "ctr", "messages_sent")
+    return closed.select("product", "bucket_start", label, "users", "views", "likes", "ctr", "messages_sent")
 
 
 def stream_metric_alerts(
@@ -83,18 +92,16 @@ def stream_metric_alerts(
     """Keep an outbox with one message for each finished bucket whose metric left its band.
 
     A late row changes the bands of the buckets after it, so alerts can be revised or withdrawn: each batch rewrites
-    the outbox from the first day it changed. The bands' history is the table of closed buckets, which grows by at
-    most 96 rows per product and day.
+    the outbox from the first day it changed.
     """
     output = JobOutput(spark, "stream_metric_alerts", output_dir)
     events = _bucketed_events(spark, data_dir, max_bytes_per_batch)
     buckets = ClosedBuckets(output, events)
-    outbox = PartitionedTable(spark, output.path("outbox"), _alerts(interval_metrics(events)).schema, ["event_date"])
+    outbox = PartitionedTable(spark, output.path("outbox"), _alerts(buckets.read(0), date.max).schema, ["event_date"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if changed := buckets.absorb(batch, batch_id):
-            days = days_between(min(changed), max(changed))
-            outbox.refresh(days, _alerts(buckets.read()).where(F.col("event_date") >= min(changed)))
+            outbox.refresh(days_between(min(changed), max(changed)), _alerts(buckets.read(batch_id + 1), min(changed)))
 
     process_available(events, output, on_batch)
     return outbox.read().drop("message", "event_date")

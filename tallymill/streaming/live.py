@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.temporal import QUARTER_HOUR, from_utc_instant, time_window, to_utc_instant
+from tallymill.parallel import map_concurrently
 from tallymill.plans.app.alerts import product_metrics
-from tallymill.plans.app.events import summed
+from tallymill.plans.app.events import FEED, MESSENGER, feed_events, message_events, summed
+from tallymill.sources.catalog import lookup_table, stream_table
 from tallymill.sources.partitioned import read_if_present
 from tallymill.sources.sinks import JobOutput
-from tallymill.streaming.batches import MAX_BYTES_PER_BATCH, stream_events
+from tallymill.streaming.batches import MAX_BYTES_PER_BATCH
+
+log = logging.getLogger(__name__)
+
+_SOURCES = {FEED: ("feed_actions", feed_events), MESSENGER: ("message_actions", message_events)}
 
 
 def final_interval_metrics(events: DataFrame, lateness: str) -> DataFrame:
@@ -26,20 +35,40 @@ def final_interval_metrics(events: DataFrame, lateness: str) -> DataFrame:
     return product_metrics(counts.withColumn("bucket_start", from_utc_instant(F.col("window.start"))))
 
 
+def _await_dropped(query: StreamingQuery) -> int:
+    """Wait for the query, and count what its watermark dropped. Spark remembers only the latest batches."""
+    dropped, finished = {}, False
+    while not finished:
+        finished = query.awaitTermination(5)
+        for progress in query.recentProgress:
+            dropped[progress.batchId] = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+    return sum(dropped.values())
+
+
 def stream_live_metrics(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
-    lateness: str = "1 hour",
+    lateness: str = "72 hours",
 ) -> DataFrame:
     """Append each quarter of an hour's metrics to a table, for consumers that cannot take corrections.
 
-    State is bounded by the watermark, at the price of ignoring rows later than ``lateness``. Where every row must
-    count, use :func:`tallymill.streaming.intervals.stream_interval_metrics`.
+    Each log is a query with its own watermark, so one that runs ahead or falls silent does not affect the other.
+    A row is dropped only if it is more than ``lateness`` behind its own log. The report ``late_rows`` counts this
+    run's drops, where a user's rows in one bucket and batch count once. If every row must count, use
+    :func:`tallymill.streaming.intervals.stream_interval_metrics`.
     """
     output = JobOutput(spark, "stream_live_metrics", output_dir)
-    metrics = final_interval_metrics(stream_events(spark, data_dir, max_bytes_per_batch), lateness)
-    writer = metrics.writeStream.format("parquet").option("checkpointLocation", output.path("progress"))
-    writer.trigger(availableNow=True).start(output.path("live_metrics")).awaitTermination()
-    return read_if_present(spark, output.path("live_metrics"), metrics.schema)
+
+    def follow(product: str) -> tuple[DataFrame, int]:
+        (table, as_events), target = _SOURCES[product], output.path(f"live_metrics/{product}")
+        metrics = final_interval_metrics(as_events(stream_table(spark, data_dir, table, max_bytes_per_batch)), lateness)
+        writer = metrics.writeStream.format("parquet").option("checkpointLocation", output.path(f"progress/{product}"))
+        if dropped := _await_dropped(writer.trigger(availableNow=True).start(target)):
+            log.warning("%d tallies of the %s came more than %s late and were dropped", dropped, product, lateness)
+        return read_if_present(spark, target, metrics.schema), dropped
+
+    (feed, messenger), dropped = zip(*map_concurrently(spark, follow, _SOURCES))
+    output.report("late_rows", lookup_table(spark, zip(_SOURCES, dropped), "product string, dropped bigint"))
+    return feed.union(messenger)

@@ -3,30 +3,66 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.plans.app.activity import daily_slices
-from tallymill.plans.app.events import EVENT_COUNTS, USER_ATTRIBUTES
+from tallymill.operators.reshape import stack
+from tallymill.operators.skew import spread_join
+from tallymill.operators.summaries import dimension_slices
+from tallymill.plans.app.activity import SLICE_MEASURES, slice_dimensions
+from tallymill.plans.app.events import EVENT_COUNTS, USER_ATTRIBUTES, summed
 from tallymill.sources.partitioned import PartitionedTable
 from tallymill.sources.sinks import JobOutput
-from tallymill.streaming.batches import MAX_BYTES_PER_BATCH, DayLedger, process_available, stream_events
+from tallymill.streaming.batches import MAX_BYTES_PER_BATCH, process_available, stream_events
+from tallymill.streaming.ledger import Ledger, days_of
+
+_USER_DAY = ["event_date", "user_id"]
+_COUNTS = (*EVENT_COUNTS, "messages_received")
+
+
+def _by_user(events: DataFrame) -> DataFrame:
+    """A message once for its sender and once for its receiver, so that all that concerns a user bears their id."""
+    own = {name: F.col(name) for name in (*USER_ATTRIBUTES, *EVENT_COUNTS)} | {"messages_received": 0}
+    nothing = dict.fromkeys(USER_ATTRIBUTES) | dict.fromkeys(EVENT_COUNTS, 0)
+    received = nothing | {"messages_received": F.col("messages_sent")}
+    both_ends = [
+        {"user_id": F.col("user_id"), "partner_id": F.col("receiver_id"), **own},
+        {"user_id": F.col("receiver_id"), "partner_id": F.col("user_id"), **received},
+    ]
+    return stack(events, both_ends, keep=["event_date"]).dropna(subset="user_id")
+
+
+def _slice_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What some users add to each slice with the arrived tallies, less what they added with the earlier ones alone."""
+    versions = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
+    totals = [*summed(_COUNTS), *(F.max(name).alias(name) for name in USER_ATTRIBUTES)]
+    partners = (F.count_if(F.col(f"messages_{way}") > 0).alias(f"users_{way}") for way in ("sent", "received"))
+    users = versions.groupBy("sign", *_USER_DAY, "partner_id").agg(*totals).groupBy("sign", *_USER_DAY)
+    changes = {name: F.sum(F.col(name) * F.col("sign")) for name in SLICE_MEASURES} | {"n_users": F.sum("sign")}
+    return dimension_slices(users.agg(*totals, *partners), slice_dimensions(), changes, keys=["event_date"])
 
 
 def stream_daily_slices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """Keep activity by operating system, gender and age current, recomputing only the days that receive rows.
+    """Keep activity by operating system, gender and age current, replacing only the days that receive rows.
 
-    A day is replaced as a whole. A late row can move a user to another slice, and the slice they left may vanish.
+    Only the users in a batch are recomputed: their old contribution is taken out of the slices and the new one put
+    in. A late row can so move a user to another slice, and the slice they left vanishes if nobody remains.
     """
     output = JobOutput(spark, "stream_daily_slices", output_dir)
-    events = stream_events(spark, data_dir, max_bytes_per_batch)
-    events = events.select("event_date", "user_id", "receiver_id", *EVENT_COUNTS, *USER_ATTRIBUTES)
-    ledger = DayLedger(output, events)
-    slices = PartitionedTable(spark, output.path("daily_slices"), daily_slices(events).schema, ["event_date"])
+    events = _by_user(stream_events(spark, data_dir, max_bytes_per_batch))
+    tallies = Ledger(output, "tallies", events.schema, dict.fromkeys(_COUNTS, F.sum), by_day=True)
+    layout = _slice_changes(events, events)
+    totals = Ledger(output, "slice_totals", layout.schema, dict.fromkeys([*SLICE_MEASURES, "n_users"], F.sum))
+    slices = PartitionedTable(spark, output.path("daily_slices"), layout.drop("n_users").schema, ["event_date"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = ledger.record(batch, batch_id).select("event_date").distinct().collect()
-        slices.replace(daily_slices(ledger.read(row.event_date for row in touched)))
+        arrived = tallies.record(batch, batch_id)
+        days, touched = days_of(arrived), arrived.select(*_USER_DAY).distinct()
+        earlier = spread_join(tallies.entries(batch_id, days), touched, _USER_DAY, "left_semi")
+        totals.record(_slice_changes(earlier, arrived), batch_id)
+        current = totals.totals(batch_id + 1).where(F.col("event_date").isin(days) & (F.col("n_users") > 0))
+        slices.replace(current.drop("n_users"))
 
     process_available(events, output, on_batch)
     return slices.read()

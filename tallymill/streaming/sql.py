@@ -21,6 +21,6 @@ FROM ({PRODUCT_USER_DAYS}) GROUP BY ALL
 
 STREAM_LIVE_METRICS = f"""
 SELECT * FROM ({INTERVAL_METRICS})
-WHERE bucket_start + INTERVAL 15 MINUTE + INTERVAL 1 HOUR <= (
-    SELECT max(event_time) FROM (SELECT event_time FROM feed_actions UNION ALL SELECT event_time FROM message_actions))
+WHERE bucket_start + INTERVAL 15 MINUTE + INTERVAL 72 HOUR <= if(
+    product = 'feed', (SELECT max(event_time) FROM feed_actions), (SELECT max(event_time) FROM message_actions))
 """
