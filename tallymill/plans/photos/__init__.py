@@ -1,5 +1,5 @@
-"""Estimating a person's age from a photo's feature vector."""
+"""Estimating a person's age from a photo or its feature vector."""
 
-from tallymill.plans.photos.age import embedding_regression_head
+from tallymill.plans.photos.age import embedding_regression_head, photo_age_model
 
-__all__ = ["embedding_regression_head"]
+__all__ = ["embedding_regression_head", "photo_age_model"]

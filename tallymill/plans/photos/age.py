@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.images import DESCRIPTOR_LENGTH, png_descriptor
+from tallymill.functions.labels import case_label
 from tallymill.functions.numeric import or_zero, weighted_sum
 from tallymill.functions.predicates import holds
 from tallymill.functions.randomness import DEFAULT_SEED
@@ -15,16 +18,24 @@ from tallymill.learning.features import FEATURES, TARGET, lay_out
 from tallymill.learning.metrics import mae
 from tallymill.learning.models import coefficient_table, fit, regressor
 from tallymill.operators.sampling import TRAIN_TEST, random_split
+from tallymill.operators.skew import use_all_cores
 from tallymill.parallel import concurrently
 from tallymill.sources.catalog import read_table
 from tallymill.sources.files import read_labelled_files
 from tallymill.sources.sinks import JobOutput
 from tallymill.sources.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = 64
+MAX_AGE = 120
 
 # Huber's loss with the least threshold that MLlib allows is the closest it has to the absolute error.
-ROBUST_FIT = {"loss": "huber", "epsilon": 1.01, "maxIter": 30, "tol": 1e-4}
+ROBUST_FIT = {"loss": "huber", "epsilon": 1.01, "maxIter": 60, "tol": 1e-4}
+
+
+class NoUsablePhotosError(ValueError):
+    """There are photos or labels, but not one readable photo with a plausible age."""
 
 
 def _head(weights: list[float], intercept: float) -> Column:
@@ -46,12 +57,17 @@ def _fit_head(train: DataFrame, key: str, dimensions: int) -> tuple[list[float],
     return fitted if train.agg(mae("label", _head(*fitted)) < mae("label", F.lit(mean))).first()[0] else flat
 
 
+def _is_sound(vector: str, dimensions: int) -> Column:
+    return holds((F.size(vector) == dimensions) & F.forall(vector, lambda entry: holds(F.abs(entry) < float("inf"))))
+
+
 def estimate_ages(vectors: DataFrame, key: str, dimensions: int, seed: int, output: JobOutput) -> DataFrame:
     """Fit the head on a random three quarters of the usable rows of ``embedding`` and ``label``, and predict all."""
-    is_finite = F.forall("embedding", lambda entry: holds(F.abs(entry) < float("inf")))
-    usable = vectors.where((F.col("label") >= 0) & (F.size("embedding") == dimensions) & is_finite)
+    usable = vectors.where((F.col("label") >= 0) & _is_sound("embedding", dimensions))
     rows = usable.withColumn("split", random_split([key], TRAIN_TEST, seed))
     weights, intercept = _fit_head(rows.where(F.col("split") == "train"), key, dimensions)
+    if not any(weights):
+        log.warning("no line fits the training ages better than their mean, which is therefore predicted for all")
     predicted = rows.select(key, "split", "label", _head(weights, intercept).alias("prediction"))
 
     terms = [f"dimension_{i}" for i in range(dimensions)]
@@ -69,30 +85,57 @@ def pair_photos_with_labels(spark: SparkSession, photo_dir: str, manifest: str)
     return read_labelled_files(spark, photo_dir, manifest).drop("content")
 
 
-def grey_levels(content: Column) -> Column:
-    """The pixels of a raw 8-bit greyscale thumbnail, rescaled to run from 0 to 1."""
-    pixels = F.regexp_extract_all(F.hex(content), F.lit(".."), 0)
-    return F.transform(pixels, lambda pixel: F.conv(pixel, 16, 10).cast("int") / 255)
+def _ages_of_pairs(pairs: DataFrame, dimensions: int, seed: int, output: JobOutput) -> DataFrame:
+    """Learn from the usable pairs of vector and label, and list all others with their reason as ``rejected``."""
+    faults = [
+        (F.col("status") != "paired", F.col("status")),
+        (F.col("n_bytes") == 0, "empty_file"),
+        (F.col("content").isNull(), "unreadable"),
+        (~_is_sound("content", dimensions), "bad_vector"),
+        (~holds(F.col("label").between(0, MAX_AGE)), "implausible_age"),
+    ]
+    pairs = checkpoint(pairs.withColumn("reason", case_label(faults, "usable")))
+    is_usable = F.col("reason") == "usable"
+    output.table("rejected", pairs.where(~is_usable).select("file_name", "reason", "n_bytes", "label"))
+    output.report("photos", pairs.groupBy("reason").agg(F.count("*").alias("n")))
+    if pairs.where(is_usable).isEmpty() and not pairs.isEmpty():
+        raise NoUsablePhotosError(f"the reasons are in {output.path('rejected')}")
+    vectors = pairs.where(is_usable).select("file_name", "label", F.col("content").alias("embedding"))
+    return estimate_ages(vectors, "file_name", dimensions, seed, output)
 
 
 def estimate_ages_from_photos(
     spark: SparkSession,
     photo_dir: str,
     manifest: str,
-    embed: Callable[[Column], Column] = grey_levels,
-    dimensions: int = DIMENSIONS,
+    embed: Callable[[Column], Column] = png_descriptor,
+    dimensions: int = DESCRIPTOR_LENGTH,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Estimate the age on each labelled photo in a folder, holding out a quarter to measure the error.
 
-    ``embed`` turns a file's bytes into its vector, once per file. Pass a UDF around a pretrained network for real
-    photos; the default takes the pixels of small raw thumbnails as they are.
+    ``embed`` turns a file's bytes into its vector, or null; pass a UDF around a pretrained network if you have one.
+    Files and labels that cannot be used are listed with the reason, and it is an error if that is all of them.
     """
     output = JobOutput(spark, "estimate_ages_from_photos", output_dir)
-    photos = read_labelled_files(spark, photo_dir, manifest, decode=embed).where(F.col("status") == "paired")
-    vectors = checkpoint(photos.select("file_name", "label", F.col("content").alias("embedding")))
-    return estimate_ages(vectors, "file_name", dimensions, seed, output)
+    return _ages_of_pairs(read_labelled_files(spark, photo_dir, manifest, decode=embed), dimensions, seed, output)
+
+
+def photo_age_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate shoppers' ages from the table of their portraits, holding out a quarter to measure the error.
+
+    This is :func:`estimate_ages_from_photos` for photos packed into Parquet, which spares listing them one by one.
+    """
+    file_name = F.concat(F.col("photo_id").cast("string"), F.lit(".png")).alias("file_name")
+    files = use_all_cores(read_table(spark, data_dir, "face_photos"), "photo_id").select(
+        file_name, or_zero(F.length("content")).alias("n_bytes"), png_descriptor(F.col("content")).alias("content")
+    )
+    labels = read_table(spark, data_dir, "face_labels").select(file_name, F.col("real_age").alias("label"))
+    output = JobOutput(spark, "photo_age_model", output_dir)
+    return _ages_of_pairs(pair_with_labels(files, labels), DESCRIPTOR_LENGTH, seed, output)
 
 
 def embedding_regression_head(

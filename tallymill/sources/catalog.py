@@ -76,6 +76,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "face_photos": "photo_id bigint, content binary",
+    "face_labels": "photo_id bigint, real_age int",
 }
 
 # An event log may be laid out in one folder per day, named like ``event_date=2024-04-30``.
@@ -111,9 +113,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_ba
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_query(spark: SparkSession, data_dir: str, sql: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run Spark SQL that names source tables as ``{feed_actions}`` and bound values as ``:day``."""
-    tables = {name: read_table(spark, data_dir, name) for name in set(re.findall(r"\{(\w+)\}", sql)) & set(SCHEMAS)}
+def read_query(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str,
+    args: Mapping[str, Any] | None = None,
+    period: tuple[date, date | datetime] | None = None,
+) -> DataFrame:
+    """Run Spark SQL that names source tables as ``{feed_actions}`` and bound values as ``:day``.
+
+    With a ``period``, the tables are event logs and are read as by :func:`read_period`.
+    """
+
+    def read(name: str) -> DataFrame:
+        return read_period(spark, data_dir, name, *period) if period else read_table(spark, data_dir, name)
+
+    tables = {name: read(name) for name in set(re.findall(r"\{(\w+)\}", sql)) & set(SCHEMAS)}
     return spark.sql(sql, args=dict(args or {}), **tables)
 
 

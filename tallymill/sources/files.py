@@ -18,6 +18,8 @@ def read_labelled_files(
 
     ``status`` is ``paired``, ``no_file`` or ``no_label``. Files are opened only if ``content`` is selected;
     ``n_bytes`` comes from the listing. ``decode`` shrinks the content before the join, so raw files are not shuffled.
+
+    Spark passes over empty files and those whose names start with ``_`` or ``.``, so their labels are ``no_file``.
     """
     files = spark.read.format("binaryFile").load(folder)
     files = files.select(
@@ -26,6 +28,11 @@ def read_labelled_files(
         decode(F.col("content")).alias("content"),
     )
     labels = spark.read.schema("file_name string, label int").options(header=True, **CSV_DIALECT).csv(manifest)
+    return pair_with_labels(files, labels)
+
+
+def pair_with_labels(files: DataFrame, labels: DataFrame) -> DataFrame:
+    """Join ``n_bytes`` and ``content`` with ``label`` by ``file_name``, keeping all of both, and add ``status``."""
     status = case_label([(F.col("n_bytes").isNull(), "no_file"), (F.col("listed").isNull(), "no_label")], "paired")
     paired = files.join(labels.withColumn("listed", F.lit(True)), "file_name", "full")
     return paired.select("file_name", status.alias("status"), "n_bytes", "label", "content")

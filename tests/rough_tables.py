@@ -25,8 +25,11 @@ NEVER_NULL = {
     "ladle_log": "batch_id record_type",
     "flotation_readings": "line_id measured_at sample_set",
     "documents": "doc_id",
+    "pages": "page_id",
     "labels": "doc_id",
     "embeddings": "vec_id",
+    "face_photos": "photo_id",
+    "face_labels": "photo_id",
 }
 HOT_KEYS = {
     "feed_actions": "user_id",
