@@ -8,12 +8,20 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import MappingProxyType
 from typing import Any
 
 from tallymill.jobs import all_jobs, file_jobs
 from tallymill.session import build_session
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, tuple: json.loads, type(None): str}
+_PARSERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    type(None): str,
+    **dict.fromkeys((bool, tuple, MappingProxyType), json.loads),
+}
+# Without these a job would write to a new folder each time, so that no rerun replaced anything and no stream resumed.
+_DESTINATIONS = ("output_dir", "target")
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -26,6 +34,12 @@ def _takes_table(parameter: inspect.Parameter) -> bool:
     return parameter.annotation.startswith("DataFrame")
 
 
+def _help(parameter: inspect.Parameter) -> str:
+    if parameter.name in _DESTINATIONS:
+        return "folder to write to; use the same one for reruns"
+    return "path of a Parquet table" if _takes_table(parameter) else "default: %(default)s"
+
+
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name)
@@ -37,7 +51,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         type=_PARSERS.get(kind, kind),
         nargs="+" if is_list else None,
         default=parameter.default,
-        help="path of a Parquet table" if _takes_table(parameter) else "default: %(default)s",
+        required=parameter.name in _DESTINATIONS,
+        help=_help(parameter),
     )
 
 

@@ -21,9 +21,9 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns(keys)).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def flag_repeated_keys(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add ``flag``: whether the row's non-null key is also on another row."""
-    repeats = repeated_keys(df, keys).withColumnRenamed("n_rows", "_copies")
+def flag_repeated_keys(df: DataFrame, keys: Sequence[str], flag: str, repeats: DataFrame | None = None) -> DataFrame:
+    """Add ``flag``: whether the row's non-null key is also on another row. ``repeats`` are those keys, if known."""
+    repeats = (repeated_keys(df, keys) if repeats is None else repeats).withColumnRenamed("n_rows", "_copies")
     joined = spread_join(df, repeats, keys, key_rows="_copies")
     return joined.select(*columns(df.columns), F.col("_copies").isNotNull().alias(flag))
 

@@ -115,10 +115,9 @@ def messenger_daily_kpis(
         SELECT date(event_time) AS event_date, count(DISTINCT user_id) AS dau, count(*) AS messages,
                count(*) / count(DISTINCT user_id) AS messages_per_user
         FROM {message_actions}
-        WHERE event_time >= :first_day AND event_time < :run_date
         GROUP BY 1
         """,
-        {"first_day": run_date - days * DAY, "run_date": run_date},
+        period=(run_date - days * DAY, run_date),
     )
 
 
@@ -131,6 +130,13 @@ def top_posts_export(
     return posts
 
 
+def summary_user_days(events: DataFrame, run_date: date) -> DataFrame:
+    """The user-days that the summary uses: those of the compared days, and those of the recent cohorts."""
+    is_compared = F.col("event_date").isin([run_date - offset * DAY for offset in SUMMARY_OFFSETS.values()])
+    in_cohort = F.greatest("feed_since", "messenger_since") >= run_date - COHORT_LOOKBACK_DAYS * DAY
+    return user_days(events).where(is_compared | in_cohort)
+
+
 def app_summary_report(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
@@ -144,7 +150,7 @@ def app_summary_report(
     posts = top_posts(read_table(spark, data_dir, "feed_actions"))
     days, _ = concurrently(
         spark,
-        lambda: checkpoint(user_days(read_events(spark, data_dir))),
+        lambda: checkpoint(summary_user_days(read_events(spark, data_dir), run_date)),
         lambda: output.csv_file(f"{attachments}/top_posts", posts, order=["place"]),
     )
     comparison, _ = concurrently(

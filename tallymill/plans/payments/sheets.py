@@ -21,10 +21,15 @@ TRANSFER_COLUMNS = {
 SHEET_WIDTH = 7
 
 
-def load_transfer_sheets(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load exported transaction sheets into a typed table, and report the lines that held no transfer."""
+def load_transfer_sheets(
+    spark: SparkSession, export_dir: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Load exported transaction sheets into a typed table, and report the lines that held no transfer.
+
+    If no cell holds a line break, turn ``line_breaks`` off, and a large file is read by many tasks.
+    """
     output = JobOutput(spark, "load_transfer_sheets", output_dir)
-    rows, n_lines = read_sheet_export(spark, export_dir, TRANSFER_COLUMNS, "transaction_id", SHEET_WIDTH)
+    rows, n_lines = read_sheet_export(spark, export_dir, TRANSFER_COLUMNS, "transaction_id", SHEET_WIDTH, line_breaks)
     transfers = output.table("transfers", rows)
     lines = transfers.agg(F.lit(n_lines).alias("n_lines"), (n_lines - F.count("*")).alias("skipped_lines"))
     concurrently(

@@ -27,7 +27,7 @@ FAULTS = ("reused_id", "bad_amount", "no_holder", "bad_date")
 ROUTE_CLASSES = {1: "cross", 2: "same"}
 
 
-def screen_transfers(transfers: DataFrame, holders: DataFrame) -> DataFrame:
+def screen_transfers(transfers: DataFrame, holders: DataFrame, reused_ids: DataFrame | None = None) -> DataFrame:
     """Every transfer with its holder's country and type and one flag per fault.
 
     A customer id on several rows of the customer sheet identifies nobody, and a transaction id on several rows
@@ -35,7 +35,7 @@ def screen_transfers(transfers: DataFrame, holders: DataFrame) -> DataFrame:
     """
     details = holders.select("customer_id", "current_address_country", "customer_type", "customer_since_date")
     known = unambiguous_rows(details, ["customer_id"]).withColumn("has_holder", F.lit(True))
-    rows = flag_repeated_keys(transfers, ["transaction_id"], "reused_id")
+    rows = flag_repeated_keys(transfers, ["transaction_id"], "reused_id", reused_ids)
     rows = spread_join(rows, known, ["customer_id"], key_source=transfers)
     requirements = {
         "bad_amount": F.col("amount_gbp") > 0,
@@ -80,16 +80,15 @@ def regulatory_volume_report(
     country = F.col("current_address_country")
     entity = F.when(F.col("transaction_date").between(first_day, last_day) & country.isin(list(entities)), country)
     route_class = map_values(count_occurrences("currency_route", currency), ROUTE_CLASSES, default="other")
-    totals = (
-        screen_transfers(transfers, holders)
-        .groupBy(entity.alias("entity"), route_class.alias("route_class"), *FAULTS)
-        .agg(F.count("*").alias("n"), F.sum("amount_gbp").alias("volume"))
-    )
-    totals, _, _ = concurrently(
+    reused_ids, _ = concurrently(
         spark,
-        lambda: checkpoint(totals),
-        lambda: output.table("repeated_customer_ids", repeated_keys(holders, ["customer_id"])),
         lambda: output.table("repeated_transaction_ids", repeated_keys(transfers, ["transaction_id"])),
+        lambda: output.table("repeated_customer_ids", repeated_keys(holders, ["customer_id"])),
+    )
+    totals = checkpoint(
+        screen_transfers(transfers, holders, reused_ids)
+        .groupBy(entity.alias("entity"), route_class.alias("route_class"), *FAULTS)
+        .agg(F.count("*").alias("n"), F.sum("amount_gbp").alias("volume"))
     )
 
     bases = {"raw": F.lit(True), "validated": ~any_of(FAULTS)}

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.names import column
 from tallymill.functions.randomness import DEFAULT_SEED
 from tallymill.operators import quality
 from tallymill.operators.distribution import describe
@@ -45,18 +46,19 @@ DUPLICATE_SUBJECTS = {
 
 
 def numeric_profile(spark: SparkSession, data_dir: str, table: str = "listings") -> DataFrame:
-    """Give count, mean, spread, extremes and exact quartiles of every int and double column. Ids are bigint."""
+    """Give count, mean, spread, extremes and exact quartiles of every numeric column but the ids, which are bigint."""
     rows = read_table(spark, data_dir, table)
-    measures = [name for name, data_type in rows.dtypes if data_type in ("int", "double")]
+    names = [name for name, data_type in rows.dtypes if data_type.startswith(("int", "float", "double", "decimal"))]
+    measures = {name: column(name).cast("double") for name in names} or {"none": F.lit(None).cast("double")}
     profile = describe(melt(rows, measures, "column_name"), "value", by=["column_name"])
-    return complete(profile, {"column_name": measures}, zeros=["n"])
+    return complete(profile, {"column_name": names}, zeros=["n"])
 
 
 def text_profile(spark: SparkSession, data_dir: str, table: str = "account_holders") -> DataFrame:
     """Give count, distinct values, the commonest, the range and the greatest length of every text and date column."""
     rows = read_table(spark, data_dir, table)
-    values = value_counts(rows, [name for name, data_type in rows.dtypes if data_type in ("string", "date")])
-    return values.groupBy("column_name").agg(
+    names = [name for name, data_type in rows.dtypes if data_type in ("string", "date")]
+    profile = value_counts(rows, names or rows.columns[:1]).groupBy("column_name").agg(
         F.sum("n").alias("n"),
         F.count("*").alias("n_distinct"),
         F.max(F.when(F.col("is_top"), F.col("value"))).alias("top"),
@@ -65,6 +67,7 @@ def text_profile(spark: SparkSession, data_dir: str, table: str = "account_holde
         F.max("value").alias("last_value"),
         F.max(F.length("value")).alias("max_length"),
     )
+    return complete(profile, {"column_name": names}, zeros=["n", "n_distinct"])
 
 
 def missing_value_report(spark: SparkSession, data_dir: str, tables: Sequence[str] = HAND_KEPT_TABLES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 import pytest
@@ -12,6 +13,11 @@ from tests.rough_tables import write_rough_tables
 from tests.support import LARGE_SCALE_PATHS, settings, tables_at
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the tables in sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tallymill.cli import build_parser, main
 from tallymill.jobs import all_jobs, file_jobs
@@ -14,16 +15,24 @@ def test_every_job_is_listed():
 
 
 def test_options_take_the_types_of_their_defaults():
-    def parse(line):
-        return build_parser().parse_args(line.split())
+    def parse(line, destination="--output-dir"):
+        return build_parser().parse_args([*line.split(), destination, "out"])
 
-    assert parse("daily_slices_load x --run-date 2024-04-02").run_date == date(2024, 4, 2)
+    assert parse("daily_slices_load x --run-date 2024-04-02", "--target").run_date == date(2024, 4, 2)
     assert parse("metric_alert_check x --now 2024-04-02T10:30").now == datetime(2024, 4, 2, 10, 30)
     assert parse("estimate_ages_from_photos photos labels.csv --dimensions 16").dimensions == 16
     assert parse("price_grid_search x --max-depths 2 4").max_depths == [2, 4]
+    assert parse('price_grid_search x --grid {"maxBins":[8,64]}').grid == {"maxBins": [8, 64]}
+    assert parse("load_listing_export x --line-breaks false").line_breaks is False
     assert parse("personal_data_masking x --key [1,0] [0,2]").key == [[1, 0], [0, 2]]
 
 
+def test_a_job_that_keeps_output_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["stream_daily_slices", "x"])
+    assert "--output-dir" in capsys.readouterr().err
+
+
 def test_a_job_takes_a_table_option_and_saves_its_result(spark, tmp_path):
     pq.write_table(pa.table({"form": ["car"], "lemma": ["vehicle"]}), tmp_path / "lemmas.parquet")
     options = ["--dictionary", f"{tmp_path}/lemmas.parquet", "--save", f"{tmp_path}/result"]
