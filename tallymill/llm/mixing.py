@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column
+from tallymill.functions.predicates import holds
 from tallymill.functions.randomness import DEFAULT_SEED, random_key
 from tallymill.llm.rows import attach, row_key
 from tallymill.llm.splitting_tree import deal_blocks
@@ -46,8 +47,8 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe, source: str = "source") -> DataFrame:
     """Per row: its ``key``, ``size`` and ``copies`` in the mix, with its ``source_size`` and that source's ``target``.
 
-    ``source_no`` and ``position``, the row's place in its source's permutation, identify it. The words taken from a
-    source miss its target by at most half a document, and the same seed gives the same plan on any cluster.
+    ``source_no`` and ``position``, the row's place in its source's permutation, identify it. A source's last document
+    is the one that brings it nearest to its target, and the same seed gives the same plan on any cluster.
 
     A null or empty text has size 0, and a source of size 0 is not drawn. Rows without a source form one. Every row
     counts, also a repeated one or one without ``doc_id``. Texts of any length are counted whole and never cut. Other
@@ -60,10 +61,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe, source: str = "source") -> DataFra
     amounts = {"position": F.lit(1), "words_so_far": "size"}
     permuted = running_totals(rows, amounts, [draw, "key"], ["source_no"], block=random_block(rows, draw))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    middle = epochs * F.col("source_size") + F.col("words_so_far") - F.col("size") / 2
-    copies = (epochs + (middle < F.col("target")).cast("int")).alias("copies")
+    room = F.col("target") - epochs * F.col("source_size") - F.col("words_so_far") + F.col("size")
     kept = ("key", "source_no", "position", "size", "source_rows", "source_size", "target")
-    return scratch_table(permuted.select(*kept, copies))
+    rows = scratch_table(permuted.select(*kept, epochs.alias("epochs"), room.alias("room")))
+    return scratch_table(_with_last_pass(rows).select(*kept, "copies"))
 
 
 def draw_mix(plan: DataFrame, recipe: Recipe) -> DataFrame:
@@ -92,6 +93,27 @@ def mix_sources(docs: DataFrame, recipe: Recipe, source: str = "source") -> Data
     return rows.repartition("shard").dropDuplicates(["shard", "place"]).sortWithinPartitions("shard", "place")
 
 
+def _with_last_pass(rows: DataFrame) -> DataFrame:
+    """Add ``copies``: the whole ``epochs``, and one more for the rows that find ``room`` in the last pass.
+
+    The first row that does not fit changes places with the one, from there on, that best fills what room is left.
+    """
+    position, size, gap = F.col("position"), F.col("size"), F.col("gap")
+    unfitting = rows.where(size > F.col("room"))
+    stops = unfitting.groupBy("source_no").agg(
+        F.min(position).alias("stop"), F.max("room").alias("gap"), F.max("source_rows").alias("n")
+    )
+    fillers = (
+        spread_join(unfitting, stops, ["source_no"], "inner", key_rows="n")
+        .groupBy(*stops.columns)
+        .agg(F.min(F.struct(F.abs(size - gap), position))["position"].alias("filler"))
+    )
+    swapped = F.when(position == F.col("stop"), F.col("filler")).when(position == F.col("filler"), F.col("stop"))
+    placed = spread_join(rows, fillers, ["source_no"], key_rows="n").withColumn("position", swapped.otherwise(position))
+    in_last_pass = (position < F.col("stop")) | ((position == F.col("stop")) & (size < 2 * gap))
+    return placed.withColumn("copies", F.col("epochs") + holds(in_last_pass).cast("int"))
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source.name").eqNullSafe(name), float(weight)) for name, weight in weights.items())

@@ -53,7 +53,8 @@ def test_every_block_is_dealt_once_and_shards_are_even(table, n_shards):
 @pytest.mark.parametrize("scale", ["sf0.01", "rough"])
 def test_each_source_comes_near_its_capped_target(spark, rough_tables, scale):
     data = rough_tables if scale == "rough" else tables_at(scale)
-    docs = {key: (source, len(words_of(text))) for key, source, text in tuples(run_sql("FROM documents", data), "doc_id", "source", "text")}
+    rows = tuples(run_sql("SELECT doc_id, source, text FROM documents", data))
+    docs = {key: (source, len(words_of(text))) for key, source, text in rows}
     sizes, taken, mix = Counter(), Counter(), source_mix(spark, data).collect()
     for source, size in docs.values():
         sizes[source] += size
@@ -75,6 +76,14 @@ def test_named_weights_cap_a_small_source_and_leave_out_the_unnamed(table):
     assert tuples(taken) == [(50, 150.0, 150), (150, 0.0, 0), (800, 850.0, 850)]
 
 
+def test_the_last_document_is_the_one_that_fits_best(table):
+    sizes = [100] * 20 + [7, 21, 60] * 30
+    rows = [(n, prose(n, size), "web") for n, size in enumerate(sizes)]
+    plan = plan_mix(table(rows, DOCUMENTS), Recipe([1], budget=6 / sum(sizes)))
+    assert tuples(plan.where("copies > 0"), "size", "position", "copies") == [(7, 1, 1)]
+    assert tuples(plan, "position") == [(position + 1,) for position in range(len(sizes))]
+
+
 def test_odd_rows_are_mixed_alike_under_any_partitioning(table, large_scale_paths):
     rows = odd_documents() + [(n, prose(n, 900), "hot") for n in range(60)]
     docs, recipe = with_clashing_columns(table(rows, DOCUMENTS)), Recipe((5, 2, 1), block_rows=2, min_shards=4)
