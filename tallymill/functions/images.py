@@ -36,7 +36,7 @@ def png_descriptor(content: Column) -> Column:
 
 
 def decode_png(content: bytes) -> np.ndarray | None:
-    """Brightness from 0 to 1 by row and column. ``None`` unless it is a whole 8-bit PNG without palette or interlacing."""
+    """Each pixel's brightness from 0 to 1. ``None`` unless it is a whole 8-bit PNG without palette or interlacing."""
     if not content.startswith(SIGNATURE) or len(content) < 33:
         return None
     width, height, bits, colour_type, _, _, interlaced = struct.unpack_from(">IIBBBBB", content, 16)

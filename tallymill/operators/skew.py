@@ -34,11 +34,11 @@ def spread_join(
     key_rows: str | None = None,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, without sending a hot key to a single task.
+    """Join ``rows`` to a table with one or a few rows per key, without sending a hot key to a single task.
 
     A small ``other`` is broadcast. Spark takes an aggregate to be about as large as its input, so one that looks
     too large is first written out and measured. If it really is large, each hot key's rows are dealt over several
-    salts and its one partner is copied to all of them.
+    salts and its partners are copied to all of them.
 
     Hot keys are found by counting ``rows``, or ``key_source`` if a cheaper table has the same keys. ``key_rows``
     saves the count by naming a column of ``other`` that tells roughly how many rows have the key.

@@ -27,7 +27,7 @@ from tallymill.plans.churn.training_sets import (
     churn_examples,
     labelled_customers,
 )
-from tallymill.sources.catalog import lookup_table
+from tallymill.sources.catalog import lookup_table, read_table
 from tallymill.sources.sinks import JobOutput
 
 METHODS = ("none", "weights", "upsample", "downsample")
@@ -89,7 +89,8 @@ def churn_scoring(
     store = JobOutput(spark, "churn_model", model_dir or output.folder)
     if not store.has_model(MODEL):
         churn_model(spark, data_dir, output_dir=store.folder)
-    return output.table("risks", score_customers(store.load_model(MODEL), read_table(spark, data_dir, "account_holders")))
+    customers = read_table(spark, data_dir, "account_holders")
+    return output.table("risks", score_customers(store.load_model(MODEL), customers))
 
 
 def churn_roc_curve(

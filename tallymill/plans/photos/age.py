@@ -21,7 +21,7 @@ from tallymill.operators.sampling import TRAIN_TEST, random_split
 from tallymill.operators.skew import use_all_cores
 from tallymill.parallel import concurrently
 from tallymill.sources.catalog import read_table
-from tallymill.sources.files import read_labelled_files
+from tallymill.sources.files import pair_with_labels, read_labelled_files
 from tallymill.sources.sinks import JobOutput
 from tallymill.sources.workspace import checkpoint
 

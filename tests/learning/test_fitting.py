@@ -67,7 +67,8 @@ def test_missing_and_unseen_values_are_encoded(table):
 
 @pytest.mark.parametrize("family", ["linear", "tree"])
 def test_the_rarest_of_many_levels_moves_a_prediction(spark, family):
-    rows = spark.range(1500).selectExpr("id", "0 AS a", "if(id < 3, 'hamlet', string(id % 249)) AS c", "'train' AS split")
+    level = "if(id < 3, 'hamlet', string(id % 249)) AS c"
+    rows = spark.range(1500).selectExpr("id", "0 AS a", level, "'train' AS split")
     examples = prepare_examples(rows.selectExpr("*", "if(id < 3, 90, 10) AS y"), ["id"], "y", FeatureSpec(["a"], ["c"]))
     model = fit(regressor(family, **({"regParam": 1e-3} if family == "linear" else {"maxDepth": 1})), examples.train)
     predicted = model.transform(examples.rows).select(F.col("c") == "hamlet", F.round("prediction")).distinct()

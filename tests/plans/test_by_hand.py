@@ -62,7 +62,8 @@ def test_the_daily_load_reduces_its_events_by_hashing(spark):
 def test_an_outage_is_an_alert_in_the_replay(spark, tmp_path):
     data = write_logs(tmp_path, views=[(1, bucket / 96) for bucket in (0, 1, 2, 3, 4, 6)])
     outage = app.alert_replay(spark, data).where("minute(bucket_start) = 15 AND hour(bucket_start) = 1")
-    expected = [("ctr", None, 0.0, False), ("likes", 0.0, 0.0, False), ("users", 0.0, 1.0, True), ("views", 0.0, 1.0, True)]
+    quiet = [("ctr", None, 0.0, False), ("likes", 0.0, 0.0, False)]
+    expected = [*quiet, ("users", 0.0, 1.0, True), ("views", 0.0, 1.0, True)]
     assert_rows(outage.select("metric", "value", "low", "is_alert"), expected)
 
 
@@ -96,14 +97,16 @@ def test_idle_services_and_empty_sessions(spark, tmp_path):
     write_table(tmp_path, "subscribers", [{"user_id": user} for user in (1, 2)])
     used = [Decimal("0.09"), Decimal("0.10"), None, Decimal(5)]
     sessions = [{"record_id": n, "user_id": 1, "kind": "internet", "mb_used": mb} for n, mb in enumerate(used)]
-    data = write_table(tmp_path, "usage_records", sessions + sessions[:1] + [{**sessions[0], "record_id": 9, "user_id": 3}])
+    resent, strangers = sessions[0], {**sessions[0], "record_id": 9, "user_id": 3}
+    data = write_table(tmp_path, "usage_records", [*sessions, resent, strangers])
     idle = [(1, "call"), (1, "message"), (2, "any"), (2, "call"), (2, "internet"), (2, "message")]
     assert tuples(telecom.idle_subscribers(spark, data), "user_id", "service") == idle
     assert_rows(telecom.empty_session_share(spark, data), [(1, 4, 1, 25.0), (2, 0, 0, 0.0)])
 
 
 def test_a_record_on_the_same_day_is_no_step_back(spark, tmp_path):
-    records = [{"record_id": n, "user_id": n // 4, "usage_date": april(day)} for n, day in enumerate([3, 1, 2, 1, 5, 5])]
+    days = [3, 1, 2, 1, 5, 5]
+    records = [{"record_id": n, "user_id": n // 4, "usage_date": april(day)} for n, day in enumerate(days)]
     checked = telecom.usage_order_check(spark, write_table(tmp_path, "usage_records", records * 2))
     assert_rows(checked, [(0, 4, 2, False), (1, 2, 0, True)])
 

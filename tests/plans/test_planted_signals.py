@@ -105,7 +105,8 @@ def test_the_forecast_search_trains_on_the_past_and_finds_that_stumps_are_too_sh
 
 
 def test_a_grid_of_several_settings_finds_the_only_one_that_fits_a_few_dear_flats(spark, tmp_path):
-    ads = [{"row_no": i, "floor_no": i, "rooms": int(i % 20 == 0), "last_price": 1e6 + 1e6 * (i % 20 == 0)} for i in range(400)]
+    sizes = ([2] + [1] * 19) * 20
+    ads = [{"row_no": i, "floor_no": i, "rooms": rooms, "last_price": 1e6 * rooms} for i, rooms in enumerate(sizes)]
     grid = {"minInstancesPerNode": [100, 2], "minInfoGain": [1e15, 0.0]}
     found = realty.price_grid_search(spark, write_table(tmp_path, "listings", ads), [1, 2], grid)
     assert found.count() == 8 and tuple(found.where("is_best").first())[:3] == (1, 2, 0.0)

@@ -63,7 +63,8 @@ def test_the_saved_model_values_raw_ads_as_the_job_did(spark, rough_tables, tmp_
     priced = realty.listing_price_model(spark, rough_tables, output_dir=str(tmp_path))
     valued = realty.listing_price_scoring(spark, rough_tables, str(tmp_path), str(tmp_path))
     assert set(tuples(priced, "row_no", "model", "prediction")) < set(tuples(valued, "row_no", "model", "prediction"))
-    assert read_report(tmp_path, "scoring_time")[0]["n_rows"] == len(pd.read_parquet(f"{rough_tables}/listings.parquet"))
+    (timing,) = read_report(tmp_path, "scoring_time")
+    assert timing["n_rows"] == len(pd.read_parquet(f"{rough_tables}/listings.parquet")) and timing["seconds"] > 0
 
     ads = [{"row_no": n, "locality_name": "Newtown", "last_price": price} for n, price in enumerate([None, 0.0, 5.0])]
     new = realty.listing_price_scoring(spark, write_table(tmp_path, "listings", ads), str(tmp_path)).toPandas()
