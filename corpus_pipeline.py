@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.cli import main
 from tallymill.functions.names import columns
 from tallymill.llm.line_dedup import remove_boilerplate_lines
 from tallymill.llm.mixing import Recipe, mix_sources
@@ -71,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _as_documents(cleaned: DataFrame, docs: DataFrame) -> DataFrame:
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*columns(docs.columns))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

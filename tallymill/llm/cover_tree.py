@@ -74,7 +74,13 @@ class DualTreeSearch:
     """
 
     def __init__(
-        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        ids: np.ndarray,
+        points: np.ndarray,
+        k: int,
     ):
         # Doubles multiply far faster than integers, and are as exact while every sum stays below 2^53.
         largest = np.prod([np.linalg.norm(side.astype(float), axis=1).max() for side in (queries, points)])
@@ -111,7 +117,8 @@ class DualTreeSearch:
     def _compare(self, rows: np.ndarray, points: np.ndarray) -> None:
         products, k = (self.queries[rows] @ self.points[points].T).astype(np.int64), self.scores.shape[1]
         self.n_products += products.size
-        row, point = np.nonzero((products >= self.floors[rows, None]) & (self.query_ids[rows, None] != self.ids[points]))
+        is_other = self.query_ids[rows, None] != self.ids[points]
+        row, point = np.nonzero((products >= self.floors[rows, None]) & is_other)
         owners = np.concatenate([np.repeat(np.arange(len(rows)), k), row])
         scores = np.concatenate([self.scores[rows].ravel(), products[row, point]])
         found = np.concatenate([self.found[rows].ravel(), self.ids[points[point]]])

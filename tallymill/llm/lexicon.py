@@ -93,17 +93,21 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts per stem: the toxic texts that have it, and its uses in either class."""
     for batch in batches:
         for label in (0, 1):
-            for texts in slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                words = Words.of(texts)
-                owners = words.owners()
-                for stems in _stems(plain_forms(words.vocabulary)[0]):
-                    encoded = stems.dictionary_encode("encode")
-                    width = len(encoded.dictionary)
-                    pairs, uses = np.unique(owners * width + encoded.indices.to_numpy()[words.codes], return_counts=True)
-                    n_texts = np.bincount(pairs % width, minlength=width)
-                    n_uses = np.bincount(pairs % width, np.minimum(uses, MAX_USES_PER_TEXT), width).astype(np.int64)
-                    counts = {"texts": n_texts * label, "toxic": n_uses * label, "clean": n_uses * (1 - label)}
-                    yield pa.record_batch({"stem": encoded.dictionary, **counts}).drop_null()
+            for stems, n_texts, n_uses in _stem_counts(batch["text"].filter(pc.equal(batch["label"], label))):
+                counts = {"texts": n_texts * label, "toxic": n_uses * label, "clean": n_uses * (1 - label)}
+                yield pa.record_batch({"stem": stems, **counts}).drop_null()
+
+
+def _stem_counts(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Stems, how many texts use each, and how often. A text that repeats one endlessly counts only a few times."""
+    for words in map(Words.of, slices(texts)):
+        owners = words.owners()
+        for stems in _stems(plain_forms(words.vocabulary)[0]):
+            encoded = stems.dictionary_encode("encode")
+            width = len(encoded.dictionary)
+            pairs, uses = np.unique(owners * width + encoded.indices.to_numpy()[words.codes], return_counts=True)
+            n_uses = np.bincount(pairs % width, np.minimum(uses, MAX_USES_PER_TEXT), width).astype(np.int64)
+            yield encoded.dictionary, np.bincount(pairs % width, minlength=width), n_uses
 
 
 def _votes(texts: pa.Array, candidates: Lexicon) -> pa.Array:

@@ -21,6 +21,19 @@ from tallymill.llm.toxicity import fit_toxicity
 from tallymill.llm.vector_search import quantise, top_inner_products
 from tallymill.sources.catalog import read_table
 
+__all__ = [
+    "boilerplate_free_texts",
+    "closest_embeddings",
+    "document_languages",
+    "near_duplicate_report",
+    "packing_layout",
+    "page_texts",
+    "quality_verdicts",
+    "secret_report",
+    "source_mix",
+    "toxicity_scores",
+]
+
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -69,7 +82,7 @@ def source_mix(spark: SparkSession, data_dir: str, weights: tuple[float, ...] =
 
 def closest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50) -> DataFrame:
     """Find for every 50th embedding the others with the highest inner products, in steps of 1/256 per component."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantise(F.col("embedding"), 256).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", quantise(F.col("embedding"), 256))
     return top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 
 
@@ -106,7 +119,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.collect_set(F.when(wanted, F.struct(F.col(start).alias("start"), order, "end", kind.alias("kind"))))
 
     def listed(found: Column) -> Column:
-        texts = F.transform(F.sort_array(found), lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        texts = F.transform(F.sort_array(found), lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
@@ -127,7 +140,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_report(spark: SparkSession, data_dir: str, shingle_words: int = 3, min_percent: int = 85) -> DataFrame:
+def near_duplicate_report(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, min_percent: int = 85
+) -> DataFrame:
     """Group the documents that are near copies of each other, and keep the one with the smallest id."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Likeness(shingle_words, min_percent))
 

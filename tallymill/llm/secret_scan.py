@@ -75,7 +75,9 @@ def scan_secrets(
 
     repositories = candidates.groupBy("fingerprint", "owner", "repository").count()
     spread = repositories.groupBy("fingerprint").agg(
-        F.count("*").alias("n_repositories"), F.count_distinct("owner").alias("n_owners"), F.sum("count").alias("n_rows")
+        F.count("*").alias("n_repositories"),
+        F.count_distinct("owner").alias("n_owners"),
+        F.sum("count").alias("n_rows"),
     )
     owners = F.col("n_owners")
     widespread = (owners >= example_owners) | ((owners > 1) & (F.col("n_repositories") >= example_repositories))

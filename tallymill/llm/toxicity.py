@@ -22,8 +22,8 @@ from tallymill.sources.workspace import scratch_table
 
 # Common English words of abuse. Other words and languages are learned from the labels.
 WORD_LISTS = {
-    "insult": """clown creep cretin disgusting dumb fool freak garbage idiot idiots imbecile jerk liar loser losers moron
-        morons pathetic scum scumbag stupid trash ugly useless vermin worthless""".split(),
+    "insult": """clown creep cretin disgusting dumb fool freak garbage idiot idiots imbecile jerk liar loser losers
+        moron morons pathetic scum scumbag stupid trash ugly useless vermin worthless""".split(),
     "profanity": "arse ass asshole bastard bitch bullshit crap damn dick fuck fucker fucking piss prick shit".split(),
     "threat": "choke destroy hate hurt kill murder punch shoot stab strangle".split(),
 }
@@ -134,7 +134,8 @@ def text_signals(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     capitals = pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False) & (letters > 1)
     exclamations = pc.count_substring(words.vocabulary, "!").to_numpy()
     punctuation = np.maximum(pc.utf8_length(words.vocabulary).to_numpy() - letters, 0)
-    traits = [*listed, weight > 0, weight, abusive, abusive & masked, second_person, capitals, exclamations, punctuation]
+    lexical = [*listed, weight > 0, weight, abusive, abusive & masked, second_person]
+    totals = map(words.totals, [*lexical, capitals, exclamations, punctuation, masked])
 
     hits = np.flatnonzero(abusive[words.codes])
     hit_offsets = np.searchsorted(hits, words.offsets)
@@ -148,7 +149,7 @@ def text_signals(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
 
     aimed = reduce_runs(around_hits(second_person, AIM_WORDS, AIM_WORDS) > 0, hit_offsets)
     peak = reduce_runs(around_hits(abusive, 0, PASSAGE_WORDS - 1), hit_offsets, np.maximum)
-    rates = np.column_stack([*map(words.totals, [*traits, masked]), aimed]) / np.maximum(words.counts(), 1)[:, None]
+    rates = np.column_stack([*totals, aimed]) / np.maximum(words.counts(), 1)[:, None]
     return np.column_stack([rates, peak, np.diff(hit_offsets), words.counts()])
 
 

@@ -9,6 +9,7 @@ continue inside the tasks.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -40,7 +41,12 @@ def quantise(vector: Column, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int, key: str = "vec_id", vector: str = "vector", tile_rows: int | None = None
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    key: str = "vec_id",
+    vector: str = "vector",
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """For each query, the ``k`` rows of ``data`` with other ids whose integer vectors score highest with its own.
 
@@ -113,10 +119,10 @@ def _tiles(
     tile_rows: int,
 ) -> DataFrame:
     """Cut each cell's data into blocks and its visitors into waves, by id, so that a crowded cell makes more tiles."""
-    visitors = dict.fromkeys(nodes, 0)
+    visitors = Counter()
     for cell, host in routes:
         visitors[host] += groups[cell].n
-    sizes = [(host, math.ceil(nodes[host].n / tile_rows), math.ceil(n / tile_rows)) for host, n in visitors.items() if n]
+    sizes = [(host, math.ceil(nodes[host].n / tile_rows), math.ceil(n / tile_rows)) for host, n in visitors.items()]
     hosts = F.broadcast(lookup_table(data.sparkSession, sizes, "host long, blocks long, waves long"))
     visits = queries.join(F.broadcast(lookup_table(data.sparkSession, routes, "cell long, host long")), "cell")
     blocks, waves = (F.explode(F.sequence(F.lit(0), F.col(count) - 1)) for count in ("blocks", "waves"))

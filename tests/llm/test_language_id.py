@@ -38,8 +38,9 @@ def model(spark):
 
 
 def test_whole_texts_decide_and_doubt_is_flagged(table, model):
-    texts = [prose(900, 8, ALPHABETS["el"]).upper(), prose(1, 3_000, "abcdefgh") + " " + prose(2, 30_000, "efghijkl"), "ж"]
-    found = identify_languages(table(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    misleading_start = prose(1, 3_000, ALPHABETS["aa"]) + " " + prose(2, 30_000, ALPHABETS["bb"])
+    texts = [prose(900, 8, ALPHABETS["el"]).upper(), misleading_start, "ж"]
+    found = sorted(identify_languages(table(enumerate(texts), "doc_id long, text string"), model).collect())
     assert model.languages == ["aa", "bb", "el"]
     assert [(row.lang_pred, row.ambiguous) for row in found[:2]] == [("el", False), ("bb", False)]
     assert found[2].ambiguous and found[2].score < 0.6 and found[2].runner_up not in (None, found[2].lang_pred)

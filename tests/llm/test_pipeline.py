@@ -1,7 +1,7 @@
 import pandas as pd
 import pytest
 
-import corpus_pipeline
+from corpus_pipeline import STAGES, run
 from tallymill.sources.catalog import SCHEMAS
 from tests.llm.corpora import odd_documents, prose, with_clashing_columns
 from tests.support import write_table
@@ -12,8 +12,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     texts |= {30: "too short", 31: "again and " * 60, 32: None, 33: texts[0], 34: texts[1] + " more"}
     texts |= {n: f"{prose(n, 120)}\nSubscribe to our letter" for n in range(40, 44)}
     docs = [{"doc_id": n, "text": text, "source": "b" if 20 <= n < 30 else "a"} for n, text in texts.items()]
-    pieces = corpus_pipeline.run(spark, write_table(tmp_path, "documents", docs), str(tmp_path / "out")).toPandas()
-    quality, lines, distinct, mixed = (pd.read_parquet(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:4])
+    pieces = run(spark, write_table(tmp_path, "documents", docs), str(tmp_path / "out")).toPandas()
+    quality, lines, distinct, mixed, _ = (pd.read_parquet(tmp_path / "out" / name) for name, _ in STAGES)
 
     assert set(quality.doc_id) == set(lines.doc_id) == set(texts) - {30, 31, 32}
     assert quality.text.str.contains("Subscribe").sum() == 4 and not lines.text.str.contains("Subscribe").any()
@@ -24,7 +24,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert all(list(stage) == ["doc_id", "text", "lang", "source", "n_chars"] for stage in (quality, distinct, mixed))
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+@pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_every_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, table, name, stage):
     rows = [(key, text, None, source, None) for key, text, source in odd_documents()]
     docs = with_clashing_columns(table(rows, SCHEMAS["documents"]))

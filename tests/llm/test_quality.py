@@ -30,8 +30,8 @@ def test_odd_rows_limits_and_clashing_columns(table, large_scale_paths):
     texts = [prose(2, 49), prose(3, 50), half + prose(4, 30), half + prose(5, 29), "a a a a", "x\n \nx\n \nx \nx"]
     rows = odd_documents() + [(number, text, "web") for number, text in enumerate(texts)]
     docs = with_clashing_columns(table(rows, DOCUMENTS))
-    verdicts = judge_documents(docs)
-    assert_rows(verdicts.select("doc_id", *MEASURES, "base_failed"), [(key, *brute_force(text)) for key, text, _ in rows])
+    verdicts = judge_documents(docs).select("doc_id", *MEASURES, "base_failed")
+    assert_rows(verdicts, [(key, *brute_force(text)) for key, text, _ in rows])
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text", "source"), [row for row in rows if not brute_force(row[1])[-1]])

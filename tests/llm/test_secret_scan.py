@@ -8,7 +8,7 @@ from tallymill.llm.secret_scan import scan_secrets
 from tests.llm.corpora import DOCUMENTS, odd_documents, runs_no_python, with_clashing_columns
 from tests.support import assert_rows, plan_of, run_sql, tables_at, tuples, write_table
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def brute_force(text):
@@ -17,8 +17,8 @@ def brute_force(text):
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20],
         "hex": [match for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24],
     }
-    spans = sorted((m.start(), order, f"{kind}:{m.start()}:{m.end()}") for order, kind in enumerate(found) for m in found[kind])
-    return [len(matches) for matches in found.values()], [span for *_, span in spans]
+    spans = sorted(((kind, *match.span()) for kind in found for match in found[kind]), key=lambda span: span[1])
+    return [len(matches) for matches in found.values()], [":".join(map(str, span)) for span in spans]
 
 
 def assert_reported(spark, data):
