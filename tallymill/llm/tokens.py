@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymill.llm.words import Words, lists, offsets_of, records, slices
+from tallymill.llm.words import Words, lists, matching, offsets_of, records, slices
 
 # Ids are stored as bytes, which Spark moves far faster than arrays, and which a data loader can map directly.
 TOKEN = np.dtype("<u4")
@@ -21,6 +21,8 @@ TOKEN = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 _SPACING_SAMPLE = " It's 12  o'clock,\tsaid\r\nthe\vcafé\f. \n\n"
+_PROSE_SAMPLE = "The McCoy, I. Ok, TOKENISERS. Déjà, x."
+_PLAIN_WORD = r"^\pL+[.,]?$"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -53,12 +55,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
 
 
 class Encoder:
-    """Gives a tokenizer's ids for many texts. If white space only parts its words, each word is tokenised once."""
+    """Gives a tokenizer's ids for many texts. If white space only parts its words, each word is tokenised once.
+
+    If it also ignores case and parts words from punctuation, ``Word``, ``word,`` and ``word.`` share that work.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         by_word = tokenizer.encode(_SPACING_SAMPLE.split(), is_pretokenized=True, add_special_tokens=False)
         self.ignores_spacing = by_word.ids == self._ids(_SPACING_SAMPLE).tolist()
+        simplified = " ".join(_simplified(pa.array(_PROSE_SAMPLE.split())).tolist())
+        self.ignores_style = self._ids(simplified).tolist() == self._ids(_PROSE_SAMPLE).tolist()
         self.words, self.spellings = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,14 +74,17 @@ class Encoder:
             ids = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(ids), offsets_of([len(own) for own in ids])
         words = Words.of(texts)
-        spelled = self._spell(words.vocabulary.cast(pa.string())).take(words.codes)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.offsets].astype(np.int64)
+        parts = Words.of(_simplified(words.vocabulary) if self.ignores_style else words.vocabulary)
+        spellings = lists(*_joined(self._spell(parts.vocabulary.cast(pa.string())), parts))
+        return _joined(spellings, words)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN)
 
     def _spell(self, vocabulary: pa.Array) -> pa.ListArray:
-        places = pc.index_in(vocabulary, self.words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument, which is the far smaller one this way round.
+        found, places = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy(), np.full(len(vocabulary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
         learned = [self._tokenise(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
@@ -89,6 +99,18 @@ class Encoder:
         return lists(np.array(encoding.ids, TOKEN), offsets_of(lengths))
 
 
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words with A to Z in lower case, and with a space before a final comma or full stop."""
+    parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ",", " ,"), ".", " .")
+    return pc.if_else(matching(words, _PLAIN_WORD), parted, words)
+
+
+def _joined(spellings: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Given the ids of each entry of the vocabulary, those of all texts end to end, and the offsets between them."""
+    spelled = spellings.take(words.codes)
+    return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.offsets].astype(np.int64)
+
+
 def _cut(ids: np.ndarray, offsets: np.ndarray, end_id: int, max_tokens: int) -> pa.Array:
     ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
     n_pieces = -(-sizes // max_tokens)
