@@ -25,6 +25,7 @@ MIN_RATE_RATIO = 5.0
 MIN_EVIDENCE = 20.0
 MAX_USES_PER_TEXT = 4
 VOTES_PER_TEXT = 3
+MIN_VOTE_SHARE = 0.2
 
 # Signs and digits that stand for letters, and spellings that hide a word: such a sign, or a drawn-out letter.
 LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
@@ -57,7 +58,7 @@ def learn_lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
     """The stems that tell the ``text`` of rows with ``label`` 1 from the others, ``max_stems`` of them at most.
 
     Many near copies of one toxic text make all its words look toxic. So each toxic text then votes for its few best
-    attested stems, and only those with several votes stay.
+    attested stems, and a stem stays only if a fair share of the texts that have it vote for it.
     """
     tallies = examples.select("text", "label").mapInArrow(_tally, "stem string, texts long, toxic long, clean long")
     counts = scratch_table(tallies.groupBy("stem").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:])))
@@ -72,12 +73,14 @@ def learn_lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
     evidence = surprise(F.col("toxic"), all_toxic) + surprise(F.col("clean"), all_clean)
     ratio = F.col("toxic") / all_toxic * all_clean / (F.col("clean") + 1)
     telling = counts.where((F.col("texts") >= MIN_TEXTS) & (ratio >= MIN_RATE_RATIO) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), F.length("stem").desc(), "stem").select("stem", F.ln(ratio)).take(max_stems)
-    candidates = Lexicon([stem for stem, _ in best], [weight for _, weight in best])
+    best = telling.orderBy(evidence.desc(), F.length("stem").desc(), "stem")
+    best = best.select("stem", "texts", F.ln(ratio).alias("weight")).take(max_stems)
+    candidates = Lexicon([row.stem for row in best], [row.weight for row in best])
 
     choices = per_text(lambda texts: _votes(texts, candidates), F.col("text"), "array<long>")
     votes = examples.where("label = 1").select(choices.alias("choices")).select(F.explode("choices").alias("place"))
-    elected = sorted(row.place for row in votes.groupBy("place").count().where("count > 1").collect())
+    polled = sorted(votes.groupBy("place").count().where("count > 1").collect())
+    elected = [place for place, n_votes in polled if n_votes >= MIN_VOTE_SHARE * best[place].texts]
     return Lexicon([candidates.stems[place] for place in elected], [candidates.weights[place] for place in elected])
 
 
