@@ -6,8 +6,8 @@ No bucket is capped and none is expanded into pairs:
 2. Each document that shares a bucket goes to one block of bounded size, with others whose lowest bucket mate is the
    same. Blocks are searched in full. A few members of a family visit all its blocks and tie them together, so even a
    huge family costs time in proportion to its size.
-3. Where a bucket still spans both blocks and components, its blocks meet two at a time. Sketches go first, and only
-   the documents they cannot rule out are followed by their texts.
+3. Where a bucket still spans both blocks and components, its members form new blocks, which meet two at a time.
+   Sketches go first, and only the documents they cannot rule out are followed by their texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import columns
@@ -80,16 +80,18 @@ def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness, block_doc
         return tiles.join(candidate_texts, "id").groupBy("tile").applyInArrow(confirm, "id long, root long")
 
     members = scratch_table(_shared_buckets(sets))
-    candidates = scratch_table(_in_blocks(members, sets, block_documents))
+    families = members.groupBy("id").agg(F.min("leader").alias("family")).join(sets, "id")
+    candidates = scratch_table(_in_blocks(families, block_documents).drop("set_hash", "n"))
     candidate_texts = scratch_table(texts.join(candidates.select("id"), "id", "left_semi").distinct())
 
-    home_tiles = candidates.select(F.explode("visited").alias("tile"), "id", "bands", "sketch")
-    known = connected_components(links(home_tiles.withColumn("root", F.col("id"))))
-    states = candidates.join(known, "id", "left").select("id", "block", F.coalesce("root", "id").alias("root"))
-    meetings = _meetings(members.select("bucket", "id").join(states, "id"))
-    tiles = meetings.join(candidates.select("id", "bands", "sketch"), "id")
+    home_tiles = candidates.select(_home_blocks().alias("tile"), "id", "bands", "sketch", F.col("id").alias("root"))
+    known = connected_components(links(home_tiles))
+    unsettled = scratch_table(_unsettled(members, candidates, known))
+    if unsettled.isEmpty():
+        return known
+    tiles = _meetings(unsettled, block_documents).join(candidates.select("id", "bands", "sketch"), "id")
     further = scratch_table(links(tiles.groupBy("tile").applyInArrow(screen, tiles.schema.toNullable())))
-    return connected_components(known.union(further)) if further.count() else known
+    return known if further.isEmpty() else connected_components(known.union(further))
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
@@ -99,37 +101,52 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     return spread_join(members, buckets, ["bucket"], "inner", key_rows="n").drop("n")
 
 
-def _in_blocks(members: DataFrame, sets: DataFrame, block_documents: int) -> DataFrame:
-    """Each candidate's signature with its own ``block``, and the blocks it is sent to as ``visited``."""
-    candidates = members.groupBy("id").agg(F.min("leader").alias("family")).join(sets, "id")
-    room = F.greatest(F.col("n_shingles") / SHINGLES_PER_DOCUMENT, F.lit(1))
-    families = candidates.groupBy("family").agg(
-        F.count("*").alias("n_members"), F.ceil(F.sum(F.ceil(room)) / block_documents).alias("n_blocks")
+def _in_blocks(documents: DataFrame, block_documents: int) -> DataFrame:
+    """Deal the ``n_members`` of each ``family`` over ``n_blocks`` of bounded size, and add each one's ``block``."""
+    room = F.ceil(F.col("n_shingles") / SHINGLES_PER_DOCUMENT)
+    families = documents.groupBy("family").agg(
+        F.count("*").alias("n_members"), F.ceil(F.sum(room) / block_documents).alias("n_blocks")
     )
-    block = F.xxhash64("family", F.pmod(F.xxhash64("id"), "n_blocks"))
+    sized = spread_join(documents, families, ["family"], "inner", key_rows="n_members")
+    return sized.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("id"), "n_blocks")))
+
+
+def _home_blocks() -> Column:
+    """A document's own block or, for a few visitors, each block of its family."""
     all_blocks = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda number: F.xxhash64("family", number))
     visits = F.pmod(F.xxhash64("family", "id"), "n_members") < VISITORS
-    visited = F.when(visits, all_blocks).otherwise(F.array(block))
-    sized = spread_join(candidates, families, ["family"], "inner", key_rows="n_members")
-    return sized.select("id", "bands", "sketch", block.alias("block"), visited.alias("visited"))
+    return F.explode(F.when(visits, all_blocks).otherwise(F.array("block")))
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """``tile``, ``id`` and ``root``, such that any two bucket mates of different blocks and roots share a tile.
-
-    One of two such mates must lie outside the bucket's main component, so only blocks with such strays are visited
-    by all. The main component is that of a random member, which is most likely the largest.
-    """
-    members = scratch_table(members)
+def _unsettled(members: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of buckets that span both blocks and components. A stray lies outside the largest of those."""
+    sized = spread_join(known, known.groupBy("root").agg(F.count("*").alias("linked")), ["root"], key_rows="linked")
+    states = candidates.join(sized, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    states = states.select("id", "n_shingles", "family", "block", "root", "linked")
+    members = scratch_table(members.select("bucket", "id").join(states, "id"))
     buckets = members.groupBy("bucket").agg(
         ((F.min("root") < F.max("root")) & (F.min("block") < F.max("block"))).alias("is_open"),
-        F.min_by("root", F.xxhash64("id")).alias("main"),
+        F.max(F.struct("linked", "root"))["root"].alias("main"),
+        F.min("family").alias("clan"),
         F.count("*").alias("n"),
     )
-    unsettled = spread_join(members, buckets.where("is_open"), ["bucket"], "inner", key_rows="n")
-    unsettled = scratch_table(unsettled.selectExpr("bucket", "id", "root", "block", "root != main AS is_stray"))
-    welcomes = F.when(F.col("is_stray"), F.lit([True, False])).otherwise(F.lit([True]))
-    hosts = unsettled.select("bucket", F.col("block").alias("host"), F.explode(welcomes).alias("is_stray")).distinct()
-    visits = spread_join(unsettled, hosts, ["bucket", "is_stray"], "inner").where("block != host")
-    tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
-    return visits.select(tile.alias("tile"), "id", "root").distinct()
+    found = spread_join(members, buckets.where("is_open"), ["bucket"], "inner", key_rows="n")
+    return found.selectExpr("bucket", "id", "n_shingles", "clan", "root", "root != main AS is_stray")
+
+
+def _meetings(unsettled: DataFrame, block_documents: int) -> DataFrame:
+    """``tile``, ``id`` and ``root``, such that any two bucket mates of different roots share a tile.
+
+    One of two such mates is a stray. Families that share buckets are pooled, and their strays gathered in blocks of
+    their own, so that the other members travel once per block of strays and never to meet each other.
+    """
+    family = F.xxhash64(F.min("clan"), F.bool_or("is_stray")).alias("family")
+    documents = unsettled.groupBy("id", "n_shingles", "root").agg(family)
+    documents = scratch_table(_in_blocks(documents, block_documents))
+    placed = unsettled.join(documents.select("id", "block"), "id")
+    present = scratch_table(placed.groupBy("bucket", "block").agg(F.bool_or("is_stray").alias("has_strays")))
+    hosts = present.where("has_strays").select("bucket", F.col("block").alias("host"))
+    pair = F.array_distinct(F.sort_array(F.array("block", "host"))).alias("pair")
+    pairs = spread_join(present, hosts, ["bucket"], "inner").select(pair).distinct()
+    seats = pairs.select(F.xxhash64("pair").alias("tile"), F.explode("pair").alias("block"))
+    return spread_join(seats, documents.select("block", "id", "root"), ["block"], "inner").drop("block")
