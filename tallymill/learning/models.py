@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -43,12 +44,13 @@ CLASSIFIERS = {
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Boosting has stopped improving when a round lowers the watched error by less than this share per unit of step size.
-MIN_GAIN_PER_STEP = 1e-3
+# A classifier needs a higher bar, since its loss goes on falling while it only grows surer of the same answers.
+MIN_GAIN, MIN_CLASSIFIER_GAIN = 1e-3, 5e-2
 
 
-def boosting(rate: float, max_rounds: int = 1000, **settings: Any) -> dict[str, Any]:
+def boosting(rate: float, max_rounds: int = 1000, min_gain: float = MIN_GAIN, **settings: Any) -> dict[str, Any]:
     """Settings for boosted trees that go on until the error on the ``WATCHED`` rows stops falling."""
-    stopping = {"validationIndicatorCol": WATCHED, "validationTol": rate * MIN_GAIN_PER_STEP}
+    stopping = {"validationIndicatorCol": WATCHED, "validationTol": rate * min_gain}
     return {"stepSize": rate, "maxIter": max_rounds, **stopping, **settings}
 
 
@@ -101,7 +103,8 @@ def fit(estimator: Estimator, rows: DataFrame) -> Transformer:
         rows = _with_both_sides(rows)
     if isinstance(estimator, GBTRegressor) and estimator.getLossType() == "absolute":
         # MLlib moves a prediction by at most the step size per round, so the target has to be in units of its spread.
-        unit = float(f"{rows.agg(F.stddev_pop(TARGET)).first()[0] or 1:.3g}")
+        # A power of two converts without rounding.
+        unit = 2.0 ** round(math.log2(rows.agg(F.stddev_pop(TARGET)).first()[0] or 1))
         return MedianBoosting(estimator.fit(rows.withColumn(TARGET, F.col(TARGET) / unit)), unit)
     return estimator.fit(rows)
 

@@ -24,10 +24,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs spend their time generating and compiling code, unless that is kept and done quickly.
+        # Thousands of tiny jobs spend their time generating and compiling code, unless it is kept.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("tallymill tests", "local[*]", small_tables)
     session.sparkContext.setLogLevel("ERROR")
