@@ -55,5 +55,5 @@ def test_a_grid_has_every_combination():
 def test_halving_keeps_a_third_while_the_sample_triples():
     standings = list(halving_search(range(1, 20), 100, lambda depths, _: {d: -abs(d - 6.5) for d in depths}))
     stages = [[entry for entry in standings if entry.stage == stage] for stage in (1, 2, 3)]
-    assert [(len(stage), stage[0].n_rows) for stage in stages] == [(19, 11), (7, 33), (3, 100)]
+    assert [(len(stage), stage[0].resource) for stage in stages] == [(19, 11), (7, 33), (3, 100)]
     assert [(entry.candidate, entry.kept) for entry in stages[2]] == [(6, True), (7, False), (5, False)]
