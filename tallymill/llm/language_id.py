@@ -37,13 +37,12 @@ from tallymill.llm.words import (
     scramble,
     slices,
 )
-from tallymill.parallel import map_concurrently
 from tallymill.sources.catalog import lookup_table
 from tallymill.sources.workspace import scratch_table
 
 UNDETERMINED = "und"
 MAX_GRAM = 4
-BUCKETS = 1 << 16
+BUCKETS = 1 << 14
 MAX_LANGUAGES = 1_000
 ROWS_PER_FITTING_TASK = 2_000
 
@@ -124,7 +123,7 @@ def fit_language_model(
         regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-3, fitIntercept=False, family="binomial")
         return regression.fit(vectors.withColumn("label", is_one.cast("double"))).coefficients.toArray()
 
-    weights = np.column_stack(map_concurrently(docs.sparkSession, fit_bit, code.T)).astype(np.float32)
+    weights = np.column_stack([fit_bit(bits) for bits in code.T]).astype(np.float32)
     return LanguageModel(languages, code, weights, _reliability(sample, languages, code, weights))
 
 
