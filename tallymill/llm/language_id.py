@@ -160,7 +160,8 @@ def _sample(docs: DataFrame, label: str, rows_per_language: int, seed: int) -> D
 def _reliability(sample: DataFrame, languages: list[str], code: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How often each bit is predicted rightly for each language, scaled to sum to 1 over a language's bits."""
     margins = per_text(lambda texts: matrix_rows(_margins(texts, weights)[0]), F.col("text"), "array<double>")
-    bits = sample.select("lang", margins.alias("margins")).select("lang", F.posexplode("margins").alias("bit", "margin"))
+    rated = sample.select("lang", margins.alias("margins"))
+    bits = rated.select("lang", F.posexplode("margins").alias("bit", "margin"))
     ones = np.zeros(code.shape)
     smoothed_share = (F.count_if(F.col("margin") > 0) + 0.5) / (F.count("*") + 1)
     for language, bit, share in bits.groupBy("lang", "bit").agg(smoothed_share).collect():
