@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.scratch import Scratch
 from tallymill.operators.skew import spread_join
 from tallymill.sources.workspace import scratch_table
 
@@ -17,9 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     2019). Paths halve, the links never grow in number, and each pass is stored, so a lost executor repeats only one.
     """
     links = scratch_table(links.select("id", "root"))
+    scratch = Scratch.sized_like(links)
     while True:
         parents = links.groupBy("id").agg(F.min("root").alias("parent"), F.count("*").alias("n_links"))
-        parents = scratch_table(parents)
+        parents = scratch.table(parents)
         above = parents.select(F.col("id").alias("root"), F.col("parent").alias("above"))
         lifted = spread_join(links, above, ["root"])
         unsettled = lifted.dropna(subset="above").select("id").union(parents.where("n_links > 1").select("id"))
@@ -29,4 +31,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = F.when(F.col("root") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")
         moved = ends.where(near != far).select(F.greatest(near, far).alias("id"), F.least(near, far).alias("root"))
-        links = scratch_table(moved.distinct())
+        links = scratch.table(moved.distinct())

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.names import columns
 from tallymill.llm.components import connected_components
 from tallymill.llm.odd_sketches import SIGNATURE, Likeness, signatures
+from tallymill.llm.scratch import Scratch
 from tallymill.llm.tiles import confirmed_links, plausible_rows
 from tallymill.llm.words import per_text
-from tallymill.operators.skew import spread_join
 from tallymill.sources.workspace import scratch_table
 
 BLOCK_DOCUMENTS = 500
@@ -51,12 +51,13 @@ def near_duplicate_groups(
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     common = (F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
     sets = rows.where(linkable).groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), *common)
-    sets = scratch_table(sets)
+    scratch = Scratch.sized_like(rows)
+    sets = scratch.table(sets)
 
-    components = _components(sets, texts, likeness, block_documents)
+    components = _components(sets, texts, likeness, block_documents, scratch)
     roots = sets.join(components, "id", "left").select("set_hash", "n", F.coalesce("root", "id").alias("root"))
     component = F.when(linkable, F.col("root")).otherwise(F.col("doc_id"))
-    return spread_join(rows.select("doc_id", "n_shingles", "set_hash"), roots, ["set_hash"], key_rows="n").select(
+    return scratch.join(rows.select("doc_id", "n_shingles", "set_hash"), roots, ["set_hash"], key_rows="n").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -67,7 +68,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return docs.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*columns(docs.columns))
 
 
-def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness, block_documents: int) -> DataFrame:
+def _components(
+    sets: DataFrame, texts: DataFrame, likeness: Likeness, block_documents: int, scratch: Scratch
+) -> DataFrame:
     """The ``root`` of each distinct set that is connected with a smaller id."""
 
     def screen(tile: pa.Table) -> pa.Table:
@@ -79,35 +82,35 @@ def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness, block_doc
     def links(tiles: DataFrame) -> DataFrame:
         return tiles.join(candidate_texts, "id").groupBy("tile").applyInArrow(confirm, "id long, root long")
 
-    members = scratch_table(_shared_buckets(sets))
+    members = scratch.table(_shared_buckets(sets, scratch))
     families = members.groupBy("id").agg(F.min("leader").alias("family")).join(sets, "id")
-    candidates = scratch_table(_in_blocks(families, block_documents).drop("set_hash", "n"))
+    candidates = scratch.table(_in_blocks(families, block_documents, scratch).drop("set_hash", "n"))
     candidate_texts = scratch_table(texts.join(candidates.select("id"), "id", "left_semi").distinct())
 
     home_tiles = candidates.select(_home_blocks().alias("tile"), "id", "bands", "sketch", F.col("id").alias("root"))
     known = connected_components(links(home_tiles))
-    unsettled = scratch_table(_unsettled(members, candidates, known))
+    unsettled = scratch.table(_unsettled(members, candidates, known, scratch))
     if unsettled.isEmpty():
         return known
-    tiles = _meetings(unsettled, block_documents).join(candidates.select("id", "bands", "sketch"), "id")
+    tiles = _meetings(unsettled, block_documents, scratch).join(candidates.select("id", "bands", "sketch"), "id")
     further = scratch_table(links(tiles.groupBy("tile").applyInArrow(screen, tiles.schema.toNullable())))
     return known if further.isEmpty() else connected_components(known.union(further))
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
+def _shared_buckets(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``bucket`` and ``id`` for the buckets with several members, and the smallest id there as ``leader``."""
     members = sets.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return spread_join(members, buckets, ["bucket"], "inner", key_rows="n").drop("n")
+    return scratch.join(members, buckets, ["bucket"], "inner", key_rows="n").drop("n")
 
 
-def _in_blocks(documents: DataFrame, block_documents: int) -> DataFrame:
+def _in_blocks(documents: DataFrame, block_documents: int, scratch: Scratch) -> DataFrame:
     """Deal the ``n_members`` of each ``family`` over ``n_blocks`` of bounded size, and add each one's ``block``."""
     room = F.ceil(F.col("n_shingles") / SHINGLES_PER_DOCUMENT)
     families = documents.groupBy("family").agg(
         F.count("*").alias("n_members"), F.ceil(F.sum(room) / block_documents).alias("n_blocks")
     )
-    sized = spread_join(documents, families, ["family"], "inner", key_rows="n_members")
+    sized = scratch.join(documents, families, ["family"], "inner", key_rows="n_members")
     return sized.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("id"), "n_blocks")))
 
 
@@ -118,23 +121,23 @@ def _home_blocks() -> Column:
     return F.explode(F.when(visits, all_blocks).otherwise(F.array("block")))
 
 
-def _unsettled(members: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, candidates: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets that span both blocks and components. A stray lies outside the largest of those."""
-    sized = spread_join(known, known.groupBy("root").agg(F.count("*").alias("linked")), ["root"], key_rows="linked")
+    sized = scratch.join(known, known.groupBy("root").agg(F.count("*").alias("linked")), ["root"], key_rows="linked")
     states = candidates.join(sized, "id", "left").withColumn("root", F.coalesce("root", "id"))
     states = states.select("id", "n_shingles", "family", "block", "root", "linked")
-    members = scratch_table(members.select("bucket", "id").join(states, "id"))
+    members = scratch.table(members.select("bucket", "id").join(states, "id"))
     buckets = members.groupBy("bucket").agg(
         ((F.min("root") < F.max("root")) & (F.min("block") < F.max("block"))).alias("is_open"),
         F.max(F.struct("linked", "root"))["root"].alias("main"),
         F.min("family").alias("clan"),
         F.count("*").alias("n"),
     )
-    found = spread_join(members, buckets.where("is_open"), ["bucket"], "inner", key_rows="n")
+    found = scratch.join(members, buckets.where("is_open"), ["bucket"], "inner", key_rows="n")
     return found.selectExpr("bucket", "id", "n_shingles", "clan", "root", "root != main AS is_stray")
 
 
-def _meetings(unsettled: DataFrame, block_documents: int) -> DataFrame:
+def _meetings(unsettled: DataFrame, block_documents: int, scratch: Scratch) -> DataFrame:
     """``tile``, ``id`` and ``root``, such that any two bucket mates of different roots share a tile.
 
     One of two such mates is a stray. Families that share buckets are pooled, and their strays gathered in blocks of
@@ -142,11 +145,11 @@ def _meetings(unsettled: DataFrame, block_documents: int) -> DataFrame:
     """
     family = F.xxhash64(F.min("clan"), F.bool_or("is_stray")).alias("family")
     documents = unsettled.groupBy("id", "n_shingles", "root").agg(family)
-    documents = scratch_table(_in_blocks(documents, block_documents))
+    documents = scratch.table(_in_blocks(documents, block_documents, scratch))
     placed = unsettled.join(documents.select("id", "block"), "id")
-    present = scratch_table(placed.groupBy("bucket", "block").agg(F.bool_or("is_stray").alias("has_strays")))
+    present = scratch.table(placed.groupBy("bucket", "block").agg(F.bool_or("is_stray").alias("has_strays")))
     hosts = present.where("has_strays").select("bucket", F.col("block").alias("host"))
     pair = F.array_distinct(F.sort_array(F.array("block", "host"))).alias("pair")
-    pairs = spread_join(present, hosts, ["bucket"], "inner").select(pair).distinct()
+    pairs = scratch.join(present, hosts, ["bucket"], "inner").select(pair).distinct()
     seats = pairs.select(F.xxhash64("pair").alias("tile"), F.explode("pair").alias("block"))
-    return spread_join(seats, documents.select("block", "id", "root"), ["block"], "inner").drop("block")
+    return scratch.join(seats, documents.select("block", "id", "root"), ["block"], "inner").drop("block")
