@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,6 +23,7 @@ MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 _SPACING_SAMPLE = " It's 12  o'clock,\tsaid\r\nthe\vcafé\f. \n\n"
 _PROSE_SAMPLE = "The McCoy, I. Ok, TOKENISERS. Déjà, x."
+_LOWER_CASE_SAMPLE = ["the", "tokenisers", "cannot", string.ascii_lowercase, *string.ascii_lowercase]
 _PLAIN_WORD = r"^\pL+[.,]?$"
 
 
@@ -66,6 +68,7 @@ class Encoder:
         self.ignores_spacing = by_word.ids == self._ids(_SPACING_SAMPLE).tolist()
         simplified = " ".join(_simplified(pa.array(_PROSE_SAMPLE.split())).tolist())
         self.ignores_style = self._ids(simplified).tolist() == self._ids(_PROSE_SAMPLE).tolist()
+        self.for_lower_case = _without_idle_steps(tokenizer)
         self.words, self.spellings = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,18 +88,31 @@ class Encoder:
         # Arrow hashes the second argument, which is the far smaller one this way round.
         found, places = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy(), np.full(len(vocabulary), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        learned = [self._tokenise(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
-        words, spellings = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.spellings, *learned])
+        words, spellings, is_lower_case = [self.words], [self.spellings], matching(vocabulary, "^[a-z]+$")
+        for tokenizer, suits in ((self.for_lower_case, is_lower_case), (self.tokenizer, ~is_lower_case)):
+            is_new = suits & (places < 0)
+            places[is_new] = sum(map(len, words)) + np.arange(is_new.sum())
+            words.append(vocabulary.filter(is_new))
+            spellings.extend(_tokenised(tokenizer, words[-1]))
+        words, spellings = pa.concat_arrays(words), pa.concat_arrays(spellings)
         self.words, self.spellings = words[:MAX_REMEMBERED_WORDS], spellings[:MAX_REMEMBERED_WORDS]
         return spellings.take(places)
 
-    def _tokenise(self, words: pa.Array) -> pa.ListArray:
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists(np.array(encoding.ids, TOKEN), offsets_of(lengths))
+
+def _tokenised(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        strings = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
+        yield lists(np.array(encoding.ids, TOKEN), offsets_of(lengths))
+
+
+def _without_idle_steps(tokenizer: Tokenizer) -> Tokenizer:
+    """The bare model, which is twice as fast, if the steps before it leave words of a to z as they are."""
+    bare = Tokenizer(tokenizer.model)
+    full_ids, bare_ids = (next(_tokenised(own, pa.array(_LOWER_CASE_SAMPLE))) for own in (tokenizer, bare))
+    has_added_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    return bare if full_ids == bare_ids and not has_added_words else tokenizer
 
 
 def _simplified(words: pa.Array) -> pa.Array:
