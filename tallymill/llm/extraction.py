@@ -6,15 +6,16 @@ blocks that this leaves open, mostly short ones, the label of their nearest deci
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.html_blocks import Block, page_blocks
+from tallymill.llm.html_blocks import ARTICLE, MAIN, Block, page_blocks
 from tallymill.llm.words import per_text
 
 # The commonest function words of English, German, French and Spanish.
@@ -28,6 +29,14 @@ STOP_WORDS = frozenset(
     al como con del el las lo los más no o para pero por su sus una y""".split()
 )
 SENTENCE_ENDS = tuple(".!?:\"”»)。！？")
+# What those languages put above readers' comments, with or without their number.
+DISCUSSION_HEADING = re.compile(
+    r"(?:\d+ |readers?['’]? |leave a )?(?:comments?|reply|replies|kommentare?|commentaires?|comentarios?)[ (\d):]*",
+    re.IGNORECASE,
+)
+# Furniture that sites leave unclosed, or whose name they give to a frame around the whole page.
+FRAME_WORDS = frozenset("form header menu nav sidebar".split())
+MIN_ARTICLE_SHARE = 0.2
 
 GOOD, BAD, LIKELY, OPEN = "good", "bad", "likely", "open"
 
@@ -66,14 +75,10 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     What the markup itself declares to be a menu, advert or comment is set aside first, since these may read just
     like the article.
     """
-    blocks = [block for block in page_blocks(html) if not block.setting.furniture]
+    blocks = _before_discussion(_without_furniture(page_blocks(html), rules))
     labels = [label_alone(block, rules) for block in blocks]
-    sizes = [0 if label == BAD else len(block.text) for block, label in zip(blocks, labels)]
-    in_article = sum(size for block, size in zip(blocks, sizes) if block.setting.in_article)
-    elsewhere = sum(size for size, label in zip(sizes, labels) if label == GOOD) - in_article
-    # An article element is believed unless it holds little of the page's prose, as a teaser does.
-    if in_article and 4 * in_article >= elsewhere:
-        blocks, labels = zip(*((block, label) for block, label in zip(blocks, labels) if block.setting.in_article))
+    declared = _declared_article(blocks, labels)
+    blocks, labels = list(compress(blocks, declared)), list(compress(labels, declared))
     return "\n\n".join(block.text for block, label in zip(blocks, label_in_context(blocks, labels)) if label == GOOD)
 
 
@@ -118,3 +123,49 @@ def label_in_context(blocks: Sequence[Block], labels: Sequence[str]) -> list[str
 
     sides = zip(blocks, labels, nearest(decided), reversed(nearest(decided[::-1])))
     return [label if label in (GOOD, BAD) else inherit(block, label, *around) for block, label, *around in sides]
+
+
+def _without_furniture(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """The blocks outside furniture. Where that leaves no prose, a piece that holds the headline's story is a frame."""
+    free = [block for block in blocks if not block.setting.furniture]
+    if any(label_alone(block, rules) in (GOOD, LIKELY) for block in free if not block.setting.heading):
+        return free
+    headline = None
+    for block in blocks:
+        own = block.setting
+        is_framed = own.furniture in FRAME_WORDS and (own.in_article or own.furniture == "form")
+        if own.heading == "h1":
+            headline = block
+        elif headline and is_framed and label_alone(block, rules) == GOOD:
+            unframed = (not other.setting.furniture or other.setting.piece == own.piece for other in blocks)
+            return [other for other, stays in zip(blocks, unframed) if stays or other is headline]
+    return free
+
+
+def _before_discussion(blocks: list[Block]) -> list[Block]:
+    """Cut off comments that only their heading announces: it opens a container, and no peer of it follows."""
+    end, highest_later = len(blocks), "h7"
+    for place in range(len(blocks) - 1, 0, -1):
+        text, _, own = blocks[place]
+        if own.heading and not DISCUSSION_HEADING.fullmatch(text):
+            highest_later = min(highest_later, own.heading)
+        elif "h1" < own.heading < highest_later and own.container > blocks[place - 1].setting.container:
+            end = place
+    return blocks[:end]
+
+
+def _declared_article(blocks: Sequence[Block], labels: Sequence[str]) -> list[bool]:
+    """Which blocks lie in the narrowest declared article, or all if each holds little of the prose, as teasers do.
+
+    An article that starts without a heading gets the headline just before it.
+    """
+    sizes = [0 if label == BAD else len(block.text) for block, label in zip(blocks, labels)]
+    prose = sum(size for size, label in zip(sizes, labels) if label == GOOD)
+    for scope in (ARTICLE, MAIN):
+        inside = [block.setting.scope >= scope for block in blocks]
+        if (held := sum(compress(sizes, inside))) and held >= MIN_ARTICLE_SHARE * prose:
+            first = inside.index(True)
+            if first and not blocks[first].setting.heading:
+                inside[first - 1] = blocks[first - 1].setting.heading == "h1"
+            return inside
+    return [True] * len(blocks)

@@ -20,14 +20,18 @@ FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 # Words in a class, id or role that mark page furniture, and whole names that mark the main text.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related
+    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[-_]*(?:body|content|text)")
-# Names such as "has-sidebar" or "tag-social" tell about an element without saying what it is.
-DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+TITLE_BOX_NAME = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
+# Names such as "has-sidebar" or "comments-open" tell about an element without saying what it is.
+DESCRIPTIVE_NAME = re.compile(r"^(?:has|with|no|tag|category)-|-(?:open|closed|enabled|disabled)$")
+
+# How narrowly the markup says that some text is the main one.
+PAGE, MAIN, ARTICLE = range(3)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -41,16 +45,26 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Setting(NamedTuple):
-    """What the open elements say about the text inside them. ``container`` numbers the innermost grouping element."""
+    """What the open elements say about the text inside them.
+
+    ``container`` numbers the innermost grouping element. ``furniture`` is the word that marks the outermost piece of
+    furniture, and ``piece`` numbers the innermost one.
+    """
 
     tag: str = ""
     container: int = 0
     heading: str = ""
     furniture: str = ""
-    in_article: bool = False
+    piece: int = 0
+    scope: int = PAGE
     in_link: bool = False
     unseen: bool = False
 
+    @property
+    def in_article(self) -> bool:
+        """Whether an article or main element is open."""
+        return self.scope > PAGE
+
 
 class Block(NamedTuple):
     """A paragraph, heading, cell or list item, with the share of its characters that lie in links."""
@@ -119,12 +133,13 @@ class _Page:
 def _setting_inside(outer: Setting, tag: str, attributes: str, position: int) -> Setting:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [] if tag in ("html", "body") else " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    parts = (part for name in names if not name.startswith(DESCRIPTIVE_PREFIXES) for part in _NAME_PART.findall(name))
+    parts = (part for name in names if not DESCRIPTIVE_NAME.search(name) for part in _NAME_PART.findall(name))
     marked = tag if tag in FURNITURE else min(FURNITURE_WORDS.intersection(map(str.lower, parts)), default="")
+    marked = "title box" if any(map(TITLE_BOX_NAME.fullmatch, names)) else marked
     is_main = tag == "main" or values.get("role") == "main"
     is_article = tag == "article" or any(ARTICLE_NAME.fullmatch(name.lower()) for name in names)
     # Some sites wrap the whole page in a form, and many put an article's title into a header of its own.
-    is_title = tag == "h1" and outer.in_article and outer.furniture == "header"
+    is_title = tag == "h1" and (outer.furniture == "title box" or (outer.in_article and outer.furniture == "header"))
     inherited = "" if is_title or (is_article and outer.furniture == "form") else outer.furniture
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     # Furniture inside a line goes without breaking the line. In code, "comment" only names a colour.
@@ -134,7 +149,8 @@ def _setting_inside(outer: Setting, tag: str, attributes: str, position: int) ->
         container=position if tag in CONTAINERS else outer.container,
         heading=tag if tag in HEADINGS else "" if tag in BLOCKS else outer.heading,
         furniture="" if is_main else inherited or (marked if tag in BLOCKS else ""),
-        in_article=outer.in_article or is_main or is_article,
+        piece=position if marked and tag in BLOCKS else outer.piece,
+        scope=max(outer.scope, ARTICLE if is_article else MAIN if is_main else PAGE),
         in_link=outer.in_link or (tag == "a" and "href" in values),
         unseen=outer.unseen or tag in UNSEEN or hidden or inline_furniture,
     )

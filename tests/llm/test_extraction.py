@@ -34,6 +34,38 @@ def test_furniture_goes_however_much_it_reads_like_prose(furniture, tag):
     assert main_text(f"<body>{furniture}<{tag}><p>{STORY}</p></{tag}>{furniture}</body>") == STORY
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{title}{story}</article><aside>{other}</aside></div>',
+        '<div class="sidebar-layout"><article><header>{title}By us</header>{story}</article></div>',
+        '<article class="post comments-open">{title}{story}</article><div class="comments">{other}</div>',
+        "<nav><a href=/>Home</a><article>{title}{story}</article><footer>{other}</footer>",
+        '<form><div class="menu">{other}</div><div>{title}{story}</div></form>',
+        "<main><article>{title}{story}</article><div><h3>More</h3><p>Buy now.</p></div></main>",
+        "<main>{title}{story}<article><p><a href=/next>Next story</a></article></main>",
+        "<div>{title}{story}</div><div><h3>3 Comments</h3><h4>Kim</h4>{other}<h3>Leave a reply</h3></div>",
+        "<article>{title}{story}<section><h2>Kommentare (1)</h2><article>{other}</article></section></article>",
+        '<div>{title}{story}</div><ol class="commentlist"><li>{other}</ol><div id="disqus_thread">{other}</div>',
+        '<header><h1>Site</h1></header><div><div class="post-header">{title}<p>Monday</div>{story}</div>',
+        '<div>{title}<div class="entry-content">{story}</div></div>',
+    ],
+)
+def test_the_headline_and_its_story_are_found_in_any_layout(layout):
+    page = layout.format(title="<h1>Flood</h1>", story=f"<p>{STORY}</p>", other=f"<p>{SEQUEL}</p>")
+    assert main_text(page) == f"Flood\n\n{STORY}"
+
+
+@pytest.mark.parametrize("opening", ["<header>", "<aside><article>", '<div id="comments"><article>', "<dialog>"])
+def test_a_page_of_nothing_but_furniture_has_no_text(opening):
+    assert main_text(f"{opening}<h1>Flood</h1><p>{STORY}") == ""
+
+
+def test_a_chapter_about_comments_is_no_discussion():
+    chapters = "".join(f"<section><h2>{name}</h2><p>{STORY}</section>" for name in ("Names", "Comments", "Loops"))
+    assert main_text(f"<article>{chapters}</article>").split("\n\n")[::2] == ["Names", "Comments", "Loops"]
+
+
 def test_a_short_block_follows_its_nearest_decided_neighbours():
     page = f"{MENU}<p>Log in</p>{MENU}<div><h2>Flood</h2><p>{STORY}<p>Then rain.<p>More.<p>{SEQUEL}</div>{MENU}<p>Top"
     assert main_text(page).split("\n\n") == ["Flood", STORY, "Then rain.", "More.", SEQUEL]
@@ -48,7 +80,9 @@ def test_references_are_decoded_once_and_white_space_is_reduced():
     assert main_text(page) == f"Café &lt; tea!\n\n{STORY}\n\na b"
 
 
-@pytest.mark.parametrize("piece", ["<", "<div>", "<a href='", "<!--", "<script>", "</i>", "<p class=", "&"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<div>", "<a href='", "<!--", "<script>", "</i>", "<p class=", "&", "<nav><h1>a"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     main_text(piece * 50_000)
