@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.words import Words, letters_only, lists, matching, offsets_of, per_text, slices
+from tallymill.operators.skew import spread_join
 from tallymill.sources.workspace import scratch_table
 
 # A stem is the start of a word. A space marks the word's end, so a stem may also be a whole word.
@@ -54,11 +55,12 @@ def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return letters_only(pc.replace_with_mask(lower, pa.array(masked), pa.array(spelled, pa.string()))), masked
 
 
-def learn_lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
-    """The stems that tell the ``text`` of rows with ``label`` 1 from the others, ``max_stems`` of them at most.
+def learn_lexicon(examples: DataFrame) -> Lexicon:
+    """The stems that tell the ``text`` of rows with ``label`` 1 from the others. No text may occur twice.
 
     Many near copies of one toxic text make all its words look toxic. So each toxic text then votes for its few best
-    attested stems, and a stem stays only if a fair share of the texts that have it vote for it.
+    attested stems, and a stem stays only if a fair share of the texts that have it vote for it. Every stem may stand,
+    but it needs two votes, so the lexicon has at most ``VOTES_PER_TEXT / 2`` entries per toxic text.
     """
     tallies = examples.select("text", "label").mapInArrow(_tally, "stem string, texts long, toxic long, clean long")
     counts = scratch_table(tallies.groupBy("stem").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:])))
@@ -73,15 +75,12 @@ def learn_lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
     evidence = surprise(F.col("toxic"), all_toxic) + surprise(F.col("clean"), all_clean)
     ratio = F.col("toxic") / all_toxic * all_clean / (F.col("clean") + 1)
     telling = counts.where((F.col("texts") >= MIN_TEXTS) & (ratio >= MIN_RATE_RATIO) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), F.length("stem").desc(), "stem")
-    best = best.select("stem", "texts", F.ln(ratio).alias("weight")).take(max_stems)
-    candidates = Lexicon([row.stem for row in best], [row.weight for row in best])
-
-    choices = per_text(lambda texts: _votes(texts, candidates), F.col("text"), "array<long>")
-    votes = examples.where("label = 1").select(choices.alias("choices")).select(F.explode("choices").alias("place"))
-    polled = sorted(votes.groupBy("place").count().where("count > 1").collect())
-    elected = [place for place, n_votes in polled if n_votes >= MIN_VOTE_SHARE * best[place].texts]
-    return Lexicon([candidates.stems[place] for place in elected], [candidates.weights[place] for place in elected])
+    standing = F.struct((-evidence).alias("doubt"), (-F.length("stem")).alias("brevity"), "stem").alias("standing")
+    candidates = telling.select("stem", "texts", F.ln(ratio).alias("weight"), standing)
+    polled = _votes(examples.where("label = 1"), candidates).groupBy("stem").count().join(candidates, "stem")
+    elected = polled.where((F.col("count") > 1) & (F.col("count") >= MIN_VOTE_SHARE * F.col("texts")))
+    entries = sorted(elected.select("standing", "stem", "weight").collect())
+    return Lexicon([entry.stem for entry in entries], [entry.weight for entry in entries])
 
 
 def _stems(forms: pa.Array) -> Iterator[pa.Array]:
@@ -113,9 +112,22 @@ def _stem_counts(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.nda
             yield encoded.dictionary, np.bincount(pairs % width, minlength=width), n_uses
 
 
-def _votes(texts: pa.Array, candidates: Lexicon) -> pa.Array:
-    words, none = Words.of(texts), len(candidates.stems)
-    places = candidates.places(plain_forms(words.vocabulary)[0])[words.codes]
-    voters, choices = np.divmod(np.unique((words.owners() * (none + 1) + places)[places < none]), none + 1)
-    counted = np.arange(len(voters)) - np.searchsorted(voters, voters) < VOTES_PER_TEXT
-    return lists(choices[counted], offsets_of(np.bincount(voters[counted], minlength=len(texts))))
+def _votes(voters: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One ``stem`` per vote. Each word of a text puts up its best stem, and the text chooses the best of those."""
+    stems = per_text(_word_stems, F.col("text"), "array<array<string>>").alias("words")
+    words = voters.select(F.xxhash64("text").alias("voter"), stems).select("voter", F.posexplode("words"))
+    uses = words.select("voter", "pos", F.explode("col").alias("stem"))
+    standing = spread_join(uses, candidates, ["stem"], "inner", key_rows="texts")
+    nominees = standing.groupBy("voter", "pos").agg(F.min("standing").alias("standing"))
+    choices = F.slice(F.sort_array(F.collect_set("standing")), 1, VOTES_PER_TEXT).alias("choices")
+    return nominees.groupBy("voter").agg(choices).select(F.explode("choices.stem").alias("stem"))
+
+
+def _word_stems(texts: pa.Array) -> pa.Array:
+    """For each text, the stems of each of its distinct words."""
+    words = Words.of(texts)
+    width, depth = len(words.vocabulary), len(STEM_LENGTHS)
+    owners, codes = np.divmod(np.unique(words.owners() * width + words.codes), max(width, 1))
+    by_length = pa.concat_arrays(list(_stems(plain_forms(words.vocabulary)[0])))
+    stems = by_length.take((codes[:, None] + width * np.arange(depth)).ravel())
+    return lists(lists(stems, depth * np.arange(len(codes) + 1)), offsets_of(np.bincount(owners, minlength=len(texts))))

@@ -46,10 +46,9 @@ TIE_BREAK = 1e-3
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How to fit. ``max_rows`` bounds the random sample of labelled documents, and ``max_stems`` the lexicon."""
+    """How to fit. ``max_rows`` bounds the random sample of labelled documents, and with it the lexicon."""
 
     max_rows: int = 20_000
-    max_stems: int = 20_000
     trees: int = 30
     depth: int = 3
     learning_rate: float = 0.2
@@ -101,7 +100,7 @@ def fit_toxicity(
     if base_rate in (None, 0, 1):
         return ToxicityModel(Lexicon([], []), base_rate or 0.0)
 
-    lexicon = learn_lexicon(examples.where(~calibrates), training.max_stems)
+    lexicon = learn_lexicon(examples.where(~calibrates))
     rows = scratch_table(examples.select("draw", "label", _features(lexicon)))
     # A fixed layout makes the trees the same on any cluster.
     fitting = rows.where(~calibrates).repartition(1 + n_rows // ROWS_PER_FITTING_TASK).sortWithinPartitions("draw")

@@ -31,10 +31,17 @@ def test_signals_by_hand():
 def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(table):
     rows = [(comment(number, number % 5 == 0), int(number % 5 == 0)) for number in range(400)]
     rows += [(comment(1000, True) + f" {number}", 1) for number in range(30)]
-    stems = learn_lexicon(table(rows, "text string, label int"), 1000).stems
+    stems = learn_lexicon(table(rows, "text string, label int")).stems
     assert stems[0] == "zyzzy" and len(stems) <= 4
 
 
+def test_rare_abuse_is_learned_beside_the_common(table):
+    insults = ["zyzzy"] * 200 + ["qwwxt"] * 6
+    rows = [(f"{prose(n, 30)} {insult} {insult}", 1) for n, insult in enumerate(insults)]
+    rows += [(prose(-n, 30), 0) for n in range(1000, 2000)] + [("", 1), (None, 1)]
+    assert learn_lexicon(table(rows, "text string, label int")).stems[:2] == ["zyzzy ", "qwwxt "]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = spark.createDataFrame([(n, comment(n, n % 5 == 0), "web") for n in range(300)] + odd_documents(), DOCUMENTS)
