@@ -44,13 +44,12 @@ CLASSIFIERS = {
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Boosting has stopped improving when a round lowers the watched error by less than this share per unit of step size.
-# A classifier needs a higher bar, since its loss goes on falling while it only grows surer of the same answers.
-MIN_GAIN, MIN_CLASSIFIER_GAIN = 1e-3, 5e-2
+MIN_GAIN = 1e-3
 
 
-def boosting(rate: float, max_rounds: int = 1000, min_gain: float = MIN_GAIN, **settings: Any) -> dict[str, Any]:
+def boosting(rate: float, max_rounds: int = 1000, **settings: Any) -> dict[str, Any]:
     """Settings for boosted trees that go on until the error on the ``WATCHED`` rows stops falling."""
-    stopping = {"validationIndicatorCol": WATCHED, "validationTol": rate * min_gain}
+    stopping = {"validationIndicatorCol": WATCHED, "validationTol": rate * MIN_GAIN}
     return {"stepSize": rate, "maxIter": max_rounds, **stopping, **settings}
 
 
