@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.near_duplicates import near_duplicate_groups
 from tallymill.llm.words import Words, letters_only, lists, matching, offsets_of, per_text, slices
 from tallymill.operators.skew import spread_join
 from tallymill.sources.workspace import scratch_table
@@ -25,14 +26,13 @@ MIN_TEXTS = 3
 MIN_RATE_RATIO = 5.0
 MIN_EVIDENCE = 20.0
 MAX_USES_PER_TEXT = 4
-VOTES_PER_TEXT = 3
-MIN_VOTE_SHARE = 0.2
 
 # Signs and digits that stand for letters, and spellings that hide a word: such a sign, or a drawn-out letter.
 LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
 MASKED = r"\pL[0-9@$!*._]+\pL|^[0-9@$]\pL{3}|" + "|".join(3 * letter for letter in string.ascii_lowercase)
 
 _DRAWN_OUT = re.compile(r"(.)\1{2,}")
+_COUNTS = ("texts", "toxic", "clean")
 
 
 class Lexicon(NamedTuple):
@@ -58,12 +58,14 @@ def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def learn_lexicon(examples: DataFrame) -> Lexicon:
     """The stems that tell the ``text`` of rows with ``label`` 1 from the others. No text may occur twice.
 
-    Many near copies of one toxic text make all its words look toxic. So each toxic text then votes for its few best
-    attested stems, and a stem stays only if a fair share of the texts that have it vote for it. Every stem may stand,
-    but it needs two votes, so the lexicon has at most ``VOTES_PER_TEXT / 2`` entries per toxic text.
+    Many near copies of one toxic text would make all its words look toxic, so together they count as one text, which
+    has the stems of them all. Every word of a toxic text that has a telling stem is then entered by its best one.
     """
-    tallies = examples.select("text", "label").mapInArrow(_tally, "stem string, texts long, toxic long, clean long")
-    counts = scratch_table(tallies.groupBy("stem").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:])))
+    rows = _with_families(examples)
+    tallies = rows.mapInArrow(_tally, "family long, stem string, texts long, toxic long, clean long")
+    once = (F.when(F.isnull("family"), F.sum(name)).otherwise(F.max(name)).alias(name) for name in _COUNTS)
+    by_family = tallies.groupBy("family", "stem").agg(*once)
+    counts = scratch_table(by_family.groupBy("stem").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return Lexicon([], [])
@@ -76,10 +78,8 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
     ratio = F.col("toxic") / all_toxic * all_clean / (F.col("clean") + 1)
     telling = counts.where((F.col("texts") >= MIN_TEXTS) & (ratio >= MIN_RATE_RATIO) & (evidence >= MIN_EVIDENCE))
     standing = F.struct((-evidence).alias("doubt"), (-F.length("stem")).alias("brevity"), "stem").alias("standing")
-    candidates = telling.select("stem", "texts", F.ln(ratio).alias("weight"), standing)
-    polled = _votes(examples.where("label = 1"), candidates).groupBy("stem").count().join(candidates, "stem")
-    elected = polled.where((F.col("count") > 1) & (F.col("count") >= MIN_VOTE_SHARE * F.col("texts")))
-    entries = sorted(elected.select("standing", "stem", "weight").collect())
+    candidates = telling.select("stem", F.ln(ratio).alias("weight"), standing)
+    entries = sorted(_best_stems(examples.where("label = 1"), candidates).collect())
     return Lexicon([entry.stem for entry in entries], [entry.weight for entry in entries])
 
 
@@ -91,36 +91,52 @@ def _stems(forms: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(ended, 0, length), None)
 
 
+def _with_families(examples: DataFrame) -> DataFrame:
+    """``text``, ``label`` and a ``family`` that near copies share. It is null for a text that has none."""
+    docs = examples.select(F.xxhash64("text").alias("doc_id"), "text", "label")
+    copies = near_duplicate_groups(docs).where("NOT kept").withColumnRenamed("component_id", "family")
+    members = copies.select(F.explode(F.array("doc_id", "family")).alias("doc_id"), "family").distinct()
+    return docs.join(scratch_table(members), "doc_id", "left").drop("doc_id")
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts per stem: the toxic texts that have it, and its uses in either class."""
+    """Partial counts per family and stem: the toxic texts that have it, and its uses in either class."""
     for batch in batches:
         for label in (0, 1):
-            for stems, n_texts, n_uses in _stem_counts(batch["text"].filter(pc.equal(batch["label"], label))):
+            for families, stems, n_texts, n_uses in _stem_counts(batch.filter(pc.equal(batch["label"], label))):
                 counts = {"texts": n_texts * label, "toxic": n_uses * label, "clean": n_uses * (1 - label)}
-                yield pa.record_batch({"stem": stems, **counts}).drop_null()
+                yield pa.record_batch({"family": families, "stem": stems, **counts}).filter(stems.is_valid())
 
 
-def _stem_counts(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Stems, how many texts use each, and how often. A text that repeats one endlessly counts only a few times."""
-    for words in map(Words.of, slices(texts)):
+def _stem_counts(rows: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
+    """Families, stems, how many texts use each, and how often. Only the texts without a family are added up.
+
+    A text that repeats a stem endlessly counts only a few times.
+    """
+    start = 0
+    for texts in slices(rows["text"]):
+        words, families = Words.of(texts), rows["family"].slice(start, len(texts))
+        start += len(texts)
+        has_family = families.is_valid().to_numpy(zero_copy_only=False)
+        pools, pool_families = np.cumsum(has_family) * has_family, pa.array([None, *families.drop_null()], pa.int64())
         owners = words.owners()
         for stems in _stems(plain_forms(words.vocabulary)[0]):
             encoded = stems.dictionary_encode("encode")
             width = len(encoded.dictionary)
             pairs, uses = np.unique(owners * width + encoded.indices.to_numpy()[words.codes], return_counts=True)
-            n_uses = np.bincount(pairs % width, np.minimum(uses, MAX_USES_PER_TEXT), width).astype(np.int64)
-            yield encoded.dictionary, np.bincount(pairs % width, minlength=width), n_uses
+            pooled, places = np.unique(pools[pairs // width] * width + pairs % width, return_inverse=True)
+            n_texts, n_uses = np.bincount(places), np.bincount(places, np.minimum(uses, MAX_USES_PER_TEXT))
+            found = pool_families.take(pooled // width), encoded.dictionary.take(pooled % width)
+            yield *found, n_texts, n_uses.astype(np.int64)
 
 
-def _votes(voters: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One ``stem`` per vote. Each word of a text puts up its best stem, and the text chooses the best of those."""
+def _best_stems(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates that are the best attested stem of some word of the texts."""
     stems = per_text(_word_stems, F.col("text"), "array<array<string>>").alias("words")
-    words = voters.select(F.xxhash64("text").alias("voter"), stems).select("voter", F.posexplode("words"))
-    uses = words.select("voter", "pos", F.explode("col").alias("stem"))
-    standing = spread_join(uses, candidates, ["stem"], "inner", key_rows="texts")
-    nominees = standing.groupBy("voter", "pos").agg(F.min("standing").alias("standing"))
-    choices = F.slice(F.sort_array(F.collect_set("standing")), 1, VOTES_PER_TEXT).alias("choices")
-    return nominees.groupBy("voter").agg(choices).select(F.explode("choices.stem").alias("stem"))
+    words = texts.select(stems).select(F.explode("words").alias("word")).distinct()
+    standing = spread_join(words.select("word", F.explode("word").alias("stem")), candidates, ["stem"], "inner")
+    best = standing.groupBy("word").agg(F.min(F.struct("standing", "stem", "weight")).alias("best"))
+    return best.select("best.*").distinct()
 
 
 def _word_stems(texts: pa.Array) -> pa.Array:

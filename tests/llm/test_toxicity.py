@@ -42,6 +42,18 @@ def test_rare_abuse_is_learned_beside_the_common(table):
     assert learn_lexicon(table(rows, "text string, label int")).stems[:2] == ["zyzzy ", "qwwxt "]
 
 
+def test_an_insult_that_only_stands_beside_commoner_ones_is_learned(table):
+    rows = [(f"{prose(n, 30)} zyzzy qwwxt vurst" + " xxyrt" * (n < 20), 1) for n in range(60)]
+    rows += [(prose(n, 30), 0) for n in range(1000, 1400)]
+    assert learn_lexicon(table(rows, "text string, label int")).stems == ["qwwxt ", "vurst ", "zyzzy ", "xxyrt "]
+
+
+def test_an_insult_in_just_one_of_many_near_copies_still_counts(table):
+    rows = [(f"{prose(n, 30)} {copy or 'zyzzy'}", 1) for n in range(8) for copy in range(10)]
+    rows += [(prose(n, 30), 0) for n in range(1000, 1400)]
+    assert learn_lexicon(table(rows, "text string, label int")).stems == ["zyzzy "]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = spark.createDataFrame([(n, comment(n, n % 5 == 0), "web") for n in range(300)] + odd_documents(), DOCUMENTS)
