@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.arrays import array_sum
 from tallymill.functions.names import column
 from tallymill.llm.lines import count_documents, without_lines
-from tallymill.llm.rows import attach, row_key
+from tallymill.llm.near_duplicates import near_duplicate_groups
+from tallymill.llm.rows import attach, content_hash, row_key
 from tallymill.llm.words import Words, hash_strings, lists, offsets_of, per_text, records, reduce_runs, scramble
 from tallymill.operators.skew import spread_join
 from tallymill.sources.workspace import scratch_table
@@ -24,26 +25,29 @@ SYMBOL = "[#*$%&|<>]"
 REPEAT_WIDTH = 3
 
 _PROFILE = ", ".join([*(f"{name} long" for name in MEASURES), "lines array<struct<line: long, words: long>>"])
+_LINE = ["host", "line", "is_short"]
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits. A value exactly at a limit passes.
 
-    A line is stock if more documents of its host contain it than its limit allows. Short lines, such as menus and
-    notices, have a lower limit than paragraphs, which are also quoted in good faith.
+    A line is stock if more documents of its host contain it than its limit allows. For a long line, near copies count
+    as one document, or every version of an article would lose its paragraphs. A line in more than ``max_versions``
+    distinct texts is taken for part of a template, however alike they are.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     short_line_words: int = 25
     max_short_line_documents: int = 10
-    max_long_line_documents: int = 200
+    max_long_line_documents: int = 10
     max_removed_percent: int = 50
+    max_versions: int = 200
 
 
 def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """Measure every row and decide on it. The texts are read once and never shuffled.
+    """Measure every row and decide on it. Only texts that share a frequent long line are compared in full.
 
     Returns ``doc_id``, its row ``key`` and:
 
@@ -64,7 +68,7 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     stock = F.coalesce("stock", F.array())
     words, removed = F.col("n_words"), array_sum(stock["words"])
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    return profiles.join(_stock_lines(profiles, rules), "key", "left").select(
+    return profiles.join(_stock_lines(docs, host, profiles, rules), "key", "left").select(
         "key.doc_id",
         *MEASURES,
         failed.alias("base_failed"),
@@ -82,16 +86,29 @@ def keep_good_documents(docs: DataFrame, host: str = "source", rules: QualityRul
     return joined.withColumn("text", without_lines(F.col("text"), verdict["removed_lines"])).drop(verdict)
 
 
-def _stock_lines(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+def _stock_lines(docs: DataFrame, host: str, profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Per row key, the numbers and word counts of its lines above their limit."""
     lines = profiles.select("key", "host", F.posexplode("lines").alias("line_no", "entry"))
     lines = lines.select("key", "host", "line_no", "entry.*").dropna(subset="line")
-    is_short = F.col("words") <= rules.short_line_words
-    limit = F.when(is_short, rules.max_short_line_documents).otherwise(rules.max_long_line_documents)
-    lines, identity = lines.withColumn("max_documents", limit), ["host", "line", "max_documents"]
-    frequent = count_documents(lines, *identity).where("n_documents > max_documents")
-    found = spread_join(lines, frequent, identity, "inner", key_rows="n_rows")
-    return found.groupBy("key").agg(F.collect_set(F.struct("line_no", "words")).alias("stock"))
+    lines = lines.withColumn("is_short", F.col("words") <= rules.short_line_words)
+    limit = F.when(F.col("is_short"), rules.max_short_line_documents).otherwise(rules.max_long_line_documents)
+    frequent = count_documents(lines, *_LINE).where(F.col("n_documents") > limit)
+    found = scratch_table(spread_join(lines, frequent, _LINE, "inner", key_rows="n_rows"))
+    is_certain = F.col("is_short") | (F.col("n_documents") > rules.max_versions)
+    stock, doubtful = found.where(is_certain), found.where(~is_certain)
+    if not doubtful.isEmpty():
+        shared = _count_families(docs, host, doubtful).where(F.col("n_families") > limit).select(*_LINE)
+        stock = stock.unionByName(spread_join(doubtful, shared, _LINE, "inner"))
+    return stock.groupBy("key").agg(F.collect_set(F.struct("line_no", "words")).alias("stock"))
+
+
+def _count_families(docs: DataFrame, host: str, lines: DataFrame) -> DataFrame:
+    """Per line, ``n_families``: the documents that contain it, of which near copies count once."""
+    holders = scratch_table(lines.select(*_LINE, F.col("key.content").alias("doc_id")).distinct())
+    texts = docs.select(content_hash(host).alias("doc_id"), "text").join(holders, "doc_id", "left_semi")
+    families = near_duplicate_groups(scratch_table(texts.distinct()))
+    n_families = F.count_distinct("component_id").alias("n_families")
+    return scratch_table(holders.join(families, "doc_id").groupBy(*_LINE).agg(n_families))
 
 
 def _profile(texts: pa.Array) -> pa.Array:

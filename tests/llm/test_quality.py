@@ -49,3 +49,14 @@ def test_stock_lines_are_counted_per_host_and_deplete_a_document(table, large_sc
 
     at_the_limits = QualityRules(max_short_line_documents=4, max_long_line_documents=5)
     assert_rows(keep_good_documents(table(pages + others, DOCUMENTS), rules=at_the_limits), pages + others)
+
+
+def test_the_default_rules_cut_a_stock_paragraph_and_spare_the_versions_of_an_article(table, large_scale_paths):
+    terms, article = prose(99, 60), f"{prose(98, 60)}\n{prose(97, 60)}"
+    above = [(n, f"{prose(n, 80 if n else 10)}\n{terms}", None) for n in range(11)]
+    at_the_limit = [(n, f"{prose(n, 80)}\n{terms}", "b") for n in range(20, 30)]
+    versions = [(n, f"{article}\n{prose(n, 2)}", "b") for n in range(40, 70)]
+    template = [(n, f"{article}\n{prose(n, 2)}", "c") for n in range(100, 301)]
+    kept = keep_good_documents(with_clashing_columns(table(above + at_the_limit + versions + template, DOCUMENTS)))
+    cleaned = [(n, prose(n, 80), None) for n in range(1, 11)]
+    assert_rows(kept.select("doc_id", "text", "source"), cleaned + at_the_limit + versions)
