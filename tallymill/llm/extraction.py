@@ -7,6 +7,7 @@ blocks that this leaves open, mostly short ones, the label of their nearest deci
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, compress
@@ -36,7 +37,6 @@ DISCUSSION_HEADING = re.compile(
 )
 # Furniture that sites leave unclosed, or whose name they give to a frame around the whole page.
 FRAME_WORDS = frozenset("form header menu nav sidebar".split())
-MIN_ARTICLE_SHARE = 0.2
 
 GOOD, BAD, LIKELY, OPEN = "good", "bad", "likely", "open"
 
@@ -155,15 +155,22 @@ def _before_discussion(blocks: list[Block]) -> list[Block]:
 
 
 def _declared_article(blocks: Sequence[Block], labels: Sequence[str]) -> list[bool]:
-    """Which blocks lie in the narrowest declared article, or all if each holds little of the prose, as teasers do.
+    """Which blocks lie in the narrowest declared scope of which a single element holds most of the prose, or else all.
 
+    Each element is weighed alone against the prose outside it, so teasers cannot outweigh a story by their number.
     An article that starts without a heading gets the headline just before it.
     """
     sizes = [0 if label == BAD else len(block.text) for block, label in zip(blocks, labels)]
-    prose = sum(size for size, label in zip(sizes, labels) if label == GOOD)
+    prose = [size if label in (GOOD, LIKELY) else 0 for size, label in zip(sizes, labels)]
+    all_prose = sum(prose)
     for scope in (ARTICLE, MAIN):
         inside = [block.setting.scope >= scope for block in blocks]
-        if (held := sum(compress(sizes, inside))) and held >= MIN_ARTICLE_SHARE * prose:
+        held, own_prose = Counter(), Counter()
+        for block, size, prose_size in compress(zip(blocks, sizes, prose), inside):
+            element = block.setting.article if scope == ARTICLE else block.setting.region
+            held[element] += size
+            own_prose[element] += prose_size
+        if any(size > all_prose - own_prose[element] for element, size in held.items()):
             first = inside.index(True)
             if first and not blocks[first].setting.heading:
                 inside[first - 1] = blocks[first - 1].setting.heading == "h1"

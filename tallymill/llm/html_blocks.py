@@ -48,7 +48,8 @@ class Setting(NamedTuple):
     """What the open elements say about the text inside them.
 
     ``container`` numbers the innermost grouping element. ``furniture`` is the word that marks the outermost piece of
-    furniture, and ``piece`` numbers the innermost one.
+    furniture, and ``piece`` numbers the innermost one. ``article`` numbers the outermost article, and ``region`` the
+    outermost article or main element.
     """
 
     tag: str = ""
@@ -57,6 +58,8 @@ class Setting(NamedTuple):
     furniture: str = ""
     piece: int = 0
     scope: int = PAGE
+    article: int = 0
+    region: int = 0
     in_link: bool = False
     unseen: bool = False
 
@@ -151,6 +154,8 @@ def _setting_inside(outer: Setting, tag: str, attributes: str, position: int) ->
         furniture="" if is_main else inherited or (marked if tag in BLOCKS else ""),
         piece=position if marked and tag in BLOCKS else outer.piece,
         scope=max(outer.scope, ARTICLE if is_article else MAIN if is_main else PAGE),
+        article=outer.article or (position if is_article else 0),
+        region=outer.region or (position if is_article or is_main else 0),
         in_link=outer.in_link or (tag == "a" and "href" in values),
         unseen=outer.unseen or tag in UNSEEN or hidden or inline_furniture,
     )

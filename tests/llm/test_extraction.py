@@ -61,6 +61,21 @@ def test_a_page_of_nothing_but_furniture_has_no_text(opening):
     assert main_text(f"{opening}<h1>Flood</h1><p>{STORY}") == ""
 
 
+@pytest.mark.parametrize("tag", ["div", "main"])
+@pytest.mark.parametrize("n_teasers", [3, 30])
+@pytest.mark.parametrize("paragraphs", [[STORY] * 4, [STORY[:90]] * 11])
+def test_teasers_do_not_displace_a_story_however_many_they_are(tag, n_teasers, paragraphs):
+    story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    page = f"<{tag}><h1>Flood</h1>{story}</{tag}>" + f"<article><p>{SEQUEL[:90]}</p></article>" * n_teasers
+    assert main_text(page).startswith("\n\n".join(["Flood", *paragraphs]))
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_an_article_with_less_than_half_of_the_prose_stays_beside_the_rest(tag):
+    page = f"<{tag}><p>{STORY}<p>{STORY}</{tag}><article><p>{SEQUEL}</article>"
+    assert main_text(page).split("\n\n") == [STORY, STORY, SEQUEL]
+
+
 def test_a_chapter_about_comments_is_no_discussion():
     chapters = "".join(f"<section><h2>{name}</h2><p>{STORY}</section>" for name in ("Names", "Comments", "Loops"))
     assert main_text(f"<article>{chapters}</article>").split("\n\n")[::2] == ["Names", "Comments", "Loops"]
