@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallymill.learning.depth_sweep import errors_by_depth, forest_errors
-from tallymill.learning.features import TARGET, FeatureSpec, fit_encoder, prepare_examples
+from tallymill.learning.features import TARGET, FeatureSpec, fit_encoder, lay_out, prepare_examples
 from tallymill.learning.least_squares import reduce_rows, solve
 from tallymill.learning.metrics import mae, mse, rmse
 from tallymill.learning.models import boosting, classifier, classify, fit, regressor
@@ -41,6 +41,17 @@ def test_one_large_forest_gives_the_errors_of_its_first_trees_and_of_shallower_f
             assert swept[size, depth] == pytest.approx(model.transform(test).agg(rmse(TARGET, "prediction")).first()[0])
 
 
+def test_fits_side_by_side_divide_the_cores_until_their_rows_need_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 24)
+
+    def tasks(n_cells, fits):
+        rows = lay_out(spark.range(500), ["id"], n_cells, fits)
+        assert rows.count() == 500
+        return rows.rdd.getNumPartitions()
+
+    assert [tasks(10**7, 1), tasks(10**7, 8), tasks(16 * 10**7, 8)] == [24, 3, 10]
+
+
 def test_boosting_on_absolute_error_goes_on_while_the_watched_error_falls(examples):
     model = fit(regressor("boosted", **boosting(0.3, lossType="absolute", maxDepth=3)), examples.train)
     watched = examples.train.where("is_watched")
