@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tallymill.learning import features, tuning
+from tallymill.learning.models import fit
 from tallymill.plans import churn, comments, demand, gold, realty, rides, steel, telecom
 from tallymill.plans.gold.readings import PROCESS_FEATURES, STAGE_ASSAYS
 from tests.brute_force import rmse
@@ -192,6 +194,15 @@ def test_a_drawn_setting_learns_the_temperature_on_every_fold(spark, gas_driven_
     assert trial.fold_mae == pytest.approx([0] * 5) and trial.is_best
 
 
+def test_the_fits_of_the_temperature_search_share_the_cores(spark, gas_driven_temperature, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(features, "_MIN_CELLS_PER_TASK", 1)
+    monkeypatch.setattr(tuning, "fit", lambda own, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(own, rows))
+    (trial,) = steel.temperature_random_search(spark, gas_driven_temperature, trials=1, trees=2).collect()
+    assert tasks == [2] * 5 and trial.fold_mae == pytest.approx([0] * 5)
+
+
 def test_the_refit_drops_what_the_ranking_marks_weak_and_keeps_what_matters(spark, gas_driven_temperature):
     weak = steel.temperature_feature_importance(spark, gas_driven_temperature).toPandas().query("is_weak").feature
     batches = steel.temperature_model_refit(spark, gas_driven_temperature).toPandas()
