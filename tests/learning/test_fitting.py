@@ -9,6 +9,7 @@ from tallymill.learning.least_squares import reduce_rows, solve
 from tallymill.learning.metrics import mae, mse, rmse
 from tallymill.learning.models import boosting, classifier, classify, fit, regressor
 from tallymill.learning.text_vectors import Vocabulary
+from tallymill.learning.tuning import run_round_limits, run_trial
 from tallymill.operators.sampling import TRAIN_TEST, random_split
 from tests.brute_force import least_squares
 from tests.support import tuples
@@ -60,6 +61,15 @@ def test_boosting_on_absolute_error_goes_on_while_the_watched_error_falls(exampl
     assert model.transform(watched).agg(mae(TARGET, "prediction")).first()[0] == pytest.approx(errors[-1])
 
 
+def test_limits_of_rounds_share_a_fit_only_if_it_stopped_within_them(examples):
+    candidates = {n: regressor("boosted", **boosting(0.5, n, maxDepth=2, validationTol=0.05)) for n in (1, 300, 200)}
+    judged = examples.train, examples.part("test"), mse(TARGET, "prediction")
+    trials = run_round_limits(candidates, *judged)
+    assert trials[200].model is trials[300].model and trials[1].model.getNumTrees == 1 < trials[300].model.getNumTrees
+    for limit in (1, 200):
+        assert trials[limit].score == pytest.approx(run_trial(candidates[limit], *judged).score)
+
+
 def test_a_saved_pipeline_scores_raw_rows(examples, tmp_path):
     model = fit(regressor("linear", regParam=0.01), examples.train)
     examples.pipeline(model).save(str(tmp_path / "model"))
