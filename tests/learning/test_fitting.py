@@ -3,14 +3,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tallymill.learning import tuning
 from tallymill.learning.depth_sweep import errors_by_depth, forest_errors
 from tallymill.learning.features import TARGET, FeatureSpec, fit_encoder, lay_out, prepare_examples
 from tallymill.learning.least_squares import reduce_rows, solve
 from tallymill.learning.metrics import mae, mse, rmse
 from tallymill.learning.models import boosting, classifier, classify, fit, regressor
 from tallymill.learning.text_vectors import Vocabulary
-from tallymill.learning.tuning import run_round_limits, run_trial
-from tallymill.operators.sampling import TRAIN_TEST, random_split
+from tallymill.learning.tuning import cross_validate, run_round_limits, run_trial
+from tallymill.operators.sampling import TRAIN_TEST, random_fold, random_split
 from tests.brute_force import least_squares
 from tests.support import tuples
 
@@ -42,6 +43,19 @@ def test_one_large_forest_gives_the_errors_of_its_first_trees_and_of_shallower_f
             assert swept[size, depth] == pytest.approx(model.transform(test).agg(rmse(TARGET, "prediction")).first()[0])
 
 
+def test_cross_validation_scores_shallow_forests_from_the_deepest_as_if_fitted_apart(examples, monkeypatch):
+    shapes, fold, metric = [(2, 1), (5, 1), (3, 200)], random_fold(["id"], 2), mse(TARGET, "prediction")
+    forests = {key: regressor("forest", numTrees=6, maxDepth=key[0], minInstancesPerNode=key[1]) for key in shapes}
+    parts = [(examples.train.where(fold != k), examples.train.where(fold == k)) for k in range(2)]
+    apart = {key: [run_trial(forest, *part, metric).score for part in parts] for key, forest in forests.items()}
+
+    fitted = []
+    monkeypatch.setattr(tuning, "fit", lambda forest, rows: fitted.append(forest.getMaxDepth()) or fit(forest, rows))
+    scores = cross_validate(forests, examples.train, fold, 2, metric)
+    assert scores == {key: pytest.approx(own, rel=1e-9) for key, own in apart.items()}
+    assert sorted(fitted) == [3, 3, 5, 5]
+
+
 def test_fits_side_by_side_divide_the_cores_until_their_rows_need_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 24)
 
